@@ -1,0 +1,42 @@
+"""Folders on the storage that all executors share, for outputs and intermediate tables."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundatlas.sources.sinks import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundatlas-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/fundatlas/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, into the shared folder.
+
+    This cuts its lineage in a way that survives lost executors, and gives later joins its true size.
+    """
+    return write_table(df, fresh_folder(df.sparkSession, label))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a glob matches, on any file system that Spark can read."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
