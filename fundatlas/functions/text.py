@@ -23,24 +23,16 @@ def _plain_letters() -> dict[str, str]:
     return letters
 
 
-def _unaccented_capitals(name: Column | str) -> Column:
-    letters = _plain_letters()
-    return F.translate(name, "".join(letters), "".join(letters.values()))
-
-
-def _null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
 def plain_form(name: Column | str) -> Column:
     """The name without case, accents, white space and punctuation; null if nothing is left."""
-    return _null_if_empty(F.regexp_replace(_unaccented_capitals(name), "[^A-Z0-9]+", ""))
+    letters = _plain_letters()
+    capitals = F.translate(name, "".join(letters), "".join(letters.values()))
+    return F.nullif(F.regexp_replace(capitals, "[^A-Z0-9]+", ""), F.lit(""))
 
 
-def sorted_words(name: Column | str) -> Column:
-    """The plain form with the words in alphabetical order, so that word order does not matter."""
-    words = F.split(F.regexp_replace(_unaccented_capitals(name), r"[^A-Z0-9\h]+", ""), r"\h+")
-    return _null_if_empty(F.array_join(F.sort_array(words), ""))
+def sorted_letters(text: Column | str) -> Column:
+    """The characters in ascending order, so that swapped letters and swapped words do not matter."""
+    return F.array_join(F.sort_array(F.split(text, "")), "")
 
 
 def edit_similarity(x: Column, y: Column) -> Column:

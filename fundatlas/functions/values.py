@@ -29,13 +29,13 @@ def within_tolerance(x: Column, y: Column, tolerance: float = TOLERANCE) -> Colu
 
 
 def present_value(field: T.StructField) -> Column:
-    """The field's value, or null where a profile counts it as missing: NaN and blank text."""
+    """The field's value as a profile sees it: null for NaN and blank text, and JSON if it is nested."""
     name = quoted(field.name)
     if isinstance(field.dataType, FLOATING_TYPES):
         return F.expr(f"nanvl({name}, NULL)")
     if isinstance(field.dataType, T.StringType):
         return F.expr(f"CASE WHEN trim({name}) <> '' THEN {name} END")
-    return F.expr(name)
+    return F.to_json(name) if isinstance(field.dataType, NESTED_TYPES) else F.expr(name)
 
 
 def total(value: Column | str) -> Column:

@@ -87,8 +87,8 @@ def unmatched_names(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def unmatched_places(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The distinct ``(province, district)`` whose district is named, but not as any boundary is."""
-    places = drop_missing(portfolio, "district").select("province", "district").distinct()
+    """Each ``(province, district)``, with its ``n_rows``, whose district is named but not as any boundary is."""
+    places = tally(drop_missing(portfolio, "district"), ["province", "district"], name="n_rows")
     return keyed_join(places, crosswalk, BY_NAME, "anti")
 
 

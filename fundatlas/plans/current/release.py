@@ -8,29 +8,27 @@ from fundatlas.operators.locations import districts_by_code, key_coverage
 from fundatlas.operators.profile import column_summary
 from fundatlas.operators.reconcile import discrepancies
 from fundatlas.operators.reshape import cut, level_conditions
-from fundatlas.operators.spatial import strip_geometry
 from fundatlas.plans.current.funding import dashboard_rows
 from fundatlas.sources import tables
 from fundatlas.sources.release import publish
 from fundatlas.sources.sinks import cached
 from fundatlas.sources.workspace import fresh_folder
-from fundatlas.vocabulary import CURRENT_COLUMNS, DISTRICT_ATTRIBUTES, PROVINCE_ATTRIBUTES
+from fundatlas.vocabulary import CURRENT_COLUMNS
 
 
 def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the release for a wide portfolio and two spatial tables, and return its manifest.
+    """Publish the release for a wide portfolio and the two crosswalks, and return its manifest.
 
     A missing column fails before anything is written. The audits only advise: whatever they find,
     every funded row is exported.
     """
     require_columns(portfolio, CURRENT_COLUMNS, "The portfolio")
-    crosswalk = strip_geometry(districts, DISTRICT_ATTRIBUTES)
     reports = {
         "profile": column_summary(portfolio),
-        "district_crosswalk": crosswalk,
-        "province_crosswalk": strip_geometry(provinces, PROVINCE_ATTRIBUTES),
-        "key_audit": key_coverage(portfolio, crosswalk),
-        "district_join": districts_by_code(portfolio, crosswalk),
+        "district_crosswalk": districts,
+        "province_crosswalk": provinces,
+        "key_audit": key_coverage(portfolio, districts),
+        "district_join": districts_by_code(portfolio, districts),
         "discrepancies": discrepancies(portfolio),
     }
     with cached(dashboard_rows(portfolio)) as rows:
@@ -46,7 +44,7 @@ def portfolio_release_run(spark: SparkSession, data_dir: str, output_dir: str |
     """
     return release_portfolio(
         tables.portfolio(spark, data_dir),
-        tables.boundaries(spark, data_dir, "district_boundaries"),
-        tables.boundaries(spark, data_dir, "province_boundaries"),
+        tables.district_crosswalk(spark, data_dir),
+        tables.province_crosswalk(spark, data_dir),
         output_dir or fresh_folder(spark, "portfolio_release"),
     )
