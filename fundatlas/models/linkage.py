@@ -9,6 +9,7 @@ the earlier ones left, where fewer fields are enough to single a row out.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,22 +33,34 @@ _MAX_SLIPS = 3
 _NAMES = {"mechanism": "im", "province": "province", "district": "_district", "sector": "sector"}
 
 
-def _passes(n_years: int) -> list[list[list[str]]]:
-    """For each pass, the subsets of profile fields on which it looks for candidates."""
-    place = ["province", "district"]
-    unchanged = [["mechanism", *place, "sector", "amounts", *start] for start in (["start_date"], ["start_year"], [])]
-    all_but_one_year = [[f"amounts[{kept}]" for kept in range(n_years) if kept != year] for year in range(n_years)]
-    one_change = [
-        *(["mechanism", *place, *amounts] for amounts in all_but_one_year),
-        ["mechanism", *place, "start_date"],
-        ["mechanism", *place, "sector", "start_year"],
-        ["mechanism", "province", "sector", "amounts", "start_year"],
-        ["mechanism", "amounts"],
-        [*place, "sector", "amounts", "start_date"],
-        [*place, "sector", "amounts"],
+def _key(*fields: str) -> str:
+    """SQL for the hash of a subset of profile fields, distinct from that of any other subset."""
+    return f"xxhash64('{' '.join(fields)}', {', '.join(f'_profile.{field}' for field in fields)})"
+
+
+def _pass_keys(n_years: int) -> list[Column]:
+    """For each pass, the array of keys under which a profile looks for its counterpart."""
+    located = ("mechanism", "province", "district")
+    unchanged = [_key(*located, "sector", "amounts", *start) for start in (["start_date"], ["start_year"], [])]
+    years = [f"amounts[{year}]" for year in range(n_years)]
+    changed = [
+        *(_key(*located, *others) for others in combinations(years, n_years - 1)),
+        _key(*located, "start_date"),
+        _key(*located, "sector", "start_year"),
+        _key("mechanism", "province", "sector", "amounts", "start_year"),
+        _key("mechanism", "amounts"),
+        _key("mechanism", "province"),
+        _key("mechanism", "district"),
+        _key("province", "district", "sector", "amounts", "start_date"),
+        _key("province", "district", "sector", "amounts"),
+        _key(*located),
     ]
-    several_changes = [["mechanism", *place], ["mechanism", "province"], ["mechanism", "district"]]
-    return [unchanged, [*one_change, *several_changes]]
+    # Spellings that are one slip apart become equal when one letter, or none, is dropped from each.
+    respelt = """array_distinct(transform(
+        sequence(1, coalesce(length(_profile.district), 0) + 1),
+        place -> xxhash64(_profile.mechanism, _profile.province, overlay(_profile.district PLACING '' FROM place FOR 1))
+    ))"""
+    return [F.expr(f"array({', '.join(unchanged)})"), F.expr(f"array({', '.join(changed)}) || {respelt}")]
 
 
 def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], year: Column, day: Column) -> DataFrame:
@@ -59,7 +72,8 @@ def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], yea
         day.alias("start_date"),
         amounts.alias("amounts"),
     )
-    return recoded.withColumn("_profile", profile).withColumn("_id", F.xxhash64(F.to_json("_profile"))).drop("_district")
+    profiled = recoded.withColumn("_profile", profile).drop("_district")
+    return profiled.withColumn("_id", F.xxhash64("_profile", *(F.isnull(f"_profile.{field}") for field in _NAMES)))
 
 
 def _name_agreement(field: str) -> Column:
@@ -74,28 +88,32 @@ def _name_agreement(field: str) -> Column:
     )
 
 
+def _amount_agreement() -> Column:
+    """The mean over the funded years of 1 for an equal amount, 0.4 for a changed one, 0 for one on one side."""
+    return F.expr(
+        """coalesce(try_divide(
+               aggregate(zip_with(old.amounts, new.amounts, (x, y) -> int(x * y > 0) * IF(abs(x - y) <= 1, 1D, 0.4D)),
+                         0D, (total, agreement) -> total + agreement),
+               size(array_remove(zip_with(old.amounts, new.amounts, (x, y) -> x <> 0 OR y <> 0), false))
+           ), 0.8D)"""
+    )
+
+
 def _score() -> Column:
     """The weighted agreement of profiles ``old`` and ``new``; 0 if what identifies a row contradicts."""
-    yearly = F.expr(
-        """filter(zip_with(old.amounts, new.amounts,
-                           (x, y) -> CASE WHEN x <> 0 OR y <> 0 THEN IF(abs(x - y) <= 1, 1D, 0.4D * int(x * y > 0)) END),
-                  agreement -> agreement IS NOT NULL)"""
-    )
-    agreement = {
-        **{field: _name_agreement(field) for field in _NAMES},
-        "amounts": F.coalesce(F.try_divide(F.aggregate(yearly, F.lit(0.0), lambda x, y: x + y), F.size(yearly)), F.lit(0.8)),
-        "start": F.expr("coalesce(double(old.start_date = new.start_date), double(old.start_year = new.start_year), 0.5)"),
-    }
-    other_place = ((agreement["province"] == 0) | (agreement["district"] == 0)) & (agreement["amounts"] < 1)
+    same_start = "coalesce(double(old.start_date = new.start_date), double(old.start_year = new.start_year), 0.5)"
+    agreement = {field: _name_agreement(field) for field in _NAMES}
+    agreement |= {"amounts": _amount_agreement(), "start": F.expr(same_start)}
+    moved = F.least(agreement["province"], agreement["district"]) == 0
+    contradicts = (agreement["mechanism"] == 0) | (moved & (F.least(agreement["amounts"], agreement["sector"]) < 1))
     weighted = sum(agreement[field] * weight for field, weight in FIELD_WEIGHTS.items())
-    return F.when((agreement["mechanism"] == 0) | other_place, 0.0).otherwise(F.round(weighted, 6))
+    return F.when(contradicts, 0.0).otherwise(F.round(weighted, 6))
 
 
-def _link_pass(profiles: DataFrame, subsets: list[list[str]]) -> DataFrame:
+def _link_pass(profiles: DataFrame, keys: Column) -> DataFrame:
     """The links that one pass finds among the profiles of both sides."""
-    keys = [f"xxhash64({index}, {', '.join(f'_profile.{field}' for field in fields)})" for index, fields in enumerate(subsets)]
     candidates = (
-        profiles.selectExpr("_id", "is_old", f"explode(array({', '.join(keys)})) AS key")
+        profiles.select("_id", "is_old", F.explode(keys).alias("key"))
         .groupBy("key")
         .agg(
             F.count("*").alias("n"),
@@ -103,12 +121,13 @@ def _link_pass(profiles: DataFrame, subsets: list[list[str]]) -> DataFrame:
             F.expr("min(_id) FILTER (WHERE NOT is_old) AS new_id"),
         )
         .where("n = 2 AND old_id IS NOT NULL AND new_id IS NOT NULL")
+        .select("old_id", "new_id")
+        .distinct()
     )
-    old = profiles.where("is_old").selectExpr("_id AS old_id", "_profile AS old")
-    new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_successors")
-    links = candidates.join(new, "new_id").join(old, "old_id").withColumn("score", _score())
-    links = links.select("old_id", "new_id", "row_id", "n_successors", "score")
-    # A profile has at most one candidate per subset, so these windows are small.
+    old = profiles.where("is_old").selectExpr("_id AS old_id", "_profile AS old", "n_rows AS n_linked")
+    new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_rows")
+    links = candidates.join(new, "new_id").join(old, "old_id").withColumn("score", _score()).drop("old", "new")
+    # A profile has at most one candidate per key, so these windows are small.
     for side in ("old_id", "new_id"):
         place = F.row_number().over(Window.partitionBy(side).orderBy(F.desc("score"), "row_id", "old_id"))
         links = links.withColumn("place", place).where("place = 1").drop("place")
@@ -133,14 +152,14 @@ def link_rows(legacy: DataFrame, current: DataFrame, recodes: DataFrame) -> Data
     sides = old_rows.selectExpr("true AS is_old", "_id", "_profile", "bigint(NULL) AS row_id").union(
         new_rows.selectExpr("false", "_id", "_profile", "row_id")
     )
-    profiles = sides.groupBy("is_old", "_id", "_profile").agg(
-        F.min("row_id").alias("row_id"), F.count("*").alias("n_successors")
-    )
+    equal_rows = sides.groupBy("is_old", "_id", "_profile")
+    profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
     profiles, found = materialize(profiles, "row-profiles"), []
-    for subsets in _passes(len(years)):
-        found.append(materialize(_link_pass(profiles, subsets), "row-links"))
-        linked = found[-1].selectExpr("stack(2, true, old_id, false, new_id) AS (is_old, _id)")
-        profiles = profiles.join(linked, ["is_old", "_id"], "anti")
+    for keys in _pass_keys(len(years)):
+        found.append(materialize(_link_pass(profiles, keys), "row-links"))
+        # A current profile stays in play while it has more rows than were linked to it.
+        settled = "stack(2, true, old_id, false, IF(n_linked >= n_rows, new_id, NULL)) AS (is_old, _id)"
+        profiles = profiles.join(found[-1].selectExpr(settled), ["is_old", "_id"], "anti")
 
-    links = reduce(DataFrame.union, found).select("old_id", "row_id", "n_successors", "score")
+    links = reduce(DataFrame.union, found).selectExpr("old_id", "row_id", "n_rows AS n_successors", "score")
     return lookup(old_rows.drop("_profile"), links, {"_id": "old_id"}).drop("_id")

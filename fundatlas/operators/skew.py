@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import NESTED_TYPES
 from fundatlas.operators.joins import JoinKeys, key_pairs, keyed_join
+from fundatlas.sources.workspace import materialize
 
 # A key with more rows than this is hot. Only the largest MAX_HOT_KEYS are treated specially, which
 # bounds their broadcast; any other key holds under 1/MAX_HOT_KEYS of the rows and takes the usual path.
@@ -23,10 +24,9 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
 
-def _hottest(groups: DataFrame, *tie_breakers: str) -> DataFrame:
-    """The hot ones among groups counted in ``_rows``, marked for broadcast."""
-    hot = groups.where(F.col("_rows") > HOT_KEY_ROWS)
-    return F.broadcast(hot.orderBy(F.desc("_rows"), *tie_breakers).limit(MAX_HOT_KEYS))
+def _hottest(groups: DataFrame) -> DataFrame:
+    """The hot ones among groups counted in ``_rows``."""
+    return groups.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -46,7 +46,7 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Colu
         for name, aggregate in aggregates.items()
     }
     return (
-        keyed_join(df, _hottest(groups), keys)
+        keyed_join(df, F.broadcast(_hottest(groups)), keys)
         .withColumn("_slice", F.when(is_hot, F.spark_partition_id()))
         .withColumns(values)
         .drop("_rows", "_hot", "_slice")
@@ -86,8 +86,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: dict[str, str], how: str
     """Deal the rows of each hot key into slices, and repeat that key's table rows once per slice."""
     row_keys = [quoted(key) for key in on]
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Both sides must see the same hot keys, so ties at the cut-off are broken by key.
-    hot = _hottest(rows.groupBy(*row_keys).agg(F.count("*").alias("_rows")), *row_keys)
+    counts = rows.groupBy(*row_keys).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(materialize(_hottest(counts), "hot-keys"))
     slices = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / HOT_KEY_ROWS), F.lit(most_slices))
 
     dealt = keyed_join(rows, hot, list(on)).withColumn("_slice", F.spark_partition_id() % slices)

@@ -7,6 +7,7 @@ import pytest
 
 from fundatlas.operators import skew
 from fundatlas.session import build_session
+from tests.support.tables import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -33,6 +34,31 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> str:
+    return str(tmp_path / "input tables")
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "job output")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -1,10 +1,12 @@
-"""Running a job's equivalent SQL and comparing tables as unordered rows."""
+"""Independent ways to get and compare results: DuckDB, the standard CSV parser and brute force."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from fundatlas.catalog import equivalent_sql
 
@@ -55,3 +57,28 @@ def assert_matches_sql(job, result, data_dir) -> None:
     actual, expected = _without_zone(result.toArrow()), _without_zone(run_sql(equivalent_sql(job), data_dir))
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert_same_rows(actual, rows_of(expected))
+
+
+def stored_rows(path) -> list[dict]:
+    """The rows of a Parquet file or folder, in the order of its files."""
+    return pq.read_table(path).to_pylist()
+
+
+def csv_records(folder) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of an export, read by Python's own CSV parser in the order of its files."""
+    header, records = [], []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            header, *rows = csv.reader(lines)
+            records += rows
+    return header, records
+
+
+def edit_distance(x: str, y: str) -> int:
+    """Levenshtein distance by the textbook table."""
+    row = list(range(len(y) + 1))
+    for i, left in enumerate(x, 1):
+        above, row = row, [i]
+        for j, right in enumerate(y, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (left != right)))
+    return row[-1]
