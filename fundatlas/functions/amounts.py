@@ -21,6 +21,15 @@ def year_columns(df: DataFrame, prefix: str = YEAR_PREFIX) -> list[str]:
     return years
 
 
+def shared_years(first: DataFrame, second: DataFrame) -> list[str]:
+    """The fiscal-year columns that both tables have, as the first spells them. Raises ``ValueError`` if none."""
+    others = {year.lower() for year in year_columns(second)}
+    years = [year for year in year_columns(first) if year.lower() in others]
+    if not years:
+        raise ValueError("The two tables have no fiscal year in common")
+    return years
+
+
 def row_amount(years: Sequence[str]) -> Column:
     """The row's money over all years, 0 if it has none."""
     return F.expr(" + ".join(f"coalesce({quoted(year)}, 0)" for year in years))

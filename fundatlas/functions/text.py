@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # No character from here on decomposes canonically into an ASCII letter or digit.
 _DECOMPOSABLE_END = 0x2200
 
+_ASCII_MARKS = "".join(character for character in map(chr, range(0x80)) if not character.isalnum())
+
 
 @cache
 def _plain_letters() -> dict[str, str]:
@@ -26,8 +28,10 @@ def _plain_letters() -> dict[str, str]:
 def plain_form(name: Column | str) -> Column:
     """The name without case, accents, white space and punctuation; null if nothing is left."""
     letters = _plain_letters()
-    capitals = F.translate(name, "".join(letters), "".join(letters.values()))
-    return F.nullif(F.regexp_replace(capitals, "[^A-Z0-9]+", ""), F.lit(""))
+    capitals = F.translate(name, "".join(letters) + _ASCII_MARKS, "".join(letters.values()))
+    # That settles nearly every name; only those with other characters left need the far slower pattern.
+    is_settled = F.octet_length(capitals) == F.length(capitals)
+    return F.nullif(F.when(is_settled, capitals).otherwise(F.regexp_replace(capitals, "[^A-Z0-9]+", "")), F.lit(""))
 
 
 def sorted_letters(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Expressions in which a missing input gives a missing answer instead of a default."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,6 +19,17 @@ def if_else(condition: Column, yes: Any, no: Any) -> Column:
     return F.when(condition, yes).when(~condition, no)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a costly value that ``use`` mentions in many branches, where Spark would repeat it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def whole_number(text: Column) -> Column:
+    """The integer that a decimal text spells, with all its digits; null for fractions and anything else."""
+    exact = text.try_cast("decimal(38, 18)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
 def indicator(condition: Column) -> Column:
     """1 or 0, and null when the condition is null."""
     return condition.cast("int")

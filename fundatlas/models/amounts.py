@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundatlas.operators.skew import lookup, with_group_aggregates
-from fundatlas.sources.workspace import materialize
 from fundatlas.vocabulary import LEVELS
+from fundatlas.workspace import materialize
 
 # A cell is reported from this many standard deviations on.
 UNUSUAL_SCORE = 4.5

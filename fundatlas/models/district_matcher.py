@@ -20,7 +20,7 @@ from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.similarity import best_candidates
 from fundatlas.operators.skew import lookup, with_group_aggregates
 from fundatlas.sources.sinks import write_each, write_table
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 # The weights that apply until there are this many verdicts of each kind to learn from.
 PRIOR_WEIGHTS = {"intercept": -9.0, "spelling": 8.0, "letters": 4.0, "contained": 0.5, "same_province": 1.5}
@@ -68,7 +68,8 @@ def _fit_weights(examples: DataFrame) -> dict[str, float]:
     )
     model = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4).fit(training)
     # The last digits depend on the order of distributed sums; without them predictions are repeatable.
-    return {name: round(float(weight), 3) for name, weight in zip(PRIOR_WEIGHTS, [model.intercept, *model.coefficients])}
+    fitted = [round(float(weight), 3) for weight in (model.intercept, *model.coefficients)]
+    return dict(zip(PRIOR_WEIGHTS, fitted))
 
 
 def _aliases(examples: DataFrame, usage: DataFrame) -> DataFrame:

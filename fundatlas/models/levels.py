@@ -7,13 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundatlas.functions.amounts import funded_years, row_amount, year_columns
+from fundatlas.functions.amounts import year_columns
 from fundatlas.functions.names import quoted
-from fundatlas.operators.cleaning import blank_unfunded_cells
-from fundatlas.sources.workspace import materialize
+from fundatlas.functions.text import plain_form
+from fundatlas.operators.skew import lookup
 from fundatlas.vocabulary import LEVELS, WHOLE_COUNTRY
+from fundatlas.workspace import materialize
 
-_FEATURES = ["_whole_country", "_names_province", "_names_district", "_has_code", "_magnitude"]
+_FLAGS = ["_whole_country", "_names_province", "_names_district", "_has_code"]
+_FEATURES = [*_FLAGS, "_magnitude"]
 _LARGEST_MAGNITUDE = 12
 _TREE_DEPTH = 5
 
@@ -22,22 +24,21 @@ _PRIOR_WEIGHT = 1 / 1024
 
 
 def _is_name(text: str) -> Column:
-    """Whether the text has two letters in a row and is not just a written-out NA."""
-    return F.col(text).rlike(r"\p{L}\p{M}*\p{L}") & (F.trim(text) != "NA")
+    """Whether the text is more than a placeholder such as ``NA``, a dash or a backtick."""
+    return F.length(F.trim(text)) > 2
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    years = year_columns(rows)
-    yearly_amount = F.abs(F.try_divide(row_amount(years), funded_years(years)))
+    sizes = [F.expr(f"abs(nanvl(try_cast({quoted(year)} AS DOUBLE), NULL))") for year in year_columns(rows)]
     features = [
-        F.col("province").rlike(rf"(?i)^\h*{WHOLE_COUNTRY}\h*$"),
+        plain_form("province") == WHOLE_COUNTRY,
         _is_name("province"),
         _is_name("district"),
         F.col("kabkot_id").isNotNull(),
-        F.least(F.rint(F.log10(F.greatest(yearly_amount, F.lit(1)))), F.lit(_LARGEST_MAGNITUDE)),
+        F.least(F.rint(F.log10(F.greatest(*sizes, F.lit(1)))), F.lit(_LARGEST_MAGNITUDE)),
     ]
     filled = {name: F.coalesce(feature.cast("int"), F.lit(0)) for name, feature in zip(_FEATURES, features)}
-    return blank_unfunded_cells(rows, years).withColumns(filled)
+    return rows.withColumns(filled)
 
 
 def _level_names() -> Column:
@@ -52,7 +53,8 @@ def fit_level_model(rows: DataFrame) -> PipelineModel:
     """
     label = (F.array_position(_level_names(), F.col("granularity")) - 1).alias("label")
     counts = _with_features(rows.where(F.col("granularity").isin(*LEVELS))).groupBy(*_FEATURES, label).count()
-    prior = rows.sparkSession.range(0, len(LEVELS), 1, 1).select(*(F.lit(0) for _ in _FEATURES), "id", F.lit(_PRIOR_WEIGHT))
+    labels = rows.sparkSession.range(0, len(LEVELS), 1, 1)
+    prior = labels.select(*(F.lit(0) for _ in _FEATURES), "id", F.lit(_PRIOR_WEIGHT))
     tree = DecisionTreeClassifier(
         featuresCol="_features",
         predictionCol="_level",
@@ -67,9 +69,17 @@ def fit_level_model(rows: DataFrame) -> PipelineModel:
 
 
 def with_predicted_level(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Append ``predicted_level`` and its ``confidence``. The row's own level and number play no part."""
-    return model.transform(_with_features(rows)).select(
-        *map(quoted, rows.columns),
+    """Append ``predicted_level`` and its ``confidence``. The row's own level and number play no part.
+
+    The model is asked once per possible combination of features, and the rows look their answer up.
+    """
+    combinations = rows.sparkSession.range(0, (_LARGEST_MAGNITUDE + 1) << len(_FLAGS), 1, 1).selectExpr(
+        *(f"int(bit_get(id, {bit})) AS {flag}" for bit, flag in enumerate(_FLAGS)),
+        f"int(shiftright(id, {len(_FLAGS)})) AS _magnitude",
+    )
+    answers = model.transform(combinations).select(
+        *_FEATURES,
         F.get(_level_names(), F.col("_level").cast("int")).alias("predicted_level"),
         F.array_max(vector_to_array(F.col("_shares"))).alias("confidence"),
     )
+    return lookup(_with_features(rows), answers, _FEATURES, nulls_match=False).drop(*_FEATURES)

@@ -14,14 +14,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundatlas.functions.amounts import year_columns
+from fundatlas.functions.amounts import shared_years
 from fundatlas.functions.dates import start_date_parts
 from fundatlas.functions.names import quoted
 from fundatlas.functions.text import plain_form, sorted_letters
 from fundatlas.operators.cleaning import nan_to_null
+from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.skew import lookup
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 # How much agreement on each field counts towards a link's score, and the score that a link needs.
 FIELD_WEIGHTS = {"mechanism": 0.3, "amounts": 0.25, "district": 0.2, "province": 0.1, "start": 0.1, "sector": 0.05}
@@ -134,32 +135,50 @@ def _link_pass(profiles: DataFrame, keys: Column) -> DataFrame:
     return links.where(F.col("score") >= MIN_SCORE)
 
 
-def link_rows(legacy: DataFrame, current: DataFrame, recodes: DataFrame) -> DataFrame:
-    """Every older row with the ``row_id`` of its successor, if it has one, and the link's ``score``.
-
-    ``recodes`` has one ``final_district`` per place and is applied to both sheets. Rows that cannot be
-    told apart share a link: all such older rows point to the first of the ``n_successors`` current ones.
-    """
-    current_years = {year.lower() for year in year_columns(current)}
-    years = [year for year in year_columns(legacy) if year.lower() in current_years]
-    if not years:
-        raise ValueError("The two portfolios have no fiscal year in common")
-    recodes = recodes.select(*PLACE, F.col("final_district").alias("_district"))
-    start = start_date_parts(F.col("startdate"))
-    old_rows = materialize(_with_profile(legacy, recodes, years, start["start_year"], start["start_date"]), "old-rows")
-    new_rows = _with_profile(current, recodes, years, F.year("startdate"), F.col("startdate").cast("date"))
-
+def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> DataFrame:
+    """For each linked older profile (``_id``): its ``new_id``, that profile's first row and size, and the score."""
     sides = old_rows.selectExpr("true AS is_old", "_id", "_profile", "bigint(NULL) AS row_id").union(
         new_rows.selectExpr("false", "_id", "_profile", "row_id")
     )
     equal_rows = sides.groupBy("is_old", "_id", "_profile")
     profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
     profiles, found = materialize(profiles, "row-profiles"), []
-    for keys in _pass_keys(len(years)):
+    for keys in _pass_keys(n_years):
         found.append(materialize(_link_pass(profiles, keys), "row-links"))
         # A current profile stays in play while it has more rows than were linked to it.
         settled = "stack(2, true, old_id, false, IF(n_linked >= n_rows, new_id, NULL)) AS (is_old, _id)"
         profiles = profiles.join(found[-1].selectExpr(settled), ["is_old", "_id"], "anti")
+    links = reduce(DataFrame.union, found)
+    return links.selectExpr("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
+
+
+def _pair_off(linked: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Where several current rows fit equally, give the nth older row the nth of them, in sheet order."""
+    older = linked.where("n_successors > 1").selectExpr("new_id AS _id", "true AS is_old", "_number")
+    newer = lookup(new_rows, older.select("_id").distinct(), "_id", "semi").selectExpr("_id", "false", "row_id")
+    ranked = with_running_total(older.union(newer).withColumn("one", F.lit(1)), ["_id", "is_old"], "_number", "one")
+    pairs = ranked.groupBy("_id", "running_total").agg(
+        F.expr("min(_number) FILTER (WHERE is_old) AS _number"),
+        F.expr("min(_number) FILTER (WHERE NOT is_old) AS _nth"),
+    )
+    paired = linked.join(pairs.select("_number", "_nth"), "_number", "left")
+    return paired.withColumn("row_id", F.coalesce("_nth", "row_id")).drop("_nth")
+
+
+def link_rows(legacy: DataFrame, current: DataFrame, recodes: DataFrame) -> DataFrame:
+    """Every older row with the ``row_id`` of its successor, if it has one, and the link's ``score``.
+
+    ``recodes`` has one ``final_district`` per place and is applied to both sheets. ``n_successors`` counts
+    the current rows that fit equally well. Only surplus copies of an older row share a successor.
+    """
+    years = shared_years(current, legacy)
+    recodes = recodes.select(*PLACE, F.col("final_district").alias("_district"))
+    start = start_date_parts(F.col("startdate"))
+    numbered = legacy.withColumn("_number", F.monotonically_increasing_id())
+    old_rows = _with_profile(numbered, recodes, years, start["start_year"], start["start_date"])
+    new_rows = _with_profile(current, recodes, years, F.year("startdate"), F.col("startdate").cast("date"))
+    old_rows = materialize(old_rows, "old-rows")
+    new_rows = materialize(new_rows.select("row_id", "_id", "_profile"), "new-rows")
 
-    links = reduce(DataFrame.union, found).selectExpr("old_id", "row_id", "n_rows AS n_successors", "score")
-    return lookup(old_rows.drop("_profile"), links, {"_id": "old_id"}).drop("_id")
+    linked = lookup(old_rows.drop("_profile"), _link_profiles(old_rows, new_rows, len(years)), "_id")
+    return _pair_off(linked, new_rows).drop("_id", "_number", "new_id")

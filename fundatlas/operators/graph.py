@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundatlas.operators.skew import lookup
-from fundatlas.sources.decoding import ship_with_tasks
-from fundatlas.sources.workspace import materialize
+from fundatlas.session import ship_with_tasks
+from fundatlas.workspace import materialize
 
 ship_with_tasks(__name__)
 
@@ -111,7 +111,7 @@ def follow_chains(steps: DataFrame, scope: Sequence[str], source: str, target: s
         advanced = materialize(advanced, "chains")
         ended.append(advanced.where("ended"))
         open_chains = advanced.where("NOT ended")
-        if advanced.select("ended").distinct().count() < 2:
+        if open_chains.isEmpty() or ended[-1].isEmpty():
             break
     circular = open_chains.select(*keys, F.lit(None), F.lit(None), "ended")
     return reduce(DataFrame.union, [*ended, circular]).drop("ended")

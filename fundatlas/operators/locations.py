@@ -117,7 +117,7 @@ def with_district_code(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def with_broken_rules(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Append ``broken_rules``: the reasons why the row would be lost or misplaced on a map, if any."""
+    """Append ``broken_rules``: the reasons why the row would be lost or misplaced on a map; null if none."""
     checks = {
         "_known_province": {"province": "provinsi"},
         "_known_code": {"kabkot_id": "kabkot_id"},
@@ -135,5 +135,5 @@ def with_broken_rules(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
         "unknown_code": code.isNotNull() & ~F.col("_known_code"),
         "wrong_province": province.isNotNull() & F.col("_known_code") & ~F.col("_code_in_province"),
     }
-    broken = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
-    return portfolio.withColumn("broken_rules", broken).drop(*checks)
+    broken = F.concat_ws(" ", *(F.when(applies, name) for name, applies in rules.items()))
+    return portfolio.withColumn("broken_rules", F.split(F.nullif(broken, F.lit("")), " ")).drop(*checks)

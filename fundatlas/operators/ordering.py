@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column, quoted
 from fundatlas.operators.joins import keyed_join
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 
 def _sort_order(keys: Sequence[str], descending: bool) -> list[Column]:

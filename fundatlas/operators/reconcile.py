@@ -23,6 +23,15 @@ def agreement_flag(tolerance: float = TOLERANCE) -> Column:
     return indicator(within_tolerance(F.col("tec"), F.col("total_amt"), tolerance))
 
 
+def totalled_long_rows(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float = TOLERANCE) -> DataFrame:
+    """One row per funded cell, with ``total_amt`` and ``tec_diff``. Rows are shuffled while still wide."""
+    refuse_columns(wide, ["total_amt", "tec_diff"])
+    years = year_columns(wide, prefix)
+    totalled = with_group_aggregates(funded_rows(wide, years), ["im"], total_amt=F.sum(row_amount(years)))
+    flagged = totalled.withColumn("tec_diff", agreement_flag(tolerance))
+    return unpivot_years(flagged, years).where("amount IS NOT NULL")
+
+
 def long_table(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float = TOLERANCE) -> DataFrame:
     """The dashboard's table, unsorted: one row per funded year of each sheet row.
 
@@ -30,10 +39,7 @@ def long_table(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float =
     ``amount`` may be summed. Columns that the library does not know pass through.
     """
     require_columns(wide, ["im", "tec", "granularity"], "The portfolio")
-    refuse_columns(wide, ["total_amt", "tec_diff"])
-    years = year_columns(wide, prefix)
-    totalled = with_group_aggregates(funded_rows(wide, years), ["im"], total_amt=F.sum(row_amount(years)))
-    rows = unpivot_years(totalled.withColumn("tec_diff", agreement_flag(tolerance)), years).where("amount IS NOT NULL")
+    rows = totalled_long_rows(wide, prefix=prefix, tolerance=tolerance)
     return move_first(with_indicators(rows, "granularity", LEVEL_FLAGS), LEADING_COLUMNS)
 
 

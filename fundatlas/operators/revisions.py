@@ -14,7 +14,7 @@ from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.reconcile import agreement_flag
 from fundatlas.operators.reshape import long_rows
 from fundatlas.operators.skew import lookup, with_group_aggregates
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 # Of two revisions of one row, the one that is higher in these columns wins.
 REVISION_VERSION = ("revised_at", "revision_id")
@@ -61,11 +61,6 @@ def portfolio_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     return unapplied(winning_revisions(revisions, columns_except(stored, [*REVISION_VERSION, "deleted"])), stored)
 
 
-def with_mechanism_totals(long: DataFrame) -> DataFrame:
-    """Append ``total_amt`` and ``tec_diff`` to long rows that hold all the money of their mechanisms."""
-    return with_group_aggregates(long, ["im"], total_amt=F.sum("amount")).withColumn("tec_diff", agreement_flag())
-
-
 def long_table_changes(stored: DataFrame, revisions: DataFrame, years: list[str]) -> DataFrame:
     """The rows that must replace those of their ``row_id`` in a stored long table.
 
@@ -82,5 +77,6 @@ def long_table_changes(stored: DataFrame, revisions: DataFrame, years: list[str]
     affected = materialize(left.union(new_rows.select("im")).distinct(), "affected-mechanisms")
     siblings = lookup(old_rows, affected, "im", "semi").join(revised, "row_id", "anti")
     markers = revised.join(new_rows, "row_id", "anti").selectExpr("row_id", *REVISION_VERSION, "true AS deleted")
-    changes = with_mechanism_totals(siblings.unionByName(new_rows)).unionByName(markers, allowMissingColumns=True)
+    totalled = with_group_aggregates(siblings.unionByName(new_rows), ["im"], total_amt=F.sum("amount"))
+    changes = totalled.withColumn("tec_diff", agreement_flag()).unionByName(markers, allowMissingColumns=True)
     return changes.select(*map(quoted, stored.columns))

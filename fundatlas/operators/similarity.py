@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundatlas.operators.graph import connected_components
 from fundatlas.operators.skew import lookup, with_group_aggregates
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 # How many candidates travel together as one array.
 CANDIDATES_PER_BLOCK = 5000
@@ -75,7 +75,9 @@ def spelling_clusters(spellings: DataFrame, name: str, scope: Sequence[str] = ()
     return described.withColumn("usual_spelling", F.col("usual_spelling.spelling")).drop("component")
 
 
-def best_candidates(queries: DataFrame, candidates: DataFrame, rank: Callable[[Column], Column], count: int) -> DataFrame:
+def best_candidates(
+    queries: DataFrame, candidates: DataFrame, rank: Callable[[Column], Column], count: int
+) -> DataFrame:
     """Append ``best``: for each distinct query, the ``count`` lowest values of ``rank`` over all candidates.
 
     ``rank`` gets one candidate as a struct, may use the query's columns, and gives a struct that sorts

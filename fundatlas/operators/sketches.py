@@ -35,41 +35,42 @@ def _distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
 
 
-def _distinct_estimate(sketch: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+def distinct_sketches(df: DataFrame, keys: Sequence[str], label: str, values: Mapping[str, Column]) -> DataFrame:
+    """Per key combination and named value: its non-null ``n_rows`` and a ``sketch`` of its distinct values.
 
-
-def distinct_per_column(df: DataFrame) -> DataFrame:
-    """Each column's exact ``n_present`` and its ``approx_distinct`` present values."""
-    present = df.select(*(present_value(field).alias(f"v{index}") for index, field in enumerate(df.schema)))
-    lanes = _in_lanes(present).agg(
-        *(F.count(name).alias(f"{name}_rows") for name in present.columns),
-        *(_distinct_sketch(F.col(name)).alias(name) for name in present.columns),
+    The names of ``values`` go into the column ``label``.
+    """
+    lanes = _in_lanes(df, *keys).agg(
+        *(F.count(value).alias(f"n{index}") for index, value in enumerate(values.values())),
+        *(_distinct_sketch(value).alias(f"s{index}") for index, value in enumerate(values.values())),
     )
     merged = {
-        label: {"n_present": total(f"{name}_rows"), "approx_distinct": _distinct_estimate(name)}
-        for label, name in zip(df.columns, present.columns)
+        name: {"n_rows": total(f"n{index}"), "sketch": F.hll_union_agg(f"s{index}")}
+        for index, name in enumerate(values)
     }
-    return lanes.agg(rows_by_label("column_name", merged))
+    return lanes.groupBy(*map(quoted, keys)).agg(rows_by_label(label, merged))
 
 
-def distinct_per_grain(df: DataFrame, value: str, grains: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Exact ``n_rows`` and ``approx_distinct`` values at several named groupings, told apart by ``grain``.
+def distinct_per_column(df: DataFrame) -> DataFrame:
+    """Each column's exact ``n_present`` and its ``approx_distinct`` present values."""
+    sketches = distinct_sketches(df, [], "column_name", {field.name: present_value(field) for field in df.schema})
+    return sketches.selectExpr("column_name", "n_rows AS n_present", "hll_sketch_estimate(sketch) AS approx_distinct")
+
 
-    Distinct counts do not add up, but sketches merge: the data is sketched once, at the finest grain.
+def distinct_per_grain(sketches: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Merge ``distinct_sketches`` into ``n_rows`` and ``approx_distinct`` at several named groupings.
+
+    Distinct counts do not add up, but sketches merge, so the data is only sketched at the finest grain.
     """
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
-    lanes = _in_lanes(df, *keys).agg(F.count("*").alias("n_rows"), _distinct_sketch(column(value)).alias("sketch"))
-    finest = lanes.groupBy(*map(quoted, keys)).agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
-    )
     groupings = {
         name: {key: column(key) if key in grain else F.lit(None) for key in keys} for name, grain in grains.items()
     }
     return (
-        finest.select(rows_by_label("grain", groupings), "n_rows", "sketch")
+        sketches.where("n_rows > 0")
+        .select(rows_by_label("grain", groupings), "n_rows", "sketch")
         .groupBy("grain", *map(quoted, keys))
-        .agg(F.sum("n_rows").alias("n_rows"), _distinct_estimate("sketch").alias("approx_distinct"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"))
     )
 
 

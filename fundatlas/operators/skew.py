@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundatlas.functions.names import quoted
-from fundatlas.functions.values import NESTED_TYPES
+from fundatlas.functions.names import columns_except, quoted
+from fundatlas.functions.values import FLOATING_TYPES, NESTED_TYPES
 from fundatlas.operators.joins import JoinKeys, key_pairs, keyed_join
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 # A key with more rows than this is hot. Only the largest MAX_HOT_KEYS are treated specially, which
 # bounds their broadcast; any other key holds under 1/MAX_HOT_KEYS of the rows and takes the usual path.
 HOT_KEY_ROWS = 4096
 MAX_HOT_KEYS = 10_000
 
+_SALT_COLUMNS = 3
+_SALTS_PER_PARTITION = 32
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
@@ -29,30 +32,49 @@ def _hottest(groups: DataFrame) -> DataFrame:
     return groups.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
 
 
+def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows, even among exact copies, yet repeats when a task is rerun.
+
+    It comes from the input partition and a few other columns. Floating-point ones are avoided, because
+    a sum that is recomputed after a lost executor can differ in its last digit.
+    """
+    inexact = [field.name for field in df.schema if isinstance(field.dataType, FLOATING_TYPES + NESTED_TYPES)]
+    varying = columns_except(df, [*keys, *inexact])[:_SALT_COLUMNS]
+    return F.hash(F.spark_partition_id(), F.pmod(F.hash(F.lit(0), *map(quoted, varying)), _SALTS_PER_PARTITION))
+
+
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each group, such as ``total=F.sum("amount")``, on all of its rows.
 
     The result is that of a window over ``keys``; null is a key like any other. A plain window would
     send a hot group to one task. Here the hot groups are aggregated beforehand, with map-side
-    combining, and their rows stay as spread out as they came; only the rest rely on the window.
+    combining, and their rows are dealt into slices; only the rest rely on the window.
     """
     key_columns = [quoted(key) for key in keys]
     known = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     groups = df.groupBy(*key_columns).agg(F.count("*").alias("_rows"), known.alias("_hot"))
     is_hot = F.col("_rows").isNotNull()
-    window = Window.partitionBy(*key_columns, "_slice")
+    # Leading with a hash also spares the window's sort from comparing long, similar names.
+    group_slice = F.xxhash64(*key_columns, F.when(is_hot, _salt(df, keys)))
+    window = Window.partitionBy("_slice", *key_columns)
     values = {
         name: F.when(is_hot, F.col(f"_hot.{quoted(name)}")).otherwise(aggregate.over(window))
         for name, aggregate in aggregates.items()
     }
     return (
         keyed_join(df, F.broadcast(_hottest(groups)), keys)
-        .withColumn("_slice", F.when(is_hot, F.spark_partition_id()))
+        .withColumn("_slice", group_slice)
         .withColumns(values)
         .drop("_rows", "_hot", "_slice")
     )
 
 
+def _spark_would_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, which goes by its files and needs no job."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size, measured by a Spark job, is within the broadcast bound."""
     sizes = [f"bigint({_BYTES_PER_VALUE * (len(table.columns) + 1)})"]
@@ -70,11 +92,13 @@ def lookup(
 ) -> DataFrame:
     """``keyed_join`` (left, inner, semi or anti) of many ``rows`` with hot keys to a table of any size.
 
-    A table measured to be small is broadcast and the rows do not move. Otherwise the hot keys are
+    A table that passes a size check is broadcast and the rows do not move. Otherwise the hot keys are
     salted. A stream cannot be searched for hot keys, but its batches are bounded, so it is just joined.
     """
     if how in ("right", "full"):
         raise ValueError(f"A lookup keeps no unmatched rows of the table, so it cannot be a {how} join")
+    if _spark_would_broadcast(table):
+        return keyed_join(rows, table, on, how, nulls_match=nulls_match)
     if fits_broadcast(table):
         return keyed_join(rows, F.broadcast(table), on, how, nulls_match=nulls_match)
     if rows.isStreaming:
@@ -90,7 +114,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: dict[str, str], how: str
     hot = F.broadcast(materialize(_hottest(counts), "hot-keys"))
     slices = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / HOT_KEY_ROWS), F.lit(most_slices))
 
-    dealt = keyed_join(rows, hot, list(on)).withColumn("_slice", F.spark_partition_id() % slices)
+    dealt = keyed_join(rows, hot, list(on)).withColumn("_slice", F.pmod(_salt(rows, list(on)), slices))
     repeated = keyed_join(table, hot, {table_key: row_key for row_key, table_key in on.items()})
     repeated = repeated.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     salted_keys = {**on, "_slice": "_slice"}

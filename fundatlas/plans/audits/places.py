@@ -12,7 +12,7 @@ from fundatlas.operators.locations import BY_NAME, district_level
 from fundatlas.operators.reshape import funded_rows
 from fundatlas.operators.skew import with_group_aggregates
 from fundatlas.sources import tables
-from fundatlas.sources.workspace import materialize
+from fundatlas.workspace import materialize
 
 
 @job

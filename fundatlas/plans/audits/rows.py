@@ -10,7 +10,7 @@ from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.locations import with_broken_rules
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import write_each, write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 
 @job
@@ -21,7 +21,7 @@ def validate_portfolio_rows(spark: SparkSession, data_dir: str, output_dir: str
     """
     output_dir = output_dir or fresh_folder(spark, "validate_portfolio_rows")
     checked = with_broken_rules(tables.portfolio(spark, data_dir), tables.district_crosswalk(spark, data_dir))
-    is_clean = F.array_size("broken_rules") == 0
+    is_clean = F.col("broken_rules").isNull()
     outputs = {"quarantine": checked.where(~is_clean), "clean": checked.where(is_clean).drop("broken_rules")}
     quarantine = write_each(outputs, output_dir, write_table)["quarantine"]
     return quarantine.select("row_id", F.explode("broken_rules").alias("rule_name"), "im")

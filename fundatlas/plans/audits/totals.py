@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
-from fundatlas.functions.amounts import year_columns
+from fundatlas.functions.amounts import shared_years, year_columns
 from fundatlas.functions.names import quoted
 from fundatlas.operators.cleaning import blank_unfunded_cells, drop_missing
 from fundatlas.operators.reconcile import mechanism_statuses, pre_tallied
@@ -32,7 +32,8 @@ def level_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     years = year_columns(portfolio)
     level = F.when(F.col("granularity").isin(*LEVELS), F.col("granularity"))
     cells = {year: {"amount": F.sum(quoted(year)), "n": F.count(quoted(year))} for year in years}
-    per_level = blank_unfunded_cells(portfolio, years).groupBy(level.alias("level")).agg(rows_by_label("fiscal_year", cells))
+    levels = blank_unfunded_cells(portfolio, years).groupBy(level.alias("level"))
+    per_level = levels.agg(rows_by_label("fiscal_year", cells))
     every_year = spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(F.lit, years))).alias("fiscal_year"))
 
     def money(condition: str, name: str) -> Column:
@@ -57,10 +58,7 @@ def legacy_current_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each mechanism's money per year changed between the two portfolios, for the years in both."""
     current = drop_missing(tables.portfolio(spark, data_dir), "im")
     legacy = tables.legacy_portfolio(spark, data_dir)
-    legacy_years = {year.lower() for year in year_columns(legacy)}
-    years = [year for year in year_columns(current) if year.lower() in legacy_years]
-    if not years:
-        raise ValueError("The two portfolios have no fiscal year in common")
+    years = shared_years(current, legacy)
 
     def tagged(portfolio: DataFrame, side: str) -> DataFrame:
         return funded_rows(portfolio.select("im", *map(quoted, years)), years).withColumn("side", F.lit(side))

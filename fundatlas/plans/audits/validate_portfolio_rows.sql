@@ -10,8 +10,9 @@ WITH checked AS (
                AND NOT EXISTS (FROM district_boundaries AS b WHERE b.kabkot_id = p.kabkot_id) AS unknown_code,
            province IS NOT NULL
                AND EXISTS (FROM district_boundaries AS b WHERE b.kabkot_id = p.kabkot_id)
-               AND NOT EXISTS (FROM district_boundaries AS b WHERE b.kabkot_id = p.kabkot_id AND b.provinsi = p.province)
-               AS wrong_province
+               AND NOT EXISTS (
+                   FROM district_boundaries AS b WHERE b.kabkot_id = p.kabkot_id AND b.provinsi = p.province
+               ) AS wrong_province
     FROM portfolio AS p
 )
 SELECT row_id, rule_name, im

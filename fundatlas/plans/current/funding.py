@@ -9,10 +9,10 @@ from fundatlas.functions.amounts import year_columns
 from fundatlas.operators.cleaning import sentinel_to_null
 from fundatlas.operators.ordering import sort_rows
 from fundatlas.operators.reconcile import discrepancies, long_table
-from fundatlas.operators.reshape import Condition, cut, funded_rows, label_cuts, long_rows
+from fundatlas.operators.reshape import Condition, funded_rows, label_cuts, long_rows
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import write_csv, write_each, write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder, materialize
 
 # The extracts that are cut unless the caller names others.
 STANDARD_CUTS = {
@@ -63,9 +63,8 @@ def filter_by_expression(
     Writes each extract as CSV under its name, with all columns, and returns an index of their rows.
     """
     output_dir = output_dir or fresh_folder(spark, "filter_by_expression")
-    rows = long_rows(tables.portfolio(spark, data_dir))
-    write_each(cut(rows, conditions), output_dir)
-    labelled = label_cuts(rows, conditions, "cut_name")
+    labelled = materialize(label_cuts(long_rows(tables.portfolio(spark, data_dir)), conditions, "cut_name"), "cuts")
+    write_each({name: labelled.where(labelled["cut_name"] == name).drop("cut_name") for name in conditions}, output_dir)
     return labelled.select("cut_name", "row_id", "fiscal_year", "im", "province", "granularity", "amount")
 
 

@@ -12,8 +12,8 @@ from fundatlas.plans.current.funding import dashboard_rows
 from fundatlas.sources import tables
 from fundatlas.sources.release import publish
 from fundatlas.sources.sinks import cached
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.vocabulary import CURRENT_COLUMNS
+from fundatlas.workspace import fresh_folder
 
 
 def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: DataFrame, output_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from fundatlas.operators.reshape import funded_rows
 from fundatlas.operators.skew import lookup
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import tee_csv
-from fundatlas.sources.workspace import fresh_folder, materialize
 from fundatlas.vocabulary import WHOLE_COUNTRY
+from fundatlas.workspace import fresh_folder
 
 
 def _district_funding(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -38,7 +38,7 @@ def district_year_map(spark: SparkSession, data_dir: str, output_dir: str | None
         .join(yearly_totals(funding, ["kabkot_id"], years), ["kabkot_id", "fiscal_year"], "left")
         .fillna(0, ["amount", "n_mechanisms"])
     )
-    return tee_csv(materialize(cells, "district-years"), f"{output_dir}/map")
+    return tee_csv(cells, f"{output_dir}/map")
 
 
 @job

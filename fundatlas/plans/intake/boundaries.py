@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundatlas.catalog import job
 from fundatlas.sources import layers, tables
 from fundatlas.sources.sinks import write_each, write_table
-from fundatlas.sources.workspace import fresh_folder, materialize
 from fundatlas.vocabulary import DISTRICT_ATTRIBUTES
+from fundatlas.workspace import fresh_folder, materialize
 
 
 def decoded_layers(spark: SparkSession, data_dir: str) -> DataFrame:

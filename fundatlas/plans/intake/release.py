@@ -11,8 +11,8 @@ from fundatlas.plans.intake.boundaries import decoded_layers
 from fundatlas.plans.intake.workbooks import decoded_sheet
 from fundatlas.sources import layers, workbooks
 from fundatlas.sources.sinks import write_each, write_table
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.vocabulary import CURRENT_SHEET, DISTRICT_ATTRIBUTES, PROVINCE_ATTRIBUTES
+from fundatlas.workspace import fresh_folder
 
 
 def _crosswalk(features: DataFrame, attributes: tuple[str, ...]) -> DataFrame:

@@ -10,8 +10,8 @@ from fundatlas.plans.intake.workbooks import uploads
 from fundatlas.sources import workbooks
 from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.sources.workbooks import CURRENT_LAYOUT, UPLOAD_VERSION
-from fundatlas.sources.workspace import fresh_folder, materialize
 from fundatlas.vocabulary import CURRENT_SHEET, YEAR_PREFIX
+from fundatlas.workspace import fresh_folder, materialize
 
 
 def open_sheet_rows(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -30,11 +30,9 @@ def load_uploads(table: KeyedTable, batch: DataFrame) -> None:
         is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
         batch = lookup(batch, stored, "file_path").where(is_newer).drop("_stored")
     records = materialize(workbooks.decode_sheets(batch, [CURRENT_SHEET]), "sheet-records")
-    details = workbooks.typed_columns(*(name for name in CURRENT_LAYOUT if not name.startswith(YEAR_PREFIX)))
-    rows = workbooks.current_uploads(records).select(
-        "file_path", *UPLOAD_VERSION, "sheet_row", *details, workbooks.year_cells().alias("years")
-    )
-    table.replace(rows)
+    details = {header: kind for header, kind in CURRENT_LAYOUT.items() if not header.startswith(YEAR_PREFIX)}
+    carried = ("file_path", *UPLOAD_VERSION, "sheet_row", workbooks.year_cells().alias("years"))
+    table.replace(workbooks.typed_rows(workbooks.current_uploads(records), details, *carried))
 
 
 @job

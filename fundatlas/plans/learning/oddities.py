@@ -8,7 +8,7 @@ from fundatlas.operators.ordering import sort_rows
 from fundatlas.operators.reshape import long_rows
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import write_csv, write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 ODDEST_FIRST = ("score", "row_id", "fiscal_year")
 

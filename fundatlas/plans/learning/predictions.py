@@ -12,8 +12,8 @@ from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.skew import with_group_aggregates
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import run_together, write_table
-from fundatlas.sources.workspace import fresh_folder, materialize
 from fundatlas.vocabulary import LEVELS
+from fundatlas.workspace import fresh_folder, materialize
 
 HOLD_OUT_EVERY = 5
 

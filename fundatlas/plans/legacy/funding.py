@@ -14,7 +14,7 @@ from fundatlas.operators.reshape import funded_rows
 from fundatlas.operators.spatial import geometry_columns
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import tee_csv, write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 # The older sheet has no row numbers, so place and amount settle the order within a mechanism's year.
 EXPORT_ORDER = ("im", "fiscal_year", "province", "district", "amount")

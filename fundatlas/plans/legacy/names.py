@@ -8,7 +8,7 @@ from fundatlas.operators.locations import name_mismatches, review_list, unmatche
 from fundatlas.operators.ordering import sort_rows, top_rows
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import tee_csv
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 MISMATCH_ORDER = ("province", "district")
 

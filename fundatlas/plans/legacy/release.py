@@ -15,8 +15,8 @@ from fundatlas.plans.legacy.names import MISMATCH_ORDER
 from fundatlas.sources import tables
 from fundatlas.sources.release import publish
 from fundatlas.sources.sinks import cached
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.vocabulary import LEGACY_ATTRIBUTES, LEGACY_COLUMNS
+from fundatlas.workspace import fresh_folder
 
 
 def release_legacy_portfolio(sheet: DataFrame, boundaries: DataFrame, output_dir: str) -> DataFrame:

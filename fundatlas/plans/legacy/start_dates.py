@@ -9,7 +9,7 @@ from fundatlas.operators.aggregates import frequency_table
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import write_csv, write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 
 @job

@@ -1,12 +1,15 @@
 """Quick profiles, for portfolios so large that exact answers are not worth their shuffles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
+from fundatlas.functions.amounts import year_columns
+from fundatlas.functions.names import column
 from fundatlas.operators import sketches
 from fundatlas.operators.cleaning import drop_missing
 from fundatlas.operators.profile import PERCENTAGES
-from fundatlas.operators.reshape import long_rows
+from fundatlas.operators.reshape import funded_rows, long_rows
 from fundatlas.sources import tables
 
 AREA_GRAINS = {
@@ -39,9 +42,12 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_mechanisms_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active mechanisms per province and year, to within 5%, with subtotals that adding cannot give."""
-    rows = long_rows(drop_missing(tables.portfolio(spark, data_dir), "im"))
-    estimates = sketches.distinct_per_grain(rows, "im", AREA_GRAINS)
-    return estimates.withColumnRenamed("approx_distinct", "approx_mechanisms")
+    portfolio = tables.portfolio(spark, data_dir)
+    years = year_columns(portfolio)
+    active = {year: F.when(column(year).isNotNull(), F.col("im")) for year in years}
+    rows = funded_rows(drop_missing(portfolio, "im"), years).withColumn("im", F.xxhash64("im"))
+    finest = sketches.distinct_sketches(rows, ["province"], "fiscal_year", active)
+    return sketches.distinct_per_grain(finest, AREA_GRAINS).withColumnRenamed("approx_distinct", "approx_mechanisms")
 
 
 @job

@@ -7,7 +7,7 @@ from fundatlas.catalog import job
 from fundatlas.operators import profile
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import write_table
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 
 def _sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:

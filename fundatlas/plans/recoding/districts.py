@@ -10,7 +10,7 @@ from fundatlas.operators.locations import district_level, unmatched_places, with
 from fundatlas.operators.recodes import PLACE, closest_names, resolved_recodes, with_recoded_district
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import tee_csv, write_csv, write_table
-from fundatlas.sources.workspace import fresh_folder, materialize
+from fundatlas.workspace import fresh_folder
 
 
 @job
@@ -19,7 +19,7 @@ def recode_suggestions(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or fresh_folder(spark, "recode_suggestions")
     crosswalk = tables.legacy_crosswalk(spark, data_dir)
     suggestions = closest_names(unmatched_places(tables.legacy_portfolio(spark, data_dir), crosswalk), crosswalk)
-    return tee_csv(materialize(suggestions, "suggestions"), f"{output_dir}/suggestions")
+    return tee_csv(suggestions, f"{output_dir}/suggestions")
 
 
 @job

@@ -11,18 +11,18 @@ from fundatlas.catalog import job
 from fundatlas.functions.amounts import row_amount, year_columns
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import within_tolerance
-from fundatlas.operators.reshape import funded_rows, long_rows
+from fundatlas.operators.reconcile import totalled_long_rows
+from fundatlas.operators.reshape import funded_rows
 from fundatlas.operators.revisions import (
     arrival_batches,
     as_unrevised,
     long_table_changes,
     portfolio_changes,
     winning_revisions,
-    with_mechanism_totals,
 )
 from fundatlas.sources import tables
 from fundatlas.sources.keyed_table import KeyedTable
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 
 def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def refresh_long_table(
     """
     output_dir = output_dir or fresh_folder(spark, "refresh_long_table")
     portfolio, revisions = tables.portfolio(spark, data_dir), _revisions(spark, data_dir)
-    unrevised = long_rows(portfolio).select("row_id", "fiscal_year", "im", "amount", "tec", *map(quoted, carried))
+    wide = portfolio.select("row_id", "im", "tec", *map(quoted, [*carried, *year_columns(portfolio)]))
     table = KeyedTable(spark, f"{output_dir}/long", ["row_id"])
-    table.overwrite(as_unrevised(with_mechanism_totals(unrevised)), version=0)
+    table.overwrite(as_unrevised(totalled_long_rows(wide)), version=0)
     table.replace(long_table_changes(table.read(), revisions, year_columns(revisions)))
     columns = ("row_id", "fiscal_year", "im", "amount", "tec", "total_amt", "tec_diff", *map(quoted, carried))
     return table.read().where("NOT deleted").select(*columns)

@@ -10,6 +10,7 @@ WITH winners AS (
     FROM (UNPIVOT revised ON COLUMNS('^fy') INTO NAME fiscal_year VALUE amount)
     WHERE amount <> 0 AND NOT isnan(amount)
 )
-SELECT row_id, fiscal_year, im, amount, if(isnan(tec), NULL, tec) AS tec, sum(amount) OVER (PARTITION BY im) AS total_amt,
+SELECT row_id, fiscal_year, im, amount, if(isnan(tec), NULL, tec) AS tec,
+       sum(amount) OVER (PARTITION BY im) AS total_amt,
        (abs(if(isnan(tec), NULL, tec) - total_amt) < 2)::INTEGER AS tec_diff, granularity
 FROM long_rows

@@ -7,7 +7,13 @@ from fundatlas.catalog import job
 from fundatlas.functions.amounts import funded_years, row_amount, year_columns
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import if_else
-from fundatlas.operators.cleaning import blank_unfunded_cells, move_first, nan_to_null, sentinel_to_null, with_indicators
+from fundatlas.operators.cleaning import (
+    blank_unfunded_cells,
+    move_first,
+    nan_to_null,
+    sentinel_to_null,
+    with_indicators,
+)
 from fundatlas.operators.reshape import label_cuts, level_conditions, long_rows, unpivot_years
 from fundatlas.sources import tables
 from fundatlas.vocabulary import LEVEL_FLAGS, WHOLE_COUNTRY
@@ -75,7 +81,8 @@ def date_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def level_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's geographic level as the three 0/1 columns that a dashboard filters on."""
-    return with_indicators(tables.portfolio(spark, data_dir).select("row_id", "granularity"), "granularity", LEVEL_FLAGS)
+    levels = tables.portfolio(spark, data_dir).select("row_id", "granularity")
+    return with_indicators(levels, "granularity", LEVEL_FLAGS)
 
 
 @job

@@ -9,7 +9,7 @@ from fundatlas.operators.reshape import cut, level_conditions
 from fundatlas.sources import tables
 from fundatlas.sources.release import publish
 from fundatlas.sources.sinks import cached, tee_csv, write_csv
-from fundatlas.sources.workspace import fresh_folder
+from fundatlas.workspace import fresh_folder
 
 
 @job

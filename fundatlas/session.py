@@ -1,7 +1,9 @@
 """The Spark session that the command line uses. The jobs also run in any session of your own."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -9,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches are small, so many groups of them fit in memory before Spark needs to sort instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Lets a cached table be sized by its data, so that small releases are not cut into many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression dominates planning on wide tables.
@@ -22,3 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have the library installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

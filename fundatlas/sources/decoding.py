@@ -1,24 +1,20 @@
 """Running a small file decoder on the executors."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-Decoder = Callable[..., Iterable[dict[str, Any]]]
+from fundatlas.session import ship_with_tasks
 
-_RECORDS_PER_BATCH = 2048
+ship_with_tasks(__name__)
 
+Decoder = Callable[..., Iterable[dict[str, Any]]]
 
-def ship_with_tasks(*module_names: str) -> None:
-    """Send these modules' functions along with the tasks, so executors need not have the library installed."""
-    for name in module_names:
-        cloudpickle.register_pickle_by_value(sys.modules[name])
+_RECORDS_PER_BATCH = 2048
 
 
 def spread_files(files: DataFrame, key: str) -> DataFrame:
@@ -57,6 +53,3 @@ def decode_files(files: DataFrame, contents: Sequence[str], decoder: Decoder, fi
                 yield to_batch(batch, origins, records)
 
     return files.mapInArrow(decode, T.StructType(carried.fields + decoded.fields))
-
-
-ship_with_tasks(__name__)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundatlas.operators.joins import keyed_join
 from fundatlas.sources.sinks import cached, write_table
-from fundatlas.sources.workspace import matching_paths
+from fundatlas.workspace import matching_paths
 
 
 class KeyedTable:

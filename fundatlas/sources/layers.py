@@ -11,9 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundatlas.functions.values import evaluated_once, whole_number
 from fundatlas.operators.spatial import mark_geometry
+from fundatlas.session import ship_with_tasks
 from fundatlas.sources import shapefile
-from fundatlas.sources.decoding import decode_files, ship_with_tasks, spread_files
+from fundatlas.sources.decoding import decode_files, spread_files
 
 ship_with_tasks(shapefile.__name__)
 
@@ -74,8 +76,7 @@ def _attribute(field: str, data_type: str) -> Column:
     """A field as the given type; null where it is absent, blank or does not fit."""
     text = _text_of(field)
     if data_type == "bigint":
-        exact = text.try_cast("decimal(38, 18)")
-        return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+        return evaluated_once(text, whole_number)
     if data_type == "date":
         return F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)$", "$1-$2-$3").try_cast("date")
     return text.try_cast(data_type)

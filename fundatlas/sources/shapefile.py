@@ -99,7 +99,7 @@ def multipolygon(rings: list[np.ndarray]) -> bytes:
 
     A ring that nothing encloses becomes a polygon itself, so that no area is lost.
     """
-    areas = [_clockwise_area(ring) for ring in rings]
+    areas = [_clockwise_area(ring) for ring in rings] if len(rings) > 1 else []
     shells = sorted((index for index, area in enumerate(areas) if area > 0), key=areas.__getitem__)
     polygons = {index: [rings[index]] for index in shells}
     for index, ring in enumerate(rings):

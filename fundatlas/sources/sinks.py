@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import NESTED_TYPES
 from fundatlas.operators.cleaning import nan_to_null
+from fundatlas.workspace import checkpoint
 
 Result = TypeVar("Result")
 Writer = Callable[[DataFrame, str], DataFrame]
@@ -63,7 +64,8 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def tee_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV and pass it on unchanged, text ``NA`` included."""
+    """Write ``df`` as CSV and pass it on unchanged and in order, computing it only once."""
+    df = checkpoint(df)
     write_csv(df, path)
     return df
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fundatlas.operators.cleaning import drop_missing
 from fundatlas.operators.spatial import mark_geometry, strip_geometry
-from fundatlas.sources.workspace import matching_paths
 from fundatlas.vocabulary import DISTRICT_ATTRIBUTES, LEGACY_ATTRIBUTES, PROVINCE_ATTRIBUTES
+from fundatlas.workspace import matching_paths
 
 # Stored boundary tables hold longitude and latitude.
 BOUNDARY_CRS = "OGC:CRS84"

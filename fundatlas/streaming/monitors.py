@@ -8,8 +8,8 @@ from fundatlas.operators.locations import district_level
 from fundatlas.operators.skew import with_match_flag
 from fundatlas.sources import tables
 from fundatlas.sources.keyed_table import KeyedTable
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.streaming.runner import FILES_PER_BATCH, first_deliveries, keep_current, read_stream
+from fundatlas.workspace import fresh_folder
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 

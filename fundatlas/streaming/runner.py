@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fundatlas.sources.decoding import ship_with_tasks
+from fundatlas.session import ship_with_tasks
 from fundatlas.sources.keyed_table import KeyedTable
 
 ship_with_tasks(__name__)

@@ -2,8 +2,9 @@ WITH checked AS (
     SELECT DISTINCT revision_id, kabkot_id, district, revised_at,
            CASE WHEN kabkot_id IS NULL THEN 'missing_code'
                 WHEN NOT EXISTS (FROM district_boundaries AS b WHERE b.kabkot_id = r.kabkot_id) THEN 'unknown_code'
-                WHEN NOT EXISTS (FROM district_boundaries AS b WHERE b.kabkot_id = r.kabkot_id AND b.kabkot = r.district)
-                THEN 'name_differs' END AS problem
+                WHEN NOT EXISTS (
+                    FROM district_boundaries AS b WHERE b.kabkot_id = r.kabkot_id AND b.kabkot = r.district
+                ) THEN 'name_differs' END AS problem
     FROM portfolio_revisions AS r
     WHERE change_type <> 'delete' AND granularity = 'District'
 )

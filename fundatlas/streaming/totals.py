@@ -14,8 +14,8 @@ from fundatlas.operators.revisions import as_unrevised, portfolio_changes
 from fundatlas.sources import tables
 from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.sources.sinks import cached
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.streaming.runner import FILES_PER_BATCH, keep_current, read_stream, run_to_end
+from fundatlas.workspace import fresh_folder
 
 
 @job

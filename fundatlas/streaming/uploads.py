@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fundatlas.catalog import job
 from fundatlas.operators.cleaning import sentinel_to_null
 from fundatlas.sources import workbooks
-from fundatlas.sources.workspace import fresh_folder
 from fundatlas.streaming.runner import FILES_PER_BATCH, read_stream, run_to_end
 from fundatlas.vocabulary import CURRENT_COLUMNS, CURRENT_SHEET
+from fundatlas.workspace import fresh_folder
 
 
 @job
@@ -24,17 +24,11 @@ def stream_workbook_long_rows(
     uploads = read_stream(spark, data_dir, "workbook_files", files_per_batch)
     records = workbooks.decode_sheets(uploads, [CURRENT_SHEET]).withColumn("status", workbooks.upload_status())
     accepted = F.col("status") == "ok"
+    layout = {header: workbooks.CURRENT_LAYOUT[header] for header in CURRENT_COLUMNS}
+    years = F.when(accepted, workbooks.year_cells()).alias("years")
     rows = (
         records.where(accepted == F.col("sheet_row").isNotNull())
-        .select(
-            "status",
-            "file_id",
-            "file_path",
-            "error",
-            "sheet_row",
-            *workbooks.typed_columns(*CURRENT_COLUMNS),
-            F.when(accepted, workbooks.year_cells()).alias("years"),
-        )
+        .transform(workbooks.typed_rows, layout, "status", "file_id", "file_path", "error", "sheet_row", years)
         .select("*", F.inline_outer("years"))
         .where(~accepted | (F.col("amount") != 0))
         .drop("years")

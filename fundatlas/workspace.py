@@ -5,8 +5,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundatlas.sources.sinks import write_table
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,12 +12,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundatlas-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="fundatlas-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -32,7 +31,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     This cuts its lineage in a way that survives lost executors, and gives later joins its true size.
     """
-    return write_table(df, fresh_folder(df.sparkSession, label))
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows keep their order and their partitions."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

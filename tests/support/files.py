@@ -72,11 +72,12 @@ def workbook(sheets: dict, *, date1904: bool = False, shared: str = "", without:
     """A workbook from ``{sheet name: rows or XML}``, optionally ``without`` one of its parts."""
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{index}"/>' for index, name in enumerate(sheets))
     targets = [("worksheet", f"/xl/tabs/tab{index}.xml") for index in range(len(sheets))]
+    targets += [("styles", "styles.xml"), ("sharedStrings", "text.xml")]
     parts = {
         "_rels/.rels": _relationships([("officeDocument", "xl/workbook.xml")]),
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">
             <workbookPr date1904="{str(date1904).lower()}"/><sheets>{listed}</sheets></workbook>""",
-        "xl/_rels/workbook.xml.rels": _relationships([*targets, ("styles", "styles.xml"), ("sharedStrings", "text.xml")]),
+        "xl/_rels/workbook.xml.rels": _relationships(targets),
         "xl/styles.xml": STYLES,
         "xl/text.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
     }

@@ -86,7 +86,9 @@ def add_layers(data_dir, layers: dict[str, dict[str, bytes]]) -> str:
 
 
 PROVINCES = ["ALDA", "ALDA", "BORÉ", "bore", "ALDA ", "NATIONWIDE", "Nationwide", "CETI", "", None]
-DISTRICTS = ["PIRA", "PIRA", "pira", "PÍ RA", "BOLO", "KAUR", "KAURR", "SELU", "`", "NA", "NA ", " ", "", "😀", "～", None]
+DISTRICTS = [
+    "PIRA", "PIRA", "pira", "PÍ RA", "BOLO", "KAUR", "KAURR", "SELU", "`", "NA", "NA ", " ", "", "😀", "～", None
+]
 CODES = [1109, 1109, 3201, 3271, 1704, 9999, -1, None]
 LEVELS = ["District", "District", "District", "Provincial", "Nationwide", "district", "", None]
 MECHANISMS = [*["Umbrella"] * 12, "umbrella", "Umbrela", "NA", "", None, *(f"Fund {n}" for n in range(24))]
@@ -145,6 +147,8 @@ def write_awkward_tables(data_dir) -> str:
     named = [("ALDA", "PIRA", 1109), ("ALDA", "BOLO", 3201), ("ALDA", "BOLO", 3271), ("BORÉ", "PIRA", 1109)]
     districts = [*named, ("BORÉ", "KAUR", 1704), (None, None, None), ("DUNA", "UNFUNDED", 5103), ("CETI", "-", 77)]
     older = [*named, named[0], ("ALDA", "KAUR", 1704), ("ALDA", None, 12), ("DUNA", "GONE", None), (None, "SELU", 13)]
+    provinces = [("ALDA", "East"), ("ALDA", "West"), ("BORÉ", "East"), ("BORÉ", None)]
+    provinces += [(None, "Sea"), ("NATIONWIDE", "All")]
     tables = {
         "portfolio": [{"row_id": number, **row} for number, row in enumerate(sheet, 1)],
         "portfolio_legacy": legacy + legacy[:5],
@@ -157,12 +161,7 @@ def write_awkward_tables(data_dir) -> str:
             (50 - number, name, code, province, shape if number else None)
             for number, (province, name, code) in enumerate(districts)
         ],
-        "province_boundaries": [
-            (9 - number, province, region, shape)
-            for number, (province, region) in enumerate(
-                [("ALDA", "East"), ("ALDA", "West"), ("BORÉ", "East"), ("BORÉ", None), (None, "Sea"), ("NATIONWIDE", "All")]
-            )
-        ],
+        "province_boundaries": [(9 - number, *province, shape) for number, province in enumerate(provinces)],
         "legacy_boundaries": [
             ("01" if province and code else None, "02", "0102", province, name, code, "NA", shape if number else None)
             for number, (province, name, code) in enumerate(older)

@@ -8,9 +8,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fundatlas import workspace
 from fundatlas.catalog import all_jobs
 from fundatlas.operators.spatial import geometry_columns
-from fundatlas.sources import release, sinks, workspace
+from fundatlas.sources import release, sinks
 from tests.support.results import assert_matches_sql, assert_same_rows, csv_records, rows_of, stored_rows
 from tests.support.tables import NAN, TIMES, at, frame
 
@@ -35,7 +36,7 @@ NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)
 
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(TEXTS, NUMBERS, TEXTS), min_size=40, max_size=60))
-@example([("a\r\nb", 5e-324, "\r"), ("#", 1.25e7, '""'), ("a", None, "b"), ("﻿", -0.0, "x\0y"), ('"', 0.1, "")])
+@example([("a\r\nb", 5e-324, "\r"), ("#", 1.25e7, '""'), ("a", None, "b"), ("\ufeff", -0.0, "x\0y"), ('"', 0.1, "")])
 def test_csv_keeps_any_text_and_number(spark, rows):
     stored = sinks.write_csv(frame(spark, "a string, x double, b string", *rows), workspace.fresh_folder(spark, "test"))
     expected = [tuple(None if value == "NA" else value for value in row) for row in rows]
@@ -108,8 +109,12 @@ def test_what_cannot_be_repaired_is_listed(spark, awkward_dir, output_dir):
     assert problems.pop(("ALDA", "BOLO")) == "ambiguous" and "unmatched" in problems.values()
 
 
-@pytest.mark.parametrize(("name", "output"), [("portfolio_release_run", "investments_prov"), ("legacy_release_run", "geojoin")])
-def test_a_stopped_release_says_so_and_is_completed_by_the_next(spark, awkward_dir, output_dir, monkeypatch, name, output):
+@pytest.mark.parametrize(
+    ("name", "output"), [("portfolio_release_run", "investments_prov"), ("legacy_release_run", "geojoin")]
+)
+def test_a_stopped_release_says_so_and_is_completed_by_the_next(
+    spark, awkward_dir, output_dir, monkeypatch, name, output
+):
     def stop_halfway(df, path):
         if path.endswith(output):
             sinks.write_csv(df.limit(1), path)
@@ -126,11 +131,15 @@ def test_a_stopped_release_says_so_and_is_completed_by_the_next(spark, awkward_d
     assert (output, len(csv_records(f"{output_dir}/{output}")[1])) in [row[:2] for row in rows_of(manifest)]
 
 
-@pytest.mark.parametrize(("name", "table"), [("portfolio_release_run", "portfolio"), ("legacy_release_run", "portfolio_legacy")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("portfolio_release_run", "portfolio"), ("legacy_release_run", "portfolio_legacy")]
+)
 @pytest.mark.parametrize(("prefix", "complaint"), [("province", "lacks the columns"), ("fy", "No fiscal-year column")])
 def test_a_release_fails_before_writing(spark, awkward_dir, data_dir, output_dir, name, table, prefix, complaint):
     wide = spark.read.parquet(f"{awkward_dir}/{table}.parquet")
-    wide.drop(*(column for column in wide.columns if column.startswith(prefix))).write.parquet(f"{data_dir}/{table}.parquet")
+    wide.drop(
+        *(column for column in wide.columns if column.startswith(prefix))
+    ).write.parquet(f"{data_dir}/{table}.parquet")
     for boundaries in Path(awkward_dir).glob("*_boundaries.parquet"):
         (Path(data_dir) / boundaries.name).symlink_to(boundaries)
     with pytest.raises(ValueError, match=complaint):

@@ -27,7 +27,9 @@ def test_if_else_gives_null_for_a_null_condition(spark):
 @pytest.mark.parametrize(("kind", "number"), [("double", float), ("decimal(9, 2)", Decimal)])
 def test_tolerance_is_strict(spark, kind, number):
     df = frame(spark, f"x {kind}", *((number(text),) for text in ("101.99", "102", "98", "98.01")), (None,))
-    assert rows_of(df.select(within_tolerance(F.col("x"), F.lit(100)))) == [(True,), (False,), (False,), (True,), (None,)]
+    assert rows_of(
+        df.select(within_tolerance(F.col("x"), F.lit(100)))
+    ) == [(True,), (False,), (False,), (True,), (None,)]
 
 
 def test_total_skips_nulls_and_strict_mean_does_not(spark):

@@ -73,7 +73,9 @@ def test_arrival_batches_cover_the_log_once(spark):
         ("stream_mechanism_totals", "portfolio", 2),
     ],
 )
-def test_late_input_and_a_stop_change_nothing(spark, awkward_dir, data_dir, output_dir, monkeypatch, name, arriving, failing_write):
+def test_late_input_and_a_stop_change_nothing(
+    spark, awkward_dir, data_dir, output_dir, monkeypatch, name, arriving, failing_write
+):
     def run():
         return JOBS[name](spark, data_dir, output_dir, **({"files_per_batch": 1} if name.startswith("stream") else {}))
 
@@ -100,7 +102,9 @@ def sheet(*mechanisms: str) -> bytes:
 
 def test_a_resubmission_replaces_all_rows_of_its_path(spark, data_dir, output_dir, monkeypatch):
     def current():
-        return JOBS["upsert_resubmitted_workbooks"](spark, data_dir, output_dir).select("file_path", "file_id", "im", "row_amount")
+        return JOBS["upsert_resubmitted_workbooks"](spark, data_dir, output_dir).select(
+            "file_path", "file_id", "im", "row_amount"
+        )
 
     first = [(1, "shrinks", at(1), sheet("A", "B")), (2, "stays", at(5), sheet("C")), (3, "emptied", at(6), sheet())]
     add_rows(data_dir, "workbook_files", first)

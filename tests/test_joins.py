@@ -82,4 +82,6 @@ def test_the_geometry_mark_survives_a_join(spark, left):
 
 
 def test_crosswalk_attributes_can_be_chosen(spark, awkward_dir):
-    assert boundary_crosswalks(spark, awkward_dir, ("kabkot",), ("provinsi",)).columns == ["layer", "kabkot", "provinsi"]
+    assert boundary_crosswalks(
+        spark, awkward_dir, ("kabkot",), ("provinsi",)
+    ).columns == ["layer", "kabkot", "provinsi"]

@@ -25,12 +25,16 @@ def test_levels_are_predicted_for_held_out_and_for_later_rows(spark, sample_dir,
     for row in rows:
         split, level, confidence = predicted[row["row_id"]]
         assert level in LEVELS and 0 <= confidence <= 1
-        assert split == ("unlabelled" if row["granularity"] not in LEVELS else "train" if row["row_id"] % 5 else "held_out")
+        assert split == (
+            "unlabelled" if row["granularity"] not in LEVELS else "train" if row["row_id"] % 5 else "held_out"
+        )
         if split == "held_out":
             hits[row["granularity"]].append(level == row["granularity"])
     accuracy = {level: sum(found) / len(found) for level, found in hits.items()}
     assert min(accuracy.values()) >= 0.95
-    assert {row["granularity"]: row["accuracy"] for row in stored_rows(f"{output_dir}/accuracy")} == pytest.approx(accuracy)
+    assert {
+        row["granularity"]: row["accuracy"] for row in stored_rows(f"{output_dir}/accuracy")
+    } == pytest.approx(accuracy)
 
     add_rows(data_dir, "portfolio", [{**row, "row_id": -row["row_id"], "granularity": None} for row in rows[:500]])
     later = with_predicted_level(tables.portfolio(spark, data_dir), PipelineModel.load(f"{output_dir}/model"))
@@ -65,11 +69,15 @@ def test_districts_are_matched_without_looking_at_held_out_verdicts(spark, sampl
 
 
 def test_a_saved_matcher_knows_former_names_but_ignores_a_lone_mistake(spark, output_dir):
-    crosswalk = frame(spark, "provinsi string, kabkot string", *(("ALDA", name) for name in ("PIRAMO", "KAURIN", "SELUVA")))
+    crosswalk = frame(
+        spark, "provinsi string, kabkot string", *(("ALDA", name) for name in ("PIRAMO", "KAURIN", "SELUVA"))
+    )
     recodes = [("OLDHAVEN", "PIRAMO"), ("OLDHAVN", "PIRAMO"), ("KAURINN", "SELUVA")]
     schema = "province string, district string, new_district string, accepted boolean"
     verdicts = frame(spark, schema, *(("ALDA", *recode, True) for recode in recodes))
-    DistrictMatcher.fit(verdicts, crosswalk, verdicts.selectExpr("province", "district", "1 AS n_rows")).save(output_dir)
+    DistrictMatcher.fit(
+        verdicts, crosswalk, verdicts.selectExpr("province", "district", "1 AS n_rows")
+    ).save(output_dir)
     places = frame(spark, "province string, district string", ("ALDA", "Old Havenn"), (None, "KAURINN"))
     predicted = DistrictMatcher.load(spark, output_dir).predict(places).select("district", "predicted_kabkot")
     assert_same_rows(predicted, [("Old Havenn", "PIRAMO"), ("KAURINN", "KAURIN")])
@@ -106,7 +114,9 @@ def older_version(pick: random.Random, row: dict) -> dict:
     changed = pick.choice(YEARS)
     if amounts[changed] and pick.random() < 0.5:
         amounts[changed] *= 1.2
-    start = row["startdate"] and pick.choice([row["startdate"].year, (row["startdate"] - datetime(1899, 12, 30)).days, None])
+    start = row["startdate"] and pick.choice(
+        [row["startdate"].year, (row["startdate"] - datetime(1899, 12, 30)).days, None]
+    )
     chances = {"im": 0.03, "province": 0.02, "district": 0.25}
     names = {name: misspelt(pick, row[name], chance) for name, chance in chances.items()}
     return {**row, **amounts, **names, "startdate": start, "tec": row["row_id"]}

@@ -20,13 +20,17 @@ def test_distribution_matches_the_pairwise_definitions(spark, nothing_is_small):
     n = len(values)
     gini = np.mean([abs(x - y) for x, y in combinations(values, 2)])
     ties = (1 - sum((count / n) ** 3 for count in Counter(values).values())) / (1 - 1 / n**2)
-    assert row == pytest.approx(("x", n, np.mean(values), *np.percentile(values, profile.PERCENTAGES), gini, ties, None))
+    assert row == pytest.approx(
+        ("x", n, np.mean(values), *np.percentile(values, profile.PERCENTAGES), gini, ties, None)
+    )
 
 
 def test_distribution_of_flags_and_of_nearly_empty_columns(spark):
     df = frame(spark, "flag int, one double, none long, text string", (1, 7.0, None, "a"), (0, None, None, "b"), (1,))
     described = profile.distributions(df).select("column_name", "n", "p50", "gini_mean_diff", "indicator_sum")
-    assert_same_rows(described, [("flag", 3, 1.0, 2 / 3, 2.0), ("one", 1, 7.0, None, None), ("none", 0, None, None, None)])
+    assert_same_rows(
+        described, [("flag", 3, 1.0, 2 / 3, 2.0), ("one", 1, 7.0, None, None), ("none", 0, None, None, None)]
+    )
 
 
 def test_any_flat_table_can_be_profiled(spark):

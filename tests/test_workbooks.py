@@ -56,13 +56,14 @@ def test_a_hand_written_sheet(spark, data_dir):
 
 def test_each_kind_of_cell_in_each_type_of_column(spark, data_dir):
     day = datetime(2015, 10, 1)
+    not_numbers = ["1e3", "1,000", "NaN", "5d", "12\n", "\xa07", "٣", "-", "9" * 400]
     cases = [
         (42278, ("42278", 42278.0, 42278, day)),
         (styled("42278.50", CUSTOM_DATE), ("42278.50", 42278.5, None, day + timedelta(hours=12))),
         (" \t-12.0 ", ("-12.0", -12.0, -12, None)),
         ("9007199254740993", ("9007199254740993", 9007199254740992.0, 9007199254740993, None)),
         (Raw("", "<v>1E+30</v>"), ("1E+30", 1e30, None, None)),
-        *((text, (text, None, None, None)) for text in ("1e3", "1,000", "NaN", "5d", "12\n", "\xa07", "٣", "-", "9" * 400)),
+        *((text, (text, None, None, None)) for text in not_numbers),
         *((blank, (None, None, None, None)) for blank in (True, ERROR, "", " \t", Raw('s="3"'))),
     ]
     content = coded_workbook(*([cell] * 4 + ["x"] for cell, _ in cases), headers=["IM", "TEC", "KABKOT_ID", "EndDate"])
@@ -70,7 +71,9 @@ def test_each_kind_of_cell_in_each_type_of_column(spark, data_dir):
 
 
 def test_files_of_different_layouts_share_one_table(spark, data_dir):
-    first = coded_workbook([None, "A", "right", 42278], [], [" ", ERROR], [1, "B"], headers=["TEC", " im ", "tec", "StartDate"])
+    first = coded_workbook(
+        [None, "A", "right", 42278], [], [" ", ERROR], [1, "B"], headers=["TEC", " im ", "tec", "StartDate"]
+    )
     second = coded_workbook([40816, 2, "C"], headers=["STARTDATE", "Tec", "IM"], date1904=True)
     assert ingested(spark, data_dir, [first, second], "file_id", "sheet_row", "im", "tec", "startdate") == [
         (1, 2, "A", None, datetime(2015, 10, 1)),
@@ -80,14 +83,14 @@ def test_files_of_different_layouts_share_one_table(spark, data_dir):
 
 
 def test_the_stored_table_keeps_every_header_and_is_replaced(spark, data_dir, output_dir):
-    headers = ["IM", "FY31", "Verified", "it's a.b `${c}` \\", "Blank", "Seen", "File_ID"]
+    headers = ["IM", "FY31", "Verified", "it's a.b `c` \\", "Blank", "Seen", "File_ID"]
     row = ["A", "7", True, "odd", None, styled(42278, BUILT_IN_DATE), "mine"]
-    add_uploads(data_dir, workbook({"Other": [headers, row]}), b"not a workbook")
+    add_uploads(data_dir, workbook({"Other": [[*headers, "${spark.master}"], [*row, "as typed"]]}), b"not a workbook")
     for _ in range(2):
         jobs.ingest_workbooks(spark, data_dir, output_dir, sheet="Other")
     (stored,) = stored_rows(f"{output_dir}/rows")
     assert [stored[header.lower()] for header in headers] == ["A", 7.0, True, "odd", None, datetime(2015, 10, 1), 1]
-    assert stored["other_cells"] == [("file_id", "mine")]
+    assert stored["other_cells"] == [("file_id", "mine"), ("${spark.master}", "as typed")]
     assert [upload["file_id"] for upload in stored_rows(f"{output_dir}/unreadable")] == [2]
 
 
@@ -143,7 +146,9 @@ def test_no_damage_escapes_the_decoder():
 def test_types_are_inferred_from_all_cells(spark, data_dir):
     headers = ["Mixed", "Money", "When", "Flag", "Empty", "mixed", 2015]
     first = [1, styled(5, RED_MONEY), styled(1, CUSTOM_DATE), True, ERROR, "12", "under a number"]
-    second = {"Location Coded": [["WHEN "], [styled(1, BUILT_IN_DATE)], [False]], "Legacy Portfolio": [["When"], [2015]]}
+    second = {
+        "Location Coded": [["WHEN "], [styled(1, BUILT_IN_DATE)], [False]], "Legacy Portfolio": [["When"], [2015]]
+    }
     add_uploads(data_dir, coded_workbook(first, headers=headers), workbook(second), b"")
     assert_same_rows(
         jobs.infer_workbook_schema(spark, data_dir),
@@ -172,7 +177,11 @@ def test_extracts_come_from_the_newest_acceptable_uploads(spark, data_dir, outpu
     nowhere = (2, None, None, "fy15", -1.0, -1.0, None)
     assert_same_rows(
         extracts.select("extract_name", "file_id", "im", "district", "fiscal_year", "amount", "total_amt", "tec_diff"),
-        [("dist", *in_district), ("prov", *in_province), *(("all", *row) for row in (in_district, in_province, nowhere))],
+        [
+            ("dist", *in_district),
+            ("prov", *in_province),
+            *(("all", *row) for row in (in_district, in_province, nowhere)),
+        ],
     )
     header, records = csv_records(f"{output_dir}/all")
     assert header[:5] == ["im", "amount", "tec", "total_amt", "tec_diff"]
@@ -202,7 +211,9 @@ def read_by_regex(content: bytes, sheet: str, layout: dict[str, str]) -> list[tu
     shared = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else datetime(1899, 12, 30)
     grid = {}
-    for column, number, kind, inner in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+    for column, number, kind, inner in re.findall(
+        r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL
+    ):
         inner = shared[int(inner[3:-4])] if 't="s"' in kind else inner
         text = unescape(re.sub("<f>.*?</f>|<[^>]*>", "", inner)).strip(" \t")
         if text and 't="e"' not in kind:
@@ -219,7 +230,9 @@ def read_by_regex(content: bytes, sheet: str, layout: dict[str, str]) -> list[tu
             return None
         return float(text) if data_type == "double" else int(text)
 
-    return [(number, *(typed(row.get(columns.get(name)), layout[name]) for name in layout)) for number, row in grid.items()]
+    return [
+        (number, *(typed(row.get(columns.get(name)), layout[name]) for name in layout)) for number, row in grid.items()
+    ]
 
 
 @pytest.mark.parametrize(
