@@ -19,7 +19,7 @@ from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.similarity import best_candidates
 from fundatlas.operators.skew import lookup, with_group_aggregates
-from fundatlas.sources.sinks import write_each, write_table
+from fundatlas.sources.sinks import write_each
 from fundatlas.workspace import materialize
 
 # The weights that apply until there are this many verdicts of each kind to learn from.
@@ -116,7 +116,7 @@ class DistrictMatcher:
         weights = self.gazetteer.sparkSession.range(0, 1, 1, 1).select(
             *(F.lit(weight).alias(name) for name, weight in self.weights.items())
         )
-        stored = write_each({"weights": weights, "gazetteer": self.gazetteer}, path, write_table)
+        stored = write_each(path, tables={"weights": weights, "gazetteer": self.gazetteer})
         return type(self)(self.weights, stored["gazetteer"])
 
     @classmethod

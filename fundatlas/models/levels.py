@@ -64,7 +64,7 @@ def fit_level_model(rows: DataFrame) -> PipelineModel:
         maxDepth=_TREE_DEPTH,
         seed=0,
     )
-    examples = materialize(counts.union(prior).coalesce(1), "level-examples")
+    examples = materialize(counts.union(prior), "level-examples")
     return Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="_features"), tree]).fit(examples)
 
 

@@ -68,9 +68,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, merges = links.toDF("first", "second"), []
     for step in count():
         both_ways = links.selectExpr("stack(2, first, second, second, first) AS (first, second)")
+        # Fully sorted, a rerun task cuts its links into the same chunks and so gives the same roots.
         rooted = (
             both_ways.hint("rebalance", "first")
-            .sortWithinPartitions("first")
+            .sortWithinPartitions("first", "second")
             .selectExpr("*", *(f"xxhash64({step}, {end}) AS {end}_priority" for end in ("first", "second")))
             .mapInArrow(_contract_partition, f"node {node_type}, root {node_type}")
             .withColumn("component", F.min("root").over(Window.partitionBy("node")))

@@ -67,7 +67,7 @@ def uncovered_keys(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def districts_by_code(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Rows (``n``) per named district, beside each boundary that its code reaches."""
     counts = tally(_naming_a_district(portfolio), ["province", "district", "kabkot_id"])
-    return keyed_join(counts, crosswalk, "kabkot_id")
+    return lookup(counts, crosswalk, "kabkot_id")
 
 
 def review_list(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.amounts import funded_years, is_funded, row_amount, year_columns
-from fundatlas.functions.names import refuse_columns, require_columns
+from fundatlas.functions.names import column, columns_except, refuse_columns, require_columns
 from fundatlas.functions.values import indicator, within_tolerance
+from fundatlas.operators.aggregates import tally
 from fundatlas.operators.cleaning import blank_unfunded_cells, move_first, with_indicators
 from fundatlas.operators.reshape import funded_rows, unpivot_years
 from fundatlas.operators.skew import with_group_aggregates
@@ -92,10 +93,13 @@ def mechanism_statuses(wide: DataFrame, *, tolerance: float = TOLERANCE) -> Data
     return mechanisms.withColumn("status", status).drop("funded")
 
 
+def _carries_whole_total(years: list[str], tolerance: float) -> Column:
+    return within_tolerance(F.col("tec"), row_amount(years), tolerance).eqNullSafe(True)
+
+
 def pre_tallied(wide: DataFrame, *, tolerance: float = TOLERANCE) -> DataFrame:
     """Named mechanisms with several funded rows that each carry the whole declared total."""
     years = year_columns(wide)
-    carries_total = within_tolerance(F.col("tec"), row_amount(years), tolerance).eqNullSafe(True)
     return (
         funded_rows(wide.where("im IS NOT NULL"), years)
         .groupBy("im")
@@ -103,8 +107,40 @@ def pre_tallied(wide: DataFrame, *, tolerance: float = TOLERANCE) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.max("tec").alias("tec"),
             F.sum(row_amount(years)).alias("fy_amount"),
-            F.bool_and(carries_total).alias("always_whole"),
+            F.bool_and(_carries_whole_total(years, tolerance)).alias("always_whole"),
         )
         .where("always_whole AND n_rows >= 2")
         .selectExpr("im", "n_rows", "tec", "fy_amount", "fy_amount - tec AS overstated")
     )
+
+
+def explained_discrepancies(wide: DataFrame, *, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each mechanism of ``discrepancies`` with the first common slip whose undoing makes its totals agree.
+
+    The ``cause`` is ``tec_varies``, ``pasted_rows``, ``pre_tallied``, ``wrong_unit`` (the largest amount
+    is a thousand times too large) or ``unexplained``.
+    """
+    years = year_columns(wide)
+    cells = [column(year) for year in years]
+    rows = tally(funded_rows(wide, years), columns_except(wide, ["row_id"]), name="_copies")
+    mechanisms = rows.groupBy("im").agg(
+        F.min("tec").alias("tec_min"),
+        F.max("tec").alias("tec"),
+        F.sum(row_amount(years) * F.col("_copies")).alias("fy_amount"),
+        F.sum(row_amount(years)).alias("without_copies"),
+        F.bool_and(_carries_whole_total(years, tolerance)).alias("always_whole"),
+        F.max(F.greatest(*cells, F.lit(0))).alias("largest"),
+    )
+    computed = F.col("fy_amount")
+
+    def declared_as(amount: Column) -> Column:
+        return within_tolerance(F.col("tec"), amount, tolerance) & within_tolerance(F.col("tec_min"), amount, tolerance)
+
+    cause = (
+        F.when(F.col("tec_min") != F.col("tec"), "tec_varies")
+        .when(declared_as(F.col("without_copies")), "pasted_rows")
+        .when(F.col("always_whole"), "pre_tallied")
+        .when(declared_as(computed - F.col("largest") + F.col("largest") / 1000), "wrong_unit")
+        .otherwise("unexplained")
+    )
+    return mechanisms.where(~declared_as(computed)).select("im", "tec", "fy_amount", cause.alias("cause"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from fundatlas.functions.names import column, quoted
 from fundatlas.functions.values import present_value, total
+from fundatlas.operators.cleaning import drop_missing
 from fundatlas.operators.joins import require_comparable
 from fundatlas.operators.reshape import rows_by_label
 
@@ -22,8 +23,8 @@ MERGE_LANES = 256
 _HLL_BITS = 14
 _THETA_BITS = 16
 
-# A quantile's rank is off by at most one row in this many.
-_QUANTILE_ACCURACY = 1000
+# The size of a quantile sketch, at which a rank is off by less than 0.1%.
+_KLL_SIZE = 4096
 
 
 def _in_lanes(df: DataFrame, *keys: str) -> GroupedData:
@@ -76,13 +77,12 @@ def distinct_per_grain(sketches: DataFrame, grains: Mapping[str, Sequence[str]])
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, percentages: Sequence[int]) -> DataFrame:
     """Per group and ``pct``: the exact size ``n`` and one of the group's own values close to that quantile."""
-    fractions = [percentage / 100 for percentage in percentages]
-    groups = df.groupBy(*map(quoted, keys)).agg(
-        F.count(column(value)).alias("n"),
-        F.percentile_approx(column(value), fractions, _QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    by_percentage = F.map_from_arrays(F.array(*map(F.lit, percentages)), "quantiles")
-    rows = groups.select(*map(quoted, keys), F.explode(by_percentage).alias("pct", value), "n")
+    numbers = _in_lanes(drop_missing(df, value), *keys)
+    lanes = numbers.agg(F.kll_sketch_agg_double(column(value).cast("double"), _KLL_SIZE).alias("sketch"))
+    groups = lanes.groupBy(*map(quoted, keys)).agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit([percentage / 100 for percentage in percentages]))
+    by_percentage = F.explode(F.map_from_arrays(F.lit(list(percentages)), found)).alias("pct", value)
+    rows = groups.select(*map(quoted, keys), by_percentage, F.kll_sketch_get_n_double("sketch").alias("n"))
     return rows.select(*map(quoted, keys), "pct", "n", quoted(value))
 
 

@@ -97,13 +97,12 @@ def lookup(
     """
     if how in ("right", "full"):
         raise ValueError(f"A lookup keeps no unmatched rows of the table, so it cannot be a {how} join")
-    if _spark_would_broadcast(table):
-        return keyed_join(rows, table, on, how, nulls_match=nulls_match)
-    if fits_broadcast(table):
-        return keyed_join(rows, F.broadcast(table), on, how, nulls_match=nulls_match)
-    if rows.isStreaming:
-        return keyed_join(rows, table, on, how, nulls_match=nulls_match)
-    return _salted_join(rows, table, key_pairs(on), how, nulls_match)
+    if not _spark_would_broadcast(table):
+        if fits_broadcast(table):
+            table = F.broadcast(table)
+        elif not rows.isStreaming:
+            return _salted_join(rows, table, key_pairs(on), how, nulls_match)
+    return keyed_join(rows, table, on, how, nulls_match=nulls_match)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: dict[str, str], how: str, nulls_match: bool) -> DataFrame:

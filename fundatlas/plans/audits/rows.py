@@ -9,7 +9,7 @@ from fundatlas.functions.names import columns_except, quoted
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.locations import with_broken_rules
 from fundatlas.sources import tables
-from fundatlas.sources.sinks import write_each, write_table
+from fundatlas.sources.sinks import write_each
 from fundatlas.workspace import fresh_folder
 
 
@@ -23,7 +23,7 @@ def validate_portfolio_rows(spark: SparkSession, data_dir: str, output_dir: str
     checked = with_broken_rules(tables.portfolio(spark, data_dir), tables.district_crosswalk(spark, data_dir))
     is_clean = F.col("broken_rules").isNull()
     outputs = {"quarantine": checked.where(~is_clean), "clean": checked.where(is_clean).drop("broken_rules")}
-    quarantine = write_each(outputs, output_dir, write_table)["quarantine"]
+    quarantine = write_each(output_dir, tables=outputs)["quarantine"]
     return quarantine.select("row_id", F.explode("broken_rules").alias("rule_name"), "im")
 
 

@@ -7,7 +7,7 @@ from fundatlas.catalog import job
 from fundatlas.functions.amounts import shared_years, year_columns
 from fundatlas.functions.names import quoted
 from fundatlas.operators.cleaning import blank_unfunded_cells, drop_missing
-from fundatlas.operators.reconcile import mechanism_statuses, pre_tallied
+from fundatlas.operators.reconcile import explained_discrepancies, mechanism_statuses, pre_tallied
 from fundatlas.operators.reshape import funded_rows, rows_by_label
 from fundatlas.sources import tables
 from fundatlas.vocabulary import DISTRICT, LEVELS, NATIONWIDE, PROVINCIAL, TOLERANCE
@@ -25,6 +25,12 @@ def pre_tallied_mechanisms(spark: SparkSession, data_dir: str) -> DataFrame:
     return pre_tallied(tables.portfolio(spark, data_dir))
 
 
+@job
+def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each mechanism is in the discrepancy report: pasted rows, pre-tallying, a wrong unit or none of these."""
+    return explained_discrepancies(tables.portfolio(spark, data_dir))
+
+
 @job
 def level_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's money in the sheet, in each level's extract, and in none of the three."""

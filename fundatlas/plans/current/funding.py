@@ -64,7 +64,8 @@ def filter_by_expression(
     """
     output_dir = output_dir or fresh_folder(spark, "filter_by_expression")
     labelled = materialize(label_cuts(long_rows(tables.portfolio(spark, data_dir)), conditions, "cut_name"), "cuts")
-    write_each({name: labelled.where(labelled["cut_name"] == name).drop("cut_name") for name in conditions}, output_dir)
+    cuts = {name: labelled.where(labelled["cut_name"] == name).drop("cut_name") for name in conditions}
+    write_each(output_dir, csv=cuts)
     return labelled.select("cut_name", "row_id", "fiscal_year", "im", "province", "granularity", "amount")
 
 

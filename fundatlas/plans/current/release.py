@@ -33,7 +33,7 @@ def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: Dat
     }
     with cached(dashboard_rows(portfolio)) as rows:
         extracts = {f"investments_{name}": extract for name, extract in cut(rows, level_conditions()).items()}
-        return publish(output_dir, exports=extracts, tables=reports, summed=extracts)
+        return publish(output_dir, csv=extracts, tables=reports, summed=extracts)
 
 
 @job

@@ -36,7 +36,7 @@ def ingest_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or fresh_folder(spark, "ingest_boundaries")
     records = decoded_layers(spark, data_dir)
     skipped = layers.layer_verdicts(records).where("status <> 'ok'").select("layer", "status", "error")
-    stored = write_each({"features": layers.feature_table(records), "skipped": skipped}, output_dir, write_table)
+    stored = write_each(output_dir, tables={"features": layers.feature_table(records), "skipped": skipped})
     return stored["features"].selectExpr(
         "layer", "record_no", *DISTRICT_ATTRIBUTES, "region AS region_name", "crs", "geometry"
     )

@@ -10,7 +10,7 @@ from fundatlas.plans.current.release import release_portfolio
 from fundatlas.plans.intake.boundaries import decoded_layers
 from fundatlas.plans.intake.workbooks import decoded_sheet
 from fundatlas.sources import layers, workbooks
-from fundatlas.sources.sinks import write_each, write_table
+from fundatlas.sources.sinks import write_each
 from fundatlas.vocabulary import CURRENT_SHEET, DISTRICT_ATTRIBUTES, PROVINCE_ATTRIBUTES
 from fundatlas.workspace import fresh_folder
 
@@ -38,7 +38,7 @@ def delivered_release_run(
         "rejected_workbooks": workbooks.upload_verdicts(sheet_records).where("status <> 'ok'"),
         "rejected_layers": layers.layer_verdicts(layer_records).where("status <> 'ok'"),
     }
-    stored = write_each(loaded, f"{output_dir}/intake", write_table)
+    stored = write_each(f"{output_dir}/intake", tables=loaded)
     is_district = F.expr("kabkot IS NOT NULL OR kabkot_id IS NOT NULL")
     districts = _crosswalk(stored["features"].where(is_district), DISTRICT_ATTRIBUTES)
     provinces = _crosswalk(stored["features"].where(~is_district), PROVINCE_ATTRIBUTES)

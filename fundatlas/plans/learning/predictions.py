@@ -9,7 +9,7 @@ from fundatlas.models.levels import fit_level_model, with_predicted_level
 from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.locations import unmatched_places
 from fundatlas.operators.recodes import PLACE
-from fundatlas.operators.skew import with_group_aggregates
+from fundatlas.operators.skew import lookup, with_group_aggregates
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import run_together, write_table
 from fundatlas.vocabulary import LEVELS
@@ -29,7 +29,7 @@ def _accuracy(is_right: Column) -> list[Column]:
 def _matcher_accuracy(predictions: DataFrame, recodes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """A held-out place is tested if a boundary name was accepted for it, and right if one such was predicted."""
     accepted = recodes.where("held_out AND accepted").select(*PLACE, "new_district").distinct()
-    answers = keyed_join(accepted, crosswalk, {"new_district": "kabkot"}, "semi", nulls_match=False)
+    answers = lookup(accepted, crosswalk, {"new_district": "kabkot"}, "semi", nulls_match=False)
     tested = keyed_join(predictions, answers, PLACE, "inner").groupBy(*PLACE)
     return tested.agg(F.expr("bool_or(predicted_kabkot = new_district) AS hit")).agg(*_accuracy(F.col("hit")))
 

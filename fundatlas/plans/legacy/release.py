@@ -44,7 +44,7 @@ def release_legacy_portfolio(sheet: DataFrame, boundaries: DataFrame, output_dir
             "unmatched": unmatched_names(portfolio, crosswalk),
             "shapes": with_shapes(long, boundaries),
         }
-        return publish(output_dir, exports=exports, tables=reports, summed=("portfolio", "geojoin", "shapes"))
+        return publish(output_dir, csv=exports, tables=reports, summed=("portfolio", "geojoin", "shapes"))
 
 
 @job

@@ -1,13 +1,16 @@
 """Suggesting, resolving and applying new names and codes for the older portfolio's districts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
 from fundatlas.functions.amounts import row_amount, year_columns
 from fundatlas.operators.aggregates import tally
 from fundatlas.operators.cleaning import blank_unfunded_cells, drop_missing
 from fundatlas.operators.locations import district_level, unmatched_places, with_district_code
+from fundatlas.operators.ordering import sort_rows
 from fundatlas.operators.recodes import PLACE, closest_names, resolved_recodes, with_recoded_district
+from fundatlas.operators.reshape import funded_rows
 from fundatlas.sources import tables
 from fundatlas.sources.sinks import tee_csv, write_csv, write_table
 from fundatlas.workspace import fresh_folder
@@ -39,6 +42,20 @@ def apply_district_recodes(spark: SparkSession, data_dir: str, output_dir: str |
     return places.select(*PLACE, "n_rows", "final_district", "outcome")
 
 
+@job
+def recode_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district names that are still off the map after all accepted recodes, most money first."""
+    rows = district_level(tables.legacy_portfolio(spark, data_dir))
+    years = year_columns(rows)
+    money = (F.count("*").alias("n_rows"), F.sum(row_amount(years)).alias("amount"))
+    places = with_recoded_district(
+        funded_rows(rows, years).groupBy(*PLACE).agg(*money),
+        tables.read_table(spark, data_dir, "district_recodes"),
+        tables.legacy_crosswalk(spark, data_dir),
+    )
+    return sort_rows(places.where("outcome IN ('open', 'still_unmatched')"), ["amount", *PLACE], descending=True)
+
+
 @job
 def resolve_recode_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each accepted recode ends when its new name is recoded in turn, and which run in circles."""

@@ -25,8 +25,15 @@ from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.workspace import fresh_folder
 
 
-def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "portfolio_revisions")
+def _portfolio_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the same sheet columns, so that a year which only one of them has is not lost."""
+    portfolio = tables.portfolio(spark, data_dir)
+    revisions = tables.read_table(spark, data_dir, "portfolio_revisions")
+    sheet_columns = revisions.drop("revision_id", "change_type", "revised_at", "received_at").limit(0)
+    return (
+        portfolio.unionByName(sheet_columns, allowMissingColumns=True),
+        revisions.unionByName(portfolio.limit(0), allowMissingColumns=True),
+    )
 
 
 @job
@@ -38,9 +45,10 @@ def merge_portfolio_revisions(
     Revisions are merged in ``batches`` by time of arrival. ``revision_id`` is null on untouched rows.
     """
     output_dir = output_dir or fresh_folder(spark, "merge_portfolio_revisions")
+    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
     table = KeyedTable(spark, f"{output_dir}/portfolio", ["row_id"])
-    table.overwrite(as_unrevised(tables.portfolio(spark, data_dir)), version=0)
-    for batch in arrival_batches(_revisions(spark, data_dir), batches):
+    table.overwrite(as_unrevised(portfolio), version=0)
+    for batch in arrival_batches(revisions, batches):
         table.replace(portfolio_changes(table.read(), batch))
     return table.read().where("NOT deleted").drop("revised_at", "deleted")
 
@@ -54,7 +62,7 @@ def refresh_long_table(
     ``carried`` names the sheet columns that the table keeps besides the mechanism and its money.
     """
     output_dir = output_dir or fresh_folder(spark, "refresh_long_table")
-    portfolio, revisions = tables.portfolio(spark, data_dir), _revisions(spark, data_dir)
+    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
     wide = portfolio.select("row_id", "im", "tec", *map(quoted, [*carried, *year_columns(portfolio)]))
     table = KeyedTable(spark, f"{output_dir}/long", ["row_id"])
     table.overwrite(as_unrevised(totalled_long_rows(wide)), version=0)
@@ -66,9 +74,9 @@ def refresh_long_table(
 @job
 def discrepancy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which discrepancies the corrections closed, which they opened and which remain."""
-    portfolio = tables.portfolio(spark, data_dir)
+    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
     years = year_columns(portfolio)
-    winners = winning_revisions(_revisions(spark, data_dir), ["row_id", "im", "tec", *years])
+    winners = winning_revisions(revisions, ["row_id", "im", "tec", *years])
 
     def money(rows: DataFrame, before: Column, after: Column) -> DataFrame:
         amount = row_amount(years).alias("amount")

@@ -25,7 +25,7 @@ def legacy_level_extracts(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or fresh_folder(spark, "legacy_level_extracts")
     with cached(long_table(tables.legacy_portfolio(spark, data_dir))) as long:
         extracts = cut(long, level_conditions())
-        return publish(output_dir, exports=extracts, tables={}, summed=extracts)
+        return publish(output_dir, csv=extracts, tables={}, summed=extracts)
 
 
 @job

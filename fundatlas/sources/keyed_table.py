@@ -12,7 +12,7 @@ from fundatlas.workspace import matching_paths
 
 
 class KeyedTable:
-    """Numbered Parquet folders under ``path``, written by one job at a time.
+    """Numbered Parquet folders under ``path``, all with the same columns, written by one job at a time.
 
     ``full-N`` holds the whole table at version N, and ``change-N`` only the keys that version N
     replaced. A folder counts once Spark has put ``_SUCCESS`` in it and is never touched again, so a job
@@ -25,53 +25,28 @@ class KeyedTable:
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
-        self._opened: dict[str, DataFrame] = {}
+        self._reader = spark.read
 
-    def _folders(self, up_to: int | None = None) -> list[tuple[int, str]]:
-        """The ``(version, kind)`` of the last full folder and of the changes after it."""
-        names = (marker.split("/")[-2].split("-") for marker in matching_paths(self.spark, f"{self.path}/*-*/_SUCCESS"))
-        folders = sorted((int(number), kind) for kind, number in names if up_to is None or int(number) <= up_to)
-        start = max((index for index, (_, kind) in enumerate(folders) if kind == "full"), default=0)
-        return folders[start:]
-
-    def _location(self, version: int, kind: str) -> str:
-        return f"{self.path}/{kind}-{version:08d}"
-
-    def _open(self, version: int, kind: str) -> DataFrame:
-        location = self._location(version, kind)
-        if location not in self._opened:
-            self._opened[location] = self.spark.read.parquet(location)
-        return self._opened[location]
-
-    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return keyed_join(rows, newer.select(*self.keys), self.keys, "anti").unionByName(newer)
+    def has(self, version: int) -> bool:
+        """Whether the table has reached ``version``. The first one is 0."""
+        return version < self._next_version()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at a version, by default the newest. Later writes do not affect the result."""
-        folders = self._folders(version)
+        folders = [self._location(*folder) for folder in self._folders(version)]
         if not folders:
             raise FileNotFoundError(f"No complete version of a table at {self.path}")
-        full, *changes = (self._open(*folder) for folder in folders)
-        if len(changes) < 2:
-            return reduce(self._overlay, changes, full)
-        numbered = (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(changes))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        ranked = stacked.withColumn("_rank", F.rank().over(Window.partitionBy(*self.keys).orderBy("_age")))
-        untouched = keyed_join(full, stacked.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(ranked.where("_rank = 1").drop("_age", "_rank"))
-
-    def has(self, version: int) -> bool:
-        """Whether the table has reached ``version``."""
-        return version < self._following()
-
-    def _following(self) -> int:
-        return max((version + 1 for version, _ in self._folders()), default=0)
-
-    def _store(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        if version is None or not self.has(version):
-            location = self._location(self._following() if version is None else version, kind)
-            stored = write_table(rows, location)
-            self._opened = {location: stored} if kind == "full" else {**self._opened, location: stored}
+        full = self._reader.parquet(folders[0])
+        self._reader = self._reader.schema(full.schema)
+        changes = [self._reader.parquet(path).withColumn("_order", F.lit(n)) for n, path in enumerate(folders[1:])]
+        if not changes:
+            return full
+        changed = reduce(DataFrame.union, changes)
+        untouched = keyed_join(full, changed, self.keys, "anti")
+        if len(changes) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_order")))
+            changed = changed.withColumn("_order", age).where("_order = 1")
+        return untouched.union(changed.drop("_order"))
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the next version with ``rows`` as its whole content.
@@ -89,4 +64,25 @@ class KeyedTable:
             self._store(rows, version, "change")
         else:
             with cached(rows):
-                self.overwrite(self._overlay(self.read(), rows), version)
+                self.overwrite(keyed_join(self.read(), rows, self.keys, "anti").unionByName(rows), version)
+
+    def _folders(self, up_to: int | None = None) -> list[tuple[int, str]]:
+        """The ``(version, kind)`` of the last full folder and of the changes after it."""
+        markers = matching_paths(self.spark, self.path + "/{full,change}-*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        folders = sorted((int(number), kind) for kind, number in names if up_to is None or int(number) <= up_to)
+        start = max((index for index, (_, kind) in enumerate(folders) if kind == "full"), default=0)
+        return folders[start:]
+
+    def _next_version(self) -> int:
+        return max((version + 1 for version, _ in self._folders()), default=0)
+
+    def _location(self, version: int, kind: str) -> str:
+        return f"{self.path}/{kind}-{version:08d}"
+
+    def _store(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        if version is None:
+            version = self._next_version()
+        elif self.has(version):
+            return
+        write_table(rows, self._location(version, kind))

@@ -1,13 +1,13 @@
 """Publishing a set of outputs that belong together."""
 
 from collections.abc import Collection, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.values import total
-from fundatlas.sources.sinks import run_together, write_csv, write_table
+from fundatlas.sources.sinks import write_each, write_table
 
 
 def _manifest_row(name: str, written: DataFrame, summed: bool) -> DataFrame:
@@ -18,22 +18,18 @@ def _manifest_row(name: str, written: DataFrame, summed: bool) -> DataFrame:
 
 
 def publish(
-    folder: str, *, exports: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], summed: Collection[str]
+    folder: str, *, csv: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], summed: Collection[str]
 ) -> DataFrame:
-    """Write CSV ``exports`` and Parquet ``tables`` under ``folder``, and return the release's manifest.
+    """Write ``csv`` exports and Parquet ``tables`` under ``folder``, and return the release's manifest.
 
     The manifest has each output's record count and, for those in ``summed``, its total ``amount``, both
     taken from the written files. It is emptied first and filled last, so a release is complete exactly
     when ``folder/manifest`` has rows. Every write replaces its output whole, so after a stop it is
     enough to run again.
     """
-    spark = next(iter({**exports, **tables}.values())).sparkSession
+    spark = next(iter({**csv, **tables}.values())).sparkSession
     manifest = f"{folder}/manifest"
     write_table(_manifest_row("", spark.range(0), summed=False).limit(0), manifest)
-    writes = {
-        name: partial(writer, df, f"{folder}/{name}")
-        for writer, outputs in ((write_csv, exports), (write_table, tables))
-        for name, df in outputs.items()
-    }
-    rows = [_manifest_row(name, written, name in summed) for name, written in run_together(spark, writes).items()]
+    written = write_each(folder, csv=csv, tables=tables)
+    rows = [_manifest_row(name, output, name in summed) for name, output in written.items()]
     return write_table(reduce(DataFrame.union, rows).coalesce(1), manifest)

@@ -1,4 +1,4 @@
-"""Distributed writes. Every output is a folder of part files and replaces an earlier one."""
+"""Distributed writes. Every output is a folder of part files; it replaces an earlier output, but nothing else."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,17 +7,16 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import NESTED_TYPES
 from fundatlas.operators.cleaning import nan_to_null
-from fundatlas.workspace import checkpoint
+from fundatlas.workspace import checkpoint, holds_other_files
 
 Result = TypeVar("Result")
-Writer = Callable[[DataFrame, str], DataFrame]
 
 # The CSV dialect of the dashboard: a header, NA for null, doubled quotes, ISO 8601 times, no trimming.
 CSV_DIALECT = {
@@ -33,14 +32,19 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
-# A folder counts as complete once it holds a _SUCCESS file, so never go without one.
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _CONCURRENT_ACTIONS = 8
 
 
+def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    if holds_other_files(df.sparkSession, path):
+        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced; choose another folder")
+    # A folder counts as complete once it holds a _SUCCESS file, so never go without one.
+    return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored. Column metadata, such as geometry marks, is kept."""
-    df.write.mode("overwrite").options(**_MARK_COMPLETE).parquet(path)
+    _replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -59,7 +63,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
         raise ValueError(f"CSV cannot hold the binary columns {binary}; strip the geometry first")
     nested = [field.name for field in df.schema if isinstance(field.dataType, NESTED_TYPES)]
     df = nan_to_null(df).withColumns({name: F.to_json(quoted(name)) for name in nested})
-    df.write.mode("overwrite").options(**CSV_DIALECT, **_MARK_COMPLETE).csv(path)
+    _replacing(df, path).options(**CSV_DIALECT).csv(path)
     return read_csv(df.sparkSession, path, df.schema)
 
 
@@ -70,15 +74,17 @@ def tee_csv(df: DataFrame, path: str) -> DataFrame:
     return df
 
 
-def write_each(tables: Mapping[str, DataFrame], folder: str, writer: Writer = write_csv) -> dict[str, DataFrame]:
-    """Write every table to ``folder/<its name>``, side by side, and return them as stored."""
-    if not tables:
-        return {}
-    unsafe = [name for name in tables if not name.strip(".") or "/" in name]
-    if unsafe:
-        raise ValueError(f"Table names must be plain folder names, unlike {unsafe}")
-    spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, {name: partial(writer, df, f"{folder}/{name}") for name, df in tables.items()})
+def write_each(
+    folder: str, *, csv: Mapping[str, DataFrame] | None = None, tables: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Write CSV exports and Parquet tables side by side, each to ``folder/<its name>``, and return them as stored."""
+    writes = {}
+    for writer, outputs in ((write_csv, csv or {}), (write_table, tables or {})):
+        for name, df in outputs.items():
+            if not name.strip(".") or "/" in name or name in writes:
+                raise ValueError(f"Outputs need distinct, plain folder names, unlike {name!r}")
+            writes[name], spark = partial(writer, df, f"{folder}/{name}"), df.sparkSession
+    return run_together(spark, writes) if writes else {}
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -1,11 +1,12 @@
 """Reading the input tables as streams and running a stream to the end of its input."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from fundatlas.functions.names import quoted
 from fundatlas.session import ship_with_tasks
 from fundatlas.sources.keyed_table import KeyedTable
 
@@ -13,8 +14,7 @@ ship_with_tasks(__name__)
 
 _SHEET_FIELDS = """
     im string, province string, district string, kabkot_id bigint, granularity string, sector string,
-    partner string, startdate timestamp_ntz, enddate timestamp_ntz, tec double,
-    fy14 double, fy15 double, fy16 double, fy17 double, fy18 double, fy19 double, notes string
+    partner string, startdate timestamp_ntz, enddate timestamp_ntz, tec double, notes string
 """
 STREAM_SCHEMAS = {
     "portfolio": f"row_id bigint, {_SHEET_FIELDS}",
@@ -36,9 +36,13 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """An input table as a stream. The path is a glob, because only then may it name a single file."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int, years: Sequence[str] = ()
+) -> DataFrame:
+    """An input table as a stream, declared with its fixed columns and the given year columns."""
+    schema = ", ".join([STREAM_SCHEMAS[name], *(f"{quoted(year)} double" for year in years)])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # The braces make the path a glob, and only a glob may name a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

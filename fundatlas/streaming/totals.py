@@ -27,8 +27,8 @@ def stream_mechanism_totals(
     The declared total is that of the mechanism's last row in the sheet that has one.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_mechanism_totals")
-    rows = read_stream(spark, data_dir, "portfolio", files_per_batch)
-    years = year_columns(rows)
+    years = year_columns(tables.portfolio(spark, data_dir))
+    rows = read_stream(spark, data_dir, "portfolio", files_per_batch, years)
     totals = (
         blank_unfunded_cells(rows, years)
         .groupBy("im")
@@ -89,6 +89,6 @@ def stream_revised_district_totals(
             changes = _contributions(revised, +1).union(_contributions(before.join(revised, "row_id", "semi"), -1))
             totals.overwrite(_summed(totals.read(number).drop("amount").union(changes)), version=number + 1)
 
-    stream = read_stream(spark, data_dir, "portfolio_revisions", files_per_batch)
+    stream = read_stream(spark, data_dir, "portfolio_revisions", files_per_batch, years)
     run_to_end(spark, stream.writeStream.foreachBatch(apply_batch), output_dir)
     return totals.read().select("kabkot_id", "fiscal_year", "n_rows", "amount")

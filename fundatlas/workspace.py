@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +43,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that a glob matches, on any file system that Spark can read."""
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    """Hadoop's file statuses for a pattern, on any file system that Spark can read."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+    return glob.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(glob) or []
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a glob matches."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path`` but the part files and markers of an earlier Spark write."""
+    found = _glob(spark, path)
+    if not found:
+        return False
+    spark_files = _glob(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+    return found[0].isFile() or len(_glob(spark, path + "/*")) > len(spark_files)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundatlas import workspace
 from fundatlas.catalog import all_jobs
 from fundatlas.operators.spatial import geometry_columns
-from fundatlas.sources import release, sinks
+from fundatlas.sources import sinks
 from tests.support.results import assert_matches_sql, assert_same_rows, csv_records, rows_of, stored_rows
 from tests.support.tables import NAN, TIMES, at, frame
 
@@ -49,6 +49,14 @@ def test_csv_replaces_earlier_output_and_always_has_a_header(spark, output_dir):
     assert csv_records(output_dir) == (["id"], [])
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_geometry_is_kept_out_of_csv(spark, output_dir):
     with pytest.raises(ValueError, match="geometry"):
         sinks.write_csv(frame(spark, "shape binary"), output_dir)
@@ -57,7 +65,7 @@ def test_geometry_is_kept_out_of_csv(spark, output_dir):
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_point_outside_its_folder(spark, output_dir, name):
     with pytest.raises(ValueError, match="plain folder names"):
-        sinks.write_each({name: spark.range(1)}, output_dir)
+        sinks.write_each(output_dir, csv={name: spark.range(1)})
 
 
 def test_the_long_table_is_written_in_order(spark, awkward_dir, output_dir, nothing_is_small):
@@ -115,14 +123,16 @@ def test_what_cannot_be_repaired_is_listed(spark, awkward_dir, output_dir):
 def test_a_stopped_release_says_so_and_is_completed_by_the_next(
     spark, awkward_dir, output_dir, monkeypatch, name, output
 ):
+    write_csv = sinks.write_csv
+
     def stop_halfway(df, path):
         if path.endswith(output):
-            sinks.write_csv(df.limit(1), path)
+            write_csv(df.limit(1), path)
             raise InterruptedError
-        return sinks.write_csv(df, path)
+        return write_csv(df, path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(release, "write_csv", stop_halfway)
+        patch.setattr(sinks, "write_csv", stop_halfway)
         JOBS[name](spark, awkward_dir, output_dir)
     assert stored_rows(f"{output_dir}/manifest") == []
 

@@ -95,6 +95,15 @@ def test_late_input_and_a_stop_change_nothing(
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
+def test_a_year_that_only_the_revisions_have_is_kept(spark, data_dir):
+    add_rows(data_dir, "portfolio", [{"row_id": number, "im": "A", "fy14": 1.0} for number in (1, 2)])
+    log = "revision_id long, row_id long, change_type string, revised_at timestamp, received_at timestamp"
+    revisions = frame(spark, f"{log}, im string, fy20 double", (1, 2, "upsert", at(0), at(0), "A", 5.0))
+    revisions.write.parquet(f"{data_dir}/portfolio_revisions.parquet")
+    refreshed = JOBS["refresh_long_table"](spark, data_dir).select("row_id", "fiscal_year", "total_amt")
+    assert_same_rows(refreshed, [(1, "fy14", 6.0), (2, "fy20", 6.0)])
+
+
 def sheet(*mechanisms: str) -> bytes:
     rows = ([im, "ALDA", "`", 1109, "District", 9, 5, -2, 0] for im in mechanisms)
     return coded_workbook(*rows, headers=[*HEADERS, " Fy31", "FY32"])
