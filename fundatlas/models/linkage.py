@@ -66,7 +66,7 @@ def _pass_keys(n_years: int) -> list[Column]:
 
 def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], year: Column, day: Column) -> DataFrame:
     recoded = lookup(nan_to_null(rows), recodes, PLACE).withColumn("_district", F.coalesce("_district", "district"))
-    amounts = F.array(*(F.expr(f"rint(coalesce({quoted(name)}, 0)) + 0") for name in years))
+    amounts = F.array(*(F.expr(f"rint(coalesce({quoted(name)}, 0))") for name in years))
     profile = F.struct(
         *(plain_form(source).alias(field) for field, source in _NAMES.items()),
         year.alias("start_year"),

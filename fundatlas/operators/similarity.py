@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundatlas.operators.graph import connected_components
 from fundatlas.operators.skew import lookup, with_group_aggregates
+from fundatlas.session import fixed_partitions
 from fundatlas.workspace import materialize
 
 # How many candidates travel together as one array.
@@ -85,16 +86,13 @@ def best_candidates(
     Candidates travel to the queries in blocks of bounded size and each query keeps only its best of a
     block, so no table of pairs arises. This suits a gazetteer, which does not grow with the queries.
     """
-    spark = queries.sparkSession
     n_blocks = max(1, math.ceil(candidates.count() / CANDIDATES_PER_BLOCK))
     blocks = candidates.groupBy(F.pmod(F.hash(*candidates.columns), F.lit(n_blocks)).alias("_block")).agg(
         F.collect_list(F.struct(*candidates.columns)).alias("_candidates")
     )
     # Scoring is heavy for its size in bytes, so the partition count is fixed instead of left to Spark.
-    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    visits = queries.repartition(n_partitions, *queries.columns).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
+    spread = queries.repartition(fixed_partitions(queries.sparkSession), *queries.columns)
+    visits = spread.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
     def lowest(ranks: Column) -> Column:
         return F.slice(F.sort_array(ranks), 1, count)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from fundatlas.functions.names import columns_except, quoted
 from fundatlas.functions.values import FLOATING_TYPES, NESTED_TYPES
 from fundatlas.operators.joins import JoinKeys, key_pairs, keyed_join
+from fundatlas.session import fixed_partitions
 from fundatlas.workspace import materialize
 
 # A key with more rows than this is hot. Only the largest MAX_HOT_KEYS are treated specially, which
@@ -108,7 +109,7 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, on: dict[str, str], how: str, nulls_match: bool) -> DataFrame:
     """Deal the rows of each hot key into slices, and repeat that key's table rows once per slice."""
     row_keys = [quoted(key) for key in on]
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = 4 * fixed_partitions(rows.sparkSession)
     counts = rows.groupBy(*row_keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(materialize(_hottest(counts), "hot-keys"))
     slices = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / HOT_KEY_ROWS), F.lit(most_slices))

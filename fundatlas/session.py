@@ -1,11 +1,14 @@
-"""The Spark session that the command line uses. The jobs also run in any session of your own."""
+"""Starting a Spark session and asking about one. The jobs run in any session, not just this module's."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches are small, so many groups of them fit in memory before Spark needs to sort instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Lets a cached table be sized by its data, so that small releases are not cut into many files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a Python call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +38,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings within a block, except those for which the session has made its own choice."""
+    lent = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in lent.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number to the work."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the library installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from fundatlas.functions.names import quoted
 from fundatlas.functions.values import NESTED_TYPES
 from fundatlas.operators.cleaning import nan_to_null
+from fundatlas.session import defaults
 from fundatlas.workspace import checkpoint, holds_other_files
 
 Result = TypeVar("Result")
@@ -97,7 +98,10 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` while several outputs are cut from it. Lost blocks are recomputed from lineage."""
+    # Without this a cached table keeps every shuffle partition, and a small one becomes many files.
+    with defaults(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

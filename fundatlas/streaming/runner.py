@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundatlas.functions.names import quoted
-from fundatlas.session import ship_with_tasks
+from fundatlas.session import SHUFFLE_PARTITIONS, defaults, fixed_partitions, ship_with_tasks
 from fundatlas.sources.keyed_table import KeyedTable
 
 ship_with_tasks(__name__)
@@ -62,15 +62,9 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 def run_to_end(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process all input that has arrived, resuming from the checkpoint in ``output_dir``."""
-    # A query copies the session's settings when it starts, so the defaults are only lent until then.
-    lent = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in lent.items():
-            spark.conf.set(name, value)
+    # A query copies the session's settings when it starts, so they are not needed beyond that.
+    with defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

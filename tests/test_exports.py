@@ -74,6 +74,15 @@ def test_the_long_table_is_written_in_order(spark, awkward_dir, output_dir, noth
     assert keys == sorted(keys) and keys[-1][0]
 
 
+def test_every_extract_of_a_release_is_written_in_order(spark, sample_dir, output_dir, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    JOBS["portfolio_release_run"](spark, sample_dir, output_dir)
+    for name in ("all", "dist", "prov", "natl"):
+        header, records = csv_records(f"{output_dir}/investments_{name}")
+        keys = [(record[0] == "NA", record[0], record[header.index("fiscal_year")]) for record in records]
+        assert keys == sorted(keys) != []
+
+
 def test_named_cuts_are_written_whole(spark, awkward_dir, output_dir):
     conditions = {"large": F.col("amount") > 1000, "nothing": "false"}
     index = rows_of(JOBS["filter_by_expression"](spark, awkward_dir, output_dir, conditions))
