@@ -53,9 +53,10 @@ def discrepancies(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: floa
     require_columns(wide, ["im", "tec"], "The portfolio")
     years = year_columns(wide, prefix)
     declarations = (
-        funded_rows(wide, years)
+        blank_unfunded_cells(wide, years)
         .groupBy("im", "tec")
         .agg(F.sum(row_amount(years)).alias("amount"), F.sum(funded_years(years)).alias("n_long_rows"))
+        .where("n_long_rows > 0")
     )
     return (
         with_group_aggregates(declarations, ["im"], fy_amount=F.sum("amount"))

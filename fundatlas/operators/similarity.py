@@ -22,6 +22,11 @@ def _node() -> Column:
     return F.concat("scope", "text")
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """Share names out by number of tasks. They are heavy work for their size, by which Spark would go."""
+    return names.repartition(fixed_partitions(names.sparkSession), *names.columns)
+
+
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links that connect all distinct ``(scope, text)`` rows of one scope within Levenshtein distance 1.
 
@@ -63,7 +68,7 @@ def spelling_clusters(spellings: DataFrame, name: str, scope: Sequence[str] = ()
     """
     scope_text = F.to_json(F.array(*scope)) if scope else F.lit("")
     spellings = materialize(spellings.withColumns({"scope": scope_text, "text": F.upper(name)}), "spellings")
-    components = connected_components(one_edit_links(spellings.select("scope", "text").distinct()))
+    components = connected_components(one_edit_links(_spread(spellings.select("scope", "text")).distinct()))
     clustered = spellings.withColumn("node", _node()).join(components, "node", "left")
     clustered = clustered.withColumn("component", F.coalesce("component", "node")).drop("node", "scope", "text")
     described = with_group_aggregates(
@@ -90,9 +95,7 @@ def best_candidates(
     blocks = candidates.groupBy(F.pmod(F.hash(*candidates.columns), F.lit(n_blocks)).alias("_block")).agg(
         F.collect_list(F.struct(*candidates.columns)).alias("_candidates")
     )
-    # Scoring is heavy for its size in bytes, so the partition count is fixed instead of left to Spark.
-    spread = queries.repartition(fixed_partitions(queries.sparkSession), *queries.columns)
-    visits = spread.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    visits = _spread(queries).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
     def lowest(ranks: Column) -> Column:
         return F.slice(F.sort_array(ranks), 1, count)

@@ -30,7 +30,7 @@ _BYTES_PER_VALUE = 16
 
 def _hottest(groups: DataFrame) -> DataFrame:
     """The hot ones among groups counted in ``_rows``."""
-    return groups.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
+    return groups.where(f"_rows > {HOT_KEY_ROWS}").orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS)
 
 
 def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -40,8 +40,8 @@ def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
     a sum that is recomputed after a lost executor can differ in its last digit.
     """
     inexact = [field.name for field in df.schema if isinstance(field.dataType, FLOATING_TYPES + NESTED_TYPES)]
-    varying = columns_except(df, [*keys, *inexact])[:_SALT_COLUMNS]
-    return F.hash(F.spark_partition_id(), F.pmod(F.hash(F.lit(0), *map(quoted, varying)), _SALTS_PER_PARTITION))
+    varying = ", ".join(["0", *map(quoted, columns_except(df, [*keys, *inexact])[:_SALT_COLUMNS])])
+    return F.expr(f"hash(spark_partition_id(), pmod(hash({varying}), {_SALTS_PER_PARTITION}))")
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -54,12 +54,12 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Colu
     key_columns = [quoted(key) for key in keys]
     known = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     groups = df.groupBy(*key_columns).agg(F.count("*").alias("_rows"), known.alias("_hot"))
-    is_hot = F.col("_rows").isNotNull()
+    is_hot = F.expr("_rows IS NOT NULL")
     # Leading with a hash also spares the window's sort from comparing long, similar names.
     group_slice = F.xxhash64(*key_columns, F.when(is_hot, _salt(df, keys)))
     window = Window.partitionBy("_slice", *key_columns)
     values = {
-        name: F.when(is_hot, F.col(f"_hot.{quoted(name)}")).otherwise(aggregate.over(window))
+        name: F.when(is_hot, F.expr(f"_hot.{quoted(name)}")).otherwise(aggregate.over(window))
         for name, aggregate in aggregates.items()
     }
     return (

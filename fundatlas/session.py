@@ -21,14 +21,6 @@ SETTINGS = {
 }
 
 
-# For short runs on one machine, where compiling code and claiming fresh memory cost more than the data does.
-SMALL_RUN_SETTINGS = {
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.showConsoleProgress": "false",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""

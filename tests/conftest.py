@@ -6,20 +6,17 @@ from pathlib import Path
 import pytest
 
 from fundatlas.operators import skew
-from fundatlas.session import SMALL_RUN_SETTINGS, build_session
+from fundatlas.session import build_session
+from tests.support.settings import SHORT_RUN_SETTINGS
 from tests.support.tables import write_awkward_tables, write_empty_tables
 
-QUICK_START_JVM = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        **SMALL_RUN_SETTINGS,
+        **SHORT_RUN_SETTINGS,
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": QUICK_START_JVM,
-        "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -104,6 +104,13 @@ def test_the_discrepancy_report_reads_only_money(spark, small_dir, capsys):
     assert read and all(re.fullmatch(r"struct<((im|tec|fy\d+):\w+,?)+>", schema) for schema in read)
 
 
+def test_the_discrepancy_report_scans_the_portfolio_once(spark, small_dir, capsys, nothing_is_small):
+    report = JOBS["discrepancy_report"](spark, small_dir)
+    report.collect()
+    final_plan = plan_of(report, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1 and "ReusedExchange" in final_plan
+
+
 def test_one_province_is_filtered_in_the_scan(spark, awkward_dir, capsys):
     one = JOBS["district_totals"](spark, awkward_dir, province="ALDA")
     assert "EqualTo(province,ALDA)" in plan_of(one, capsys)
