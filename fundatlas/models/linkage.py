@@ -8,7 +8,7 @@ the earlier ones left, where fewer fields are enough to single a row out.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from fundatlas.functions.text import plain_form, sorted_letters
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
-from fundatlas.operators.skew import lookup
+from fundatlas.operators.skew import lookup, with_match_flag
 from fundatlas.workspace import materialize
 
 # How much agreement on each field counts towards a link's score, and the score that a link needs.
@@ -31,37 +31,49 @@ MIN_SCORE = 0.65
 # Names that are more edits apart than this, letter order aside, are different names.
 _MAX_SLIPS = 3
 
+_LOCATED = ("mechanism", "province", "district")
 _NAMES = {"mechanism": "im", "province": "province", "district": "_district", "sector": "sector"}
 
 
-def _key(*fields: str) -> str:
-    """SQL for the hash of a subset of profile fields, distinct from that of any other subset."""
-    return f"xxhash64('{' '.join(fields)}', {', '.join(f'_profile.{field}' for field in fields)})"
+def _keys(*subsets: Sequence[str]) -> Column:
+    """An array with one hash per subset of profile fields, distinct from that of any other subset."""
+    hashes = [f"xxhash64(hash('{' '.join(fields)}'), _profile.{', _profile.'.join(fields)})" for fields in subsets]
+    return F.expr(f"array({', '.join(hashes)})")
 
 
-def _pass_keys(n_years: int) -> list[Column]:
-    """For each pass, the array of keys under which a profile looks for its counterpart."""
-    located = ("mechanism", "province", "district")
-    unchanged = [_key(*located, "sector", "amounts", *start) for start in (["start_date"], ["start_year"], [])]
+def _under_strict_keys(profiles: DataFrame) -> DataFrame:
+    """Each profile under the keys that an unchanged row keeps, however exactly its start was recorded."""
+    starts = (["start_date"], ["start_year"], [])
+    return profiles.withColumn("key", F.explode(_keys(*([*_LOCATED, "sector", "amounts", *start] for start in starts))))
+
+
+def _under_loose_keys(profiles: DataFrame, n_years: int) -> DataFrame:
+    """Each profile under keys that leave out whichever fields may have changed."""
     years = [f"amounts[{year}]" for year in range(n_years)]
-    changed = [
-        *(_key(*located, *others) for others in combinations(years, n_years - 1)),
-        _key(*located, "start_date"),
-        _key(*located, "sector", "start_year"),
-        _key("mechanism", "province", "sector", "amounts", "start_year"),
-        _key("mechanism", "amounts"),
-        _key("mechanism", "province"),
-        _key("mechanism", "district"),
-        _key("province", "district", "sector", "amounts", "start_date"),
-        _key("province", "district", "sector", "amounts"),
-        _key(*located),
-    ]
+    within_mechanism = _keys(
+        *([*_LOCATED, *others] for others in combinations(years, n_years - 1) if others),
+        [*_LOCATED, "start_date"],
+        [*_LOCATED, "sector", "start_year"],
+        _LOCATED,
+        ["mechanism", "province", "sector", "amounts", "start_year"],
+        ["mechanism", "amounts"],
+        ["mechanism", "province"],
+        ["mechanism", "district"],
+    )
     # Spellings that are one slip apart become equal when one letter, or none, is dropped from each.
-    respelt = """array_distinct(transform(
-        sequence(1, coalesce(length(_profile.district), 0) + 1),
-        place -> xxhash64(_profile.mechanism, _profile.province, overlay(_profile.district PLACING '' FROM place FOR 1))
-    ))"""
-    return [F.expr(f"array({', '.join(unchanged)})"), F.expr(f"array({', '.join(changed)}) || {respelt}")]
+    shortened = "overlay(_profile.district PLACING '' FROM place FOR 1)"
+    respelt_district = F.expr(
+        f"""array_distinct(transform(sequence(1, coalesce(length(_profile.district), 0) + 1),
+                                     place -> xxhash64(_profile.mechanism, _profile.province, {shortened})))"""
+    )
+    funding = ["province", "district", "sector", "amounts"]
+    respelt_mechanism = _keys(funding, [*funding, "start_date"])
+
+    # Most current mechanisms have no older row left to link, and so need no keys that name them.
+    named = profiles.withColumn("_name", F.xxhash64("_profile.mechanism"))
+    sought = with_match_flag(named, named.where("is_old"), "_name", "_sought")
+    keys = F.when(F.col("_sought"), F.concat(respelt_mechanism, within_mechanism, respelt_district))
+    return sought.withColumn("key", F.explode(keys.otherwise(respelt_mechanism)))
 
 
 def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], year: Column, day: Column) -> DataFrame:
@@ -111,11 +123,10 @@ def _score() -> Column:
     return F.when(contradicts, 0.0).otherwise(F.round(weighted, 6))
 
 
-def _link_pass(profiles: DataFrame, keys: Column) -> DataFrame:
-    """The links that one pass finds among the profiles of both sides."""
+def _link_pass(profiles: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The links that one pass finds among the profiles of both sides, given each under its keys."""
     candidates = (
-        profiles.select("_id", "is_old", F.explode(keys).alias("key"))
-        .groupBy("key")
+        keyed.groupBy("key")
         .agg(
             F.count("*").alias("n"),
             F.expr("min(_id) FILTER (WHERE is_old) AS old_id"),
@@ -143,8 +154,8 @@ def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> Da
     equal_rows = sides.groupBy("is_old", "_id", "_profile")
     profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
     profiles, found = materialize(profiles, "row-profiles"), []
-    for keys in _pass_keys(n_years):
-        found.append(materialize(_link_pass(profiles, keys), "row-links"))
+    for under_keys in (_under_strict_keys, partial(_under_loose_keys, n_years=n_years)):
+        found.append(materialize(_link_pass(profiles, under_keys(profiles)), "row-links"))
         # A current profile stays in play while it has more rows than were linked to it.
         settled = "stack(2, true, old_id, false, IF(n_linked >= n_rows, new_id, NULL)) AS (is_old, _id)"
         profiles = profiles.join(found[-1].selectExpr(settled), ["is_old", "_id"], "anti")

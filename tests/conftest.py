@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from fundatlas.operators import skew
 from fundatlas.session import build_session
-from tests.support.settings import SHORT_RUN_SETTINGS
+from tests.support.settings import SHORT_RUN_SETTINGS, paths_for_huge_inputs
 from tests.support.tables import write_awkward_tables, write_empty_tables
 
 
@@ -61,27 +60,6 @@ def output_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def nothing_is_small(monkeypatch, settings):
-    """Send tiny inputs down the paths meant for huge ones: hot keys everywhere and no table broadcast."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def nothing_is_small(spark):
+    with paths_for_huge_inputs(spark):
+        yield

@@ -20,15 +20,15 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _without_zone(table: pa.Table) -> pa.Table:
+def _without_zone(table) -> pa.Table:
+    table = table if isinstance(table, pa.Table) else table.toArrow()
     fields = [pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     return table.cast(pa.schema(fields))
 
 
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with instants in UTC."""
-    table = _without_zone(table if isinstance(table, pa.Table) else table.toArrow())
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _without_zone(table).columns)))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -54,7 +54,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(job, result, data_dir) -> None:
     """Check a job's result against its SQL: the same column names, types and rows."""
-    actual, expected = _without_zone(result.toArrow()), _without_zone(run_sql(equivalent_sql(job), data_dir))
+    actual, expected = _without_zone(result), _without_zone(run_sql(equivalent_sql(job), data_dir))
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert_same_rows(actual, rows_of(expected))
 

@@ -1,4 +1,17 @@
-"""Spark settings for short runs on one machine."""
+"""Spark settings for the tests."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import SparkSession
+
+from fundatlas.operators import skew
+
+ALWAYS_SHUFFLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 QUICK_START_JVM = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
@@ -12,3 +25,26 @@ SHORT_RUN_SETTINGS = {
     "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
 }
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def paths_for_huge_inputs(spark: SparkSession) -> Iterator[None]:
+    """Send tiny inputs down the paths meant for huge ones: hot keys everywhere and no table broadcast."""
+    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, ALWAYS_SHUFFLE):
+        patch.setattr(skew, "HOT_KEY_ROWS", 1)
+        patch.setattr(skew, "MAX_HOT_KEYS", 3)
+        patch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+        yield

@@ -74,8 +74,7 @@ def test_the_long_table_is_written_in_order(spark, awkward_dir, output_dir, noth
     assert keys == sorted(keys) and keys[-1][0]
 
 
-def test_every_extract_of_a_release_is_written_in_order(spark, sample_dir, output_dir, settings):
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_every_extract_of_a_release_is_written_in_order(spark, sample_dir, output_dir, nothing_is_small):
     JOBS["portfolio_release_run"](spark, sample_dir, output_dir)
     for name in ("all", "dist", "prov", "natl"):
         header, records = csv_records(f"{output_dir}/investments_{name}")

@@ -1,35 +1,37 @@
 """Every job against its equivalent SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from fundatlas.catalog import all_jobs, equivalent_sql
 from tests.support.results import assert_matches_sql, rows_of, run_sql
+from tests.support.settings import paths_for_huge_inputs
 
 JOBS = all_jobs()
-WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
-
+JOBS_AT_ONCE = 6
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(JOBS[name], result, data_dir)
-    else:
-        assert result.toArrow().column_names == result.columns
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_by_the_paths_for_huge_ones(spark, awkward_dir, nothing_is_small, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, folder, awkward_dir):
+    """The selected jobs' results. On tables this small a job mostly waits, so they run side by side."""
+    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    paths = paths_for_huge_inputs(spark) if folder == awkward_dir else nullcontext()
+    with paths, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_runs_and_matches_its_sql(results, folder, name):
+    result = results[name].result()
+    if equivalent_sql(JOBS[name]):
+        assert_matches_sql(JOBS[name], result, folder)
 
 
 @pytest.mark.parametrize(

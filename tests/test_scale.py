@@ -12,18 +12,18 @@ from fundatlas.operators import skew
 from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.ordering import sort_rows, with_running_total
 from tests.support.results import assert_same_rows, rows_of
+from tests.support.settings import ALWAYS_SHUFFLE, changed_settings
 from tests.support.tables import frame
 
 JOBS = all_jobs()
 
 
 @pytest.fixture
-def lopsided(spark, settings):
+def lopsided(spark):
     """60,000 rows, half of them exact copies with a null key."""
-    settings("spark.sql.shuffle.partitions", "16")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return spark.range(0, 60_000, 1, 32).selectExpr("IF(id % 2 = 0, NULL, id % 999) AS key", "id % 2 * id AS amount")
+    rows = spark.range(0, 60_000, 1, 32).selectExpr("IF(id % 2 = 0, NULL, id % 999) AS key", "id % 2 * id AS amount")
+    with changed_settings(spark, {**ALWAYS_SHUFFLE, "spark.sql.shuffle.partitions": "16"}):
+        yield rows
 
 
 def largest_share(df) -> float:
