@@ -71,8 +71,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Fully sorted, a rerun task cuts its links into the same chunks and so gives the same roots.
         rooted = (
             both_ways.hint("rebalance", "first")
-            .sortWithinPartitions("first", "second")
             .selectExpr("*", *(f"xxhash64({step}, {end}) AS {end}_priority" for end in ("first", "second")))
+            .sortWithinPartitions("first_priority", "first", "second")
             .mapInArrow(_contract_partition, f"node {node_type}, root {node_type}")
             .withColumn("component", F.min("root").over(Window.partitionBy("node")))
         )

@@ -49,12 +49,13 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         numbered.join(suspects, "text_hash")
         .selectExpr("scope", "text", "shared", f"posexplode({hashes}) AS (place, entry_hash)")
         .where("array_contains(shared, entry_hash)")
-        .select(_node().alias("node"), "scope", F.expr(_WITHOUT_CHARACTER).alias("entry"), "place")
+        .select(_node().alias("node"), "entry_hash", "scope", F.expr(_WITHOUT_CHARACTER).alias("entry"), "place")
     )
-    entry = Window.partitionBy("scope", "entry")
+    entry = ["entry_hash", "scope", "entry"]
+    whole_text = F.when(F.col("place") == 0, F.col("node"))
     return (
-        entries.withColumn("shorter", F.min(F.when(F.col("place") == 0, F.col("node"))).over(entry))
-        .withColumn("sibling", F.min("node").over(Window.partitionBy("scope", "entry", "place")))
+        entries.withColumn("shorter", F.min(whole_text).over(Window.partitionBy(*entry)))
+        .withColumn("sibling", F.min("node").over(Window.partitionBy(*entry, "place")))
         .select("node", F.coalesce("shorter", "sibling").alias("partner"))
         .where("node <> partner")
     )

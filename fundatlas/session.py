@@ -21,7 +21,6 @@ SETTINGS = {
 }
 
 
-
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("fundatlas").config(map={**SETTINGS, **(settings or {})})

@@ -84,8 +84,6 @@ def _clockwise_area(ring: np.ndarray) -> float:
 
 def _encloses(outer: np.ndarray, inner: np.ndarray) -> bool:
     """Whether ``inner`` lies in ``outer``. Rings may touch, so its first point off the outline decides."""
-    if (inner.min(axis=0) < outer.min(axis=0)).any() or (inner.max(axis=0) > outer.max(axis=0)).any():
-        return False
     for point in inner:
         (x1, y1), (x2, y2) = (outer[:-1] - point).T, (outer[1:] - point).T
         side = x1 * y2 - x2 * y1
@@ -94,22 +92,30 @@ def _encloses(outer: np.ndarray, inner: np.ndarray) -> bool:
     return True
 
 
-def multipolygon(rings: list[np.ndarray]) -> bytes:
-    """WKB in which each anticlockwise ring is a hole of the smallest clockwise ring around it.
+def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Make each anticlockwise ring a hole of the smallest clockwise ring around it.
 
     A ring that nothing encloses becomes a polygon itself, so that no area is lost.
     """
-    areas = [_clockwise_area(ring) for ring in rings] if len(rings) > 1 else []
-    shells = sorted((index for index, area in enumerate(areas) if area > 0), key=areas.__getitem__)
-    polygons = {index: [rings[index]] for index in shells}
-    for index, ring in enumerate(rings):
-        if index not in polygons:
-            owner = next((shell for shell in shells if _encloses(rings[shell], ring)), index)
-            polygons.setdefault(owner, []).append(ring)
+    if len(rings) < 2:
+        return [[ring] for ring in rings]
+    areas = np.array([_clockwise_area(ring) for ring in rings])
+    boxes = np.array([[*ring.min(axis=0), *-ring.max(axis=0)] for ring in rings])
+    polygons = {index: [rings[index]] for index in np.flatnonzero(areas > 0)}
+    for index in np.flatnonzero(~(areas > 0)):
+        around = sorted(np.flatnonzero((areas > 0) & (boxes <= boxes[index]).all(axis=1)), key=areas.item)
+        owner = next((shell for shell in around if _encloses(rings[shell], rings[index])), index)
+        polygons.setdefault(owner, []).append(rings[index])
+    return [polygons[index] for index in sorted(polygons)]
+
+
+def multipolygon(rings: list[np.ndarray]) -> bytes:
+    """A shape's rings as WKB, in file order and with their exact coordinates."""
+    polygons = _polygons(rings)
     chunks = [struct.pack("<BII", _LITTLE_ENDIAN, _WKB_MULTIPOLYGON, len(polygons))]
-    for index in sorted(polygons):
-        chunks.append(struct.pack("<BII", _LITTLE_ENDIAN, _WKB_POLYGON, len(polygons[index])))
-        chunks += [struct.pack("<I", len(ring)) + ring.tobytes() for ring in polygons[index]]
+    for polygon in polygons:
+        chunks.append(struct.pack("<BII", _LITTLE_ENDIAN, _WKB_POLYGON, len(polygon)))
+        chunks += [struct.pack("<I", len(ring)) + ring.tobytes() for ring in polygon]
     return b"".join(chunks)
 
 

@@ -27,6 +27,9 @@ STREAM_SCHEMAS = {
 
 FILES_PER_BATCH = 1000
 
+# By default Spark ignores a newly arrived file whose date is a week behind the newest one.
+_ANY_AGE = "36500d"
+
 # State grows with the mechanisms and revisions seen, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,7 +44,7 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream, declared with its fixed columns and the given year columns."""
     schema = ", ".join([STREAM_SCHEMAS[name], *(f"{quoted(year)} double" for year in years)])
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # The braces make the path a glob, and only a glob may name a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -23,6 +23,12 @@ def test_a_job_parameter_is_an_option_and_the_result_can_be_written(awkward_dir,
     assert [row["place"] for row in stored_rows(output_dir)] == [1, 2, 3]
 
 
+def test_the_result_can_be_written_as_csv(awkward_dir, output_dir):
+    cli.main(["district_totals", "--data-dir", awkward_dir, "--province", "ALDA", "--to-csv", output_dir])
+    header, records = csv_records(output_dir)
+    assert header == ["province", "district", "n"] and {record[0] for record in records} == {"ALDA"}
+
+
 def test_conditions_are_given_by_name(awkward_dir, output_dir, capsys):
     folders = ["--data-dir", awkward_dir, "--output-dir", output_dir]
     cli.main(["filter_by_expression", *folders, "--conditions", "cancelled=im = 'amounts cancel'"])

@@ -1,5 +1,6 @@
 """Stored tables and streams give the same result however their input arrives and wherever they stop."""
 
+import os
 import random
 from pathlib import Path
 
@@ -87,6 +88,7 @@ def test_late_input_and_a_stop_change_nothing(
 
     add_rows(data_dir, arriving, rows[1::3])
     add_rows(data_dir, arriving, rows[2::3])
+    os.utime(f"{data_dir}/{arriving}.parquet/part-002.parquet", (at(0).timestamp(),) * 2)
     with monkeypatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
         stop_at_write(patch, failing_write)
         run()

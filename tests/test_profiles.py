@@ -127,3 +127,5 @@ def test_estimates_hold_once_the_sketches_overflow(spark):
     assert rows_of(sketches.frequent_values(x)) == [("key", "frequent", pytest.approx(6000, abs=3000))]
     (overlap,) = rows_of(sketches.key_overlap(spark.range(600_000), spark.range(500_000, 900_000), ["id"]))
     assert overlap[1:] == pytest.approx((500_000, 300_000, 100_000), abs=0.03 * 900_000)
+    found = rows_of(sketches.quantiles(spark.range(0, 600_000, 1, 8), [], "id", [5, 50, 95]))
+    assert found == [(percentage, 600_000, pytest.approx(6000 * percentage, abs=3000)) for percentage in (5, 50, 95)]
