@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 LINKS_PER_CHUNK = 1_000_000
 
 
-def _roots(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each numbered node, the lowest number connected to it."""
     root = np.arange(n_nodes)
     while (root[first] != root[second]).any():
@@ -42,7 +42,7 @@ def _contract(links: pa.Table) -> pa.Table:
     )
     nodes = ends.group_by(["priority", "node"], use_threads=False).aggregate([]).sort_by("priority")["node"]
     numbers = pc.index_in(ends["node"], nodes).to_numpy()
-    roots = _roots(numbers[: len(links)], numbers[len(links) :], len(nodes))
+    roots = lowest_connected(numbers[: len(links)], numbers[len(links) :], len(nodes))
     return pa.table({"node": nodes, "root": nodes.take(roots)})
 
 

@@ -1,7 +1,7 @@
 """Group totals and joins that stay spread out when one key holds a large share of the rows.
 
 Portfolios are lopsided: one umbrella mechanism, the capital district or a null name can hold a third
-of a table. These are the only places where the library broadcasts, and each has a hard bound.
+of a table. Every broadcast here has a hard bound.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from fundatlas.workspace import materialize
 
 # A key with more rows than this is hot. Only the largest MAX_HOT_KEYS are treated specially, which
 # bounds their broadcast; any other key holds under 1/MAX_HOT_KEYS of the rows and takes the usual path.
-HOT_KEY_ROWS = 4096
+HOT_KEY_ROWS = 512
 MAX_HOT_KEYS = 10_000
 
 _SALT_COLUMNS = 3
@@ -27,6 +27,9 @@ _SALTS_PER_PARTITION = 32
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
 
+# Up to this size, moving a table costs less than leaving cores without work.
+MAX_SPREAD_BYTES = 256 * 1024 * 1024
+
 
 def _hottest(groups: DataFrame) -> DataFrame:
     """The hot ones among groups counted in ``_rows``."""
@@ -70,10 +73,22 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], **aggregates: Colu
     )
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which goes by its files and needs no job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Share a small table of few files out over all cores before costly work on each row. Others stay put."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(df) <= MAX_SPREAD_BYTES and len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _spark_would_broadcast(table: DataFrame) -> bool:
-    """Whether the table passes Spark's own size check, which goes by its files and needs no job."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= threshold
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -88,6 +103,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it passes the size check. For joins that have no hot key."""
+    return table if _spark_would_broadcast(table) or not fits_broadcast(table) else F.broadcast(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", *, nulls_match: bool = True
 ) -> DataFrame:

@@ -63,3 +63,14 @@ def holds_other_files(spark: SparkSession, path: str) -> bool:
         return False
     spark_files = _glob(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")
     return found[0].isFile() or len(_glob(spark, path + "/*")) > len(spark_files)
+
+
+def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a write has just committed to ``folder`` the ending of their true format."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for status in storage.listStatus(path(folder)):
+        part = status.getPath()
+        if part.getName().endswith(old):
+            if not storage.rename(part, path(part.getParent(), part.getName().removesuffix(old) + new)):
+                raise OSError(f"Could not rename {part.toString()}")
