@@ -1,6 +1,4 @@
-"""Column helpers that the corpus operators share."""
-
-from collections.abc import Callable
+"""Carrying a caller's columns through an operator, whatever they are called."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +6,6 @@ from pyspark.sql import functions as F
 from fundatlas.functions.names import column
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    Spark would otherwise inline it into the lambdas of ``body`` and compute it again for every element.
-    """
-    return F.transform(F.array(value), lambda once: body(once))[0]
-
-
 def stow(df: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, with the caller's own put away in the struct ``row`` where no name can clash."""
     own = F.struct(*map(column, df.columns)).alias("row")

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
-from fundatlas.llm.columns import bound, stow, unstow
+from fundatlas.functions.values import evaluated_once
+from fundatlas.llm.columns import stow, unstow
 from fundatlas.operators.skew import broadcast_if_small, lookup, spread_small, with_group_aggregates
 from fundatlas.session import ship_with_tasks
 from fundatlas.workspace import materialize
@@ -158,6 +159,7 @@ def remove_copied_blocks(
     rare_uses: int = 100,
     passage_chars: int = 200,
     min_block_chars: int = 50,
+    prefix: str = "",
 ) -> DataFrame:
     """Delete from each text the blocks of lines that align with a document of smaller id.
 
@@ -169,10 +171,10 @@ def remove_copied_blocks(
     of a line always keeps it.
 
     Every row comes back, with ``n_removed_lines`` and ``removed_blocks`` (``first_line`` and ``last_line``
-    from 0, ``earlier_id`` and ``earlier_first_line``). These replace columns of the same names; all others
-    pass through. A whole copy is left without words. Null and empty texts and rows without an id stay as
-    they are. Rows of equal id are not earlier than each other, so repeated rows get the same result.
-    An empty table stays empty.
+    from 0, ``earlier_id`` and ``earlier_first_line``). Both names start with ``prefix``, and replace
+    columns that are called the same; all others pass through. A whole copy is left without words. Null
+    and empty texts and rows without an id stay as they are. Rows of equal id are not earlier than each
+    other, so repeated rows get the same result. An empty table stays empty.
     """
     shared = _shared_lines(docs, doc_id, text)
     sequences = shared.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines"))
@@ -197,8 +199,8 @@ def remove_copied_blocks(
     return unstow(
         stowed.join(broadcast_if_small(edits), _DOCUMENT, "left"),
         {
-            text: F.when(is_edited, bound(F.split("text", "\n"), without_removed)).otherwise(F.col("text")),
-            "n_removed_lines": F.when(is_edited, F.size(removed)).otherwise(0).cast("long"),
-            "removed_blocks": F.coalesce("blocks", F.array()),
+            text: F.when(is_edited, evaluated_once(F.split("text", "\n"), without_removed)).otherwise(F.col("text")),
+            f"{prefix}n_removed_lines": F.when(is_edited, F.size(removed)).otherwise(0).cast("long"),
+            f"{prefix}removed_blocks": F.coalesce("blocks", F.array()),
         },
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
-from fundatlas.llm.columns import bound, stow, unstow
+from fundatlas.functions.values import evaluated_once
+from fundatlas.llm.columns import stow, unstow
 from fundatlas.operators.skew import lookup
 from fundatlas.workspace import materialize
 
@@ -39,7 +40,7 @@ def poisson_quantile(rate: Column, uniform: Column) -> Column:
 
         return F.aggregate(counts, start, step).passed
 
-    return F.when(rate > 0, bound(uniform, invert)).otherwise(0)
+    return F.when(rate > 0, evaluated_once(uniform, invert)).otherwise(0)
 
 
 def _target_weight(weights: Mapping[str | None, float] | None, temperature: float) -> Column:
@@ -87,19 +88,20 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
     seed: int = 0,
+    prefix: str = "",
 ) -> DataFrame:
     """Every document as often as its draw at its source's rate says, in random order over the whole table.
 
-    Adds ``copy_index``, from 0, and the ``shuffle_key`` by which the rows are dealt out and sorted; these
-    replace columns of the same names, and all others pass through. A null source is a source of its own, and
-    null or empty texts are drawn like any other. Rows equal in id and text get equal counts. An empty
-    table, or one in which no source has weight, gives an empty mix.
+    Adds ``copy_index``, from 0, and the ``shuffle_key`` by which the rows are dealt out and sorted. Both
+    names start with ``prefix``, and replace columns that are called the same; all others pass through. A null
+    source is a source of its own, and null or empty texts are drawn like any other. Rows equal in id and text
+    get equal counts. An empty table, or one in which no source has weight, gives an empty mix.
     """
     identity = F.xxhash64(F.lit(seed), column(doc_id), column(text))
     stowed = stow(docs, source=column(source).cast("string"), identity=identity)
     uniform = F.shiftrightunsigned("identity", 64 - _MANTISSA_BITS) / float(1 << _MANTISSA_BITS)
     n_copies = poisson_quantile(F.col("rate"), uniform)
-    indexes = bound(n_copies, lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+    indexes = evaluated_once(n_copies, lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)))
     copies = (
         lookup(stowed, rates.select("source", "rate"), "source", "inner")
         .withColumn("copy_index", F.explode(indexes))
@@ -107,4 +109,4 @@ def mix_sources(
     )
     # The keys are uniform, so hashing them spreads the rows as well as a sampled range would.
     shuffled = copies.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
-    return unstow(shuffled, {"copy_index": F.col("copy_index"), "shuffle_key": F.col("shuffle_key")})
+    return unstow(shuffled, {prefix + name: F.col(name) for name in ("copy_index", "shuffle_key")})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
-from fundatlas.llm.columns import bound
+from fundatlas.functions.values import evaluated_once
 from fundatlas.llm.covariance import chi_squared_quantile, robust_estimates, squared_distance
 from fundatlas.operators.skew import lookup, spread_small
 from fundatlas.workspace import materialize
@@ -47,7 +47,7 @@ def _covered_words(windows: Column) -> Column:
 
     numbered = F.transform(windows, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
     nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
-    covered = F.aggregate(bound(F.sort_array(numbered), repeated_starts), nothing, cover).words
+    covered = F.aggregate(evaluated_once(F.sort_array(numbered), repeated_starts), nothing, cover).words
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
 
@@ -57,7 +57,7 @@ def _word_counts(words: Column) -> Column:
     return F.struct(
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
-        F.when(F.size(words) > WINDOW_WORDS, bound(windows, _covered_words)).otherwise(0).alias("n_repeat_words"),
+        F.when(F.size(words) > WINDOW_WORDS, evaluated_once(windows, _covered_words)).otherwise(0).alias("n_repeat_words"),
     )
 
 
@@ -72,8 +72,8 @@ def _text_counts(texts: DataFrame) -> DataFrame:
     counted = texts.select(
         "doc_id",
         "group",
-        bound(F.regexp_extract_all("text", F.lit(WORD), 0), _word_counts).alias("words"),
-        bound(lines, _line_counts).alias("lines"),
+        evaluated_once(F.regexp_extract_all("text", F.lit(WORD), 0), _word_counts).alias("words"),
+        evaluated_once(lines, _line_counts).alias("lines"),
         F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
     )

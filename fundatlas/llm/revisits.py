@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
-from fundatlas.llm.columns import bound
+from fundatlas.functions.values import evaluated_once
 from fundatlas.operators.skew import lookup, spread_small
 from fundatlas.workspace import materialize
 
@@ -29,7 +29,7 @@ def payload_digest(payload: Column) -> Column:
         groups = (F.lpad(F.conv(F.substring(hexadecimal, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
         return F.translate(F.concat(*groups), _PLAIN_DIGITS, _BASE32_DIGITS)
 
-    return bound(F.sha1(payload), base32)
+    return evaluated_once(F.sha1(payload), base32)
 
 
 def page_captures(
@@ -40,7 +40,7 @@ def page_captures(
     html: str = "html",
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Pages as captures, made at ``captured_at`` or now: ``page_id``, ``url``, ``http_head`` and ``payload``.
+    """Pages as captures, made at ``captured_at`` or now: ``page_id``, ``url``, ``http_head``, ``payload``, its digest.
 
     The payload is the whole page in UTF-8, and empty for null. A null or empty address becomes
     ``about:blank``. Other columns are ignored.
@@ -53,6 +53,7 @@ def page_captures(
         F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("captured_at"),
         F.format_string(head, F.length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
+        payload_digest(payload).alias("payload_digest"),
     )
 
 
@@ -74,18 +75,16 @@ def deduplicate(captures: DataFrame, *, min_payload_bytes: int = 0) -> DataFrame
     page id is the response and the others revisit it. Smaller payloads are all responses. Captures
     without an id come last, ties go by time and address, and captures that are equal in all of these are
     of one type. Only headers are shuffled by digest, combined per task, so a payload may have any number
-    of copies. An empty table gives no records.
+    of copies. A capture whose payload is in no archive at hand stays a revisit. An empty table gives no records.
     """
-    digested = captures.select(
-        "http_head", F.coalesce("payload", F.lit(b"")).alias("payload"), _seniority().alias("capture")
-    ).withColumn("payload_digest", payload_digest(F.col("payload")))
+    digested = captures.select("http_head", "payload", "payload_digest", _seniority().alias("capture"))
     originals = (
         digested.where(F.length("payload") >= min_payload_bytes)
         .groupBy("payload_digest")
         .agg(F.min("capture").alias("original"), F.count("*").alias("n_captures"))
         .where("n_captures > 1")
     )
-    is_revisit = F.coalesce(F.col("capture") != F.col("original"), F.lit(False))
+    is_revisit = F.coalesce(F.col("capture") != F.col("original"), F.lit(False)) | F.col("payload").isNull()
     return lookup(digested, materialize(originals, "originals"), "payload_digest", nulls_match=False).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("capture")).alias("record_id"),
