@@ -17,6 +17,9 @@ from fundatlas.llm.packing import cut_documents, place_pieces
 from fundatlas.sources.tables import read_table
 from fundatlas.workspace import materialize
 
+# Keeps the columns that an operator adds apart from any of the documents' own.
+_SCRATCH = "_stage_"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that the corpus is labelled with."""
@@ -25,9 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and the documents that had nothing else."""
-    is_edited = F.col("n_removed_lines") > 0
+    is_edited = F.col(f"{_SCRATCH}n_removed_lines") > 0
     return (
-        remove_copied_blocks(docs)
+        remove_copied_blocks(docs, prefix=_SCRATCH)
         .where(~is_edited | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(is_edited, F.length("text")).otherwise(F.col("n_chars")))
         .select(*map(column, docs.columns))
@@ -41,7 +44,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample and shuffle, so that each source's share goes by the square root of its size."""
-    return mix_sources(docs, repetition_rates(docs)).select(*map(column, docs.columns))
+    return mix_sources(docs, repetition_rates(docs), prefix=_SCRATCH).select(*map(column, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
