@@ -26,6 +26,7 @@ _SALTS_PER_PARTITION = 32
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 16
+_HOPELESS_FACTOR = 32
 
 # Up to this size, moving a table costs less than leaving cores without work.
 MAX_SPREAD_BYTES = 256 * 1024 * 1024
@@ -91,8 +92,25 @@ def _spark_would_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= threshold
 
 
+def _is_plain_scan(df: DataFrame) -> bool:
+    """Whether ``df`` only selects from stored rows, so that using it twice repeats no real work."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter", "Repartition"):
+        node = node.children().head()
+    return node.children().isEmpty()
+
+
+def _reusable(df: DataFrame) -> DataFrame:
+    return df if _is_plain_scan(df) else materialize(df, "lookup")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed size, measured by a Spark job, is within the broadcast bound."""
+    """Whether the table's uncompressed size is within the broadcast bound.
+
+    A Spark job measures it, unless its files alone are many times too large.
+    """
+    if _is_plain_scan(table) and _estimated_bytes(table) > _HOPELESS_FACTOR * MAX_BROADCAST_BYTES:
+        return False
     sizes = [f"bigint({_BYTES_PER_VALUE * (len(table.columns) + 1)})"]
     for field in table.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -115,14 +133,16 @@ def lookup(
 
     A table that passes a size check is broadcast and the rows do not move. Otherwise the hot keys are
     salted. A stream cannot be searched for hot keys, but its batches are bounded, so it is just joined.
+    A derived input that has to be measured is stored first, so that it is computed only once.
     """
     if how in ("right", "full"):
         raise ValueError(f"A lookup keeps no unmatched rows of the table, so it cannot be a {how} join")
     if not _spark_would_broadcast(table):
+        table = _reusable(table)
         if fits_broadcast(table):
             table = F.broadcast(table)
         elif not rows.isStreaming:
-            return _salted_join(rows, table, key_pairs(on), how, nulls_match)
+            return _salted_join(_reusable(rows), table, key_pairs(on), how, nulls_match)
     return keyed_join(rows, table, on, how, nulls_match=nulls_match)
 
 

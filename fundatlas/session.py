@@ -1,4 +1,4 @@
-"""Starting a Spark session and asking about one. The jobs run in any session, not just this module's."""
+"""Starting a Spark session and asking about one. The jobs run in any classic session, but not over Spark Connect."""
 
 import sys
 from collections.abc import Iterator, Mapping

@@ -1,6 +1,6 @@
 """Distributed writes. Every output is a folder of part files; it replaces an earlier output, but nothing else."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -15,7 +15,7 @@ from fundatlas.functions.names import quoted
 from fundatlas.functions.values import NESTED_TYPES
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.session import defaults
-from fundatlas.workspace import checkpoint, holds_other_files
+from fundatlas.workspace import holds_other_files
 
 Result = TypeVar("Result")
 
@@ -43,9 +43,9 @@ def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored. Column metadata, such as geometry marks, is kept."""
-    _replacing(df, path).parquet(path)
+    _replacing(df, path).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -69,8 +69,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
 
 def tee_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV and pass it on unchanged and in order, computing it only once."""
-    df = checkpoint(df)
+    """Write ``df`` as CSV and pass it on unchanged. No second copy is kept, so using it computes it again."""
     write_csv(df, path)
     return df
 

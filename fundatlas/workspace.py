@@ -39,12 +39,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but the rows keep their order and their partitions."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
     """Hadoop's file statuses for a pattern, on any file system that Spark can read."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -57,12 +51,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def holds_other_files(spark: SparkSession, path: str) -> bool:
-    """Whether there is anything at ``path`` but the part files and markers of an earlier Spark write."""
+    """Whether there is anything at ``path`` but the part files, partitions and markers of an earlier Spark write."""
     found = _glob(spark, path)
     if not found:
         return False
-    spark_files = _glob(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")
-    return found[0].isFile() or len(_glob(spark, path + "/*")) > len(spark_files)
+    spark_files = _glob(spark, path + "/{part-*,*=*,_SUCCESS,_temporary,.*.crc}")
+    if any(status.isFile() for status in found) or len(_glob(spark, path + "/*")) > len(spark_files):
+        return True
+    return holds_other_files(spark, path + "/*=*")
 
 
 def change_part_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:

@@ -64,6 +64,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, nothing_is_small, how, nulls
     assert_same_rows(skew.lookup(rows, table, {"key": "code"}, how, nulls_match=nulls_match), rows_of(expected))
 
 
+def test_a_lookup_computes_derived_inputs_once(spark, nothing_is_small):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows, table = (spark.range(size).mapInArrow(counting, "id long") for size in (100, 10))
+    assert (skew.lookup(rows, table, "id", "inner").count(), seen.value) == (10, 110)
+
+
 def test_the_broadcast_check_measures_bytes_not_rows(spark):
     assert skew.fits_broadcast(spark.range(40).selectExpr("id", "repeat('x', 1000) AS shape"))
     assert not skew.fits_broadcast(spark.range(40).selectExpr("id", "repeat('x', 1000000) AS shape"))
@@ -96,7 +108,9 @@ def test_running_totals_cross_range_borders(spark, nothing_is_small):
     ],
 )
 def test_core_jobs_stay_in_the_jvm_and_join_on_keys(spark, small_dir, capsys, name):
-    assert not re.search("Python|InArrow|InPandas|NestedLoop|Cartesian", plan_of(JOBS[name](spark, small_dir), capsys))
+    plan = plan_of(JOBS[name](spark, small_dir), capsys)
+    assert re.search(r"portfolio\w*\.parquet", plan), "the plan must start from the input, not from a stored result"
+    assert not re.search("Python|InArrow|InPandas|NestedLoop|Cartesian", plan)
 
 
 def test_the_discrepancy_report_reads_only_money(spark, small_dir, capsys):
