@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundatlas.functions.names import columns_with_prefix, quoted
+from fundatlas.functions.names import MANY_COLUMNS, columns_with_prefix, quoted
 from fundatlas.vocabulary import YEAR_PREFIX
 
 
@@ -30,16 +30,25 @@ def shared_years(first: DataFrame, second: DataFrame) -> list[str]:
     return years
 
 
+def _chained(operator: str, terms: Sequence[str]) -> Column:
+    """Terms joined from left to right, and bracketed in groups if a single chain would nest too deeply."""
+    while len(terms) > MANY_COLUMNS:
+        starts = range(0, len(terms), MANY_COLUMNS)
+        terms = [f"({operator.join(terms[start : start + MANY_COLUMNS])})" for start in starts]
+    return F.expr(operator.join(terms))
+
+
 def row_amount(years: Sequence[str]) -> Column:
     """The row's money over all years, 0 if it has none."""
-    return F.expr(" + ".join(f"coalesce({quoted(year)}, 0)" for year in years))
+    return _chained(" + ", [f"coalesce({quoted(year)}, 0)" for year in years])
 
 
 def funded_years(years: Sequence[str]) -> Column:
     """How many of the row's years are funded, which is how many long rows it becomes."""
-    return F.expr(" + ".join(f"int({quoted(year)} IS NOT NULL)" for year in years))
+    return _chained(" + ", [f"int({quoted(year)} IS NOT NULL)" for year in years])
 
 
 def is_funded(years: Sequence[str]) -> Column:
-    """Whether the row has an amount in any year."""
-    return F.expr(" OR ".join(f"{quoted(year)} IS NOT NULL" for year in years))
+    """Whether the row has an amount in any year. This one also takes cells as they were read."""
+    cells = [f"nanvl(try_cast({quoted(year)} AS DOUBLE), 0) <> 0" for year in years]
+    return _chained(" OR ", cells).eqNullSafe(True)

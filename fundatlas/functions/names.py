@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# From this many columns on, expressions take forms that stay small. The results are the same.
+MANY_COLUMNS = 32
+
 
 def quoted(name: str) -> str:
     """``name`` in a form that Spark takes literally."""
@@ -16,6 +19,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, which may be empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def columns_with_prefix(df: DataFrame, prefix: str) -> list[str]:
     """The columns whose name starts with ``prefix``, ignoring case, in table order."""
     return [name for name in df.columns if name.lower().startswith(prefix.lower())]

@@ -11,7 +11,7 @@ from fundatlas.operators.aggregates import tally
 from fundatlas.operators.cleaning import drop_missing, sentinel_to_null
 from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.keys import compare_keys, one_sided_keys
-from fundatlas.operators.reshape import funded_rows
+from fundatlas.operators.reshape import funded_rows, narrowed
 from fundatlas.operators.skew import lookup, with_match_flag
 from fundatlas.vocabulary import DISTRICT, JUNK_DISTRICT, LEVELS, WHOLE_COUNTRY
 
@@ -64,15 +64,19 @@ def uncovered_keys(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, differences)
 
 
-def districts_by_code(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Rows (``n``) per named district, beside each boundary that its code reaches."""
-    counts = tally(_naming_a_district(portfolio), ["province", "district", "kabkot_id"])
-    return lookup(counts, crosswalk, "kabkot_id")
+def place_counts(portfolio: DataFrame) -> DataFrame:
+    """Rows (``n``) per province, district and code. The key audits give the same on this as on the portfolio."""
+    return tally(portfolio, ["province", "district", "kabkot_id"])
+
+
+def districts_by_code(places: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The ``place_counts`` that name a district, beside each boundary that their code reaches."""
+    return lookup(_naming_a_district(places), crosswalk, "kabkot_id")
 
 
 def review_list(portfolio: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every funded place beside each boundary of the same name, with the unmatched of both sides."""
-    places = funded_rows(portfolio, year_columns(portfolio)).select("district", "province").distinct()
+    places = funded_rows(*narrowed(portfolio, year_columns(portfolio))).select("district", "province").distinct()
     return keyed_join(places, crosswalk, BY_NAME, "full")
 
 
@@ -100,8 +104,8 @@ def with_boundary_by_name(long: DataFrame, boundaries: DataFrame) -> DataFrame:
     return lookup(district_level(long), boundaries, BY_NAME)
 
 
-def with_district_code(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Append ``n_candidates`` and ``kabkot_id``, matching the plain forms of province and district.
+def with_district_code(rows: DataFrame, crosswalk: DataFrame, district: str = "district") -> DataFrame:
+    """Append ``n_candidates`` and ``kabkot_id``, matching the plain forms of province and ``district``.
 
     The code is given only where there is exactly one candidate, so no row is ever repeated.
     """
@@ -112,7 +116,7 @@ def with_district_code(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .agg(F.count_distinct("kabkot_id").cast("int").alias("n_candidates"), F.min("kabkot_id").alias("kabkot_id"))
         .withColumn("kabkot_id", F.expr("CASE WHEN n_candidates = 1 THEN kabkot_id END"))
     )
-    keyed = rows.withColumns({"_province": plain_form("province"), "_district": plain_form("district")})
+    keyed = rows.withColumns({"_province": plain_form("province"), "_district": plain_form(district)})
     return lookup(keyed, codes, keys, nulls_match=False).drop(*keys).fillna(0, ["n_candidates"])
 
 

@@ -1,35 +1,55 @@
-"""Sorting, top rows and running totals. Nulls sort last and text by code point."""
+"""Sorting, top rows and running totals. Nulls sort last, and text by code point unless a language is given."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundatlas.functions.names import column, quoted
 from fundatlas.operators.joins import keyed_join
 from fundatlas.workspace import materialize
 
 
-def _sort_order(keys: Sequence[str], descending: bool) -> list[Column]:
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    return [direction(quoted(key)) for key in keys]
+def _sort_keys(df: DataFrame, keys: Sequence[str], language: str | None) -> list[Column]:
+    """In a language, text goes by its dictionary order, and only what ties there by code point."""
+    columns = []
+    for field in df.select(*map(quoted, keys)).schema:
+        if language and isinstance(field.dataType, T.StringType):
+            columns.append(F.collate(column(field.name), language))
+        columns.append(column(field.name))
+    return columns
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str], *, descending: bool = False) -> DataFrame:
-    """Sort the whole table.
+def _sort_order(df: DataFrame, keys: Sequence[str], descending: bool, language: str | None = None) -> list[Column]:
+    return list(map(F.desc_nulls_last if descending else F.asc_nulls_last, _sort_keys(df, keys, language)))
+
+
+def sort_rows(
+    df: DataFrame, keys: Sequence[str], *, descending: bool = False, language: str | None = None
+) -> DataFrame:
+    """Sort the whole table, in the dictionary order of a ``language`` such as ``en`` or ``sv`` if one is given.
 
     Spark keeps equal sort keys in one task, so the input partition serves as a last key that lets
     a long run of ties be shared out.
     """
-    return df.orderBy(*_sort_order(keys, descending), F.spark_partition_id())
+    return df.orderBy(*_sort_order(df, keys, descending, language), F.spark_partition_id())
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], count: int, *, descending: bool = False) -> DataFrame:
     """The first ``count`` rows in sort order, numbered from 1 in a leading ``place`` column."""
-    order = _sort_order(keys, descending)
+    order = _sort_order(df, keys, descending)
     return df.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def number_rows(df: DataFrame, keys: Sequence[str], name: str, *, language: str | None = None) -> DataFrame:
+    """Number all rows from 1 in the order of ``sort_rows``, in a leading column, without gathering them in one task."""
+    parts = [part for key in _sort_keys(df, keys, language) for part in (key.isNull(), key)]
+    order = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
+    numbered = with_running_total(df.withColumns({"_order": order, "_one": F.lit(1)}), [], "_order", "_one")
+    return numbered.select(F.col("running_total").alias(name), *map(quoted, df.columns))
+
+
 def with_running_total(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Append ``running_total`` and ``grand_total`` of ``weight`` per group, ascending by ``order``.
 

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundatlas.functions.names import quoted
+from fundatlas.functions.names import quoted, text_array
 from fundatlas.functions.values import present_value
 from fundatlas.operators.ordering import with_running_total
-from fundatlas.operators.reshape import rows_by_label
+from fundatlas.operators.reshape import stack_columns
+from fundatlas.workspace import materialize
 
 PERCENTAGES = (5, 10, 25, 50, 75, 90, 95)
 
@@ -43,14 +44,13 @@ def value_counts(df: DataFrame) -> DataFrame:
     Columns of one type are counted together, so values compare in their own type and each column is
     read once.
     """
-    by_type = defaultdict(list)
+    by_type = defaultdict(dict)
     for position, field in enumerate(df.schema, 1):
-        by_type[field.dataType].append(present_value(field).alias(str(position)))
+        by_type[field.dataType][str(position)] = present_value(field).alias(str(position))
     if not by_type:
         return value_counts(df.select(F.lit(0)).limit(0))
     counts = [
-        df.select(*cells)
-        .unpivot([], None, "position", "value")
+        stack_columns(df.select(*cells.values()), list(cells), "position", "value")
         .groupBy(F.expr("int(position) AS position"), "value")
         .count()
         .selectExpr("position", "value IS NOT NULL AS present", *_slots(data_type), "count AS n")
@@ -60,17 +60,14 @@ def value_counts(df: DataFrame) -> DataFrame:
 
 
 def _column_name(df: DataFrame) -> Column:
-    names = F.array(*map(F.lit, df.columns)).cast("array<string>")
-    return F.element_at(names, F.col("position")).alias("column_name")
+    return F.element_at(text_array(df.columns), F.col("position")).alias("column_name")
 
 
 def _column_list(df: DataFrame) -> DataFrame:
     """The schema as rows, so that a column without any value is still reported."""
-    described = {
-        field.name: {"position": F.lit(position), "data_type": F.lit(field.dataType.simpleString())}
-        for position, field in enumerate(df.schema, 1)
-    }
-    return df.sparkSession.range(0, 1, 1, 1).select(rows_by_label("column_name", described))
+    types = F.map_from_arrays(text_array(df.columns), text_array(kind for _, kind in df.dtypes))
+    listed = df.sparkSession.range(0, 1, 1, 1).select(F.posexplode(types))
+    return listed.selectExpr("key AS column_name", "pos + 1 AS position", "value AS data_type")
 
 
 def column_summary(df: DataFrame) -> DataFrame:
@@ -135,6 +132,10 @@ def _quantile(percentage: int) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * (max({hundredths} % 100) / 100) AS p{percentage:02d}")
 
 
+def _numeric_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, T.NumericType)]
+
+
 def distributions(df: DataFrame) -> DataFrame:
     """Each numeric column's count, mean, exact quantiles, Gini mean difference and tie index.
 
@@ -142,7 +143,7 @@ def distributions(df: DataFrame) -> DataFrame:
     over all pairs of rows needs no pairs: in sorted order, each value is added once per row below it
     and subtracted once per row above it.
     """
-    numeric = df.select(*(quoted(field.name) for field in df.schema if isinstance(field.dataType, T.NumericType)))
+    numeric = df.select(*map(quoted, _numeric_columns(df)))
     if not numeric.columns:
         raise ValueError(f"None of {df.dtypes} is numeric")
     counts = value_counts(numeric).where("present").select("position", "number_value", "n")
@@ -164,3 +165,31 @@ def distributions(df: DataFrame) -> DataFrame:
     )
     columns = _column_list(numeric).select("column_name", "position")
     return columns.join(described, "position", "left").drop("position").fillna(0, ["n"])
+
+
+def drift(older: DataFrame, current: DataFrame) -> DataFrame:
+    """For each numeric column that both tables have values in: ``n_current`` and the exact ``drift``.
+
+    That is the largest gap between the two distribution functions, the Kolmogorov-Smirnov distance. It is
+    null if only one table has values. Scaled by both counts, the gap is one running total of whole numbers.
+    """
+    numeric_now = {name.lower() for name in _numeric_columns(current)}
+    shared = [quoted(name) for name in _numeric_columns(older) if name.lower() in numeric_now]
+    before, now = (value_counts(table.select(*shared)).where("present") for table in (older, current))
+    counts = (
+        before.selectExpr("position", "number_value", "n AS n_before", "0L AS n_now")
+        .union(now.selectExpr("position", "number_value", "0L", "n"))
+        .groupBy("position", "number_value")
+        .agg(F.sum("n_before").alias("n_before"), F.sum("n_now").alias("n_now"))
+    )
+    counts = materialize(counts, "value-counts")
+    sizes = counts.groupBy("position").agg(F.sum("n_before").alias("n_older"), F.sum("n_now").alias("n_current"))
+    step = "CAST(n_before AS DECIMAL(18)) * n_current - CAST(n_now AS DECIMAL(18)) * n_older AS step"
+    # There is one size per column.
+    steps = counts.join(F.broadcast(sizes), "position").selectExpr("*", step)
+    return (
+        with_running_total(steps, ["position"], "number_value", "step")
+        .groupBy("position", "n_older", "n_current")
+        .agg(F.expr("try_divide(double(max(abs(running_total))), double(n_older) * n_current) AS drift"))
+        .select(_column_name(older.select(*shared)), "n_current", "drift")
+    )

@@ -11,7 +11,7 @@ from fundatlas.functions.names import column, columns_except, refuse_columns, re
 from fundatlas.functions.values import indicator, within_tolerance
 from fundatlas.operators.aggregates import tally
 from fundatlas.operators.cleaning import blank_unfunded_cells, move_first, with_indicators
-from fundatlas.operators.reshape import funded_rows, unpivot_years
+from fundatlas.operators.reshape import funded_rows, narrowed, unpivot_years
 from fundatlas.operators.skew import with_group_aggregates
 from fundatlas.vocabulary import LEVEL_FLAGS, TOLERANCE, YEAR_PREFIX
 
@@ -19,42 +19,74 @@ LEADING_COLUMNS = ("im", "amount", "tec", "total_amt", "tec_diff")
 COMPUTED_COLUMNS = ("amount", "total_amt", "tec_diff", "fiscal_year", *LEVEL_FLAGS)
 
 
-def agreement_flag(tolerance: float = TOLERANCE) -> Column:
-    """The ``tec_diff`` column. Despite its name, 1 means that ``tec`` and ``total_amt`` agree."""
-    return indicator(within_tolerance(F.col("tec"), F.col("total_amt"), tolerance))
+def agreement_flag(tolerance: float = TOLERANCE, total: str = "tec") -> Column:
+    """The ``tec_diff`` column. Despite its name, 1 means that the declared ``total`` and ``total_amt`` agree."""
+    return indicator(within_tolerance(column(total), F.col("total_amt"), tolerance))
 
 
-def totalled_long_rows(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float = TOLERANCE) -> DataFrame:
+def totalled_long_rows(
+    wide: DataFrame,
+    *,
+    mechanism: str = "im",
+    total: str = "tec",
+    prefix: str = YEAR_PREFIX,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """One row per funded cell, with ``total_amt`` and ``tec_diff``. Rows are shuffled while still wide."""
     refuse_columns(wide, ["total_amt", "tec_diff"])
-    years = year_columns(wide, prefix)
-    totalled = with_group_aggregates(funded_rows(wide, years), ["im"], total_amt=F.sum(row_amount(years)))
-    flagged = totalled.withColumn("tec_diff", agreement_flag(tolerance))
-    return unpivot_years(flagged, years).where("amount IS NOT NULL")
-
-
-def long_table(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float = TOLERANCE) -> DataFrame:
+    rows, years = narrowed(wide, year_columns(wide, prefix))
+    totalled = with_group_aggregates(funded_rows(rows, years), [mechanism], total_amt=F.sum(row_amount(years)))
+    flagged = totalled.withColumn("tec_diff", agreement_flag(tolerance, total))
+    return unpivot_years(flagged, years).where("amount IS NOT NULL") if rows is wide else flagged
+
+
+def long_table(
+    wide: DataFrame,
+    *,
+    mechanism: str = "im",
+    total: str = "tec",
+    level: str = "granularity",
+    prefix: str = YEAR_PREFIX,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """The dashboard's table, unsorted: one row per funded year of each sheet row.
 
-    ``total_amt`` is the mechanism's money at all levels. It and ``tec`` repeat on every row, so only
-    ``amount`` may be summed. Columns that the library does not know pass through.
+    ``total_amt`` is the mechanism's money at all levels. It and the declared ``total`` repeat on every row,
+    so only ``amount`` may be summed. Columns that the library does not know pass through.
     """
-    require_columns(wide, ["im", "tec", "granularity"], "The portfolio")
-    rows = totalled_long_rows(wide, prefix=prefix, tolerance=tolerance)
-    return move_first(with_indicators(rows, "granularity", LEVEL_FLAGS), LEADING_COLUMNS)
-
-
-def discrepancies(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: float = TOLERANCE) -> DataFrame:
+    require_columns(wide, [mechanism, total, level], "The portfolio")
+    rows = totalled_long_rows(wide, mechanism=mechanism, total=total, prefix=prefix, tolerance=tolerance)
+    leading = [{"im": mechanism, "tec": total}.get(name, name) for name in LEADING_COLUMNS]
+    return move_first(with_indicators(rows, level, LEVEL_FLAGS), leading)
+
+
+def long_table_of_cells(rows: DataFrame, cells: str) -> DataFrame:
+    """``long_table`` for rows that list their own years, as ``(fiscal_year, amount)`` in the array ``cells``."""
+    funded = rows.withColumn(cells, F.filter(cells, lambda cell: cell["amount"] != 0))
+    money = F.aggregate(cells, F.lit(0.0), lambda so_far, cell: so_far + cell["amount"])
+    totalled = with_group_aggregates(funded, ["im"], total_amt=F.sum(money)).withColumn("tec_diff", agreement_flag())
+    long = totalled.select("*", F.inline(cells)).drop(cells)
+    return move_first(with_indicators(long, "granularity", LEVEL_FLAGS), LEADING_COLUMNS)
+
+
+def discrepancies(
+    wide: DataFrame,
+    *,
+    mechanism: str = "im",
+    total: str = "tec",
+    prefix: str = YEAR_PREFIX,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """The mechanisms whose totals disagree, largest signed ``diff`` first.
 
-    Where ``tec`` varies within a mechanism, it is averaged over the disagreeing long rows. Mechanisms
-    without money or without any ``tec`` cannot appear; ``mechanism_statuses`` shows those too.
+    Where the declared ``total`` varies within a mechanism, it is averaged over the disagreeing long rows.
+    Mechanisms without money or without any total cannot appear; ``mechanism_statuses`` shows those too.
     """
-    require_columns(wide, ["im", "tec"], "The portfolio")
-    years = year_columns(wide, prefix)
+    require_columns(wide, [mechanism, total], "The portfolio")
+    rows, years = narrowed(wide, year_columns(wide, prefix))
     declarations = (
-        blank_unfunded_cells(wide, years)
-        .groupBy("im", "tec")
+        blank_unfunded_cells(rows, years)
+        .groupBy(column(mechanism).alias("im"), column(total).alias("tec"))
         .agg(F.sum(row_amount(years)).alias("amount"), F.sum(funded_years(years)).alias("n_long_rows"))
         .where("n_long_rows > 0")
     )
@@ -65,6 +97,7 @@ def discrepancies(wide: DataFrame, *, prefix: str = YEAR_PREFIX, tolerance: floa
         .agg(F.expr("sum(tec * n_long_rows) / sum(n_long_rows) AS tec"), F.max("fy_amount").alias("fy_amount"))
         .selectExpr("*", "tec - fy_amount AS diff")
         .orderBy(F.desc("diff"), F.asc_nulls_last("im"))
+        .toDF(mechanism, total, "fy_amount", "diff")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.amounts import is_funded, year_columns
-from fundatlas.functions.names import column, columns_except, quoted, refuse_columns
+from fundatlas.functions.names import MANY_COLUMNS, column, columns_except, quoted, refuse_columns, text_array
 from fundatlas.operators.cleaning import blank_unfunded_cells
 from fundatlas.vocabulary import LEVEL_EXTRACTS
 
@@ -15,14 +15,33 @@ Condition = Column | str
 
 def funded_rows(wide: DataFrame, years: Sequence[str]) -> DataFrame:
     """The rows with money in at least one year; their other year cells are null."""
-    return blank_unfunded_cells(wide, years).where(is_funded(years))
+    # A filter on the blanked cells would make Spark's planning time double with every year.
+    return blank_unfunded_cells(wide.where(is_funded(years)), years)
+
+
+def stack_columns(wide: DataFrame, names: Sequence[str], label: str, value: str) -> DataFrame:
+    """One row per row and named column, with that column's name as ``label`` and its cell as ``value``."""
+    others, cells = [quoted(name) for name in columns_except(wide, names)], [quoted(name) for name in names]
+    if len(names) < MANY_COLUMNS:
+        return wide.unpivot(others, cells, label, value)
+    # Spark's own unpivot compiles a projection for every column.
+    pairs = F.arrays_zip(text_array(names).alias(label), F.expr(f"array({', '.join(cells)})").alias(value))
+    return wide.select(*others, F.inline(pairs))
 
 
 def unpivot_years(wide: DataFrame, years: Sequence[str]) -> DataFrame:
     """One row per row and year, empty cells included. ``fiscal_year`` is the column's name."""
     refuse_columns(wide, ["fiscal_year", "amount"])
-    others = [quoted(name) for name in columns_except(wide, years)]
-    return wide.unpivot(others, [quoted(year) for year in years], "fiscal_year", "amount")
+    return stack_columns(wide, years, "fiscal_year", "amount")
+
+
+def narrowed(wide: DataFrame, years: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """A table with the same money in few columns, and those columns.
+
+    That is ``wide`` itself unless it has very many years. Those are unpivoted into ``amount`` first,
+    because expressions across hundreds of columns take minutes to plan and compile.
+    """
+    return (wide, years) if len(years) < MANY_COLUMNS else (unpivot_years(wide, years), ["amount"])
 
 
 def long_rows(wide: DataFrame, years: Sequence[str] | None = None) -> DataFrame:

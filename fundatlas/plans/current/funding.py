@@ -22,10 +22,15 @@ STANDARD_CUTS = {
 }
 
 
+def in_dashboard_order(long: DataFrame) -> DataFrame:
+    """Long rows by mechanism and year, and then in sheet order."""
+    sheet_order = [name for name in ("row_id", "file_id", "sheet_row") if name in long.columns]
+    return sort_rows(long, ["im", "fiscal_year", *sheet_order])
+
+
 def dashboard_rows(wide: DataFrame) -> DataFrame:
-    """The long table with junk districts cleaned, by mechanism and year, and then in sheet order."""
-    sheet_order = [name for name in ("row_id", "file_id", "sheet_row") if name in wide.columns]
-    return sort_rows(long_table(sentinel_to_null(wide)), ["im", "fiscal_year", *sheet_order])
+    """The sorted long table, with junk districts cleaned."""
+    return in_dashboard_order(long_table(sentinel_to_null(wide)))
 
 
 @job

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
-from fundatlas.operators.locations import districts_by_code, key_coverage, uncovered_keys
+from fundatlas.operators.locations import districts_by_code, key_coverage, place_counts, uncovered_keys
 from fundatlas.operators.spatial import strip_geometry
 from fundatlas.sources import tables
 from fundatlas.vocabulary import DISTRICT_ATTRIBUTES, PROVINCE_ATTRIBUTES
@@ -42,4 +42,5 @@ def key_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def district_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portfolio rows per district, beside each boundary that the district's code reaches."""
-    return districts_by_code(tables.portfolio(spark, data_dir), tables.district_crosswalk(spark, data_dir))
+    places = place_counts(tables.portfolio(spark, data_dir))
+    return districts_by_code(places, tables.district_crosswalk(spark, data_dir))

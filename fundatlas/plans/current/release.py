@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundatlas.catalog import job
 from fundatlas.functions.names import require_columns
-from fundatlas.operators.locations import districts_by_code, key_coverage
+from fundatlas.operators.locations import districts_by_code, key_coverage, place_counts
 from fundatlas.operators.profile import column_summary
 from fundatlas.operators.reconcile import discrepancies
 from fundatlas.operators.reshape import cut, level_conditions
@@ -23,15 +23,15 @@ def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: Dat
     every funded row is exported.
     """
     require_columns(portfolio, CURRENT_COLUMNS, "The portfolio")
-    reports = {
-        "profile": column_summary(portfolio),
-        "district_crosswalk": districts,
-        "province_crosswalk": provinces,
-        "key_audit": key_coverage(portfolio, districts),
-        "district_join": districts_by_code(portfolio, districts),
-        "discrepancies": discrepancies(portfolio),
-    }
-    with cached(dashboard_rows(portfolio)) as rows:
+    with cached(place_counts(portfolio)) as places, cached(dashboard_rows(portfolio)) as rows:
+        reports = {
+            "profile": column_summary(portfolio),
+            "district_crosswalk": districts,
+            "province_crosswalk": provinces,
+            "key_audit": key_coverage(places, districts),
+            "district_join": districts_by_code(places, districts),
+            "discrepancies": discrepancies(portfolio),
+        }
         extracts = {f"investments_{name}": extract for name, extract in cut(rows, level_conditions()).items()}
         return publish(output_dir, csv=extracts, tables=reports, summed=extracts)
 

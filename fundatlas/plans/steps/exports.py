@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundatlas.catalog import job
-from fundatlas.operators.locations import districts_by_code
+from fundatlas.operators.locations import districts_by_code, place_counts
 from fundatlas.operators.reconcile import long_table, mechanism_statuses
 from fundatlas.operators.reshape import cut, level_conditions
 from fundatlas.sources import tables
@@ -32,6 +32,7 @@ def legacy_level_extracts(spark: SparkSession, data_dir: str, output_dir: str |
 def unreached_district_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The districts whose code reaches no boundary. Writes the whole join as the CSV ``districts`` on the way."""
     output_dir = output_dir or fresh_folder(spark, "unreached_district_codes")
-    joined = districts_by_code(tables.portfolio(spark, data_dir), tables.district_crosswalk(spark, data_dir))
+    places = place_counts(tables.portfolio(spark, data_dir))
+    joined = districts_by_code(places, tables.district_crosswalk(spark, data_dir))
     unreached = tee_csv(joined, f"{output_dir}/districts").where("objectid IS NULL")
     return unreached.select("province", "district", "kabkot_id", "n")

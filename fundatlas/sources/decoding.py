@@ -15,13 +15,14 @@ ship_with_tasks(__name__)
 Decoder = Callable[..., Iterable[dict[str, Any]]]
 
 _RECORDS_PER_BATCH = 2048
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
 def spread_files(files: DataFrame, key: str) -> DataFrame:
-    """Share files out over all cores. Decoding a compressed file costs far more than moving it."""
+    """Share files out over all cores if they come in fewer splits. Decoding a file costs far more than moving it."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     splits = 0 if files.isStreaming else files.rdd.getNumPartitions()
-    return files.repartition(max(cores, splits), key)
+    return files if splits >= cores else files.repartition(cores, key)
 
 
 def decode_files(files: DataFrame, contents: Sequence[str], decoder: Decoder, fields: str) -> DataFrame:
@@ -33,6 +34,7 @@ def decode_files(files: DataFrame, contents: Sequence[str], decoder: Decoder, fi
     carried = files.drop(*contents).schema
     decoded = T.StructType.fromDDL(fields)
     carried_names, decoded_schema = carried.names, to_arrow_schema(decoded)
+    binary_names = [field.name for field in decoded if isinstance(field.dataType, T.BinaryType)]
 
     def to_batch(source: pa.RecordBatch, origins: list[int], records: list[dict[str, Any]]) -> pa.RecordBatch:
         left = source.select(carried_names).take(origins)
@@ -41,14 +43,15 @@ def decode_files(files: DataFrame, contents: Sequence[str], decoder: Decoder, fi
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, records = [], []
+            origins, records, held_bytes = [], [], 0
             for index in range(batch.num_rows):
                 for record in decoder(*(batch[name][index].as_py() for name in contents)):
                     origins.append(index)
                     records.append(record)
-                    if len(records) == _RECORDS_PER_BATCH:
+                    held_bytes += sum(len(record.get(name) or b"") for name in binary_names)
+                    if len(records) == _RECORDS_PER_BATCH or held_bytes >= _BYTES_PER_BATCH:
                         yield to_batch(batch, origins, records)
-                        origins, records = [], []
+                        origins, records, held_bytes = [], [], 0
             if records:
                 yield to_batch(batch, origins, records)
 

@@ -13,8 +13,8 @@ BOUNDARY_CRS = "OGC:CRS84"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table as it is stored. A column that only some of its files have, such as a new year, is kept."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
 
 
 def portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

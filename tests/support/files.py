@@ -37,8 +37,10 @@ def styled(number, style: int) -> Raw:
 
 
 def _address(column: int, row: int) -> str:
-    high, low = divmod(column, 26)
-    return f"{chr(64 + high) if high else ''}{chr(65 + low)}{row}"
+    letters = ""
+    while column >= 0:
+        column, letters = column // 26 - 1, chr(65 + column % 26) + letters
+    return f"{letters}{row}"
 
 
 def _cell(value, address: str) -> str:
