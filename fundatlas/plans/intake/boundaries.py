@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundatlas.catalog import job
 from fundatlas.sources import layers, tables
+from fundatlas.sources.shapefile import Reading
 from fundatlas.sources.sinks import write_each, write_table
 from fundatlas.vocabulary import DISTRICT_ATTRIBUTES
-from fundatlas.workspace import fresh_folder, materialize
+from fundatlas.workspace import fresh_folder
 
 
-def decoded_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every delivered layer, stored so that no file is unpacked twice."""
-    return materialize(layers.decode_layers(tables.delivered_files(spark, data_dir, "boundary_files")), "layer-records")
+def decoded_layers(spark: SparkSession, data_dir: str, reading: Reading = Reading.SHAPES) -> DataFrame:
+    """The records of every delivered layer."""
+    return layers.decode_layers(tables.delivered_files(spark, data_dir, "boundary_files"), reading)
 
 
 @job
@@ -21,7 +22,7 @@ def boundary_intake_audit(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the tables ``verdicts`` and ``quarantine``, which lists the rejected layers with their reason.
     """
     output_dir = output_dir or fresh_folder(spark, "boundary_intake_audit")
-    records = layers.decode_layers(tables.delivered_files(spark, data_dir, "boundary_files"), with_features=False)
+    records = decoded_layers(spark, data_dir, Reading.COUNTS)
     verdicts = write_table(layers.layer_verdicts(records), f"{output_dir}/verdicts")
     write_table(verdicts.where("status <> 'ok'").select("layer", "status", "error"), f"{output_dir}/quarantine")
     return verdicts.drop("error")

@@ -11,13 +11,14 @@ from fundatlas.operators.skew import lookup
 from fundatlas.operators.spatial import strip_geometry
 from fundatlas.plans.intake.boundaries import decoded_layers
 from fundatlas.sources import layers, tables
+from fundatlas.sources.shapefile import Reading
 from fundatlas.vocabulary import DISTRICT_ATTRIBUTES
 
 
 @job
 def delivered_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names and codes in every sound delivered layer, without geometry."""
-    features = layers.feature_table(decoded_layers(spark, data_dir))
+    """The names and codes in every sound delivered layer. No shape is decoded."""
+    features = layers.feature_table(decoded_layers(spark, data_dir, Reading.ATTRIBUTES))
     return strip_geometry(features, ["layer", "record_no", *DISTRICT_ATTRIBUTES, "region"])
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from fundatlas.functions.values import evaluated_once, whole_number
 from fundatlas.operators.spatial import mark_geometry
-from fundatlas.session import ship_with_tasks
+from fundatlas.session import fixed_partitions, ship_with_tasks
 from fundatlas.sources import shapefile
 from fundatlas.sources.decoding import decode_files, spread_files
+from fundatlas.sources.shapefile import Reading
+from fundatlas.workspace import materialize
 
 ship_with_tasks(shapefile.__name__)
 
@@ -28,12 +30,10 @@ BOUNDARY_FIELDS = {
     "region": "string",
 }
 
-# This many of the most widespread fields become columns; the values of any others go into a map.
-MAX_FOUND_FIELDS = 1000
-
 _EXTENSIONS = ("shp", "shx", "dbf", "cpg", "prj")
-_RECORD_FIELDS = """
-    status string, error string, n_records bigint, n_deleted bigint, n_null_shapes bigint,
+_SUMMARY_FIELDS = "status string, error string, n_records bigint, n_deleted bigint, n_null_shapes bigint"
+_RANGE_FIELDS = "range_no int, packed binary, encoding string"
+_FEATURE_FIELDS = """
     fields array<struct<name: string, kind: string, decimals: int>>,
     record_no int, values array<string>, geometry binary
 """
@@ -55,14 +55,33 @@ def _gather_layers(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_layers(files: DataFrame, *, with_features: bool = True) -> DataFrame:
-    """The layer records of a table of ``file_path`` and ``file_bytes``. A bad layer never fails the job."""
-    decoder = partial(shapefile.layer_records, with_features=with_features)
-    return decode_files(_gather_layers(files), ["shp", "shx", "dbf", "cpg"], decoder, _RECORD_FIELDS)
+def decode_layers(files: DataFrame, reading: Reading = Reading.SHAPES) -> DataFrame:
+    """The layer records of a table of ``file_path`` and ``file_bytes``. A bad layer never fails the job.
+
+    The task that gathers a layer checks it and decodes its first range of records. The further ranges of
+    a large layer are dealt out to other tasks. Features come back stored, so no file is unpacked twice.
+    """
+    decoder = partial(shapefile.layer_records, reading=reading)
+    fields = ", ".join([_SUMMARY_FIELDS, _RANGE_FIELDS, _FEATURE_FIELDS])
+    records = decode_files(_gather_layers(files), ["shp", "shx", "dbf", "cpg"], decoder, fields)
+    if reading is Reading.COUNTS:
+        return records
+    records = materialize(records, "layer-records")
+    decoded = records.where("range_no IS NULL").drop("range_no", "packed", "encoding")
+    ranges = records.where("range_no IS NOT NULL")
+    if ranges.isEmpty():
+        return decoded
+    dealt = ranges.repartition(fixed_partitions(files.sparkSession), "layer", "range_no")
+    packed = dealt.select("layer", "crs", "packed", "encoding")
+    features = decode_files(packed, ["packed", "encoding"], shapefile.range_features, _FEATURE_FIELDS)
+    return decoded.unionByName(materialize(features, "layer-records"), allowMissingColumns=True)
 
 
 def layer_verdicts(records: DataFrame) -> DataFrame:
-    """One row per layer: ``ok`` with its record counts, or ``incomplete``, ``damaged`` or ``count_mismatch``."""
+    """One row per layer: ``ok`` with its record counts, or ``incomplete``, ``damaged`` or ``count_mismatch``.
+
+    If shapes were read, a sound layer of points or lines is ``unsupported_shape``.
+    """
     return records.where("record_no IS NULL").selectExpr(
         "layer", "status", "n_records", "n_deleted", "n_null_shapes", "crs IS NOT NULL AS has_crs", "error"
     )
@@ -83,7 +102,7 @@ def _attribute(field: str, data_type: str) -> Column:
 
 
 def _found_fields(records: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
-    """The fields beyond ``known``, most widespread first, each with a type that fits all its declarations."""
+    """The fields beyond ``known`` in alphabetical order, each with a type that fits all its declarations."""
     declared = records.where("record_no IS NULL").select(F.inline("fields")).where(~F.col("name").isin(list(known)))
     data_type = F.expr(
         """CASE WHEN every(kind = 'N' AND decimals = 0) THEN 'bigint'
@@ -92,23 +111,20 @@ def _found_fields(records: DataFrame, known: Mapping[str, str]) -> dict[str, str
                 WHEN every(kind = 'L') THEN 'boolean'
                 ELSE 'string' END"""
     )
-    found = declared.groupBy("name").agg(data_type.alias("data_type"), F.count("*").alias("n_layers"))
-    return {row.name: row.data_type for row in found.orderBy(F.desc("n_layers"), "name").take(MAX_FOUND_FIELDS + 1)}
+    return dict(sorted(declared.groupBy("name").agg(data_type).collect()))
 
 
 def feature_table(records: DataFrame, fields: Mapping[str, str] = BOUNDARY_FIELDS) -> DataFrame:
     """One spatial table: ``layer``, ``record_no``, a column per field, ``crs`` and the marked ``geometry``.
 
     ``fields`` fixes the types of the columns it names, which exist even if no layer has them. All other
-    fields follow with the types that their layers declare; this reads ``records`` once more, so pass
-    them materialized.
+    fields follow with the types that their layers declare.
     """
-    found = _found_fields(records, fields)
-    types = {**fields, **dict(sorted(list(found.items())[:MAX_FOUND_FIELDS]))}
+    types = {**fields, **_found_fields(records, fields)}
     reserved = {"", "layer", "record_no", "crs", "geometry", "other_fields"}
     names = [name for name in types if name not in reserved]
     columns = [_attribute(name, types[name]).alias(name) for name in names]
-    if len(names) < len(fields) + len(found):
+    if len(names) < len(types):
         others = F.array_except("fields.name", F.array(*map(F.lit, names)))
         columns.append(F.map_from_arrays(others, F.transform(others, _text_of)).alias("other_fields"))
     features = records.where("record_no IS NOT NULL").select("layer", "record_no", *columns, "crs", "geometry")

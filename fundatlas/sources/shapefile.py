@@ -1,18 +1,35 @@
 """Unpacking one polygon shapefile layer into raw attribute text and WKB. Typing is left to Spark."""
 
+import re
 import struct
 from collections.abc import Iterator
+from enum import Enum
 from typing import Any, NamedTuple
 
 import numpy as np
 
-# Constants of the ESRI shapefile format; the shape types are Polygon, PolygonZ and PolygonM.
+# A layer is cut into ranges of records of about this size, so that several tasks can decode it.
+BYTES_PER_RANGE = 4 * 1024 * 1024
+
+# Constants of the ESRI shapefile format. The other shapes are points, lines and surface patches.
 _FILE_CODE, _VERSION, _HEADER_BYTES = 9994, 1000, 100
 _NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
+_OTHER_SHAPES = (1, 3, 8, 11, 13, 18, 21, 23, 28, 31)
 
 # Constants of well-known binary.
 _LITTLE_ENDIAN, _WKB_POLYGON, _WKB_MULTIPOLYGON = 1, 3, 6
 
+# A record's number and the size of its shape.
+_RANGE_ENTRY, _RANGE_ENTRY_BYTES = "<II", 8
+
+
+class Reading(Enum):
+    """How much of a layer to read."""
+
+    COUNTS = "counts"
+    ATTRIBUTES = "attributes"
+    SHAPES = "shapes"
+
 
 class Field(NamedTuple):
     """An attribute as the .dbf file declares it, with its place in each record."""
@@ -40,8 +57,12 @@ def _declared_part(content: bytes, extension: str) -> memoryview:
 
 
 def _encoding(cpg: bytes | None) -> str:
-    """The text encoding that a .cpg file names, else Latin-1."""
-    name = (cpg or b"").decode("ascii", "ignore").strip().removeprefix("ANSI ")
+    """The text encoding that a .cpg file gives by name or by code page number, else Latin-1."""
+    name = (cpg or b"").decode("ascii", "ignore").strip().upper().removeprefix("ANSI ").removeprefix("OEM ")
+    if iso_part := re.fullmatch(r"(?:ISO)?\W?8859\W?(\d+)|2859(\d)", name):
+        name = f"iso8859-{iso_part[1] or iso_part[2]}"
+    elif name.isdigit():
+        name = f"cp{name}"
     try:
         b" ".decode(name, "replace")
     except (LookupError, ValueError):
@@ -49,10 +70,10 @@ def _encoding(cpg: bytes | None) -> str:
     return name
 
 
-def _attribute_table(dbf: bytes, encoding: str) -> tuple[list[Field], range]:
+def _attribute_header(dbf: bytes, encoding: str) -> tuple[list[Field], range]:
     """The declared fields and the offset of every record."""
     count, header_size, record_size = struct.unpack_from("<4xIHH20x", dbf)
-    _require(len(dbf) >= header_size + count * record_size, "the .dbf file is cut short")
+    _require(len(dbf) >= header_size, "the .dbf file is cut short")
     fields, start, cursor = [], 1, 32
     while cursor < header_size and dbf[cursor] != ord("\r"):
         name, kind, width, decimals = struct.unpack_from("<11sB4xBB14x", dbf, cursor)
@@ -68,7 +89,9 @@ def _rings(shape: memoryview) -> list[np.ndarray] | None:
     (shape_type,) = struct.unpack_from("<i", shape)
     if shape_type == _NULL_SHAPE:
         return None
-    _require(shape_type in _POLYGON_SHAPES, f"shape type {shape_type} is not a polygon")
+    if shape_type in _OTHER_SHAPES:
+        raise NotImplementedError(f"shape type {shape_type} is not a polygon")
+    _require(shape_type in _POLYGON_SHAPES, f"there is no shape type {shape_type}")
     n_rings, n_points = struct.unpack_from("<II", shape, 36)
     points = np.frombuffer(shape, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
     bounds = [*struct.unpack_from(f"<{n_rings}I", shape, 44), n_points]
@@ -119,40 +142,86 @@ def multipolygon(rings: list[np.ndarray]) -> bytes:
     return b"".join(chunks)
 
 
-def _layer_records(shp: bytes, shx: bytes, dbf: bytes, encoding: str, with_features: bool) -> Iterator[dict[str, Any]]:
-    shapes, index = _declared_part(shp, ".shp"), _declared_part(shx, ".shx")[_HEADER_BYTES:]
-    fields, offsets = _attribute_table(dbf, encoding)
-    if len(index) // 8 != len(offsets):
-        yield {"status": "count_mismatch", "error": f"{len(index) // 8} shapes, {len(offsets)} attribute records"}
-        return
-    declared = [field[:3] for field in fields]
-    summary = {"status": "ok", "fields": declared, "n_records": 0, "n_deleted": 0, "n_null_shapes": 0}
-    for number, (offset, (start, length)) in enumerate(zip(offsets, struct.iter_unpack(">II", index)), 1):
-        record = dbf[offset : offset + offsets.step]
-        if record.startswith(b"*"):
-            summary["n_deleted"] += 1
-            continue
-        rings = _rings(shapes[2 * start + 8 : 2 * (start + length) + 8])
-        summary["n_records"] += 1
-        summary["n_null_shapes"] += rings is None
-        if with_features:
-            yield {
-                "record_no": number,
-                "fields": declared,
-                "values": [record[field.place].rstrip(b" \0").decode(encoding, "replace") or None for field in fields],
-                "geometry": None if rings is None else multipolygon(rings),
-            }
-    yield summary
+def range_features(packed: bytes, encoding: str) -> Iterator[dict[str, Any]]:
+    """Decode one range. It holds the .dbf header, then each record's number, attributes and shape, if wanted."""
+    fields, offsets = _attribute_header(packed, encoding)
+    declared, cursor = [field[:3] for field in fields], offsets.start
+    while cursor < len(packed):
+        number, shape_size = struct.unpack_from(_RANGE_ENTRY, packed, cursor)
+        shape_start = cursor + _RANGE_ENTRY_BYTES + offsets.step
+        record, cursor = packed[shape_start - offsets.step : shape_start], shape_start + shape_size
+        rings = _rings(memoryview(packed)[shape_start:cursor]) if shape_size else None
+        yield {
+            "record_no": number,
+            "fields": declared,
+            "values": [record[field.place].rstrip(b" \0").decode(encoding, "replace") or None for field in fields],
+            "geometry": None if rings is None else multipolygon(rings),
+        }
+
+
+class _Layer:
+    """The three files of a layer, with their headers checked."""
+
+    def __init__(self, shp: bytes, shx: bytes, dbf: bytes, encoding: str) -> None:
+        self._shapes, self._index = _declared_part(shp, ".shp"), _declared_part(shx, ".shx")[_HEADER_BYTES:]
+        self._dbf, (self._fields, self._offsets) = dbf, _attribute_header(dbf, encoding)
+        _require(len(dbf) >= self._offsets.stop, "the .dbf file is cut short")
+
+    def _live_records(self) -> Iterator[tuple[int, bytes, memoryview]]:
+        places = zip(self._offsets, struct.iter_unpack(">II", self._index))
+        for number, (offset, (start, length)) in enumerate(places, 1):
+            record = self._dbf[offset : offset + self._offsets.step]
+            if not record.startswith(b"*"):
+                yield number, record, self._shapes[2 * start + 8 : 2 * (start + length) + 8]
+
+    def summary(self, reading: Reading) -> dict[str, Any]:
+        """The verdict and the counts. If shapes are to be read, this raises unless all of them can be."""
+        n_shapes, n_rows = len(self._index) // 8, len(self._offsets)
+        if n_shapes != n_rows:
+            return {"status": "count_mismatch", "error": f"{n_shapes} shapes, {n_rows} attribute records"}
+        n_records = n_null_shapes = 0
+        for _, _, shape in self._live_records():
+            n_records += 1
+            n_null_shapes += _rings(shape) is None if reading is Reading.SHAPES else shape[:4] == bytes(4)
+        counts = {"n_records": n_records, "n_deleted": n_rows - n_records, "n_null_shapes": n_null_shapes}
+        return {"status": "ok", "fields": [field[:3] for field in self._fields], **counts}
+
+    def ranges(self, reading: Reading) -> Iterator[bytes]:
+        """The live records, packed for ``range_features``."""
+        header, entries = self._dbf[: self._offsets.start], bytearray()
+        for number, record, shape in self._live_records():
+            shape = shape if reading is Reading.SHAPES else b""
+            entries += struct.pack(_RANGE_ENTRY, number, len(shape)) + record + shape
+            if len(entries) >= BYTES_PER_RANGE:
+                yield header + entries
+                entries.clear()
+        if entries:
+            yield header + entries
 
 
 def layer_records(
-    shp: bytes | None, shx: bytes | None, dbf: bytes | None, cpg: bytes | None, with_features: bool = True
-) -> list[dict[str, Any]]:
-    """A layer's live features and one summary. A faulty layer gives only the summary, with the reason."""
+    shp: bytes | None, shx: bytes | None, dbf: bytes | None, cpg: bytes | None, reading: Reading = Reading.SHAPES
+) -> Iterator[dict[str, Any]]:
+    """The features of a layer's first range, its further ranges still packed, and one summary.
+
+    A faulty layer gives only the summary, with the reason.
+    """
     absent = [name for name, content in ((".shp", shp), (".shx", shx), (".dbf", dbf)) if content is None]
     if absent:
-        return [{"status": "incomplete", "error": f"no {' or '.join(absent)} file"}]
+        yield {"status": "incomplete", "error": f"no {' or '.join(absent)} file"}
+        return
+    encoding = _encoding(cpg)
     try:
-        return list(_layer_records(shp, shx, dbf, _encoding(cpg), with_features))
+        layer = _Layer(shp, shx, dbf, encoding)
+        summary = layer.summary(reading)
+    except NotImplementedError as error:
+        summary = {"status": "unsupported_shape", "error": str(error)}
     except (ValueError, struct.error) as error:
-        return [{"status": "damaged", "error": str(error)}]
+        summary = {"status": "damaged", "error": str(error)}
+    if summary["status"] == "ok" and reading is not Reading.COUNTS:
+        for number, packed in enumerate(layer.ranges(reading)):
+            if number == 0:
+                yield from range_features(packed, encoding)
+            else:
+                yield {"range_no": number, "packed": packed, "encoding": encoding}
+    yield summary
