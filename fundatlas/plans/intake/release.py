@@ -1,34 +1,29 @@
-"""A whole release straight from workbooks and shapefiles."""
+"""Whole releases straight from workbooks and shapefiles."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
+from fundatlas.operators.areas import distinct_districts, distinct_provinces
 from fundatlas.operators.reconcile import COMPUTED_COLUMNS
-from fundatlas.operators.spatial import strip_geometry
 from fundatlas.plans.current.release import release_portfolio
 from fundatlas.plans.intake.boundaries import decoded_layers
 from fundatlas.plans.intake.workbooks import decoded_sheet
-from fundatlas.sources import layers, workbooks
+from fundatlas.plans.legacy.release import release_legacy_portfolio
+from fundatlas.sources import layers, tables, workbooks
 from fundatlas.sources.sinks import write_each
-from fundatlas.vocabulary import CURRENT_SHEET, DISTRICT_ATTRIBUTES, PROVINCE_ATTRIBUTES
+from fundatlas.vocabulary import CURRENT_SHEET, LEGACY_COLUMNS, LEGACY_SHEET, YEAR_PREFIX
 from fundatlas.workspace import fresh_folder
 
 
-def _crosswalk(features: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
-    """Each area once, however often it was delivered, under its lowest feature number."""
-    areas = strip_geometry(features, attributes).groupBy(*(name for name in attributes if name != "objectid"))
-    return areas.agg(F.min("objectid").alias("objectid")).select(*attributes)
-
-
 @job
 def delivered_release_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str = CURRENT_SHEET
 ) -> DataFrame:
     """The outputs of ``portfolio_release_run`` from nothing but uploaded workbooks and delivered shapefiles.
 
-    Uses each path's newest acceptable workbook and every sound layer. What was loaded and what was
-    rejected is written under ``intake``.
+    Uses each path's newest acceptable workbook and every sound layer, and counts an area once however often
+    it was delivered. What was loaded and what was rejected is written under ``intake``.
     """
     output_dir = output_dir or fresh_folder(spark, "delivered_release")
     sheet_records, layer_records = decoded_sheet(spark, data_dir, sheet), decoded_layers(spark, data_dir)
@@ -40,6 +35,40 @@ def delivered_release_run(
     }
     stored = write_each(f"{output_dir}/intake", tables=loaded)
     is_district = F.expr("kabkot IS NOT NULL OR kabkot_id IS NOT NULL")
-    districts = _crosswalk(stored["features"].where(is_district), DISTRICT_ATTRIBUTES)
-    provinces = _crosswalk(stored["features"].where(~is_district), PROVINCE_ATTRIBUTES)
+    districts = distinct_districts(stored["features"].where(is_district))
+    provinces = distinct_provinces(stored["features"].where(~is_district))
     return release_portfolio(stored["portfolio"], districts, provinces, output_dir)
+
+
+@job
+def uploaded_legacy_release_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet: str = LEGACY_SHEET,
+    year_prefix: str = YEAR_PREFIX,
+    mechanism: str = "im",
+    total: str = "tec",
+    level: str = "granularity",
+    province: str = "province",
+    district: str = "district",
+) -> DataFrame:
+    """The outputs of ``legacy_release_run`` straight from uploaded workbooks, whatever their columns are called.
+
+    The options name the sheet, the start of its year headers and its five needed headers, in any case.
+    Each path's newest workbook that has all of them is used. What was loaded and what was rejected is
+    written under ``intake``.
+    """
+    output_dir = output_dir or fresh_folder(spark, "uploaded_legacy_release")
+    boundaries = tables.boundaries(spark, data_dir, "legacy_boundaries")
+    own_headers = {"im": mechanism, "tec": total, "granularity": level, "province": province, "district": district}
+    records = workbooks.with_standard_headers(
+        decoded_sheet(spark, data_dir, sheet), own_headers, year_prefix, [*COMPUTED_COLUMNS, *boundaries.columns]
+    )
+    chosen = workbooks.current_uploads(records, LEGACY_COLUMNS)
+    loaded = {
+        "portfolio": workbooks.sheet_table(chosen, workbooks.LEGACY_LAYOUT),
+        "rejected_workbooks": workbooks.upload_verdicts(records, LEGACY_COLUMNS).where("status <> 'ok'"),
+    }
+    rows = write_each(f"{output_dir}/intake", tables=loaded)["portfolio"].drop("file_id", "sheet_row")
+    return release_legacy_portfolio(rows, boundaries, output_dir, profiled=workbooks.distinct_headers(chosen))

@@ -1,9 +1,11 @@
 """The whole preparation of the older portfolio in one run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundatlas.catalog import job
-from fundatlas.functions.names import require_columns
+from fundatlas.functions.names import quoted, require_columns
 from fundatlas.operators.cleaning import drop_missing
 from fundatlas.operators.locations import name_mismatches, review_list, unmatched_names, with_boundary_by_name
 from fundatlas.operators.ordering import sort_rows
@@ -19,10 +21,13 @@ from fundatlas.vocabulary import LEGACY_ATTRIBUTES, LEGACY_COLUMNS
 from fundatlas.workspace import fresh_folder
 
 
-def release_legacy_portfolio(sheet: DataFrame, boundaries: DataFrame, output_dir: str) -> DataFrame:
+def release_legacy_portfolio(
+    sheet: DataFrame, boundaries: DataFrame, output_dir: str, *, profiled: Sequence[str] | None = None
+) -> DataFrame:
     """Publish the release for an older wide sheet and its spatial table, and return the manifest.
 
     A missing column fails before anything is written. Unmatched names are reported and never stop it.
+    The profile covers the ``profiled`` columns, by default all.
     """
     require_columns(sheet, LEGACY_COLUMNS, "The older portfolio")
     portfolio = drop_missing(sheet, "im")
@@ -38,7 +43,7 @@ def release_legacy_portfolio(sheet: DataFrame, boundaries: DataFrame, output_dir
             "geojoin": with_boundary_by_name(long, crosswalk),
         }
         reports = {
-            "profile": column_summary(portfolio),
+            "profile": column_summary(portfolio if profiled is None else portfolio.select(*map(quoted, profiled))),
             "discrepancies": discrepancies(portfolio),
             "mismatches": sort_rows(name_mismatches(reviewed), MISMATCH_ORDER, descending=True),
             "unmatched": unmatched_names(portfolio, crosswalk),

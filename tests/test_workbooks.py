@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from fundatlas.plans.intake import workbooks as jobs
+from fundatlas.plans.intake.release import delivered_release_run, uploaded_legacy_release_run
 from fundatlas.sources import workbooks, xlsx
 from tests.support.files import (
     BUILT_IN_DATE,
@@ -94,12 +95,70 @@ def test_the_stored_table_keeps_every_header_and_is_replaced(spark, data_dir, ou
     assert [upload["file_id"] for upload in stored_rows(f"{output_dir}/unreadable")] == [2]
 
 
-def test_headers_beyond_the_column_limit_are_not_lost(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(workbooks, "MAX_FOUND_COLUMNS", 1)
-    add_uploads(data_dir, coded_workbook([1, 2, 3], headers=["a", "b", "c"]), coded_workbook(headers=["b"]))
-    jobs.ingest_workbooks(spark, data_dir, output_dir)
-    (stored,) = stored_rows(f"{output_dir}/rows")
-    assert (stored["b"], stored["other_cells"]) == (2.0, [("a", "1"), ("c", "3")])
+MANY_YEARS = [f"FY{year}" for year in range(3000, 4001)]
+
+
+@pytest.fixture(scope="module")
+def one_very_wide_upload(tmp_path_factory) -> str:
+    sound, wide = [HEADERS, ROW], [[*HEADERS, *MANY_YEARS], [*ROW, *range(1, len(MANY_YEARS) + 1)]]
+    uploads = (workbook({"Location Coded": rows, "Legacy Portfolio": rows}) for rows in (sound, wide))
+    return add_rows(add_uploads(tmp_path_factory.mktemp("wide"), *uploads), "boundary_files", [])
+
+
+@pytest.mark.parametrize("job", [jobs.ingest_workbooks, jobs.ingest_legacy_workbooks])
+def test_every_header_of_a_very_wide_upload_is_a_typed_column(spark, one_very_wide_upload, output_dir, job):
+    assert_same_rows(job(spark, one_very_wide_upload, output_dir).select("file_id", "fy15"), [(1, 5.0), (2, 5.0)])
+    stored = {row["file_id"]: [row[year.lower()] for year in MANY_YEARS] for row in stored_rows(f"{output_dir}/rows")}
+    assert stored == {1: [None] * 1001, 2: [float(amount) for amount in range(1, 1002)]}
+
+
+def test_every_year_of_a_very_wide_upload_is_exported(spark, one_very_wide_upload):
+    expected = (2 + 1001, 2 * 5.0 + sum(range(1002)))
+    extract = jobs.level_extracts(spark, one_very_wide_upload).where("extract_name = 'all'")
+    assert rows_of(extract.selectExpr("count(*)", "sum(amount)")) == [expected]
+    manifest = delivered_release_run(spark, one_very_wide_upload)
+    assert rows_of(manifest.where("output_name = 'investments_all'").drop("output_name")) == [expected]
+
+
+def test_a_long_sheet_is_streamed_but_only_if_it_is_sound(monkeypatch):
+    content = coded_workbook(*[ROW] * 5)
+    held = xlsx.sheet_records(content, ["Location Coded"])
+    monkeypatch.setattr(xlsx, "HELD_RECORDS", 2)
+    streamed = xlsx.sheet_records(content, ["Location Coded"])
+    assert not isinstance(streamed, list) and list(streamed) == held
+    (summary,) = xlsx.sheet_records(coded_workbook(*[ROW] * 5, [Raw('t="s"', "<v>9</v>")]), ["Location Coded"])
+    assert "error" in summary
+
+
+@pytest.mark.parametrize(
+    ("sheet", "headers", "options"),
+    [
+        ("Legacy Portfolio", ["IM", "Province", " district", "Granularity", "TEC", "FY15", "fy31", "Amount"], {}),
+        (
+            "Grants",
+            ["Award", "State", "Town", "Tier", "Year total", "Year 15", "year 31", "IM"],
+            {"mechanism": "AWARD", "province": "State", "district": "Town", "level": "Tier"}
+            | {"total": "Year total", "year_prefix": "Year ", "sheet": "Grants"},
+        ),
+    ],
+)
+def test_the_older_release_from_uploads(spark, data_dir, output_dir, sheet, headers, options):
+    def upload(*rows, columns=headers):
+        return workbook({sheet: [columns, *rows]})
+
+    placed, footer = ["A", "ALDA", "PIRA", "District", 20, 4, 5, "a clashing header"], [*[None] * 5, 8, 10]
+    uploads = [
+        (1, "one", at(1), upload(["replaced", *placed[1:]], columns=[*headers, "Dropped"])),
+        (2, "one", at(2), upload(placed, placed, footer)),
+        (3, "one", at(3), upload(placed[1:], columns=headers[1:])),
+        (4, "two", at(1), upload([1, 20, "District", "NOWHERE", "ALDA", "B"], columns=headers[5::-1])),
+    ]
+    add_rows(data_dir, "legacy_boundaries", [{"provno": "01", "kabkot": "PIRA"}, {"provno": "02", "kabkot": "PIRA"}])
+    manifest = uploaded_legacy_release_run(spark, add_rows(data_dir, "workbook_files", uploads), output_dir, **options)
+    counts = {"profile": 8, "discrepancies": 2, "review_list": 3, "mismatches": 1, "crosswalk": 2, "unmatched": 1}
+    money = [("portfolio", 5, 19.0), ("geojoin", 9, 37.0), ("shapes", 9, 37.0)]
+    assert_same_rows(manifest, [*money, *((name, count, None) for name, count in counts.items())])
+    assert [upload["file_id"] for upload in stored_rows(f"{output_dir}/intake/rejected_workbooks")] == [3]
 
 
 def test_the_older_layout_keeps_raw_dates_and_drops_its_footer(spark, data_dir):
