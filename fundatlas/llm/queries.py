@@ -69,9 +69,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. The labels of a fifth of them are held out, to measure accuracy.
 
-    The recorded size is the only metadata, so that no language or source is judged by its name.
+    The size of the text is the only metadata, so that no language or source is judged by its name.
     """
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    docs = read_table(spark, data_dir, "documents").withColumn("n_chars", F.length("text"))
+    held_out = _in_fold(0, 5)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out), metadata=["n_chars"])
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
