@@ -5,12 +5,13 @@ wins, whenever it arrives. Stored rows therefore remember the revision that made
 row stays as a marker, so that a late older revision cannot bring it back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import columns_except, quoted, refuse_columns, require_columns
 from fundatlas.operators.aggregates import latest_per_key
 from fundatlas.operators.cleaning import nan_to_null
+from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.reconcile import agreement_flag
 from fundatlas.operators.reshape import long_rows
 from fundatlas.operators.skew import lookup, with_group_aggregates
@@ -19,6 +20,12 @@ from fundatlas.workspace import materialize
 # Of two revisions of one row, the one that is higher in these columns wins.
 REVISION_VERSION = ("revised_at", "revision_id")
 
+# The columns of the revision log that are not sheet columns.
+LOG_COLUMNS = (*REVISION_VERSION, "change_type", "received_at")
+
+# Stored rows are partitioned by ranges of this many row numbers.
+ROWS_PER_RANGE = 4_000_000
+
 
 def arrival_batches(log: DataFrame, count: int) -> list[DataFrame]:
     """Replay a whole log as ``count`` batches that each cover an equal stretch of ``received_at``."""
@@ -58,25 +65,57 @@ def unapplied(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
 def portfolio_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The rows that must replace those of their ``row_id`` in a stored wide table. None if applied already."""
-    return unapplied(winning_revisions(revisions, columns_except(stored, [*REVISION_VERSION, "deleted"])), stored)
+    return unapplied(winning_revisions(revisions, columns_except(revisions, LOG_COLUMNS)), stored)
 
 
-def long_table_changes(stored: DataFrame, revisions: DataFrame, years: list[str]) -> DataFrame:
+def long_table_changes(stored: DataFrame, own: DataFrame, revisions: DataFrame, years: list[str]) -> DataFrame:
     """The rows that must replace those of their ``row_id`` in a stored long table.
 
-    Only the mechanisms that a revised row leaves or joins are totalled again, with all their rows.
-    A row left without money becomes a marker with ``deleted`` set.
+    ``own`` is the part of ``stored`` that has the revisions' row ids. Only the mechanisms that a revised
+    row leaves or joins are totalled again, and one scan of ``stored`` finds their other rows. A row left
+    without money becomes a marker with ``deleted`` set.
     """
     derived = ["fiscal_year", "amount", "total_amt", "tec_diff", *REVISION_VERSION, "deleted"]
     winners = winning_revisions(revisions, [*columns_except(stored, derived), *years])
-    revised = materialize(unapplied(winners, stored), "revised-rows")
-    old_rows = stored.where("NOT deleted").drop("total_amt", "tec_diff")
+    revised = materialize(unapplied(winners, own), "revised-rows")
     new_rows = long_rows(revised.where("NOT deleted"), years)
 
-    left = old_rows.join(revised, "row_id", "semi").select("im")
+    left = own.where("NOT deleted").join(revised, "row_id", "semi").select("im")
     affected = materialize(left.union(new_rows.select("im")).distinct(), "affected-mechanisms")
-    siblings = lookup(old_rows, affected, "im", "semi").join(revised, "row_id", "anti")
+    old_rows = stored.where("NOT deleted").drop("total_amt", "tec_diff")
+    siblings = materialize(lookup(old_rows, affected, "im", "semi").join(revised, "row_id", "anti"), "siblings")
     markers = revised.join(new_rows, "row_id", "anti").selectExpr("row_id", *REVISION_VERSION, "true AS deleted")
     totalled = with_group_aggregates(siblings.unionByName(new_rows), ["im"], total_amt=F.sum("amount"))
     changes = totalled.withColumn("tec_diff", agreement_flag()).unionByName(markers, allowMissingColumns=True)
     return changes.select(*map(quoted, stored.columns))
+
+
+def _with_next_instant(events: DataFrame) -> DataFrame:
+    """Append ``valid_to``, the time of the row's next event. A busy row's events are ordered hour by hour."""
+    hourly = events.withColumn("_hour", F.floor(F.unix_seconds("revised_at") / 3600))
+    next_start = F.lead(F.min("revised_at")).over(Window.partitionBy("row_id").orderBy("_hour"))
+    later_hours = hourly.groupBy("row_id", "_hour").agg(next_start.alias("_later"))
+    within_hour = F.lead("revised_at").over(Window.partitionBy("row_id", "_hour").orderBy("revised_at"))
+    timed = keyed_join(hourly, later_hours, ["row_id", "_hour"], "inner")
+    return timed.withColumn("valid_to", F.coalesce(within_hour, "_later")).drop("_hour", "_later")
+
+
+def history_changes(own: DataFrame, revisions: DataFrame) -> DataFrame:
+    """All events of each row whose history ``revisions`` change. ``own`` has the stored events of their rows.
+
+    Deletions are events too. Of a row's revisions at one instant, only that with the highest id is one.
+    """
+    instant = ["row_id", "revised_at"]
+    arrived = nan_to_null(revisions).withColumn("deleted", F.col("change_type") == "delete")
+    arrived = latest_per_key(arrived.drop("change_type", "received_at"), instant, ["revision_id"])
+    known = own.selectExpr(*instant, "revision_id AS _known")
+    new = arrived.join(known, instant, "left").where("_known IS NULL OR _known < revision_id").drop("_known")
+    new = materialize(new, "new-events")
+    kept = own.join(new.select("row_id").distinct(), "row_id", "semi").join(new, instant, "anti").drop("valid_to")
+    return _with_next_instant(materialize(kept.unionByName(new, allowMissingColumns=True), "events"))
+
+
+def versions_at(versions: DataFrame, instant: Column) -> DataFrame:
+    """The versions that were valid at an instant: the portfolio as it then stood."""
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= instant)
+    return versions.where(has_begun & (F.col("valid_to").isNull() | (instant < F.col("valid_to"))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
 from fundatlas.operators.revisions import arrival_batches
-from fundatlas.operators.skew import lookup
+from fundatlas.operators.skew import broadcast_if_small
 from fundatlas.plans.intake.workbooks import uploads
 from fundatlas.sources import workbooks
 from fundatlas.sources.keyed_table import KeyedTable
@@ -22,13 +22,19 @@ def open_sheet_rows(spark: SparkSession, output_dir: str) -> KeyedTable:
 def load_uploads(table: KeyedTable, batch: DataFrame) -> None:
     """Replace the rows of every path for which ``batch`` has a newer acceptable upload, in one commit.
 
-    Uploads that are no newer than the stored one are not even unpacked.
+    Uploads that are no newer than the stored one are told by their path and version, and not unpacked.
     """
     version = F.struct(*UPLOAD_VERSION)
     if table.has(0):
-        stored = workbooks.summaries(table.read()).select("file_path", version.alias("_stored"))
+        stored = workbooks.summaries(table.read(keys=batch)).select("file_path", version.alias("_stored"))
         is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
-        batch = lookup(batch, stored, "file_path").where(is_newer).drop("_stored")
+        new = batch.select("file_path", *UPLOAD_VERSION).join(stored, "file_path", "left").where(is_newer)
+        new = materialize(new.select(*UPLOAD_VERSION), "new-uploads")
+        (first_id,) = new.agg(F.min("file_id")).first()
+        if first_id is None:
+            return
+        # The bound reaches the scan, which then skips the bytes of files that hold only older uploads.
+        batch = batch.where(F.col("file_id") >= first_id).join(broadcast_if_small(new), "file_id", "semi")
     records = materialize(workbooks.decode_sheets(batch, [CURRENT_SHEET]), "sheet-records")
     details = {header: kind for header, kind in CURRENT_LAYOUT.items() if not header.startswith(YEAR_PREFIX)}
     carried = ("file_path", *UPLOAD_VERSION, "sheet_row", workbooks.year_cells().alias("years"))

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from fundatlas.catalog import job
 from fundatlas.functions.amounts import row_amount, year_columns
-from fundatlas.functions.names import quoted
+from fundatlas.functions.names import columns_except, quoted
 from fundatlas.functions.values import within_tolerance
 from fundatlas.operators.reconcile import totalled_long_rows
 from fundatlas.operators.reshape import funded_rows
 from fundatlas.operators.revisions import (
+    LOG_COLUMNS,
+    ROWS_PER_RANGE,
     arrival_batches,
     as_unrevised,
+    history_changes,
     long_table_changes,
     portfolio_changes,
+    versions_at,
     winning_revisions,
 )
 from fundatlas.sources import tables
@@ -25,11 +29,16 @@ from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.workspace import fresh_folder
 
 
-def _portfolio_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def open_rows(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored table of portfolio rows, partitioned so that a few corrections touch little of it."""
+    return KeyedTable(spark, path, ["row_id"], keys_per_range=ROWS_PER_RANGE)
+
+
+def portfolio_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both tables with the same sheet columns, so that a year which only one of them has is not lost."""
     portfolio = tables.portfolio(spark, data_dir)
     revisions = tables.read_table(spark, data_dir, "portfolio_revisions")
-    sheet_columns = revisions.drop("revision_id", "change_type", "revised_at", "received_at").limit(0)
+    sheet_columns = revisions.drop(*LOG_COLUMNS).limit(0)
     return (
         portfolio.unionByName(sheet_columns, allowMissingColumns=True),
         revisions.unionByName(portfolio.limit(0), allowMissingColumns=True),
@@ -45,12 +54,33 @@ def merge_portfolio_revisions(
     Revisions are merged in ``batches`` by time of arrival. ``revision_id`` is null on untouched rows.
     """
     output_dir = output_dir or fresh_folder(spark, "merge_portfolio_revisions")
-    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
-    table = KeyedTable(spark, f"{output_dir}/portfolio", ["row_id"])
+    portfolio, revisions = portfolio_and_revisions(spark, data_dir)
+    table = open_rows(spark, f"{output_dir}/portfolio")
     table.overwrite(as_unrevised(portfolio), version=0)
     for batch in arrival_batches(revisions, batches):
-        table.replace(portfolio_changes(table.read(), batch))
-    return table.read().where("NOT deleted").drop("revised_at", "deleted")
+        table.replace(portfolio_changes(table.read(keys=batch), batch))
+    return table.read().where("NOT deleted").select(*map(quoted, portfolio.columns), "revision_id")
+
+
+@job
+def portfolio_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2, as_of: str | None = None
+) -> DataFrame:
+    """Every version of every row, valid from its edit until the next one, kept in the stored table ``history``.
+
+    The original row has no ``valid_from`` and the present one no ``valid_to``; a deletion leaves a gap.
+    With ``as_of``, such as 2018-08-01T00:00:00Z, only the portfolio as it then stood is returned.
+    """
+    output_dir = output_dir or fresh_folder(spark, "portfolio_history")
+    portfolio, revisions = portfolio_and_revisions(spark, data_dir)
+    table = open_rows(spark, f"{output_dir}/history")
+    table.overwrite(as_unrevised(portfolio).withColumn("valid_to", F.col("revised_at")), version=0)
+    for batch in arrival_batches(revisions, batches):
+        table.replace(history_changes(table.read(keys=batch), batch))
+    sheet_columns = map(quoted, columns_except(portfolio, ["row_id"]))
+    events = table.read().where("NOT deleted")
+    versions = events.selectExpr("row_id", "revision_id", "revised_at AS valid_from", "valid_to", *sheet_columns)
+    return versions if as_of is None else versions_at(versions, F.to_timestamp_ltz(F.lit(as_of)))
 
 
 @job
@@ -62,11 +92,11 @@ def refresh_long_table(
     ``carried`` names the sheet columns that the table keeps besides the mechanism and its money.
     """
     output_dir = output_dir or fresh_folder(spark, "refresh_long_table")
-    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
+    portfolio, revisions = portfolio_and_revisions(spark, data_dir)
     wide = portfolio.select("row_id", "im", "tec", *map(quoted, [*carried, *year_columns(portfolio)]))
-    table = KeyedTable(spark, f"{output_dir}/long", ["row_id"])
+    table = open_rows(spark, f"{output_dir}/long")
     table.overwrite(as_unrevised(totalled_long_rows(wide)), version=0)
-    table.replace(long_table_changes(table.read(), revisions, year_columns(revisions)))
+    table.replace(long_table_changes(table.read(), table.read(keys=revisions), revisions, year_columns(revisions)))
     columns = ("row_id", "fiscal_year", "im", "amount", "tec", "total_amt", "tec_diff", *map(quoted, carried))
     return table.read().where("NOT deleted").select(*columns)
 
@@ -74,7 +104,7 @@ def refresh_long_table(
 @job
 def discrepancy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which discrepancies the corrections closed, which they opened and which remain."""
-    portfolio, revisions = _portfolio_and_revisions(spark, data_dir)
+    portfolio, revisions = portfolio_and_revisions(spark, data_dir)
     years = year_columns(portfolio)
     winners = winning_revisions(revisions, ["row_id", "im", "tec", *years])
 

@@ -1,52 +1,71 @@
 """A Parquet table whose rows are replaced key by key without rewriting the rest."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundatlas.operators.joins import keyed_join
+from fundatlas.operators.skew import broadcast_if_small
 from fundatlas.sources.sinks import cached, write_table
 from fundatlas.workspace import matching_paths
 
+_RANGE = "key_range"
+
+_by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
+
 
 class KeyedTable:
-    """Numbered Parquet folders under ``path``, all with the same columns, written by one job at a time.
+    """Numbered Parquet folders under ``path``, written by one job at a time. Later ones may add columns.
 
     ``full-N`` holds the whole table at version N, and ``change-N`` only the keys that version N
     replaced. A folder counts once Spark has put ``_SUCCESS`` in it and is never touched again, so a job
     that stops halfway leaves the previous version readable. After ``max_changes`` changes the next
     version is written in full, which keeps reading cheap; folders before it may then be archived.
+
+    If the first key is a row number, ``keys_per_range`` partitions every folder by ranges of it. Only
+    the ranges that changes touch are then joined to them, and only those of wanted keys are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        keys_per_range: int | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
-        self._reader = spark.read
+        self._range = F.expr(f"nvl({self.keys[0]} DIV {keys_per_range}, 0)") if keys_per_range else None
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``. The first one is 0."""
         return version < self._next_version()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at a version, by default the newest. Later writes do not affect the result."""
-        folders = [self._location(*folder) for folder in self._folders(version)]
+    def read(self, version: int | None = None, *, keys: DataFrame | None = None) -> DataFrame:
+        """The table at a version, by default the newest, or only its rows for the ``keys`` of another table.
+
+        Later writes do not affect the result.
+        """
+        folders = [self._open(self._location(*folder)) for folder in self._folders(version)]
         if not folders:
             raise FileNotFoundError(f"No complete version of a table at {self.path}")
-        full = self._reader.parquet(folders[0])
-        self._reader = self._reader.schema(full.schema)
-        changes = [self._reader.parquet(path).withColumn("_order", F.lit(n)) for n, path in enumerate(folders[1:])]
+        if keys is not None:
+            is_wanted, wanted = self._touched_by(keys), broadcast_if_small(keys.select(*self.keys))
+            folders = [keyed_join(folder.where(is_wanted), wanted, self.keys, "semi") for folder in folders]
+            return self._newest(folders).drop(_RANGE)
+        full, *changes = folders
         if not changes:
-            return full
-        changed = reduce(DataFrame.union, changes)
-        untouched = keyed_join(full, changed, self.keys, "anti")
-        if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_order")))
-            changed = changed.withColumn("_order", age).where("_order = 1")
-        return untouched.union(changed.drop("_order"))
+            return full.drop(_RANGE)
+        replaced = reduce(DataFrame.union, (change.select(*self.keys) for change in changes))
+        is_touched = self._touched_by(replaced)
+        remaining = keyed_join(full.where(is_touched), broadcast_if_small(replaced), self.keys, "anti")
+        return reduce(_by_name, [full.where(~is_touched), remaining, self._newest(changes)]).drop(_RANGE)
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the next version with ``rows`` as its whole content.
@@ -64,7 +83,28 @@ class KeyedTable:
             self._store(rows, version, "change")
         else:
             with cached(rows):
-                self.overwrite(keyed_join(self.read(), rows, self.keys, "anti").unionByName(rows), version)
+                self.overwrite(_by_name(keyed_join(self.read(), rows, self.keys, "anti"), rows), version)
+
+    def _open(self, location: str) -> DataFrame:
+        if location not in self._opened:
+            self._opened[location] = self.spark.read.parquet(location)
+        folder = self._opened[location]
+        return folder if self._range is None else folder.where(F.col(_RANGE).isNotNull())
+
+    def _touched_by(self, rows: DataFrame) -> Column:
+        """Whether a stored row lies in the range of any of the keys of ``rows``."""
+        if self._range is None:
+            return F.lit(True)
+        ranges = ", ".join(str(number) for (number,) in rows.select(self._range).distinct().collect())
+        return F.expr(f"{_RANGE} IN ({ranges})" if ranges else "false")
+
+    def _newest(self, folders: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the last of the folders that has it."""
+        if len(folders) == 1:
+            return folders[0]
+        rows = reduce(_by_name, (folder.withColumn("_order", F.lit(order)) for order, folder in enumerate(folders)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_order")))
+        return rows.withColumn("_order", age).where("_order = 1").drop("_order")
 
     def _folders(self, up_to: int | None = None) -> list[tuple[int, str]]:
         """The ``(version, kind)`` of the last full folder and of the changes after it."""
@@ -85,4 +125,9 @@ class KeyedTable:
             version = self._next_version()
         elif self.has(version):
             return
-        write_table(rows, self._location(version, kind))
+        location, partition_by = self._location(version, kind), []
+        if self._range is not None:
+            # A row that is in no range keeps the schema of a folder that has no others.
+            blank = self.spark.range(0, 1, 1, 1).select(F.lit(None).cast("long").alias(_RANGE))
+            rows, partition_by = _by_name(rows.withColumn(_RANGE, self._range), blank), [_RANGE]
+        self._opened[location] = write_table(rows, location, partition_by)

@@ -8,7 +8,7 @@ from fundatlas.operators.locations import district_level
 from fundatlas.operators.skew import with_match_flag
 from fundatlas.sources import tables
 from fundatlas.sources.keyed_table import KeyedTable
-from fundatlas.streaming.runner import FILES_PER_BATCH, first_deliveries, keep_current, read_stream
+from fundatlas.streaming.runner import FILES_PER_BATCH, keep_current, read_stream
 from fundatlas.workspace import fresh_folder
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -32,7 +32,7 @@ def stream_location_alerts(
                       WHEN bool_or(known_code) THEN 'name_differs'
                       ELSE 'unknown_code' END"""
     alerts = (
-        first_deliveries(misfits, "revision_id")
+        misfits.dropDuplicates(["revision_id"])
         .groupBy(*keys)
         .agg(
             F.expr(problem).alias("problem"),
@@ -57,7 +57,7 @@ def stream_daily_revisions(
         f"unix_micros(received_at) - unix_micros(revised_at) > {_MICROSECONDS_PER_DAY} AS is_late",
     )
     days = (
-        first_deliveries(revisions, "revision_id")
+        revisions.dropDuplicates(["revision_id"])
         .groupBy("revised_day")
         .agg(
             F.count("*").alias("n_revisions"),

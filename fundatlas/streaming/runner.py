@@ -1,17 +1,14 @@
 """Reading the input tables as streams and running a stream to the end of its input."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fundatlas.functions.names import quoted
-from fundatlas.session import SHUFFLE_PARTITIONS, defaults, fixed_partitions, ship_with_tasks
+from fundatlas.session import SHUFFLE_PARTITIONS, defaults, fixed_partitions
 from fundatlas.sources.keyed_table import KeyedTable
 
-ship_with_tasks(__name__)
-
 _SHEET_FIELDS = """
     im string, province string, district string, kabkot_id bigint, granularity string, sector string,
     partner string, startdate timestamp_ntz, enddate timestamp_ntz, tec double, notes string
@@ -49,20 +46,6 @@ def read_stream(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once, however often and however late its row is delivered again.
-
-    Spark does not combine rows before this shuffle, so copies are first thinned out where they are
-    read; otherwise a flood of one row would land in one task.
-    """
-    return stream.mapInArrow(_distinct_in_batch, stream.schema).dropDuplicates([key])
-
-
 def run_to_end(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
     """Process all input that has arrived, resuming from the checkpoint in ``output_dir``."""
     # A query copies the session's settings when it starts, so they are not needed beyond that.

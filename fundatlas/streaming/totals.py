@@ -10,7 +10,8 @@ from fundatlas.operators.cleaning import blank_unfunded_cells
 from fundatlas.operators.locations import district_level
 from fundatlas.operators.reconcile import agreement_flag
 from fundatlas.operators.reshape import funded_rows, long_rows
-from fundatlas.operators.revisions import as_unrevised, portfolio_changes
+from fundatlas.operators.revisions import LOG_COLUMNS, as_unrevised, portfolio_changes
+from fundatlas.plans.revisions.corrections import open_rows, portfolio_and_revisions
 from fundatlas.sources import tables
 from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.sources.sinks import cached
@@ -73,22 +74,23 @@ def stream_revised_district_totals(
     Both tables are numbered by batch, which lets a replayed batch start from the same state.
     """
     output_dir = output_dir or fresh_folder(spark, "stream_revised_district_totals")
-    rows = KeyedTable(spark, f"{output_dir}/rows", ["row_id"])
+    rows = open_rows(spark, f"{output_dir}/rows")
     totals = KeyedTable(spark, f"{output_dir}/totals", ["kabkot_id", "fiscal_year"])
 
-    portfolio = tables.portfolio(spark, data_dir)
+    portfolio, _ = portfolio_and_revisions(spark, data_dir)
     years = year_columns(portfolio)
     placed = district_level(portfolio).select("row_id", "kabkot_id", "granularity", *map(quoted, years))
     rows.overwrite(as_unrevised(funded_rows(placed, years)), version=0)
     totals.overwrite(_summed(_contributions(rows.read(), +1)), version=0)
 
     def apply_batch(revisions: DataFrame, number: int) -> None:
-        before = rows.read(number)
+        before = rows.read(number, keys=revisions)
         with cached(portfolio_changes(before, revisions)) as revised:
             rows.replace(revised, version=number + 1)
             changes = _contributions(revised, +1).union(_contributions(before.join(revised, "row_id", "semi"), -1))
             totals.overwrite(_summed(totals.read(number).drop("amount").union(changes)), version=number + 1)
 
     stream = read_stream(spark, data_dir, "portfolio_revisions", files_per_batch, years)
+    stream = stream.select(*LOG_COLUMNS, *map(quoted, placed.columns))
     run_to_end(spark, stream.writeStream.foreachBatch(apply_batch), output_dir)
     return totals.read().select("kabkot_id", "fiscal_year", "n_rows", "amount")

@@ -14,6 +14,7 @@ from fundatlas.sources.keyed_table import KeyedTable
 from fundatlas.streaming.runner import STATE_SETTINGS
 from tests.support.files import HEADERS, coded_workbook
 from tests.support.results import assert_matches_sql, assert_same_rows, rows_of, stored_rows
+from tests.support.settings import ALWAYS_SHUFFLE, changed_settings
 from tests.support.tables import add_rows, at, frame
 
 JOBS = all_jobs()
@@ -23,12 +24,13 @@ def stop_at_write(patch, number: int) -> None:
     """Make a stored table's nth write stop halfway: some rows are on disk, but no mark of success."""
     writes = []
 
-    def write(df, path):
+    def write(df, path, partition_by):
         writes.append(path)
         if len(writes) == number:
-            df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+            unmarked = df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked.partitionBy(*partition_by).parquet(path)
             raise InterruptedError
-        return sinks.write_table(df, path)
+        return sinks.write_table(df, path, partition_by)
 
     patch.setattr(keyed_table, "write_table", write)
 
@@ -58,6 +60,22 @@ def test_a_stopped_write_leaves_the_previous_version_and_a_repeated_one_does_not
     assert (rows_of(table.read()), rows_of(table.read(0))) == ([(1, "new")], [(1, "old")])
 
 
+def test_a_few_changes_touch_only_their_ranges_and_shuffle_nothing(spark, output_dir, capsys):
+    table = KeyedTable(spark, output_dir, ["id"], keys_per_range=1000)
+    table.overwrite(spark.range(10_000).selectExpr("id", "'old' AS text"))
+    batch = spark.range(3000, 3010).selectExpr("id", "'new' AS text")
+    table.replace(batch)
+    with changed_settings(spark, ALWAYS_SHUFFLE):
+        table.read().explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert_same_rows(table.read().groupBy("text").count(), [("old", 9990), ("new", 10)])
+
+    # Deliberately corrupted: reading any other range would now fail.
+    for part in Path(output_dir).glob("full-*/key_range=[!3]/part-*"):
+        part.write_bytes(b"unreadable")
+    assert_same_rows(table.read(keys=spark.range(3009, 3011)), [(3009, "new"), (3010, "old")])
+
+
 def test_arrival_batches_cover_the_log_once(spark):
     log = frame(spark, "n int, received_at timestamp", *((hour, at(hour)) for hour in (0, 1, 5, 9, 9)))
     assert [[row[0] for row in rows_of(batch)] for batch in arrival_batches(log, 3)] == [[0, 1], [5], [9, 9]]
@@ -67,6 +85,7 @@ def test_arrival_batches_cover_the_log_once(spark):
     ("name", "arriving", "failing_write"),
     [
         ("merge_portfolio_revisions", "portfolio_revisions", 2),
+        ("portfolio_history", "portfolio_revisions", 2),
         ("refresh_long_table", "portfolio_revisions", 1),
         ("stream_revised_district_totals", "portfolio_revisions", 2),
         ("stream_location_alerts", "portfolio_revisions", 1),
@@ -97,13 +116,36 @@ def test_late_input_and_a_stop_change_nothing(
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
-def test_a_year_that_only_the_revisions_have_is_kept(spark, data_dir):
-    add_rows(data_dir, "portfolio", [{"row_id": number, "im": "A", "fy14": 1.0} for number in (1, 2)])
+def test_a_year_that_only_a_later_file_has_is_kept(spark, data_dir):
+    add_rows(data_dir, "portfolio", [{"row_id": 1, "im": "A", "fy14": 1.0}])
+    later = frame(spark, "row_id long, im string, fy20 double", (2, "A", 900.0))
+    later.write.mode("append").parquet(f"{data_dir}/portfolio.parquet")
+    long = JOBS["portfolio_long"](spark, data_dir).select("fiscal_year", "amount", "total_amt")
+    assert_same_rows(long, [("fy14", 1.0, 901.0), ("fy20", 900.0, 901.0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("merge_portfolio_revisions", ["row_id", "fy14", "fy20"], [(1, 1.0, None), (2, None, 5.0)]),
+        ("portfolio_history", ["revision_id", "fy20"], [(None, None), (None, None), (1, None), (2, 5.0)]),
+        ("refresh_long_table", ["row_id", "fiscal_year", "total_amt"], [(1, "fy14", 6.0), (2, "fy20", 6.0)]),
+        ("stream_revised_district_totals", ["fiscal_year", "amount"], [("fy14", 1.0), ("fy20", 5.0)]),
+    ],
+)
+def test_a_year_that_only_later_revisions_have_is_kept(spark, data_dir, output_dir, name, columns, expected):
+    row = {"im": "A", "granularity": "District", "fy14": 1.0}
+    add_rows(data_dir, "portfolio", [{"row_id": number, **row} for number in (1, 2)])
+    first = {"revision_id": 1, "row_id": 2, "change_type": "upsert", "revised_at": at(0), "received_at": at(0)}
+    JOBS[name](spark, add_rows(data_dir, "portfolio_revisions", [{**first, **row}]), output_dir)
+
     log = "revision_id long, row_id long, change_type string, revised_at timestamp, received_at timestamp"
-    revisions = frame(spark, f"{log}, im string, fy20 double", (1, 2, "upsert", at(0), at(0), "A", 5.0))
-    revisions.write.parquet(f"{data_dir}/portfolio_revisions.parquet")
-    refreshed = JOBS["refresh_long_table"](spark, data_dir).select("row_id", "fiscal_year", "total_amt")
-    assert_same_rows(refreshed, [(1, "fy14", 6.0), (2, "fy20", 6.0)])
+    later = (2, 2, "upsert", at(1), at(1), "A", "District", 5.0)
+    revisions = frame(spark, f"{log}, im string, granularity string, fy20 double", later)
+    revisions.write.mode("append").parquet(f"{data_dir}/portfolio_revisions.parquet")
+    resumed = JOBS[name](spark, data_dir, output_dir)
+    assert_same_rows(resumed.select(*columns), expected)
+    assert_same_rows(resumed, rows_of(JOBS[name](spark, data_dir)))
 
 
 def sheet(*mechanisms: str) -> bytes:
