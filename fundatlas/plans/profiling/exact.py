@@ -49,3 +49,15 @@ def profile_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of every value of each column that has at most 20 distinct values."""
     return profile.value_shares(_sheet_columns(spark, data_dir))
+
+
+@job
+def legacy_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric column of the older portfolio described, with how far the current values have moved from it.
+
+    ``drift`` is the largest gap between the shares of older and of current values up to any number.
+    """
+    older = tables.legacy_portfolio(spark, data_dir)
+    described = profile.distributions(older).drop("indicator_sum")
+    moved = profile.drift(older, tables.portfolio(spark, data_dir))
+    return described.join(moved, "column_name", "left").fillna(0, ["n_current"])
