@@ -1,10 +1,10 @@
 """Linking the older portfolio's rows to their successors in the current one.
 
 Rows are reduced to *profiles*: their comparable fields in a form that forgives spelling and rounding.
-Two profiles become a candidate when some subset of fields singles out exactly one on each side.
-Finding those takes one aggregation, so an umbrella mechanism's rows are never paired with each other.
-Candidates are then scored on all fields, and the mutually best ones are linked. Each pass works on what
-the earlier ones left, where fewer fields are enough to single a row out.
+Profiles that agree on some subset of fields form a block. Within a block they are put in order of their
+money, and each older one is a candidate with the current ones near it. That is every pair of a small
+block, and a number in proportion to the size of a large one. Candidates are scored on all fields and the
+best ones are linked. Each pass works on what the earlier ones left, until one adds no link.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,8 @@ from fundatlas.functions.text import plain_form, sorted_letters
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
-from fundatlas.operators.skew import lookup, with_match_flag
+from fundatlas.operators.skew import lookup, spread_small, with_group_aggregates, with_match_flag
+from fundatlas.sources.sinks import run_together
 from fundatlas.workspace import materialize
 
 # How much agreement on each field counts towards a link's score, and the score that a link needs.
@@ -31,6 +32,11 @@ MIN_SCORE = 0.65
 # Names that are more edits apart than this, letter order aside, are different names.
 _MAX_SLIPS = 3
 
+# In one pass, a profile is compared with this many on either side of it in a block.
+NEIGHBOURS = 6
+# A larger block is split by the size of its amounts, the more finely the larger it is.
+PROFILES_PER_SLICE = 4096
+
 _LOCATED = ("mechanism", "province", "district")
 _NAMES = {"mechanism": "im", "province": "province", "district": "_district", "sector": "sector"}
 
@@ -42,9 +48,26 @@ def _keys(*subsets: Sequence[str]) -> Column:
 
 
 def _under_strict_keys(profiles: DataFrame) -> DataFrame:
-    """Each profile under the keys that an unchanged row keeps, however exactly its start was recorded."""
-    starts = (["start_date"], ["start_year"], [])
-    return profiles.withColumn("key", F.explode(_keys(*([*_LOCATED, "sector", "amounts", *start] for start in starts))))
+    """Each profile under the key that an unchanged row keeps, however exactly its start was recorded."""
+    return profiles.withColumn("key", _keys([*_LOCATED, "sector", "amounts"])[0])
+
+
+def _spelling_keys(profiles: DataFrame) -> DataFrame:
+    """Per distinct ``_place``, the hashes that it shares with another spelling of its district.
+
+    Spellings that are one slip apart become equal when one letter, or none, is dropped from each.
+    """
+    shortened = "xxhash64(province, overlay(district PLACING '' FROM letter FOR 1))"
+    entries = f"explode(array_distinct(transform(sequence(1, length(district) + 1), letter -> {shortened})))"
+    return (
+        profiles.select("_place", "_profile.province", "_profile.district")
+        .distinct()
+        .selectExpr("_place", f"{entries} AS entry")
+        .withColumn("n_places", F.count("*").over(Window.partitionBy("entry")))
+        .where("n_places > 1")
+        .groupBy("_place")
+        .agg(F.collect_list("entry").alias("_spellings"))
+    )
 
 
 def _under_loose_keys(profiles: DataFrame, n_years: int) -> DataFrame:
@@ -60,18 +83,14 @@ def _under_loose_keys(profiles: DataFrame, n_years: int) -> DataFrame:
         ["mechanism", "province"],
         ["mechanism", "district"],
     )
-    # Spellings that are one slip apart become equal when one letter, or none, is dropped from each.
-    shortened = "overlay(_profile.district PLACING '' FROM place FOR 1)"
-    respelt_district = F.expr(
-        f"""array_distinct(transform(sequence(1, coalesce(length(_profile.district), 0) + 1),
-                                     place -> xxhash64(_profile.mechanism, _profile.province, {shortened})))"""
-    )
+    respelt_district = F.expr("transform(nvl(_spellings, array()), entry -> xxhash64(_profile.mechanism, entry))")
     funding = ["province", "district", "sector", "amounts"]
     respelt_mechanism = _keys(funding, [*funding, "start_date"])
 
     # Most current mechanisms have no older row left to link, and so need no keys that name them.
-    named = profiles.withColumn("_name", F.xxhash64("_profile.mechanism"))
-    sought = with_match_flag(named, named.where("is_old"), "_name", "_sought")
+    place = F.xxhash64("_profile.province", "_profile.district")
+    named = profiles.withColumns({"_name": F.xxhash64("_profile.mechanism"), "_place": place})
+    sought = with_match_flag(lookup(named, _spelling_keys(named), "_place"), named.where("is_old"), "_name", "_sought")
     keys = F.when(F.col("_sought"), F.concat(respelt_mechanism, within_mechanism, respelt_district))
     return sought.withColumn("key", F.explode(keys.otherwise(respelt_mechanism)))
 
@@ -123,27 +142,67 @@ def _score() -> Column:
     return F.when(contradicts, 0.0).otherwise(F.round(weighted, 6))
 
 
-def _link_pass(profiles: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The links that one pass finds among the profiles of both sides, given each under its keys."""
+def _two_sided_blocks(keyed: DataFrame) -> DataFrame:
+    """The members of the blocks that have profiles of both sheets, with each block's size."""
+    sized = with_group_aggregates(
+        keyed.select("key", "is_old", "_id", "money"), ["key"], size=F.count("*"), n_old=F.count_if("is_old")
+    )
+    return sized.where("n_old > 0 AND n_old < size").drop("n_old")
+
+
+def _scored_candidates(profiles: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of near neighbours in any block, with their scores."""
+    fineness = F.floor(F.col("size") / PROFILES_PER_SLICE)
+    own_slice = F.floor(fineness * F.log1p(F.abs("money")))
+    # Slices overlap, so that no border parts a profile from its neighbours.
+    slices = F.sequence(own_slice, own_slice + F.least(fineness, F.lit(1)))
+    in_order = Window.partitionBy("key", "slice").orderBy("money", "_id", "is_old")
+    nearby = F.collect_list(F.when(~F.col("is_old"), F.col("_id"))).over(in_order.rowsBetween(-NEIGHBOURS, NEIGHBOURS))
     candidates = (
-        keyed.groupBy("key")
-        .agg(
-            F.count("*").alias("n"),
-            F.expr("min(_id) FILTER (WHERE is_old) AS old_id"),
-            F.expr("min(_id) FILTER (WHERE NOT is_old) AS new_id"),
-        )
-        .where("n = 2 AND old_id IS NOT NULL AND new_id IS NOT NULL")
-        .select("old_id", "new_id")
+        blocks.withColumn("slice", F.explode(slices))
+        .withColumn("nearby", nearby)
+        .where("is_old")
+        .selectExpr("_id AS old_id", "explode(nearby) AS new_id")
         .distinct()
     )
     old = profiles.where("is_old").selectExpr("_id AS old_id", "_profile AS old", "n_rows AS n_linked")
-    new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_rows")
-    links = candidates.join(new, "new_id").join(old, "old_id").withColumn("score", _score()).drop("old", "new")
-    # A profile has at most one candidate per key, so these windows are small.
-    for side in ("old_id", "new_id"):
-        place = F.row_number().over(Window.partitionBy(side).orderBy(F.desc("score"), "row_id", "old_id"))
-        links = links.withColumn("place", place).where("place = 1").drop("place")
-    return links.where(F.col("score") >= MIN_SCORE)
+    new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_rows", "room")
+    return candidates.join(new, "new_id").join(old, "old_id").withColumn("score", _score()).drop("old", "new")
+
+
+def _ask(candidates: DataFrame) -> DataFrame:
+    """Each older profile asks for its best candidate, which takes the best who ask while it has ``room``.
+
+    Gives the pairs that are thus ``linked``, and those whose two sides are both still free. A profile has
+    a bounded number of neighbours per key, so these windows are small.
+    """
+    of_old, of_new = Window.partitionBy("old_id"), Window.partitionBy("new_id")
+    best_first, is_fit = [F.desc("score"), "row_id", "old_id"], F.col("score") >= MIN_SCORE
+    asks = is_fit & (F.row_number().over(of_old.orderBy(*best_first)) == 1)
+    ahead = F.sum("asked").over(of_new.orderBy(*best_first)) - F.col("asked")
+    answered = candidates.withColumn("asked", F.when(asks, F.col("n_linked")).otherwise(0)).withColumns(
+        {"linked": (F.col("asked") > 0) & (ahead < F.col("room")), "room": F.col("room") - F.sum("asked").over(of_new)}
+    )
+    is_free = is_fit & (F.col("room") > 0) & ~F.bool_or("linked").over(of_old)
+    return materialize(answered.withColumn("free", is_free).where("linked OR free").drop("asked", "free"), "row-links")
+
+
+def _choose_links(candidates: DataFrame) -> DataFrame:
+    """Let the profiles that were turned down ask again until none has a candidate left."""
+    chosen = []
+    while not chosen or not candidates.isEmpty():
+        answered = _ask(candidates)
+        chosen.append(answered.where("linked"))
+        candidates = answered.where("NOT linked")
+    return reduce(DataFrame.unionByName, chosen)
+
+
+def _still_open(profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """The older profiles without a link, and the current ones that have more rows than were linked to them."""
+    sides = links.selectExpr("stack(2, true, old_id, false, new_id) AS (is_old, _id)", "n_linked")
+    used = sides.groupBy("is_old", "_id").agg(F.sum("n_linked").alias("used"))
+    remaining = profiles.join(used, ["is_old", "_id"], "left").withColumn("room", F.expr("room - nvl(used, 0)"))
+    return materialize(remaining.where("room > 0").drop("used"), "row-profiles")
 
 
 def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> DataFrame:
@@ -151,15 +210,21 @@ def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> Da
     sides = old_rows.selectExpr("true AS is_old", "_id", "_profile", "bigint(NULL) AS row_id").union(
         new_rows.selectExpr("false", "_id", "_profile", "row_id")
     )
+    money = "aggregate(_profile.amounts, 0D, (total, amount) -> total + amount) AS money"
     equal_rows = sides.groupBy("is_old", "_id", "_profile")
     profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
-    profiles, found = materialize(profiles, "row-profiles"), []
-    for under_keys in (_under_strict_keys, partial(_under_loose_keys, n_years=n_years)):
-        found.append(materialize(_link_pass(profiles, under_keys(profiles)), "row-links"))
-        # A current profile stays in play while it has more rows than were linked to it.
-        settled = "stack(2, true, old_id, false, IF(n_linked >= n_rows, new_id, NULL)) AS (is_old, _id)"
-        profiles = profiles.join(found[-1].selectExpr(settled), ["is_old", "_id"], "anti")
-    links = reduce(DataFrame.union, found)
+    profiles = materialize(profiles.selectExpr("*", "n_rows AS room", money), "row-profiles")
+
+    found = [_ask(_scored_candidates(profiles, _two_sided_blocks(_under_strict_keys(profiles)))).where("linked")]
+    profiles = _still_open(profiles, found[-1])
+    blocks = materialize(_two_sided_blocks(_under_loose_keys(profiles, n_years)), "link-blocks")
+    # In a smaller block one pass scores every pair. In a larger one, links bring others within reach.
+    crowded = blocks.where(F.col("size") > NEIGHBOURS + 1)
+    while not (added := _choose_links(_scored_candidates(profiles, blocks))).isEmpty():
+        found.append(added)
+        profiles = _still_open(profiles.join(crowded, ["is_old", "_id"], "semi"), added)
+        blocks = _two_sided_blocks(crowded.join(profiles, ["is_old", "_id"], "semi"))
+    links = reduce(DataFrame.unionByName, found)
     return links.selectExpr("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
 
 
@@ -185,11 +250,13 @@ def link_rows(legacy: DataFrame, current: DataFrame, recodes: DataFrame) -> Data
     years = shared_years(current, legacy)
     recodes = recodes.select(*PLACE, F.col("final_district").alias("_district"))
     start = start_date_parts(F.col("startdate"))
-    numbered = legacy.withColumn("_number", F.monotonically_increasing_id())
+    numbered = spread_small(legacy.withColumn("_number", F.monotonically_increasing_id()))
     old_rows = _with_profile(numbered, recodes, years, start["start_year"], start["start_date"])
-    new_rows = _with_profile(current, recodes, years, F.year("startdate"), F.col("startdate").cast("date"))
-    old_rows = materialize(old_rows, "old-rows")
-    new_rows = materialize(new_rows.select("row_id", "_id", "_profile"), "new-rows")
+    compared = spread_small(current.select("row_id", "im", *PLACE, "sector", "startdate", *map(quoted, years)))
+    new_rows = _with_profile(compared, recodes, years, F.year("startdate"), F.col("startdate").cast("date"))
+    sheets = {"old-rows": old_rows, "new-rows": new_rows.select("row_id", "_id", "_profile")}
+    writes = {label: partial(materialize, rows, label) for label, rows in sheets.items()}
+    old_rows, new_rows = run_together(legacy.sparkSession, writes).values()
 
     linked = lookup(old_rows.drop("_profile"), _link_profiles(old_rows, new_rows, len(years)), "_id")
-    return _pair_off(linked, new_rows).drop("_id", "_number", "new_id")
+    return _pair_off(materialize(linked, "linked-rows"), new_rows).drop("_id", "_number", "new_id")

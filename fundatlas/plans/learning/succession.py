@@ -12,7 +12,7 @@ from fundatlas.sources import tables
 def link_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every older row with the ``row_id`` of its successor, despite changed spellings, dates and amounts.
 
-    ``row_id`` is null for a row that was dropped or cannot be told from its neighbours. ``score`` runs up
+    ``row_id`` is null for a row that was dropped or has changed beyond recognition. ``score`` runs up
     to 1 for a row that did not change.
     """
     recodes = resolved_recodes(tables.read_table(spark, data_dir, "district_recodes"))
