@@ -2,14 +2,13 @@
 
 A logistic regression on accepted and rejected recodes weighs several kinds of likeness between a
 spelling and a name. Districts that were renamed look like nothing on the map, so the matcher also
-keeps one alias per boundary name, taken from the accepted recodes.
+keeps every former name that the accepted recodes support, as an alias.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +21,12 @@ from fundatlas.operators.skew import lookup, with_group_aggregates
 from fundatlas.sources.sinks import write_each
 from fundatlas.workspace import materialize
 
-# The weights that apply until there are this many verdicts of each kind to learn from.
+# The weights before any verdict, and how firmly they hold: the precision of a normal prior around them.
 PRIOR_WEIGHTS = {"intercept": -9.0, "spelling": 8.0, "letters": 4.0, "contained": 0.5, "same_province": 1.5}
-MIN_VERDICTS = 10
+PRIOR_PRECISION = 1.0
 
 _FEATURES = [name for name in PRIOR_WEIGHTS if name != "intercept"]
-_REGULARIZATION = 0.01
+_MAX_STEPS = 1000
 
 # An accepted spelling that is less like its name than this is another name and not a slip.
 _ALIAS_LIKENESS = 0.6
@@ -54,35 +53,47 @@ def _likeness(forms: Column, provinces: Column) -> dict[str, Column]:
 
 
 def _fit_weights(examples: DataFrame) -> dict[str, float]:
-    """Fit the regression on counts of equal examples, whose number the coarse features bound."""
+    """The most probable weights, given the prior and however many verdicts there are.
+
+    Spark counts the equal examples. With features rounded to two digits there are under 100,000 counts.
+    """
     coarse = [F.round(name, 2).alias(name) for name in _FEATURES]
-    counts = materialize(examples.groupBy("accepted", *coarse).count(), "verdict-counts")
-    verdicts = counts.selectExpr(*(f"sum(count) FILTER (WHERE accepted = {kind})" for kind in (True, False))).first()
-    if min(count or 0 for count in verdicts) < MIN_VERDICTS:
-        return PRIOR_WEIGHTS
+    counts = examples.groupBy(F.col("accepted").cast("double").alias("label"), *coarse).count()
     # Nearly all proposals stay within the province, which would make it look irrelevant. But a name that
     # was rejected there would have been rejected from any other province too.
-    implied = counts.where("NOT accepted AND same_province = 1").withColumn("same_province", F.lit(0.0))
-    training = counts.union(implied).select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("accepted").cast("double").alias("label"), "count"
-    )
-    model = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4).fit(training)
-    # The last digits depend on the order of distributed sums; without them predictions are repeatable.
-    fitted = [round(float(weight), 3) for weight in (model.intercept, *model.coefficients)]
-    return dict(zip(PRIOR_WEIGHTS, fitted))
+    implied = counts.where("label = 0 AND same_province = 1").withColumn("same_province", F.lit(0.0))
+    rows = counts.union(implied).select("label", "count", F.lit(1.0), *_FEATURES).collect()
+    labels, repeats, *columns = np.array(sorted(rows)).reshape(-1, 2 + len(PRIOR_WEIGHTS)).T
+    features, prior = np.array(columns), np.array(list(PRIOR_WEIGHTS.values()))
+
+    # The log loss never curves by more than a quarter, so steps by that bound cannot overshoot.
+    curvature = (features * repeats) @ features.T / 4 + PRIOR_PRECISION * np.eye(len(prior))
+    weights = prior
+    for _ in range(_MAX_STEPS):
+        errors = labels - (1 + np.tanh(weights @ features / 2)) / 2
+        step = np.linalg.solve(curvature, features @ (repeats * errors) - PRIOR_PRECISION * (weights - prior))
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return dict(zip(PRIOR_WEIGHTS, weights.round(4).tolist()))
 
 
 def _aliases(examples: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each name's most used accepted spelling among those unlike it, as a gazetteer entry.
+    """The former names of each boundary name, as gazetteer entries.
 
-    A single verdict may be mistaken, so a second accepted spelling must resemble the alias.
+    They are the accepted spellings that are unlike the name. A single verdict may be mistaken, so each
+    spelling votes for the most used one that is a slip away from it, and an alias needs two votes.
     """
     unlike = examples.where(F.col("accepted") & (F.greatest("spelling", "letters") < _ALIAS_LIKENESS))
-    unlike = unlike.select(*PLACE, "new_district", "provinces", "_typed").distinct()
-    most_used = F.max_by("_typed", F.struct("n_rows", "district"))
+    unlike = keyed_join(unlike.select(*PLACE, "new_district", "provinces", "_typed").distinct(), usage, PLACE)
+    # Spellings that are a slip apart have the same letters once one, or none, is dropped from each.
+    shortened = "overlay(_typed.letters PLACING '' FROM place FOR 1)"
+    entries = F.explode(F.expr(f"transform(sequence(1, length(_typed.letters) + 1), place -> {shortened})"))
+    most_used = F.max(F.struct("n_rows", "_typed"))
     return (
-        with_group_aggregates(keyed_join(unlike, usage, PLACE), ["new_district"], alias=most_used)
-        .where(edit_similarity(F.col("_typed.plain"), F.col("alias.plain")) >= _ALIAS_LIKENESS)
+        with_group_aggregates(unlike.withColumn("entry", entries), ["new_district", "entry"], usual=most_used)
+        .groupBy(*PLACE, "new_district", "provinces")
+        .agg(F.max("usual")["_typed"].alias("alias"))
         .groupBy("new_district", "provinces", "alias")
         .count()
         .where("count > 1")
@@ -130,14 +141,22 @@ class DistrictMatcher:
         The confidence is the best name's odds against those of the runner-up and of neither being right.
         """
 
-        def rank(entry: Column) -> Column:
-            likeness = _likeness(entry["forms"], entry["provinces"])
-            log_odds = sum((likeness[name] * self.weights[name] for name in _FEATURES), self.weights["intercept"])
-            return F.struct((-log_odds).alias("doubt"), entry["kabkot"].alias("kabkot"))
-
-        ranked = best_candidates(_as_queries(places), self.gazetteer, rank, count=2)
-        first, second = F.get("best", 0), F.get("best", 1)
-        rival = F.when(second["kabkot"] != first["kabkot"], F.exp(first["doubt"] - second["doubt"])).otherwise(0)
-        confidence = F.coalesce(1 / (1 + F.exp(first["doubt"]) + rival), F.lit(0.0))
-        predicted = ranked.withColumns({"predicted_kabkot": first["kabkot"], "confidence": confidence})
-        return predicted.drop("_typed", "_province", "best")
+        def doubt(likeness: dict[str, Column]) -> Column:
+            return -sum((likeness[name] * self.weights[name] for name in _FEATURES), self.weights["intercept"])
+
+        def least_doubt(length: Column) -> Column:
+            own = F.length("_typed.plain")
+            ceiling = 1 - F.abs(own - length) / F.greatest(own, length, F.lit(1))
+            highest = {"spelling": ceiling, "letters": ceiling, "contained": F.lit(1.0), "same_province": F.lit(1.0)}
+            return doubt({name: highest[name] if self.weights[name] > 0 else F.lit(0.0) for name in _FEATURES})
+
+        names = self.gazetteer.withColumn("length", F.length("forms.plain"))
+        cost = doubt(_likeness(F.col("forms"), F.col("provinces")))
+        ranked = best_candidates(_as_queries(places), names, cost, least_doubt, count=2, tie_breakers=["kabkot"])
+        best = F.sort_array(F.collect_list(F.struct("place", "cost", "kabkot")))
+        first, second = F.get(best, 0), F.get(best, 1)
+        rival = F.when(second["kabkot"] != first["kabkot"], F.exp(first["cost"] - second["cost"])).otherwise(0)
+        predicted = ranked.groupBy(*places.columns).agg(
+            first["kabkot"].alias("predicted_kabkot"), (1 / (1 + F.exp(first["cost"]) + rival)).alias("confidence")
+        )
+        return keyed_join(places, predicted, places.columns).fillna(0.0, ["confidence"])

@@ -54,16 +54,18 @@ def closest_names(places: DataFrame, crosswalk: DataFrame, count: int = 3) -> Da
         drop_missing(crosswalk, "kabkot")
         .groupBy("kabkot")
         .agg(F.upper("kabkot").alias("capitals"), F.sort_array(F.collect_set("provinsi")).alias("provinces"))
+        .withColumn("length", F.length("capitals"))
     )
-
-    def closeness(name: Column) -> Column:
-        return F.struct(
-            F.levenshtein("_capitals", name["capitals"]).alias("distance"),
-            (~F.array_contains(name["provinces"], F.col("province")).eqNullSafe(True)).alias("elsewhere"),
-            name["kabkot"].alias("candidate"),
-        )
-
-    ranked = best_candidates(places.select(*PLACE, F.upper("district").alias("_capitals")), names, closeness, count)
-    return ranked.selectExpr(*PLACE, "posexplode(best) AS (index, name)").selectExpr(
-        *PLACE, "index + 1 AS place", "name.candidate", "name.distance", "NOT name.elsewhere AS same_province"
+    queries = places.select(*PLACE, F.col("province").alias("_province"), F.upper("district").alias("_capitals"))
+    same_province = F.array_contains("provinces", F.col("province")).eqNullSafe(True)
+    closest = best_candidates(
+        queries,
+        names,
+        cost=F.levenshtein("_capitals", "capitals"),
+        least_cost=lambda length: F.abs(F.length("_capitals") - length),
+        count=count,
+        tie_breakers=[~same_province, "kabkot"],
+    )
+    return closest.withColumn("same_province", same_province).selectExpr(
+        *PLACE, "place", "kabkot AS candidate", "cost AS distance", "same_province"
     )

@@ -11,9 +11,6 @@ from fundatlas.operators.skew import lookup, with_group_aggregates
 from fundatlas.session import fixed_partitions
 from fundatlas.workspace import materialize
 
-# How many candidates travel together as one array.
-CANDIDATES_PER_BLOCK = 5000
-
 _WITHOUT_CHARACTER = "CASE WHEN place = 0 THEN text ELSE overlay(text PLACING '' FROM place FOR 1) END"
 
 
@@ -83,23 +80,27 @@ def spelling_clusters(spellings: DataFrame, name: str, scope: Sequence[str] = ()
 
 
 def best_candidates(
-    queries: DataFrame, candidates: DataFrame, rank: Callable[[Column], Column], count: int
+    queries: DataFrame,
+    names: DataFrame,
+    cost: Column,
+    least_cost: Callable[[Column], Column],
+    count: int,
+    tie_breakers: Sequence[Column | str],
 ) -> DataFrame:
-    """Append ``best``: for each distinct query, the ``count`` lowest values of ``rank`` over all candidates.
+    """For each distinct query, its ``count`` cheapest names: the columns of both, ``cost`` and ``place``.
 
-    ``rank`` gets one candidate as a struct, may use the query's columns, and gives a struct that sorts
-    best first. The answer is exact however poor the best candidate is, so no index could skip any.
-    Candidates travel to the queries in blocks of bounded size and each query keeps only its best of a
-    block, so no table of pairs arises. This suits a gazetteer, which does not grow with the queries.
+    Queries have a ``_province``; names have ``provinces`` and a ``length``. The names of the query's own
+    province set the cost to beat. Of the others, only those are scored whose length allows that, going by
+    ``least_cost``. So the answer is exact however poor the best name is.
     """
-    n_blocks = max(1, math.ceil(candidates.count() / CANDIDATES_PER_BLOCK))
-    blocks = candidates.groupBy(F.pmod(F.hash(*candidates.columns), F.lit(n_blocks)).alias("_block")).agg(
-        F.collect_list(F.struct(*candidates.columns)).alias("_candidates")
-    )
-    visits = _spread(queries).withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-
-    def lowest(ranks: Column) -> Column:
-        return F.slice(F.sort_array(ranks), 1, count)
-
-    per_block = lookup(visits, blocks, "_block").withColumn("best", lowest(F.transform("_candidates", rank)))
-    return per_block.groupBy(*queries.columns).agg(lowest(F.flatten(F.collect_list("best"))).alias("best"))
+    names = materialize(names, "names")
+    lengths = F.lit(sorted(length for (length,) in names.select("length").distinct().collect())).cast("array<int>")
+    nearby = lookup(queries, names.withColumn("_province", F.explode("provinces")), "_province", nulls_match=False)
+    costs = F.sort_array(F.collect_list(F.when(F.col("length").isNotNull(), cost.cast("double"))))
+    bounded = nearby.groupBy(*queries.columns).agg(F.coalesce(F.get(costs, count - 1), F.lit(math.inf)).alias("_limit"))
+
+    within_reach = F.filter(lengths, lambda length: least_cost(length) <= F.col("_limit"))
+    rivals = lookup(_spread(bounded).withColumn("length", F.explode(within_reach)), names, "length", "inner")
+    place = F.row_number().over(Window.partitionBy(*queries.columns).orderBy("cost", *tie_breakers))
+    ranked = rivals.withColumn("cost", cost).where("cost <= _limit").withColumn("place", place)
+    return ranked.where(F.col("place") <= count).drop("_limit")

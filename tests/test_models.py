@@ -7,7 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.ml import PipelineModel
 
-from fundatlas.models.district_matcher import DistrictMatcher
+from fundatlas.models import linkage
+from fundatlas.models.district_matcher import PRIOR_WEIGHTS, DistrictMatcher
 from fundatlas.models.levels import with_predicted_level
 from fundatlas.plans.learning.oddities import amount_anomaly_scores
 from fundatlas.plans.learning.predictions import learned_district_matcher, learned_level_imputation
@@ -73,14 +74,25 @@ def test_a_saved_matcher_knows_former_names_but_ignores_a_lone_mistake(spark, ou
         spark, "provinsi string, kabkot string", *(("ALDA", name) for name in ("PIRAMO", "KAURIN", "SELUVA"))
     )
     recodes = [("OLDHAVEN", "PIRAMO"), ("OLDHAVN", "PIRAMO"), ("KAURINN", "SELUVA")]
+    recodes += [("WESTGUT", "PIRAMO"), ("WESTGTU", "PIRAMO")]
     schema = "province string, district string, new_district string, accepted boolean"
     verdicts = frame(spark, schema, *(("ALDA", *recode, True) for recode in recodes))
     DistrictMatcher.fit(
         verdicts, crosswalk, verdicts.selectExpr("province", "district", "1 AS n_rows")
     ).save(output_dir)
-    places = frame(spark, "province string, district string", ("ALDA", "Old Havenn"), (None, "KAURINN"))
+    typed = [("ALDA", "Old Havenn"), ("ALDA", "West Gut"), (None, "KAURINN")]
+    places = frame(spark, "province string, district string", *typed)
     predicted = DistrictMatcher.load(spark, output_dir).predict(places).select("district", "predicted_kabkot")
-    assert_same_rows(predicted, [("Old Havenn", "PIRAMO"), ("KAURINN", "KAURIN")])
+    assert_same_rows(predicted, [("Old Havenn", "PIRAMO"), ("West Gut", "PIRAMO"), ("KAURINN", "KAURIN")])
+
+
+def test_even_one_verdict_moves_the_matchers_weights(spark):
+    crosswalk = frame(spark, "provinsi string, kabkot string", ("ALDA", "PIRAMO"))
+    schema = "province string, district string, new_district string, accepted boolean, n_rows long"
+    rejected = frame(spark, schema, ("ALDA", "PIRAMA", "PIRAMO", False, 1))
+    usage = rejected.select("province", "district", "n_rows")
+    assert DistrictMatcher.fit(rejected.limit(0), crosswalk, usage).weights == PRIOR_WEIGHTS
+    assert DistrictMatcher.fit(rejected, crosswalk, usage).weights["spelling"] < PRIOR_WEIGHTS["spelling"]
 
 
 def test_planted_wrong_units_rank_first(spark, data_dir, output_dir):
@@ -149,3 +161,32 @@ def test_a_chain_of_recodes_links_a_renamed_district(spark, data_dir):
     recodes = [(1, "ALDA", "OLDHAVN", "OLDHAVEN", True, at(0)), (2, "ALDA", "OLDHAVEN", "PIRAMO", True, at(0))]
     links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", recodes)).select("district", "row_id")
     assert_same_rows(links, [("OLDHAVN", 1), ("OLDHAVN", 1), ("SELUVA", None)])
+
+
+def rows_in_one_place(amounts) -> list[dict]:
+    place = {"im": "Wells", "province": "ALDA", "district": "PIRA"}
+    return [{"row_id": n, "tec": n, **place, **dict(zip(YEARS[1:], own))} for n, own in enumerate(amounts)]
+
+
+def test_a_place_that_is_listed_twice_links_both_rows(spark, data_dir):
+    add_rows(data_dir, "portfolio_legacy", rows_in_one_place([(100, 200, 310, 410), (5000, 6000, 7100, 8100)]))
+    add_rows(data_dir, "portfolio", rows_in_one_place([(100, 200, 300, 400), (5000, 6000, 7000, 8000)]))
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert_same_rows(links.select("tec", "row_id", "score"), [(0.0, 0, 0.875), (1.0, 1, 0.875)])
+
+
+def test_a_block_of_ten_thousand_rows_links_without_all_pairs(spark, data_dir, monkeypatch):
+    current = [(100.0 * n, 7.0 * n, 3.0 * n, 11.0 * n) for n in range(1, 10_001)]
+    add_rows(data_dir, "portfolio", rows_in_one_place(current))
+    add_rows(data_dir, "portfolio_legacy", rows_in_one_place((a, b, c + 5, d + 5) for a, b, c, d in current))
+    sizes, store = [], linkage.materialize
+
+    def measured(df, label):
+        stored = store(df, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(linkage, "materialize", measured)
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert links.where("row_id = tec").count() == 10_000
+    assert max(sizes) < 30 * 10_000

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from fundatlas.operators import graph, similarity
+from fundatlas.operators import graph
 from fundatlas.plans.recoding.clusters import district_spelling_clusters, mechanism_name_clusters
 from fundatlas.plans.recoding.districts import recode_suggestions
 from tests.support.results import assert_same_rows, csv_records, edit_distance, rows_of, stored_rows
@@ -77,9 +77,10 @@ def test_mechanism_clusters_miss_no_link(spark, data_dir):
     assert_same_rows(mechanism_name_clusters(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("folder", "block_size"), [("small_dir", 5000), ("awkward_dir", 2)])
-def test_suggestions_are_the_closest_of_all_names(spark, request, output_dir, monkeypatch, folder, block_size):
-    monkeypatch.setattr(similarity, "CANDIDATES_PER_BLOCK", block_size)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_suggestions_are_the_closest_of_all_names(spark, request, output_dir, folder):
+    if folder == "awkward_dir":
+        request.getfixturevalue("nothing_is_small")
     folder = request.getfixturevalue(folder)
     known = {(row["provinsi"], row["kabkot"]) for row in stored_rows(f"{folder}/legacy_boundaries.parquet")}
     names = {name for _, name in known} - {None}
