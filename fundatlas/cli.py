@@ -50,9 +50,9 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show or write its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default one of the catalog, and show or write its result."""
+    jobs = jobs or all_jobs()
     chosen = build_parser(jobs).parse_args(arguments)
     options = {}
     for parameter in _own_parameters(jobs[chosen.job]):

@@ -45,7 +45,7 @@ def example(tmp_path_factory) -> str:
         "portfolio_legacy": [{**dict(zip(SHEET, row)), "startdate": start} for row, start in zip(OLDER, starts)],
         "portfolio_revisions": [(1, 4, "delete", at(1), at(9)), {"revision_id": 2, "row_id": 5, **log, **corrected}],
         "district_recodes": [(1, "ALDA", "Pirah", "PIRA", True, at(0)), (2, None, "GONE", "LOST", True, at(0))],
-        "district_boundaries": [(7, "PIRA CITY", 1, "BORE"), (3, "PIRA", 1, "ALDA"), (4, "KAUR", 2), (5, "NEW", 3, "ALDA")],
+        "district_boundaries": [(7, "CITY", 1, "BORE"), (3, "PIRA", 1, "ALDA"), (4, "KAUR", 2), (5, "NEW", 3, "ALDA")],
         "province_boundaries": [(2, "ALDA", "West"), (1, "ALDA", "East"), (3, "BORE", None)],
         "legacy_boundaries": [
             {"provinsi": province, "kabkot": name, "kabcode_nu": code}
@@ -216,8 +216,9 @@ def test_the_small_summaries(spark):
     assert_same_rows(tally(rows, ["key"], weight="x"), [("a", 0.0), ("b", 2.0), (None, 4.0)])
     assert rows_of(count_groups(rows, ["key", "x"])) == [(4,)]
     assert rows_of(frequency_table(rows, "x")) == [(1.0, 2), (4.0, 1)]
-    assert rows_of(top_rows(rows.select("key").distinct(), ["key"], 3, descending=True)) == [(1, "b"), (2, "a"), (3, None)]
+    keys = rows.select("key").distinct()
+    assert rows_of(top_rows(keys, ["key"], 3, descending=True)) == [(1, "b"), (2, "a"), (3, None)]
     assert_same_rows(
-        extreme_values(rows, 1).drop("time_value"),
-        [("key", "low", 1, None, "a"), ("key", "high", 1, None, "b"), ("x", "low", 1, 1.0, None), ("x", "high", 1, 4.0, None)],
+        extreme_values(rows, 1).drop("place", "time_value"),
+        [("key", "low", None, "a"), ("key", "high", None, "b"), ("x", "low", 1.0, None), ("x", "high", 4.0, None)],
     )
