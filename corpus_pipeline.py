@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given. Each result is stored as Parquet before the next stage reads
 it, so lost executors cost no more than the stage in hand.
+
+Every stage reads whole texts, however long, and makes an empty table of an empty one. All but the last
+hand on any further columns unchanged, whatever they are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +25,20 @@ _SCRATCH = "_stage_"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with."""
+    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with.
+
+    Null and empty texts go, as do those without a letter and those that two languages tie for. A null
+    ``lang`` teaches nothing, but its document is judged like any other. Repeated rows share their verdict.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, and the documents that had nothing else."""
+    """Delete the blocks of lines that an earlier document has, and the documents that had nothing else.
+
+    ``n_chars`` is renewed where a text changed. Null and empty texts and rows without an id stay as they
+    are. Rows that tie on their id, such as repeated ones, take nothing from each other.
+    """
     is_edited = F.col(f"{_SCRATCH}n_removed_lines") > 0
     return (
         remove_copied_blocks(docs, prefix=_SCRATCH)
@@ -38,17 +49,29 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of copies and near copies."""
+    """Keep the first document of each class of copies and near copies.
+
+    Of repeated rows one stays. A tie on the id goes by the digest of the text, and a null id comes last.
+    Null and empty texts are copies of nothing and all stay.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample and shuffle, so that each source's share goes by the square root of its size."""
+    """Resample and shuffle, so that each source's share goes by the square root of its size.
+
+    A document's copies keep its id. A null source is a source of its own, null and empty texts are drawn
+    like any other, and repeated rows get equal counts.
+    """
     return mix_sources(docs, repetition_rates(docs), prefix=_SCRATCH).select(*map(column, docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece its ids, their checksum and a place in a sequence of 1,024 tokens."""
+    """Tokenize, and give every piece its ids, their checksum and a place in a sequence of 1,024 tokens.
+
+    Each row is a document, also if it is repeated or has no id. A null or empty text is just the end token.
+    Pieces of equal length take their places in the order of a hash.
+    """
     return place_pieces(cut_documents(docs).withColumn("ids_crc32", F.crc32("token_ids")))
 
 
