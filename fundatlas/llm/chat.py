@@ -95,7 +95,8 @@ def _rendered(template: ChatTemplate) -> list[Column]:
 
     texts = F.transform("turns", lambda turn: F.concat(opening(turn), turn.text, F.lit(template.after_text)))
     no_spans = F.struct(F.lit(0), F.array()).cast("struct<end: long, spans: array<struct<start: long, end: long>>>")
-    return [F.array_join(texts, "").alias("text"), F.aggregate("turns", no_spans, add_span).spans.alias("trained_spans")]
+    spans = F.aggregate("turns", no_spans, add_span).spans
+    return [F.array_join(texts, "").alias("text"), spans.alias("trained_spans")]
 
 
 def format_conversations(

@@ -101,8 +101,9 @@ def _inverted(estimates: DataFrame, resolutions: Sequence[float]) -> DataFrame:
                     WHEN {col} = k THEN -value / {pivot}
                     ELSE value - {in_pivot_col} * {in_pivot_row} / {pivot} END),
                 'log', swept.log + ln({pivot})))"""
-    inverse = estimates.withColumn("inverse", F.expr(gauss_jordan))
-    return inverse.selectExpr("* EXCEPT (covariance, inverse)", "inverse.cells precision", "inverse.log log_determinant")
+    return estimates.withColumn("inverse", F.expr(gauss_jordan)).selectExpr(
+        "* EXCEPT (covariance, inverse)", "inverse.cells AS precision", "inverse.log AS log_determinant"
+    )
 
 
 def _estimates(sums: DataFrame, resolutions: Sequence[float], share: float) -> DataFrame:
@@ -119,9 +120,8 @@ def _starts(points: DataFrame, resolutions: Sequence[float]) -> DataFrame:
     size = len(resolutions)
     quartiles = [F.expr(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000) AS q_{i}") for i in range(size)]
     medians = ", ".join(f"q_{i}[1]" for i in range(size))
-    spreads = ", ".join(
-        f"pow((q_{i}[2] - q_{i}[0]) / {_QUARTILE_GAP}D, 2)" if i == j else "0D" for i, j in product(range(size), repeat=2)
-    )
+    variances = [f"pow((q_{i}[2] - q_{i}[0]) / {_QUARTILE_GAP}D, 2)" for i in range(size)]
+    spreads = ", ".join(variances[i] if i == j else "0D" for i, j in product(range(size), repeat=2))
     mean, covariance = _mean_and_covariance(size)
     both = f"stack(2, 'mean', {mean}, {covariance}, 'median', array({medians}), array({spreads}))"
     summaries = points.groupBy("group").agg(*_summed(size), *quartiles)

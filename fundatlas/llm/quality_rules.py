@@ -54,10 +54,11 @@ def _covered_words(windows: Column) -> Column:
 def _word_counts(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
     windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    repeated = F.when(F.size(words) > WINDOW_WORDS, evaluated_once(windows, _covered_words)).otherwise(0)
     return F.struct(
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
-        F.when(F.size(words) > WINDOW_WORDS, evaluated_once(windows, _covered_words)).otherwise(0).alias("n_repeat_words"),
+        repeated.alias("n_repeat_words"),
     )
 
 
@@ -77,7 +78,7 @@ def _text_counts(texts: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
     )
-    flat = materialize(counted, "text-counts").select("doc_id", "group", "words.*", "lines.*", "n_symbols", "n_capitals")
+    flat = materialize(counted, "text-counts").select("*", "words.*", "lines.*").drop("words", "lines")
     return flat.select("doc_id", "group", *(F.col(name).cast("long") for name in flat.columns[2:]))
 
 

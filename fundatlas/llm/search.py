@@ -167,7 +167,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, *, exclude_own: bool = T
     n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
 
     blocks = index.withColumn("group", _each_of(n_groups))
-    asked = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups))).withColumn("shard", _each_of(n_shards))
+    asked = queries.withColumn("group", F.pmod(F.hash("vec_id"), F.lit(n_groups)))
+    asked = asked.withColumn("shard", _each_of(n_shards))
     hits = (
         blocks.groupBy("shard", "group")
         .cogroup(asked.groupBy("shard", "group"))

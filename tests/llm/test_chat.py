@@ -25,7 +25,7 @@ def test_only_maximal_conversations_stay(spark, turns_per_part):
     log = [(conv_id, number, *turn) for conv_id, talk in enumerate(talks) for number, turn in enumerate(talk)]
     pick.shuffle(log)
     expected = [
-        (talks.index(talk), start // turns_per_part, talks.count(talk), "".join(f"{role}:{text};" for role, text in part))
+        (talks.index(talk), start // turns_per_part, talks.count(talk), "".join(f"{a}:{b};" for a, b in part))
         for talk in set(talks)
         if not any(len(other) > len(talk) and other[: len(talk)] == talk for other in talks)
         for start in range(0, len(talk), turns_per_part)
@@ -45,9 +45,9 @@ def test_rendering_marks_the_replies(spark):
 
 def test_odd_rows(spark):
     long = "word " * 200_000
-    log = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (1, 7, "user", long), (None, 0, "user", "x")]
+    log = [(1, None, "user", "last"), (1, 0, None, None), (1, 0, None, None), (1, 7, "user", long)]
     log += [(2, 0, "a", "tied"), (2, 0, "b", "tied"), (3, 0, "b", "tied"), (3, 0, "a", "tied")]
-    log += [(4, 0, "a:", "b"), (5, 0, "a", ":b")]
+    log += [(4, 0, "a:", "b"), (5, 0, "a", ":b"), (None, 0, "user", "x")]
     rendered = format_conversations(with_clashing_columns(frame(spark, TURNS, *log)), BRIEF)
     rows = sorted(rows_of(rendered.select("conv_id", "n_turns", "n_copies", "text")))
     assert [row[:3] for row in rows] == [(1, 3, 1), (2, 2, 2), (4, 1, 1), (5, 1, 1)]

@@ -91,7 +91,8 @@ def test_odd_rows(spark):
     chain = [" ".join(f"w{word}" for word in range(size + 4)) for size in (64, 80, 100, 126)]
     long = prose(pick, 60_000)
     rows = [*enumerate([*ODD_TEXTS * 2, *chain, long, edited(pick, long, 50), f"{long[:9000]} {prose(pick, 9000)}"])]
-    rows += [(90, "twice over"), (90, "twice over"), (90, "same id, other text"), (None, "twice\nover"), (None, "alone")]
+    rows += [(90, "twice over"), (90, "twice over"), (90, "same id, other text")]
+    rows += [(None, "twice\nover"), (None, "alone")]
     docs, expected = with_clashing_columns(documents(spark, rows)), every_pair(rows)
     assert [row[1:] for row in expected[16:20]] == [(16, 1), (16, 2), (16, 1), (19, 0)]
     assert_same_rows(jaccard_classes(docs), expected)

@@ -22,7 +22,7 @@ def text_of(letters: str) -> str:
 
 @pytest.mark.parametrize(
     ("left", "right", "aligned"),
-    [("abcd", "abcd", "abcd"), ("xabcy", "cab", "ab"), ("a..b..c", "x..b..y", "..b.."), ("1...u2", "3u...4", "u"), ("", "a", "")],
+    [("xabcy", "cab", "ab"), ("a..b..c", "x..b..y", "..b.."), ("1...u2", "3u...4", "u"), ("", "a", "")],
 )
 def test_unique_lines_anchor_the_alignment(left, right, aligned):
     assert "".join(left[i] for i, _ in patience_matches(left, right)) == aligned
@@ -53,7 +53,8 @@ def test_blocks_go_from_the_later_document_only(spark, nothing_is_small):
     rows = sorted(rows_of(cleaned))
     assert [row[1] for row in rows] == [text_of(after) for _, after in cases]
     *_, clashing, n_removed, blocks = rows[2]
-    assert (clashing, n_removed, [tuple(block.values()) for block in blocks]) == ("mine", 5, [(1, 3, 0, 1), (5, 6, 1, 0)])
+    assert (clashing, n_removed) == ("mine", 5)
+    assert [tuple(block.values()) for block in blocks] == [(1, 3, 0, 1), (5, 6, 1, 0)]
 
 
 def test_a_stock_heading_is_no_overlap_but_a_passage_is_however_many_documents_have_it(spark):

@@ -77,7 +77,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, ids_of):
         for doc_id, start, length, *_, sequence_id, offset in rows_of(placed)
     ]
     whole = [(doc_id, ids_of(text)) for doc_id, text in rows]
-    assert_same_rows(found, [(doc_id, at, ids[at : at + 100]) for doc_id, ids in whole for at in range(0, len(ids), 100)])
+    expected = [(doc_id, at, ids[at : at + 100]) for doc_id, ids in whole for at in range(0, len(ids), 100)]
+    assert_same_rows(found, expected)
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):

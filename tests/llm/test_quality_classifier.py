@@ -65,8 +65,9 @@ def test_odd_rows_and_whole_texts(spark):
     junk_after_a_good_start = f"{prose(pick, 2000)} {prose(pick, 60_000).replace(' ', '### ')}"
     texts = [*taught, *ODD_TEXTS, (98, prose(pick, 62_000)), (99, junk_after_a_good_start), *[(None, taught[1])] * 2]
     docs = with_clashing_columns(documents(spark, texts))
-    labels = frame(spark, LABELS, *((number, number % 2) for number in range(40)), (1, 1), (40, None), (None, 0), (777, 1))
-    rows = rows_of(score_quality(docs, train_quality_model(docs, labels, metadata=["n_chars"])).select("doc_id", "score"))
+    labels = [*((number, number % 2) for number in range(40)), (1, 1), (40, None), (None, 0), (777, 1)]
+    model = train_quality_model(docs, frame(spark, LABELS, *labels), metadata=["n_chars"])
+    rows = rows_of(score_quality(docs, model).select("doc_id", "score"))
     scores = dict(rows)
     assert len(rows) == len(texts) and all(0 <= score <= 1 for score in scores.values())
     assert scores[40] == scores[41] and scores[None] == pytest.approx(scores[1])

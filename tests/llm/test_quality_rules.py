@@ -73,6 +73,7 @@ def test_sample_documents(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(f"{sample_dir}/documents.parquet")}
     good = {row["doc_id"] for row in stored_rows(f"{sample_dir}/labels.parquet") if row["quality"]}
     verdicts = rows_of(quality_verdicts(spark, sample_dir))
-    assert_same_rows([row[:7] for row in verdicts], [(doc_id, *counted_directly(text)) for doc_id, text in texts.items()])
+    expected = [(doc_id, *counted_directly(text)) for doc_id, text in texts.items()]
+    assert_same_rows([row[:7] for row in verdicts], expected)
     judged = [kept for doc_id, *_, failed, kept, _ in verdicts if doc_id in good and not failed]
     assert sum(judged) / len(judged) >= 0.99

@@ -39,7 +39,7 @@ def test_ties_repeats_uneven_lengths_and_large_weights_over_many_shards(spark, m
 
 
 def test_blocks_whose_bound_is_too_low_are_never_scored(spark):
-    topics = [(vec_id, [100 + vec_id % 7 if term == vec_id // 100 else 1 for term in range(10)]) for vec_id in range(1000)]
+    topics = [(n, [100 + n % 7 if term == n // 100 else 1 for term in range(10)]) for n in range(1000)]
     blocks = build_block_index(frame(spark, VECTORS, *topics), block_size=10).toArrow()
     shard = Shard(blocks, pa.chunked_array([[topics[450][1]]]))
     ids, scores, n_scored = shard.search(shard.queries[0], 5, 450)
