@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
 from fundatlas.llm.arrays import text_slices, whole_groups
+from fundatlas.llm.batches import in_small_batches
 from fundatlas.llm.columns import stow, unstow
 from fundatlas.llm.forest import Search, by_tile, candidate_pairs, search_forest, shingle_hashes, tree_labels
 from fundatlas.operators.graph import connected_components, lowest_connected
 from fundatlas.operators.joins import keyed_join
-from fundatlas.operators.skew import broadcast_if_small, lookup, spread_small, with_group_aggregates
+from fundatlas.operators.skew import broadcast_if_small, lookup, with_group_aggregates
 from fundatlas.session import ship_with_tasks
 from fundatlas.workspace import materialize
 
@@ -117,7 +118,7 @@ def _classes(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
     if not (0 < similarity.threshold <= 1 and 0 < similarity.recall < 1 and similarity.shingle_words > 0):
         raise ValueError(f"{similarity} needs a threshold in (0, 1], a recall in (0, 1) and a word per shingle")
     corpus = stow(docs, **_identity(doc_id, text), text=column(text).cast("string")).drop("row")
-    signed = spread_small(corpus).mapInArrow(
+    signed = in_small_batches(corpus).mapInArrow(
         lambda batches: _sign(batches, similarity), "doc_id long, digest binary, n_shingles long, labels array<long>"
     )
     signed = materialize(signed, "signatures")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
 from fundatlas.llm.arrays import Ragged, binary_array, sparse_counts, text_slices
+from fundatlas.llm.batches import in_small_batches
 from fundatlas.llm.columns import stow, unstow
-from fundatlas.operators.skew import spread_small
 from fundatlas.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -117,7 +117,7 @@ def train_language_model(
     n_docs = np.array(list(sizes.values()))
     known = pa.table({"label": list(sizes), "language": np.arange(n_languages), "n_docs": n_docs})
     cells = (
-        spread_small(labelled)
+        in_small_batches(labelled)
         .join(F.broadcast(docs.sparkSession.createDataFrame(known)), "label")
         .where(F.pmod("draw", "n_docs") < examples_per_language)
         .select("language", "text")
@@ -166,7 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
     language. Ties go to the first language by name. Repeated rows all stay, an empty table stays empty,
     and other columns pass through unless they have the name of an output.
     """
-    scored = stow(spread_small(docs), guess=_prediction(docs, model, text))
+    scored = stow(in_small_batches(docs), guess=_prediction(docs, model, text))
     return unstow(scored, {"lang_pred": F.col("guess.lang_pred"), "score": F.col("guess.score")})
 
 
@@ -180,5 +180,5 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (by default, any but ``und``)."""
     wanted = [name for name in model.languages if name != UNDETERMINED] if languages is None else list(languages)
-    scored = stow(spread_small(docs), guess=_prediction(docs, model, text))
+    scored = stow(in_small_batches(docs), guess=_prediction(docs, model, text))
     return unstow(scored.where(F.col("guess.lang_pred").isin(wanted) & (F.col("guess.score") >= min_score)), {})

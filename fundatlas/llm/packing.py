@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
 from fundatlas.llm.arrays import Ragged, binary_array, offsets_of, ranges
+from fundatlas.llm.batches import in_small_batches
 from fundatlas.llm.columns import stow, unstow
 from fundatlas.llm.tokens import shared_encoder
-from fundatlas.operators.skew import spread_small
 from fundatlas.session import ship_with_tasks
 from fundatlas.workspace import materialize
 
@@ -69,7 +69,7 @@ def cut_documents(
 
     texts = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").alias("text"))
     fields = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-    return spread_small(texts).mapInArrow(cut, fields)
+    return in_small_batches(texts).mapInArrow(cut, fields)
 
 
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter[int]:

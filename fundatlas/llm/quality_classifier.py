@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from fundatlas.functions.names import column
 from fundatlas.llm.arrays import Ragged, offsets_of, ranges, sparse_counts, text_slices, word_hashes
-from fundatlas.operators.skew import broadcast_if_small, spread_small
+from fundatlas.llm.batches import in_small_batches
+from fundatlas.operators.skew import broadcast_if_small
 from fundatlas.session import ship_with_tasks
 from fundatlas.workspace import materialize
 
@@ -218,7 +219,7 @@ def train_quality_model(
         .limit(max_examples)
     )
     examples = (
-        spread_small(corpus)
+        in_small_batches(corpus)
         .join(broadcast_if_small(materialize(chosen, "chosen-labels")), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text", "tags")
         .mapInArrow(_describe_examples, "draw long, label double, features array<int>, values array<float>")
@@ -251,4 +252,4 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
     # The mark keeps Spark from copying the call into filters, which would score each text twice.
     score = predict_quality.asNondeterministic()(column(text).cast("string"), _tags(docs, model.metadata))
-    return spread_small(docs).withColumn("score", score)
+    return in_small_batches(docs).withColumn("score", score)
