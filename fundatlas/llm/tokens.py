@@ -10,6 +10,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ ship_with_tasks(__name__)
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker remembers at most this many fragments, none of them longer than this.
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 250_000
 MAX_REMEMBERED_BYTES = 32
 
 _SLICE_BYTES = 1 << 21
@@ -82,7 +83,8 @@ class TextEncoder:
 
     def _ids_of(self, fragments: list[bytes]) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED:
-            self._known.clear()
+            # The fragments that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
         ids = list(map(self._known.get, fragments))
         unknown = [index for index, found in enumerate(ids) if found is None]
         for start in range(0, len(unknown), _FRAGMENTS_PER_CALL):
