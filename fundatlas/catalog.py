@@ -33,5 +33,8 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """The DuckDB statement that gives the same rows as a job, if one lies beside the job's module."""
-    statement = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{function.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
