@@ -1,14 +1,15 @@
 """A MinHash LSH forest that proposes the texts whose word shingles may be similar.
 
 In each tree, a text's label is eight MinHash values of one byte each. Sorted by label, a tree's leaves
-are a prefix trie: a branch is a run of neighbours. The search starts at the full depth and shortens the
-prefixes until the similarities that it meets show that the target recall is reached.
+are a prefix trie: a branch is a run of neighbours. How often neighbours match shows how similar the
+corpus's texts are. Starting from the full depth, the prefixes are shortened until links like those would
+be found with the target recall.
 
 Pairs never become rows. A branch is cut into tiles of bounded size, and tasks go through a tile's pairs
 as arrays. A pair that meets in several trees belongs to the first of them, so it is seen exactly once.
 """
 
-import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
@@ -105,24 +106,41 @@ def _prefixes(labels: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _matched_leaves(batches: Iterator[pa.RecordBatch], least_depth: int) -> Iterator[pa.RecordBatch]:
-    """Sorted leaves with the longest prefix that each shares with a neighbour, unless that is too short."""
+    """The sorted leaves that share ``least_depth`` values or more with a neighbour.
+
+    ``matched`` is the longest such prefix, and ``successor`` the next leaf's text if that is such a neighbour.
+    """
     for batch in filter(len, batches):
         labels = batch["label"].to_numpy()
         shared = sum(_prefixes(labels[1:] ^ labels[:-1], depth) == 0 for depth in range(1, FULL_DEPTH + 1))
+        successors = pa.array(np.roll(batch["text_id"], -1), mask=np.append(shared < least_depth, True))
         # A leaf at the edge of a batch may have an equal neighbour beyond it.
-        shared = np.concatenate([[FULL_DEPTH], shared, [FULL_DEPTH]])
-        matched = np.maximum(shared[1:], shared[:-1])
-        yield batch.append_column("matched", pa.array(matched)).filter(pa.array(matched >= least_depth))
+        matched = np.maximum(np.append(shared, FULL_DEPTH), np.append(FULL_DEPTH, shared))
+        leaves = batch.append_column("matched", pa.array(matched)).append_column("successor", successors)
+        yield leaves.filter(pa.array(matched >= least_depth))
 
 
 def _grow_tries(texts: DataFrame, least_depth: int) -> DataFrame:
     leaves = texts.select(F.posexplode("labels").alias("tree", "label"), "text_id", "n_shingles")
     tries = leaves.orderBy("tree", "label", "text_id").mapInArrow(
-        lambda batches: _matched_leaves(batches, least_depth), f"{leaves.schema.toDDL()}, matched long"
+        lambda batches: _matched_leaves(batches, least_depth), f"{leaves.schema.toDDL()}, matched long, successor long"
     )
     return materialize(tries, "tries")
 
 
+def _similarities_met(tries: DataFrame, least_depth: int, threshold: float, n_trees: int) -> Counter[float]:
+    """How many pairs of neighbours have each similarity, going by the number of trees in which they match.
+
+    Within a larger group, two texts are not neighbours whenever they match. That understates their
+    similarity, which can only make the prefixes shorter than they need be.
+    """
+    ends, met = ("text_id", "successor"), Counter()
+    pairs = tries.where("successor IS NOT NULL").groupBy(F.least(*ends), F.greatest(*ends))
+    for n_matches, n_pairs in pairs.agg(F.count("*").alias("n_matches")).groupBy("n_matches").count().collect():
+        met[min(max((n_matches / n_trees) ** (1 / least_depth), threshold), 1)] += n_pairs
+    return met
+
+
 def _tiles(tries: DataFrame, depth: int) -> DataFrame:
     """The texts of every branch at ``depth``, as ``tile``, ``side``, ``tree`` and ``text_id``."""
     prefix = F.shiftright("label", 8 * (FULL_DEPTH - depth)).alias("prefix")
@@ -137,6 +155,8 @@ def _tiles(tries: DataFrame, depth: int) -> DataFrame:
     own, other = F.pmod(F.xxhash64("text_id"), "n_chunks"), F.col("other_chunk")
     return (
         branches.where("size > 1")
+        # One shuffle serves this aggregation and the join to the labels.
+        .repartition("text_id")
         # Of branches with the same members, only that of the first tree can own a pair.
         .groupBy("text_id", "members", n_chunks.alias("n_chunks"))
         .agg(F.min("tree").alias("tree"))
@@ -155,8 +175,8 @@ def by_tile(members: DataFrame) -> DataFrame:
     return members.repartition(fixed_partitions(members.sparkSession), "tile").sortWithinPartitions("tile", "side")
 
 
-def candidate_pairs(tiles: pa.RecordBatch, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The candidates that whole tiles own, some at a time: both rows, and their number of equal MinHash values."""
+def candidate_pairs(tiles: pa.RecordBatch, search: Search) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates that whole tiles own, some at a time, as the numbers of both rows."""
     tile, side, tree = (tiles[name].to_numpy() for name in ("tile", "side", "tree"))
     labels = tiles["labels"].flatten().to_numpy().reshape(len(tiles), -1)
     prefixes, digits = np.ascontiguousarray(_prefixes(labels, search.depth).T), labels.view(np.uint8)
@@ -169,47 +189,31 @@ def candidate_pairs(tiles: pa.RecordBatch, search: Search) -> Iterator[tuple[np.
         for earlier in range(tree[run].max()):
             owned = (tree[left] <= earlier) | (prefixes[earlier][left] != prefixes[earlier][right])
             left, right = left[owned], right[owned]
-        agreement = (digits[left] == digits[right]).sum(axis=1)
-        plausible = agreement >= search.min_agreement
-        yield left[plausible], right[plausible], agreement[plausible]
+        plausible = (digits[left] == digits[right]).sum(axis=1) >= search.min_agreement
+        yield left[plausible], right[plausible]
 
 
 def _with_candidates(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """The members of tiles that have a candidate there, with the agreement of the weakest one."""
-    none = np.iinfo(np.int64).max
+    """The members of tiles that have a candidate there."""
     for tiles in whole_groups(batches, "tile", _LEAVES_AT_ONCE):
-        weakest = np.full(len(tiles), none)
-        for left, right, agreement in candidate_pairs(tiles, search):
-            np.minimum.at(weakest, left, agreement)
-            np.minimum.at(weakest, right, agreement)
-        members = tiles.select(["tile", "side", "tree", "text_id"]).append_column("weakest", pa.array(weakest))
-        yield members.filter(pa.array(weakest != none))
-
-
-def _search_at(texts: DataFrame, tries: DataFrame, search: Search) -> DataFrame:
-    members = by_tile(_tiles(tries, search.depth).join(texts.select("text_id", "labels"), "text_id")).mapInArrow(
-        lambda batches: _with_candidates(batches, search), "tile long, side int, tree int, text_id long, weakest long"
-    )
-    return materialize(members, "tiles")
+        has_candidate = np.zeros(len(tiles), bool)
+        for left, right in candidate_pairs(tiles, search):
+            has_candidate[left] = has_candidate[right] = True
+        yield tiles.filter(pa.array(has_candidate))
 
 
 def search_forest(texts: DataFrame, threshold: float, recall: float, n_trees: int) -> tuple[DataFrame, Search]:
-    """The tile members that have candidates, and the search that found them.
+    """The tile members that have candidates, with all columns of their texts, and the search that found them.
 
-    ``texts`` is a stored table of ``text_id``, ``n_shingles`` and ``labels``. Recall is judged on the
-    weakest candidate of every text, so that the many close pairs of one large group do not end the search.
+    ``texts`` is a stored table with ``text_id``, ``n_shingles`` and ``labels``.
     """
-    n_values = n_trees * FULL_DEPTH
     least_depth = depth_for_recall({}, FULL_DEPTH, threshold, recall, n_trees)
     tries = _grow_tries(texts, least_depth)
-    search = Search(FULL_DEPTH, _least_agreement(threshold, n_values, (1 - recall) / 100))
-    while True:
-        members = _search_at(texts, tries, search)
-        if search.depth == least_depth:
-            return members, search
-        similarity = F.greatest(F.min("weakest") / n_values, F.lit(threshold)).alias("similarity")
-        met = dict(members.groupBy("text_id").agg(similarity).groupBy("similarity").count().collect())
-        depth = depth_for_recall(met, search.depth, threshold, recall, n_trees)
-        if depth >= search.depth:
-            return members, search
-        search = search._replace(depth=depth)
+    met = _similarities_met(tries, least_depth, threshold, n_trees)
+    search = Search(
+        depth=depth_for_recall(met, least_depth, threshold, recall, n_trees),
+        min_agreement=_least_agreement(threshold, n_trees * FULL_DEPTH, risk=(1 - recall) / 100),
+    )
+    members = by_tile(_tiles(tries, search.depth).join(texts, "text_id"))
+    wanted = members.mapInArrow(lambda batches: _with_candidates(batches, search), members.schema)
+    return materialize(wanted, "tiles"), search

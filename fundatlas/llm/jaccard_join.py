@@ -81,7 +81,7 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity, search: S
             shingles = shingle_hashes(texts, similarity.shingle_words)
             for own in map(np.sort, np.split(shingles.values, shingles.offsets[1:-1])):
                 sets.append(own[np.append(True, own[1:] != own[:-1])])
-        left, right, _ = map(np.concatenate, zip(*candidate_pairs(tiles, search)))
+        left, right = map(np.concatenate, zip(*candidate_pairs(tiles, search)))
         tile = tiles["tile"].to_numpy()[left]
         cuts = np.flatnonzero(tile[1:] != tile[:-1]) + 1
         shared = np.concatenate([overlaps(sets, *pairs) for pairs in zip(np.split(left, cuts), np.split(right, cuts))])
@@ -103,11 +103,11 @@ def _identity(doc_id: str, text: str) -> dict[str, Column]:
 
 def _links(corpus: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verify the forest's candidates among the distinct ``texts``. Only texts with a candidate are fetched."""
-    members, search = search_forest(texts, similarity.threshold, similarity.recall, similarity.n_trees)
+    signatures = texts.select("text_id", "n_shingles", "labels", "copies")
+    members, search = search_forest(signatures, similarity.threshold, similarity.recall, similarity.n_trees)
     wanted = materialize(texts.select(*_DOCUMENT, "text_id").join(members, "text_id", "semi"), "candidates")
     fetched = keyed_join(corpus, broadcast_if_small(wanted), _DOCUMENT, "inner").select("text_id", "text")
-    tiles = members.join(texts.select("text_id", "copies", "labels"), "text_id")
-    links = by_tile(tiles.join(fetched.dropDuplicates(["text_id"]), "text_id")).mapInArrow(
+    links = by_tile(members.join(fetched.dropDuplicates(["text_id"]), "text_id")).mapInArrow(
         lambda batches: _verify(batches, similarity, search), "text_id long, root long, n_links long"
     )
     return materialize(links, "links")
