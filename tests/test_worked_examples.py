@@ -45,7 +45,12 @@ def example(tmp_path_factory) -> str:
         "portfolio_legacy": [{**dict(zip(SHEET, row)), "startdate": start} for row, start in zip(OLDER, starts)],
         "portfolio_revisions": [(1, 4, "delete", at(1), at(9)), {"revision_id": 2, "row_id": 5, **log, **corrected}],
         "district_recodes": [(1, "ALDA", "Pirah", "PIRA", True, at(0)), (2, None, "GONE", "LOST", True, at(0))],
-        "district_boundaries": [(7, "CITY", 1, "BORE"), (3, "PIRA", 1, "ALDA"), (4, "KAUR", 2), (5, "NEW", 3, "ALDA")],
+        "district_boundaries": [
+            (7, "PIRA CITY", 1, "BORE"),
+            (3, "PIRA", 1, "ALDA"),
+            (4, "KAUR", 2),
+            (5, "NEW", 3, "ALDA"),
+        ],
         "province_boundaries": [(2, "ALDA", "West"), (1, "ALDA", "East"), (3, "BORE", None)],
         "legacy_boundaries": [
             {"provinsi": province, "kabkot": name, "kabcode_nu": code}
