@@ -5,9 +5,11 @@ places where that pattern is sure to cut, and the tokenizer sees each distinct f
 The ids are exactly those of tokenizing each text in one go.
 """
 
+import ctypes
 import json
 import os
 import string
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -54,6 +56,13 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
+def _return_free_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the GNU C library would keep it for the worker's lifetime."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class TextEncoder:
     """Gives the token ids of batches of texts, without special tokens around them."""
 
@@ -69,6 +78,10 @@ class TextEncoder:
         self._is_letter = _byte_set(string.ascii_letters.encode())
         self._is_punctuation = _byte_set(string.punctuation.encode(), b"".join(added))
 
+    def __del__(self) -> None:
+        vars(self).clear()
+        _return_free_memory()
+
     def _cuts(self, texts: Ragged) -> np.ndarray:
         """Text ends, spaces that open a word, and punctuation that follows a letter."""
         data = texts.values
@@ -103,6 +116,7 @@ class TextEncoder:
             fragments = binary_array(Ragged(part.values, cuts)).dictionary_encode()
             ids = byte_rows(self._ids_of(fragments.dictionary.to_pylist()).take(fragments.indices))
             yield rows, Ragged(ids.values.view(np.uint32), ids.offsets[np.searchsorted(cuts, part.offsets)] // 4)
+        _return_free_memory()
 
 
 def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], TextEncoder]:
