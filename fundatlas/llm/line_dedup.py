@@ -2,7 +2,8 @@
 
 Shared line hashes tell which documents overlap. A document is paired only with the first holder of each
 telling line, so a passage in n documents makes n - 1 pairs. Each pair is aligned by patience diff on its
-line hashes, and the aligned blocks are deleted from the later document. Only that last step touches text.
+line hashes, and what that leaves over is aligned again, which finds the blocks that were moved or pasted
+twice. The aligned blocks are deleted from the later document. Only that last step touches text.
 """
 
 from bisect import bisect_left
@@ -77,11 +78,30 @@ def patience_matches(left: Sequence[Hashable], right: Sequence[Hashable]) -> lis
     return sorted(matches)
 
 
+def matches_with_moves(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """``patience_matches``, and a match for each other line of ``left`` that ``right`` has, ascending on the left.
+
+    One alignment cannot cross itself or use a line twice. So the lines that it leaves are halved, and each
+    half is aligned on its own with the first places of its lines. A line takes part in at most log n alignments.
+    """
+    first_places = {line: place for place, line in reversed(list(enumerate(right)))}
+    partners = dict(patience_matches(left, right))
+    parts = [[i for i, line in enumerate(left) if i not in partners and line in first_places]]
+    while parts:
+        part = parts.pop()
+        places = sorted({first_places[left[i]] for i in part})
+        found = patience_matches([left[i] for i in part], [right[j] for j in places])
+        partners.update((part[i], places[j]) for i, j in found)
+        rest = [i for i in part if i not in partners]
+        parts += filter(None, (rest[: len(rest) // 2], rest[len(rest) // 2 :]))
+    return sorted(partners.items())
+
+
 def _aligned_blocks(later: list[dict], earlier: list[dict]) -> Iterator[list[tuple[dict, dict]]]:
     """The runs of matched lines that follow each other directly in both documents."""
     common = {line["hash"] for line in later} & {line["hash"] for line in earlier}
     later, earlier = ([line for line in lines if line["hash"] in common] for lines in (later, earlier))
-    matches = patience_matches([line["hash"] for line in later], [line["hash"] for line in earlier])
+    matches = matches_with_moves([line["hash"] for line in later], [line["hash"] for line in earlier])
 
     def diagonal(numbered: tuple[int, tuple[int, int]]) -> tuple[int, int]:
         step, (i, j) = numbered
@@ -167,8 +187,8 @@ def remove_copied_blocks(
     to ``rare_uses`` times in the corpus pairs a document with the first one that has it. A more frequent
     line does so only within ``passage_chars`` characters of consecutive repeated lines: a stock heading
     alone is no overlap, but a copied passage is, however many documents have it. Aligned blocks of at
-    least ``min_block_chars`` characters are deleted, with the blank lines inside them. The first holder
-    of a line always keeps it.
+    least ``min_block_chars`` characters are deleted, with the blank lines inside them, in whatever order
+    and however often the later document has them. The first holder of a line always keeps it.
 
     Every row comes back, with ``n_removed_lines`` and ``removed_blocks`` (``first_line`` and ``last_line``
     from 0, ``earlier_id`` and ``earlier_first_line``). Both names start with ``prefix``, and replace

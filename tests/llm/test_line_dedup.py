@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundatlas.llm.line_dedup import patience_matches, remove_copied_blocks
+from fundatlas.llm.line_dedup import matches_with_moves, patience_matches, remove_copied_blocks
 from fundatlas.llm.queries import texts_without_copied_blocks
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.results import assert_same_rows, rows_of, stored_rows
@@ -36,6 +36,19 @@ def test_matches_are_equal_lines_in_order(left, right):
     assert all(i < k and j < m for (i, j), (k, m) in zip(matches, matches[1:]))
 
 
+@settings(deadline=None)
+@given(st.text("abcdefg", max_size=15), st.text("abcdefg", max_size=15))
+def test_every_common_line_finds_a_match_and_the_first_alignment_stands(left, right):
+    matches = matches_with_moves(left, right)
+    assert [i for i, _ in matches] == [i for i, line in enumerate(left) if line in right]
+    assert all(left[i] == right[j] for i, j in matches) and set(patience_matches(left, right)) <= set(matches)
+
+
+def test_a_long_document_in_reverse_order_is_matched_whole():
+    lines = list(range(20_000))
+    assert matches_with_moves(lines, lines[::-1]) == list(zip(lines, lines[::-1]))
+
+
 def test_blocks_go_from_the_later_document_only(spark, nothing_is_small):
     cases = [
         ("ABCsD", "ABCsD"),
@@ -45,7 +58,9 @@ def test_blocks_go_from_the_later_document_only(spark, nothing_is_small):
         ("JsK", "JsK"),
         ("LCsM", "LM"),
         ("NN", "NN"),
-        ("DOAB", "DO"),
+        ("DOAB", "O"),
+        ("PEFQEFR", "PQR"),
+        ("SsTA", "SsT"),
     ]
     docs = with_clashing_columns(documents(spark, [text_of(before) for before, _ in cases]))
     cleaned = remove_copied_blocks(docs)
