@@ -22,6 +22,7 @@ from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.skew import lookup, spread_small, with_group_aggregates, with_match_flag
+from fundatlas.session import fixed_partitions
 from fundatlas.sources.sinks import run_together
 from fundatlas.workspace import materialize
 
@@ -31,6 +32,8 @@ MIN_SCORE = 0.65
 
 # Names that are more edits apart than this, letter order aside, are different names.
 _MAX_SLIPS = 3
+# How far the amounts of two rows agree if neither has any.
+_BOTH_UNFUNDED = 0.8
 
 # In one pass, a profile is compared with this many on either side of it in a block.
 NEIGHBOURS = 6
@@ -47,11 +50,6 @@ def _keys(*subsets: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(hashes)})")
 
 
-def _under_strict_keys(profiles: DataFrame) -> DataFrame:
-    """Each profile under the key that an unchanged row keeps, however exactly its start was recorded."""
-    return profiles.withColumn("key", _keys([*_LOCATED, "sector", "amounts"])[0])
-
-
 def _spelling_keys(profiles: DataFrame) -> DataFrame:
     """Per distinct ``_place``, the hashes that it shares with another spelling of its district.
 
@@ -115,6 +113,7 @@ def _name_agreement(field: str) -> Column:
     return (
         F.when(old.eqNullSafe(new), 1.0)
         .when(old.isNull() | new.isNull(), 0.5)
+        .when(F.abs(F.length(old) - F.length(new)) > _MAX_SLIPS, 0.0)
         .when(slips <= _MAX_SLIPS, 1 - slips / 10)
         .otherwise(0.0)
     )
@@ -123,31 +122,50 @@ def _name_agreement(field: str) -> Column:
 def _amount_agreement() -> Column:
     """The mean over the funded years of 1 for an equal amount, 0.4 for a changed one, 0 for one on one side."""
     return F.expr(
-        """coalesce(try_divide(
+        f"""coalesce(try_divide(
                aggregate(zip_with(old.amounts, new.amounts, (x, y) -> int(x * y > 0) * IF(abs(x - y) <= 1, 1D, 0.4D)),
                          0D, (total, agreement) -> total + agreement),
                size(array_remove(zip_with(old.amounts, new.amounts, (x, y) -> x <> 0 OR y <> 0), false))
-           ), 0.8D)"""
+           ), {_BOTH_UNFUNDED}D)"""
     )
 
 
-def _score() -> Column:
-    """The weighted agreement of profiles ``old`` and ``new``; 0 if what identifies a row contradicts."""
+def _with_score(pairs: DataFrame, agreements: dict[str, Column]) -> DataFrame:
+    """Replace profiles ``old`` and ``new`` by their weighted agreement; 0 if what identifies a row contradicts."""
     same_start = "coalesce(double(old.start_date = new.start_date), double(old.start_year = new.start_year), 0.5)"
-    agreement = {field: _name_agreement(field) for field in _NAMES}
-    agreement |= {"amounts": _amount_agreement(), "start": F.expr(same_start)}
-    moved = F.least(agreement["province"], agreement["district"]) == 0
-    contradicts = (agreement["mechanism"] == 0) | (moved & (F.least(agreement["amounts"], agreement["sector"]) < 1))
-    weighted = sum(agreement[field] * weight for field, weight in FIELD_WEIGHTS.items())
-    return F.when(contradicts, 0.0).otherwise(F.round(weighted, 6))
-
-
-def _two_sided_blocks(keyed: DataFrame) -> DataFrame:
-    """The members of the blocks that have profiles of both sheets, with each block's size."""
-    sized = with_group_aggregates(
-        keyed.select("key", "is_old", "_id", "money"), ["key"], size=F.count("*"), n_old=F.count_if("is_old")
+    contradicts = "mechanism = 0 OR least(province, district) = 0 AND least(amounts, sector) < 1"
+    weighted = " + ".join(f"`{field}` * {weight}D" for field, weight in FIELD_WEIGHTS.items())
+    return (
+        pairs.withColumns({**agreements, "start": F.expr(same_start)})
+        .withColumn("score", F.expr(f"if({contradicts}, 0D, round({weighted}, 6))"))
+        .drop("old", "new", *FIELD_WEIGHTS)
     )
-    return sized.where("n_old > 0 AND n_old < size").drop("n_old")
+
+
+def _unchanged_candidates(profiles: DataFrame) -> DataFrame:
+    """The scored pairs that differ in nothing but their start, with the ``key`` of their block.
+
+    Such a block has at most one profile per sheet and start, so it needs no slices and one shuffle does it all.
+    """
+    key = _keys([*_NAMES, *(f"{field} IS NULL" for field in _NAMES), "amounts"])[0]
+    start = F.struct("_profile.start_year", "_profile.start_date")
+    amounts = F.expr(f"if(array_size(array_remove(_profile.amounts, 0D)) > 0, 1D, {_BOTH_UNFUNDED}D)")
+    offer = F.expr("if(is_old, NULL, struct(_id AS new_id, began AS new, row_id, n_rows, room))")
+    by_start = Window.partitionBy("key").orderBy("began", "is_old").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
+    pairs = (
+        profiles.withColumns({"key": key, "began": start, "amounts": amounts})
+        .withColumn("nearby", F.collect_list(offer).over(by_start))
+        .where("is_old")
+        .selectExpr("key", "_id AS old_id", "began AS old", "n_rows AS n_linked", "amounts", "inline(nearby)")
+    )
+    return _with_score(pairs, dict.fromkeys(_NAMES, F.lit(1.0)))
+
+
+def _two_sided_blocks(keyed: DataFrame, *carried: str) -> DataFrame:
+    """The stored members of the blocks that have profiles of both sheets, with each block's size."""
+    members = keyed.selectExpr("key", "is_old", "_id", "money", *carried)
+    sized = with_group_aggregates(members, ["key"], size=F.count("*"), n_old=F.count_if("is_old"))
+    return materialize(sized.where("n_old > 0 AND n_old < size").drop("n_old"), "link-blocks")
 
 
 def _scored_candidates(profiles: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -163,20 +181,24 @@ def _scored_candidates(profiles: DataFrame, blocks: DataFrame) -> DataFrame:
         .withColumn("nearby", nearby)
         .where("is_old")
         .selectExpr("_id AS old_id", "explode(nearby) AS new_id")
+        # Pairs are heavy work for their size, by which Spark would merge tasks.
+        .repartition(fixed_partitions(blocks.sparkSession), "old_id")
         .distinct()
     )
     old = profiles.where("is_old").selectExpr("_id AS old_id", "_profile AS old", "n_rows AS n_linked")
     new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_rows", "room")
-    return candidates.join(new, "new_id").join(old, "old_id").withColumn("score", _score()).drop("old", "new")
+    agreements = {field: _name_agreement(field) for field in _NAMES} | {"amounts": _amount_agreement()}
+    return _with_score(candidates.join(old, "old_id").join(new, "new_id"), agreements)
 
 
-def _ask(candidates: DataFrame) -> DataFrame:
+def _ask(candidates: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Each older profile asks for its best candidate, which takes the best who ask while it has ``room``.
 
     Gives the pairs that are thus ``linked``, and those whose two sides are both still free. A profile has
-    a bounded number of neighbours per key, so these windows are small.
+    a bounded number of neighbours per key, so these windows are small. If each profile is in a single
+    ``block`` and the pairs are partitioned by that, they need no shuffle.
     """
-    of_old, of_new = Window.partitionBy("old_id"), Window.partitionBy("new_id")
+    of_old, of_new = Window.partitionBy(*block, "old_id"), Window.partitionBy(*block, "new_id")
     best_first, is_fit = [F.desc("score"), "row_id", "old_id"], F.col("score") >= MIN_SCORE
     asks = is_fit & (F.row_number().over(of_old.orderBy(*best_first)) == 1)
     ahead = F.sum("asked").over(of_new.orderBy(*best_first)) - F.col("asked")
@@ -184,7 +206,8 @@ def _ask(candidates: DataFrame) -> DataFrame:
         {"linked": (F.col("asked") > 0) & (ahead < F.col("room")), "room": F.col("room") - F.sum("asked").over(of_new)}
     )
     is_free = is_fit & (F.col("room") > 0) & ~F.bool_or("linked").over(of_old)
-    return materialize(answered.withColumn("free", is_free).where("linked OR free").drop("asked", "free"), "row-links")
+    remaining = answered.withColumn("free", is_free).where("linked OR free")
+    return materialize(remaining.drop("asked", "free", *block), "row-links")
 
 
 def _choose_links(candidates: DataFrame) -> DataFrame:
@@ -215,15 +238,16 @@ def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> Da
     profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
     profiles = materialize(profiles.selectExpr("*", "n_rows AS room", money), "row-profiles")
 
-    found = [_ask(_scored_candidates(profiles, _two_sided_blocks(_under_strict_keys(profiles)))).where("linked")]
+    found = [_ask(_unchanged_candidates(profiles), ["key"]).where("linked")]
     profiles = _still_open(profiles, found[-1])
-    blocks = materialize(_two_sided_blocks(_under_loose_keys(profiles, n_years)), "link-blocks")
-    # In a smaller block one pass scores every pair. In a larger one, links bring others within reach.
-    crowded = blocks.where(F.col("size") > NEIGHBOURS + 1)
-    while not (added := _choose_links(_scored_candidates(profiles, blocks))).isEmpty():
+    blocks = changed = _two_sided_blocks(_under_loose_keys(profiles, n_years))
+    while not (added := _choose_links(_scored_candidates(profiles, changed))).isEmpty():
         found.append(added)
+        # In a smaller block one pass scores every pair. A larger one has new neighbours if it lost members.
+        crowded = blocks.where(F.col("size") > NEIGHBOURS + 1)
         profiles = _still_open(profiles.join(crowded, ["is_old", "_id"], "semi"), added)
-        blocks = _two_sided_blocks(crowded.join(profiles, ["is_old", "_id"], "semi"))
+        blocks = _two_sided_blocks(crowded.join(profiles, ["is_old", "_id"], "semi"), "size AS former_size")
+        changed = blocks.where("size < former_size")
     links = reduce(DataFrame.unionByName, found)
     return links.selectExpr("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
 

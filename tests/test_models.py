@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -175,6 +175,15 @@ def test_a_place_that_is_listed_twice_links_both_rows(spark, data_dir):
     assert_same_rows(links.select("tec", "row_id", "score"), [(0.0, 0, 0.875), (1.0, 1, 0.875)])
 
 
+def test_many_rows_that_differ_only_in_their_start_each_find_their_own(spark, data_dir):
+    rows, first_day = rows_in_one_place([(100, 200, 300, 400)] * 60), 42_005
+    add_rows(data_dir, "portfolio_legacy", [{**row, "startdate": first_day + row["tec"]} for row in rows])
+    started = [{**row, "startdate": datetime(2015, 1, 1) + timedelta(days=row["tec"])} for row in rows]
+    add_rows(data_dir, "portfolio", started)
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert_same_rows(links.select("tec", "row_id", "score"), [(float(n), n, 1.0) for n in range(60)])
+
+
 def test_a_block_of_ten_thousand_rows_links_without_all_pairs(spark, data_dir, monkeypatch):
     current = [(100.0 * n, 7.0 * n, 3.0 * n, 11.0 * n) for n in range(1, 10_001)]
     add_rows(data_dir, "portfolio", rows_in_one_place(current))
