@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from fundatlas.catalog import Job, all_jobs
 from fundatlas.session import build_session
 from fundatlas.sources.sinks import write_csv, write_table
+from fundatlas.workspace import scratch_space
 
 
 def _named_value(text: str) -> tuple[str, str]:
@@ -51,7 +52,7 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
-    """Run one of ``jobs``, by default one of the catalog, and show or write its result."""
+    """Run one of ``jobs``, by default one of the catalog, and show or write its result. Its working tables go."""
     jobs = jobs or all_jobs()
     chosen = build_parser(jobs).parse_args(arguments)
     options = {}
@@ -60,10 +61,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         if value is not None:
             options[parameter.name] = type(parameter.default)(value) if isinstance(value, list) else value
 
-    result = jobs[chosen.job](build_session(chosen.master), chosen.data_dir, **options)
-    if chosen.to_parquet:
-        write_table(result, chosen.to_parquet)
-    elif chosen.to_csv:
-        write_csv(result, chosen.to_csv)
-    else:
-        result.show(truncate=40)
+    spark = build_session(chosen.master)
+    with scratch_space(spark):
+        result = jobs[chosen.job](spark, chosen.data_dir, **options)
+        if chosen.to_parquet:
+            write_table(result, chosen.to_parquet)
+        elif chosen.to_csv:
+            write_csv(result, chosen.to_csv)
+        else:
+            result.show(truncate=40)

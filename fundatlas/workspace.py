@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from fundatlas.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A property of the thread, which Spark hands on to the threads and streams that it starts.
+_SCRATCH_LABEL = "fundatlas.scratch.label"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session may fall back on a temporary one."""
@@ -29,12 +33,34 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fundatlas/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` stores within a block when it ends, also after an error.
+
+    Write or use up every result inside the block. The tables go into a new folder of the block's own, and
+    nothing but that folder is removed; the outputs of jobs lie elsewhere.
+    """
+    label, context = f"scratch-{uuid.uuid4().hex}", spark.sparkContext
+    own_folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/fundatlas/{label}")
+    storage = own_folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    storage.mkdirs(own_folder)
+    outer_label = context.getLocalProperty(_SCRATCH_LABEL)
+    context.setLocalProperty(_SCRATCH_LABEL, label)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_LABEL, outer_label)
+        storage.delete(own_folder, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, into the shared folder.
 
-    This cuts its lineage in a way that survives lost executors, and gives later joins its true size.
+    This cuts its lineage in a way that survives lost executors, and gives later joins its true size. The
+    table lasts as long as the innermost ``scratch_space`` around the call, and for good without one.
     """
-    folder = fresh_folder(df.sparkSession, label)
+    scratch = df.sparkSession.sparkContext.getLocalProperty(_SCRATCH_LABEL)
+    folder = fresh_folder(df.sparkSession, f"{scratch}/{label}" if scratch else label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
