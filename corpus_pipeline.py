@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns that they were given. Each result is stored as Parquet before the next stage reads
-it, so lost executors cost no more than the stage in hand.
+it, so lost executors cost no more than the stage in hand. The stage's working tables are then removed.
 
 Every stage reads whole texts, however long, and makes an empty table of an empty one. All but the last
 hand on any further columns unchanged, whatever they are called.
@@ -17,8 +17,9 @@ from fundatlas.llm.language_id import keep_identified, train_language_model
 from fundatlas.llm.line_dedup import remove_copied_blocks
 from fundatlas.llm.mixing import mix_sources, repetition_rates
 from fundatlas.llm.packing import cut_documents, place_pieces
+from fundatlas.sources.sinks import write_table
 from fundatlas.sources.tables import read_table
-from fundatlas.workspace import materialize
+from fundatlas.workspace import fresh_folder, scratch_space
 
 # Keeps the columns that an operator adds apart from any of the documents' own.
 _SCRATCH = "_stage_"
@@ -89,5 +90,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *preparation, (_, last_stage) = STAGES
     for name, stage in preparation:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_space(spark):
+            docs = write_table(stage(spark, docs, sf_dir), fresh_folder(spark, name))
     return last_stage(spark, docs, sf_dir)
