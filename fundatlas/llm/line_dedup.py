@@ -151,20 +151,19 @@ def _shared_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         .select(*_DOCUMENT, "position", "line.*")
     )
     counted = with_group_aggregates(
-        materialize(lines, "lines"), ["hash"], uses=F.count("*"), earlier_id=F.min("doc_id"), last_id=F.max("doc_id")
+        materialize(lines, "lines"), ["hash"], earlier_id=F.min("doc_id"), last_id=F.max("doc_id")
     )
     return materialize(counted.where("earlier_id < last_id").drop("last_id"), "shared-lines")
 
 
-def _overlapping_pairs(shared: DataFrame, rare_uses: int, passage_chars: int, min_block_chars: int) -> DataFrame:
-    """Each document with the first holders of its rare lines, and of the lines in its long repeated stretches."""
+def _overlapping_pairs(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with the first holders of the lines in its repeated stretches that could hold a block."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("position")
     stretch_chars = F.sum("chars").over(Window.partitionBy(*_DOCUMENT, "stretch"))
-    needed_chars = F.when(F.col("uses") <= rare_uses, min_block_chars).otherwise(passage_chars)
     return (
         shared.where("earlier_id < doc_id")
         .withColumn("stretch", F.col("position") - F.row_number().over(in_order))
-        .withColumn("is_telling", stretch_chars >= needed_chars)
+        .withColumn("is_telling", stretch_chars >= min_block_chars)
         .where("is_telling")
         .select(*_DOCUMENT, "earlier_id")
         .distinct()
@@ -176,19 +175,15 @@ def remove_copied_blocks(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
-    rare_uses: int = 100,
-    passage_chars: int = 200,
     min_block_chars: int = 50,
     prefix: str = "",
 ) -> DataFrame:
     """Delete from each text the blocks of lines that align with a document of smaller id.
 
-    Lines end at line feeds and are compared without the white space around them. A line that occurs up
-    to ``rare_uses`` times in the corpus pairs a document with the first one that has it. A more frequent
-    line does so only within ``passage_chars`` characters of consecutive repeated lines: a stock heading
-    alone is no overlap, but a copied passage is, however many documents have it. Aligned blocks of at
-    least ``min_block_chars`` characters are deleted, with the blank lines inside them, in whatever order
-    and however often the later document has them. The first holder of a line always keeps it.
+    Lines end at line feeds and are compared without the white space around them. Aligned blocks of at
+    least ``min_block_chars`` characters are deleted, with the blank lines inside them, however many documents
+    have them, and in whatever order and however often the later document has them. The first holder of a
+    line always keeps it.
 
     Every row comes back, with ``n_removed_lines`` and ``removed_blocks`` (``first_line`` and ``last_line``
     from 0, ``earlier_id`` and ``earlier_first_line``). Both names start with ``prefix``, and replace
@@ -199,7 +194,7 @@ def remove_copied_blocks(
     shared = _shared_lines(docs, doc_id, text)
     sequences = shared.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines"))
     sequences = materialize(sequences, "line-sequences")
-    pairs = _overlapping_pairs(shared, rare_uses, passage_chars, min_block_chars).join(sequences, _DOCUMENT)
+    pairs = _overlapping_pairs(shared, min_block_chars).join(sequences, _DOCUMENT)
     pairs = lookup(pairs, sequences.selectExpr("doc_id AS earlier_id", "lines AS earlier_lines"), "earlier_id", "inner")
     blocks = pairs.mapInArrow(
         lambda batches: _align_pairs(batches, min_block_chars), ", ".join(f"{name} long" for name in _BLOCK_FIELDS)

@@ -72,13 +72,21 @@ def test_blocks_go_from_the_later_document_only(spark, nothing_is_small):
     assert [tuple(block.values()) for block in blocks] == [(1, 3, 0, 1), (5, 6, 1, 0)]
 
 
-def test_a_stock_heading_is_no_overlap_but_a_passage_is_however_many_documents_have_it(spark):
+def test_a_long_line_and_a_passage_go_however_many_documents_have_them(spark):
     texts = [f"number {number}\n{text_of('PQRS' if number % 2 else 'H')}" for number in range(1500)]
-    expected = [f"number {number}" if number % 2 and number > 1 else text for number, text in enumerate(texts)]
+    expected = [f"number {number}" if number > 1 else text for number, text in enumerate(texts)]
     cleaned = remove_copied_blocks(documents(spark, texts)).select("doc_id", "text")
     assert_same_rows(cleaned, list(enumerate(expected)))
 
 
+@pytest.mark.parametrize("n_holders", [50, 5000])
+def test_a_block_goes_and_a_stock_heading_stays_with_few_holders_as_with_many(spark, n_holders):
+    kept = [f"{LINES['H'][:48]}:\nnumber {number}" for number in range(n_holders)]
+    texts = [f"{own}\n{LINES['B'][:49]}." for own in kept]
+    cleaned = remove_copied_blocks(documents(spark, texts)).select("doc_id", "text")
+    assert_same_rows(cleaned, list(enumerate([texts[0], *kept[1:]])))
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number} of a very long text" for number in range(40_000))
     unchanged = [*enumerate(ODD_TEXTS * 2), (50, text_of("AB")), (50, text_of("AB")), (None, text_of("AB")), (60, long)]
