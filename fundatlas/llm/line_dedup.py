@@ -1,9 +1,10 @@
 """Removing blocks of lines that an earlier document also has, by pairwise alignment.
 
-Shared line hashes tell which documents overlap. A document is paired only with the first holder of each
-telling line, so a passage in n documents makes n - 1 pairs. Each pair is aligned by patience diff on its
-line hashes, and what that leaves over is aligned again, which finds the blocks that were moved or pasted
-twice. The aligned blocks are deleted from the later document. Only that last step touches text.
+A *run* is the fewest consecutive lines, from a line on or up to it, that are long enough to be a block. Every
+line of a block lies in a run within that block. A document is paired with the first holder of each of its runs,
+so a passage in n documents makes n - 1 pairs. Each pair is aligned by patience diff on its line hashes, and what
+that leaves over is aligned again, which finds the blocks that were moved or pasted twice. The aligned blocks,
+and any run that the alignment tore apart, are deleted from the later document. Only that last step touches text.
 """
 
 from bisect import bisect_left
@@ -11,12 +12,14 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundatlas.functions.names import column
 from fundatlas.functions.values import evaluated_once
+from fundatlas.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
 from fundatlas.llm.columns import stow, unstow
 from fundatlas.operators.skew import broadcast_if_small, lookup, spread_small, with_group_aggregates
 from fundatlas.session import ship_with_tasks
@@ -27,6 +30,7 @@ ship_with_tasks(__name__)
 # A document is known by its id and a hash of its text, in case an id is used twice.
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE_FIELDS = ("position", "number", "hash", "chars")
+_RUN_FIELDS = (*_DOCUMENT, "first_line", "last_line", "hash")
 _BLOCK_FIELDS = (*_DOCUMENT, "first_line", "last_line", "earlier_id", "earlier_first_line")
 _LINE_PADDING = " \t\v\f\r"
 
@@ -119,19 +123,62 @@ def _line_lists(lists: pa.ListArray) -> Iterator[list[dict]]:
         yield [dict(zip(_LINE_FIELDS, line)) for line in zip(*(field[start:stop].tolist() for field in fields))]
 
 
+def _copied_spans(later: list[dict], earlier: list[dict], runs: list[dict], min_block_chars: int) -> Iterator[dict]:
+    """The aligned blocks that are long enough, and those of the common ``runs`` that they do not cover.
+
+    A run is torn apart if one of its lines is matched with another place that it has in the earlier document.
+    """
+    aligned = []
+    for block in _aligned_blocks(later, earlier):
+        if sum(line["chars"] for line, _ in block) >= min_block_chars:
+            (first, origin), (last, _) = block[0], block[-1]
+            place = {"first_line": first["number"], "last_line": last["number"]}
+            aligned.append({**place, "earlier_first_line": origin["number"]})
+    covered = set()
+    for span in aligned + runs:
+        numbers = range(span["first_line"], span["last_line"] + 1)
+        if not covered.issuperset(numbers):
+            covered.update(numbers)
+            yield span
+
+
 def _align_pairs(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema((name, pa.int64()) for name in _BLOCK_FIELDS)
     for batch in batches:
         blocks, pairs = [], batch.select([*_DOCUMENT, "earlier_id"]).to_pylist()
-        for pair, later, earlier in zip(pairs, _line_lists(batch["lines"]), _line_lists(batch["earlier_lines"])):
-            for block in _aligned_blocks(later, earlier):
-                if sum(line["chars"] for line, _ in block) >= min_block_chars:
-                    (first, origin), (last, _) = block[0], block[-1]
-                    place = {"first_line": first["number"], "last_line": last["number"]}
-                    blocks.append({**pair, **place, "earlier_first_line": origin["number"]})
+        lines = _line_lists(batch["lines"]), _line_lists(batch["earlier_lines"])
+        for pair, runs, later, earlier in zip(pairs, batch["runs"], *lines):
+            blocks += (pair | span for span in _copied_spans(later, earlier, runs.as_py(), min_block_chars))
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
+def _hash_runs(batches: Iterator[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    """The runs among each document's shared lines, at most two per line, each with a hash of its lines."""
+    for batch in filter(len, batches):
+        lines, rows = batch["lines"].flatten(), batch["lines"].value_parent_indices().to_numpy()
+        position, number, line_hash, chars = (lines.field(name).to_numpy().astype(np.int64) for name in _LINE_FIELDS)
+        index, offsets, needed = np.arange(len(lines)), offsets_of(chars), max(min_block_chars, 1)
+        reach_on = np.searchsorted(offsets, offsets[:-1] + needed) - 1
+        reach_back = np.searchsorted(offsets, offsets[1:] - needed, "right") - 1
+        is_other = reach_on[reach_back] != index
+        first, last = np.append(index, reach_back[is_other]), np.append(reach_on, index[is_other])
+        within = (first >= 0) & (last < len(lines))
+        first, last = first[within], last[within]
+        unbroken = (rows[first] == rows[last]) & (position[last] - position[first] == last - first)
+        first, last = first[unbroken], last[unbroken]
+
+        hashes = np.zeros(len(first), np.uint64)
+        for step in range((last - first).max(initial=0) + 1):
+            going = np.flatnonzero(first + step <= last)
+            hashes[going] = mix(hashes[going] * GOLDEN_GAMMA + line_hash[first[going] + step].view(np.uint64))
+        owners = (batch[name].take(rows[first]) for name in _DOCUMENT)
+        yield pa.record_batch([*owners, number[first], number[last], hashes.view(np.int64)], names=_RUN_FIELDS)
+
+
+def _longs(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
 def _identity(doc_id: str, text: str) -> dict[str, Column]:
     return {"doc_id": column(doc_id).cast("long"), "text_hash": F.xxhash64(column(text))}
 
@@ -151,22 +198,20 @@ def _shared_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         .select(*_DOCUMENT, "position", "line.*")
     )
     counted = with_group_aggregates(
-        materialize(lines, "lines"), ["hash"], earlier_id=F.min("doc_id"), last_id=F.max("doc_id")
+        materialize(lines, "lines"), ["hash"], first_id=F.min("doc_id"), last_id=F.max("doc_id")
     )
-    return materialize(counted.where("earlier_id < last_id").drop("last_id"), "shared-lines")
+    return counted.where("first_id < last_id").drop("first_id", "last_id")
 
 
-def _overlapping_pairs(shared: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each document with the first holders of the lines in its repeated stretches that could hold a block."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("position")
-    stretch_chars = F.sum("chars").over(Window.partitionBy(*_DOCUMENT, "stretch"))
+def _overlapping_pairs(sequences: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with the first holders of its runs, and the ``runs`` that each of them had first."""
+    runs = sequences.mapInArrow(lambda batches: _hash_runs(batches, min_block_chars), _longs(_RUN_FIELDS))
+    traced = with_group_aggregates(materialize(runs, "runs"), ["hash"], origin=F.min(F.struct("doc_id", "first_line")))
+    run = F.struct("first_line", "last_line", F.col("origin.first_line").alias("earlier_first_line"))
     return (
-        shared.where("earlier_id < doc_id")
-        .withColumn("stretch", F.col("position") - F.row_number().over(in_order))
-        .withColumn("is_telling", stretch_chars >= min_block_chars)
-        .where("is_telling")
-        .select(*_DOCUMENT, "earlier_id")
-        .distinct()
+        traced.where("origin.doc_id < doc_id")
+        .groupBy(*_DOCUMENT, F.col("origin.doc_id").alias("earlier_id"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
 
 
@@ -180,10 +225,10 @@ def remove_copied_blocks(
 ) -> DataFrame:
     """Delete from each text the blocks of lines that align with a document of smaller id.
 
-    Lines end at line feeds and are compared without the white space around them. Aligned blocks of at
-    least ``min_block_chars`` characters are deleted, with the blank lines inside them, however many documents
-    have them, and in whatever order and however often the later document has them. The first holder of a
-    line always keeps it.
+    Lines end at line feeds and are compared without the white space around them. Consecutive lines of at
+    least ``min_block_chars`` characters that also follow each other in an earlier document are deleted, with
+    the blank lines inside an aligned block, however many documents have them, and in whatever order and
+    however often the later document has such blocks. The first holder of a line always keeps it.
 
     Every row comes back, with ``n_removed_lines`` and ``removed_blocks`` (``first_line`` and ``last_line``
     from 0, ``earlier_id`` and ``earlier_first_line``). Both names start with ``prefix``, and replace
@@ -192,13 +237,11 @@ def remove_copied_blocks(
     other, so repeated rows get the same result. An empty table stays empty.
     """
     shared = _shared_lines(docs, doc_id, text)
-    sequences = shared.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines"))
+    sequences = shared.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct(*_LINE_FIELDS))).alias("lines"))
     sequences = materialize(sequences, "line-sequences")
-    pairs = _overlapping_pairs(shared, min_block_chars).join(sequences, _DOCUMENT)
+    pairs = _overlapping_pairs(sequences, min_block_chars).join(sequences, _DOCUMENT)
     pairs = lookup(pairs, sequences.selectExpr("doc_id AS earlier_id", "lines AS earlier_lines"), "earlier_id", "inner")
-    blocks = pairs.mapInArrow(
-        lambda batches: _align_pairs(batches, min_block_chars), ", ".join(f"{name} long" for name in _BLOCK_FIELDS)
-    )
+    blocks = pairs.mapInArrow(lambda batches: _align_pairs(batches, min_block_chars), _longs(_BLOCK_FIELDS))
     block = F.struct(*_BLOCK_FIELDS[len(_DOCUMENT) :])
     edits = materialize(blocks.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(block)).alias("blocks")), "blocks")
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +88,27 @@ def test_a_block_goes_and_a_stock_heading_stays_with_few_holders_as_with_many(sp
     assert_same_rows(cleaned, list(enumerate([texts[0], *kept[1:]])))
 
 
+def test_a_block_goes_although_its_lines_first_occur_apart(spark):
+    a, b, c = (f"{LINES[letter][:29]}." for letter in "ABC")
+    originals = [a, b, c, LINES["D"], f"{a}\n{b}", f"{LINES['D']}\n{c}"]
+    cleaned = remove_copied_blocks(documents(spark, originals + originals[-2:])).select("doc_id", "text")
+    assert_same_rows(cleaned, list(enumerate([*originals[:-1], c, "", ""])))
+
+
+def test_exactly_the_lines_go_that_trying_every_block_finds(spark):
+    pick = random.Random(4)
+    stock = [letter * pick.choice([3, 10, 17, 25, 49, 50]) for letter in "abcdefghijkl"]
+    texts, earlier, expected = [pick.choices(stock, k=pick.randint(1, 14)) for _ in range(300)], set(), []
+    for lines in texts:
+        blocks = {range(i, j): tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        gone = {i for span, block in blocks.items() if block in earlier and len("".join(block)) >= 50 for i in span}
+        expected.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+        earlier.update(blocks.values())
+    rows = list(enumerate(map("\n".join, texts)))
+    cleaned = remove_copied_blocks(documents(spark, rows + rows[:100])).select("doc_id", "text")
+    assert_same_rows(cleaned, [*enumerate(expected), *enumerate(expected[:100])])
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {number} of a very long text" for number in range(40_000))
     unchanged = [*enumerate(ODD_TEXTS * 2), (50, text_of("AB")), (50, text_of("AB")), (None, text_of("AB")), (60, long)]
