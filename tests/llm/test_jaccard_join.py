@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,13 @@ def test_prefixes_shorten_only_as_far_as_the_similarities_met_demand():
         forest.depth_for_recall({}, 8, 0.1, 0.99999, 2)
 
 
+def test_the_readme_gives_the_worst_recall_at_the_threshold():
+    usual = Similarity()
+    depth = forest.depth_for_recall({0.99: 100_000}, forest.FULL_DEPTH, usual.threshold, usual.recall, usual.n_trees)
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    assert depth == forest.FULL_DEPTH and f"{forest.chance_found(usual.threshold, depth, usual.n_trees):.2%}" in readme
+
+
 def test_sample_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(f"{sample_dir}/documents.parquet")]
     assert_same_rows(near_copy_classes(spark, sample_dir), every_pair(rows))
