@@ -1,15 +1,14 @@
 """Linking the older portfolio's rows to their successors in the current one.
 
 Rows are reduced to *profiles*: their comparable fields in a form that forgives spelling and rounding.
-Profiles that agree on some subset of fields form a block. Within a block they are put in order of their
-money, and each older one is a candidate with the current ones near it. That is every pair of a small
-block, and a number in proportion to the size of a large one. Candidates are scored on all fields and the
-best ones are linked. Each pass works on what the earlier ones left, until one adds no link.
+An older profile may be linked to any current one of its mechanism, and to one of a respelt mechanism whose
+place, sector and amounts are its own. The few that share an amount with it are scored first. The best of them
+stands only if it reaches an upper bound on the score of the others; if not, those are scored as well. Each
+older profile thus asks for the best current one that has room, pass after pass, until none is turned down.
 """
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from fundatlas.functions.text import plain_form, sorted_letters
 from fundatlas.operators.cleaning import nan_to_null
 from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
-from fundatlas.operators.skew import lookup, spread_small, with_group_aggregates, with_match_flag
+from fundatlas.operators.skew import lookup, spread_small
 from fundatlas.session import fixed_partitions
 from fundatlas.sources.sinks import run_together
 from fundatlas.workspace import materialize
@@ -34,63 +33,27 @@ MIN_SCORE = 0.65
 _MAX_SLIPS = 3
 # How far the amounts of two rows agree if neither has any.
 _BOTH_UNFUNDED = 0.8
+# How far two amounts of one year agree if they have the same sign but differ by more than rounding.
+_CHANGED_AMOUNT = 0.4
 
-# In one pass, a profile is compared with this many on either side of it in a block.
+# The shortcut for unchanged profiles looks this far to either side. What it misses gets the full search.
 NEIGHBOURS = 6
-# A larger block is split by the size of its amounts, the more finely the larger it is.
-PROFILES_PER_SLICE = 4096
 
-_LOCATED = ("mechanism", "province", "district")
 _NAMES = {"mechanism": "im", "province": "province", "district": "_district", "sector": "sector"}
 
 
-def _keys(*subsets: Sequence[str]) -> Column:
-    """An array with one hash per subset of profile fields, distinct from that of any other subset."""
-    hashes = [f"xxhash64(hash('{' '.join(fields)}'), _profile.{', _profile.'.join(fields)})" for fields in subsets]
-    return F.expr(f"array({', '.join(hashes)})")
+def _key(*fields: str) -> Column:
+    """A hash of some profile fields, distinct from that of any other choice of them."""
+    return F.expr(f"xxhash64(hash('{' '.join(fields)}'), _profile.{', _profile.'.join(fields)})")
 
 
-def _spelling_keys(profiles: DataFrame) -> DataFrame:
-    """Per distinct ``_place``, the hashes that it shares with another spelling of its district.
-
-    Spellings that are one slip apart become equal when one letter, or none, is dropped from each.
-    """
-    shortened = "xxhash64(province, overlay(district PLACING '' FROM letter FOR 1))"
-    entries = f"explode(array_distinct(transform(sequence(1, length(district) + 1), letter -> {shortened})))"
-    return (
-        profiles.select("_place", "_profile.province", "_profile.district")
-        .distinct()
-        .selectExpr("_place", f"{entries} AS entry")
-        .withColumn("n_places", F.count("*").over(Window.partitionBy("entry")))
-        .where("n_places > 1")
-        .groupBy("_place")
-        .agg(F.collect_list("entry").alias("_spellings"))
-    )
-
-
-def _under_loose_keys(profiles: DataFrame, n_years: int) -> DataFrame:
-    """Each profile under keys that leave out whichever fields may have changed."""
-    years = [f"amounts[{year}]" for year in range(n_years)]
-    within_mechanism = _keys(
-        *([*_LOCATED, *others] for others in combinations(years, n_years - 1) if others),
-        [*_LOCATED, "start_date"],
-        [*_LOCATED, "sector", "start_year"],
-        _LOCATED,
-        ["mechanism", "province", "sector", "amounts", "start_year"],
-        ["mechanism", "amounts"],
-        ["mechanism", "province"],
-        ["mechanism", "district"],
-    )
-    respelt_district = F.expr("transform(nvl(_spellings, array()), entry -> xxhash64(_profile.mechanism, entry))")
-    funding = ["province", "district", "sector", "amounts"]
-    respelt_mechanism = _keys(funding, [*funding, "start_date"])
-
-    # Most current mechanisms have no older row left to link, and so need no keys that name them.
-    place = F.xxhash64("_profile.province", "_profile.district")
-    named = profiles.withColumns({"_name": F.xxhash64("_profile.mechanism"), "_place": place})
-    sought = with_match_flag(lookup(named, _spelling_keys(named), "_place"), named.where("is_old"), "_name", "_sought")
-    keys = F.when(F.col("_sought"), F.concat(respelt_mechanism, within_mechanism, respelt_district))
-    return sought.withColumn("key", F.explode(keys.otherwise(respelt_mechanism)))
+def _amount_keys(n_years: int, offsets: Sequence[int]) -> Column:
+    """A key per funded year and offset from its amount within the mechanism, and one that ignores the mechanism."""
+    keys = [_key("province", "district", "sector", "amounts")]
+    for year in range(n_years):
+        amount = F.col("_profile.amounts")[year]
+        keys += (F.when(amount != 0, F.xxhash64("_profile.mechanism", F.lit(year), amount + by)) for by in offsets)
+    return F.array_compact(F.array(*keys))
 
 
 def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], year: Column, day: Column) -> DataFrame:
@@ -123,7 +86,8 @@ def _amount_agreement() -> Column:
     """The mean over the funded years of 1 for an equal amount, 0.4 for a changed one, 0 for one on one side."""
     return F.expr(
         f"""coalesce(try_divide(
-               aggregate(zip_with(old.amounts, new.amounts, (x, y) -> int(x * y > 0) * IF(abs(x - y) <= 1, 1D, 0.4D)),
+               aggregate(zip_with(old.amounts, new.amounts,
+                                  (x, y) -> int(x * y > 0) * IF(abs(x - y) <= 1, 1D, {_CHANGED_AMOUNT}D)),
                          0D, (total, agreement) -> total + agreement),
                size(array_remove(zip_with(old.amounts, new.amounts, (x, y) -> x <> 0 OR y <> 0), false))
            ), {_BOTH_UNFUNDED}D)"""
@@ -142,82 +106,116 @@ def _with_score(pairs: DataFrame, agreements: dict[str, Column]) -> DataFrame:
     )
 
 
-def _unchanged_candidates(profiles: DataFrame) -> DataFrame:
-    """The scored pairs that differ in nothing but their start, with the ``key`` of their block.
+def _best_amount_agreement(if_funded: float) -> Column:
+    return F.expr(f"if(array_size(array_remove(_profile.amounts, 0D)) > 0, {if_funded}D, {_BOTH_UNFUNDED}D)")
 
-    Such a block has at most one profile per sheet and start, so it needs no slices and one shuffle does it all.
+
+def _ceiling(amounts: float) -> Column:
+    """The highest score that a profile can reach if its amounts, given that it has any, agree this far at most."""
+    start = F.expr("if(_profile.start_year IS NULL AND _profile.start_date IS NULL, 0.5D, 1D)")
+    best = dict.fromkeys(_NAMES, F.lit(1.0)) | {"amounts": _best_amount_agreement(amounts), "start": start}
+    return F.round(sum(best[field] * weight for field, weight in FIELD_WEIGHTS.items()), 6)
+
+
+def _unchanged_requests(profiles: DataFrame) -> DataFrame:
+    """Older profiles with a current one that is the same and so cannot be beaten, and the ``key`` of their block.
+
+    Such a block has at most one profile per sheet and start, so one shuffle does it all.
     """
-    key = _keys([*_NAMES, *(f"{field} IS NULL" for field in _NAMES), "amounts"])[0]
-    start = F.struct("_profile.start_year", "_profile.start_date")
-    amounts = F.expr(f"if(array_size(array_remove(_profile.amounts, 0D)) > 0, 1D, {_BOTH_UNFUNDED}D)")
+    columns = {
+        "key": _key(*_NAMES, *(f"{field} IS NULL" for field in _NAMES), "amounts"),
+        "began": F.struct("_profile.start_year", "_profile.start_date"),
+        "amounts": _best_amount_agreement(1.0),
+        "ceiling": _ceiling(1.0),
+    }
     offer = F.expr("if(is_old, NULL, struct(_id AS new_id, began AS new, row_id, n_rows, room))")
     by_start = Window.partitionBy("key").orderBy("began", "is_old").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    pairs = (
-        profiles.withColumns({"key": key, "began": start, "amounts": amounts})
-        .withColumn("nearby", F.collect_list(offer).over(by_start))
-        .where("is_old")
-        .selectExpr("key", "_id AS old_id", "began AS old", "n_rows AS n_linked", "amounts", "inline(nearby)")
+    older = profiles.withColumns(columns).withColumn("nearby", F.collect_list(offer).over(by_start)).where("is_old")
+    pairs = older.selectExpr(
+        "key", "_id AS old_id", "began AS old", "n_rows AS n_linked", "amounts", "ceiling", "inline(nearby)"
     )
-    return _with_score(pairs, dict.fromkeys(_NAMES, F.lit(1.0)))
-
-
-def _two_sided_blocks(keyed: DataFrame, *carried: str) -> DataFrame:
-    """The stored members of the blocks that have profiles of both sheets, with each block's size."""
-    members = keyed.selectExpr("key", "is_old", "_id", "money", *carried)
-    sized = with_group_aggregates(members, ["key"], size=F.count("*"), n_old=F.count_if("is_old"))
-    return materialize(sized.where("n_old > 0 AND n_old < size").drop("n_old"), "link-blocks")
-
-
-def _scored_candidates(profiles: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The pairs of near neighbours in any block, with their scores."""
-    fineness = F.floor(F.col("size") / PROFILES_PER_SLICE)
-    own_slice = F.floor(fineness * F.log1p(F.abs("money")))
-    # Slices overlap, so that no border parts a profile from its neighbours.
-    slices = F.sequence(own_slice, own_slice + F.least(fineness, F.lit(1)))
-    in_order = Window.partitionBy("key", "slice").orderBy("money", "_id", "is_old")
-    nearby = F.collect_list(F.when(~F.col("is_old"), F.col("_id"))).over(in_order.rowsBetween(-NEIGHBOURS, NEIGHBOURS))
-    candidates = (
-        blocks.withColumn("slice", F.explode(slices))
-        .withColumn("nearby", nearby)
-        .where("is_old")
-        .selectExpr("_id AS old_id", "explode(nearby) AS new_id")
-        # Pairs are heavy work for their size, by which Spark would merge tasks.
-        .repartition(fixed_partitions(blocks.sparkSession), "old_id")
-        .distinct()
+    return (
+        _with_score(pairs, dict.fromkeys(_NAMES, F.lit(1.0)))
+        .where("score >= ceiling")
+        .withColumn("choice", F.row_number().over(Window.partitionBy("key", "old_id").orderBy("row_id")))
+        .where("choice = 1")
+        .drop("choice")
     )
-    old = profiles.where("is_old").selectExpr("_id AS old_id", "_profile AS old", "n_rows AS n_linked")
-    new = profiles.where("NOT is_old").selectExpr("_id AS new_id", "_profile AS new", "row_id", "n_rows", "room")
+
+
+def _sides(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return profiles.where("is_old"), profiles.where("NOT is_old")
+
+
+def _pairs_by_key(old: DataFrame, new: DataFrame) -> DataFrame:
+    # Pairs are heavy work for the size of their inputs, by which Spark would merge tasks.
+    return lookup(new.repartition(fixed_partitions(new.sparkSession)), old, "key", "inner").drop("key")
+
+
+def _scored_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every older profile with every current one of the same ``key``, their score, and their ``gap`` in money."""
+    old = old.withColumn("ceiling", _ceiling(_CHANGED_AMOUNT)).selectExpr(
+        "key", "_id AS old_id", "_profile AS old", "n_rows AS n_linked", "ceiling", "money AS old_money"
+    )
+    new = new.selectExpr("key", "_id AS new_id", "_profile AS new", "row_id", "n_rows", "room", "money")
     agreements = {field: _name_agreement(field) for field in _NAMES} | {"amounts": _amount_agreement()}
-    return _with_score(candidates.join(old, "old_id").join(new, "new_id"), agreements)
+    gap = F.expr("floor(log2(1 + abs(money - old_money)))")
+    return _with_score(_pairs_by_key(old, new), agreements).withColumn("gap", gap).drop("money", "old_money")
+
+
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    """The stored best pair of each older profile, if it is fit for a link.
+
+    Equal scores go by the size of the gap and then by a hash, so that not all profiles ask for the same one.
+    """
+    rank = F.struct("score", -F.col("gap"), F.xxhash64("old_id", "new_id"))
+    best = pairs.groupBy("old_id").agg(F.max_by(F.struct(*pairs.columns), rank).alias("pair")).select("pair.*")
+    return materialize(best, "best-pairs").where(F.col("score") >= MIN_SCORE)
 
 
-def _ask(candidates: DataFrame, block: Sequence[str] = ()) -> DataFrame:
-    """Each older profile asks for its best candidate, which takes the best who ask while it has ``room``.
+def _in_agreeing_places(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides under a ``key`` that they share if the mechanism is equal and neither place name contradicts.
 
-    Gives the pairs that are thus ``linked``, and those whose two sides are both still free. A profile has
-    a bounded number of neighbours per key, so these windows are small. If each profile is in a single
-    ``block`` and the pairs are partitioned by that, they need no shuffle.
+    Any other pair of a mechanism scores 0 unless all of its amounts agree.
     """
-    of_old, of_new = Window.partitionBy(*block, "old_id"), Window.partitionBy(*block, "new_id")
-    best_first, is_fit = [F.desc("score"), "row_id", "old_id"], F.col("score") >= MIN_SCORE
-    asks = is_fit & (F.row_number().over(of_old.orderBy(*best_first)) == 1)
-    ahead = F.sum("asked").over(of_new.orderBy(*best_first)) - F.col("asked")
-    answered = candidates.withColumn("asked", F.when(asks, F.col("n_linked")).otherwise(0)).withColumns(
-        {"linked": (F.col("asked") > 0) & (ahead < F.col("room")), "room": F.col("room") - F.sum("asked").over(of_new)}
+    names = ("mechanism", "province", "district")
+    place = _key(*names, *(f"{field} IS NULL" for field in names))
+
+    def places(profiles: DataFrame, side: str) -> DataFrame:
+        spelt = F.struct("_profile.province", "_profile.district").alias(side)
+        return profiles.select(_key("mechanism").alias("key"), place.alias(f"{side}_place"), spelt).distinct()
+
+    agreeing = (
+        _pairs_by_key(places(old, "old"), places(new, "new"))
+        .where((_name_agreement("province") > 0) & (_name_agreement("district") > 0))
+        .selectExpr("old_place", "new_place AS key")
     )
-    is_free = is_fit & (F.col("room") > 0) & ~F.bool_or("linked").over(of_old)
-    remaining = answered.withColumn("free", is_free).where("linked OR free")
-    return materialize(remaining.drop("asked", "free", *block), "row-links")
+    keyed = lookup(old.withColumn("old_place", place), materialize(agreeing, "places"), "old_place", "inner")
+    return materialize(keyed, "link-keys"), new.withColumn("key", place)
 
 
-def _choose_links(candidates: DataFrame) -> DataFrame:
-    """Let the profiles that were turned down ask again until none has a candidate left."""
-    chosen = []
-    while not chosen or not candidates.isEmpty():
-        answered = _ask(candidates)
-        chosen.append(answered.where("linked"))
-        candidates = answered.where("NOT linked")
-    return reduce(DataFrame.unionByName, chosen)
+def _requests(profiles: DataFrame, n_years: int) -> DataFrame:
+    """Each older profile with the current one that scores highest, if any is fit for a link."""
+    old, new = _sides(profiles)
+    sharing = _scored_pairs(
+        materialize(old.withColumn("key", F.explode(_amount_keys(n_years, (-1, 0, 1)))), "link-keys"),
+        new.withColumn("key", F.explode(_amount_keys(n_years, (0,)))),
+    )
+    close = _best_pairs(sharing)
+    beatable = materialize(old.join(close.where("score >= ceiling"), F.expr("_id = old_id"), "anti"), "row-profiles")
+    if beatable.isEmpty():
+        return close.drop("gap")
+    return _best_pairs(close.unionByName(_scored_pairs(*_in_agreeing_places(beatable, new)))).drop("gap")
+
+
+def _grant(requests: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """Each current profile takes the best who ask for it while it has ``room``. These are marked as ``linked``.
+
+    If each profile is in a single ``block`` and the requests are partitioned by that, they need no shuffle.
+    """
+    best_first = Window.partitionBy(*block, "new_id").orderBy(F.desc("score"), "old_id")
+    ahead = F.sum("n_linked").over(best_first) - F.col("n_linked")
+    return materialize(requests.withColumn("linked", ahead < F.col("room")).drop(*block), "row-links")
 
 
 def _still_open(profiles: DataFrame, links: DataFrame) -> DataFrame:
@@ -238,16 +236,13 @@ def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> Da
     profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
     profiles = materialize(profiles.selectExpr("*", "n_rows AS room", money), "row-profiles")
 
-    found = [_ask(_unchanged_candidates(profiles), ["key"]).where("linked")]
-    profiles = _still_open(profiles, found[-1])
-    blocks = changed = _two_sided_blocks(_under_loose_keys(profiles, n_years))
-    while not (added := _choose_links(_scored_candidates(profiles, changed))).isEmpty():
-        found.append(added)
-        # In a smaller block one pass scores every pair. A larger one has new neighbours if it lost members.
-        crowded = blocks.where(F.col("size") > NEIGHBOURS + 1)
-        profiles = _still_open(profiles.join(crowded, ["is_old", "_id"], "semi"), added)
-        blocks = _two_sided_blocks(crowded.join(profiles, ["is_old", "_id"], "semi"), "size AS former_size")
-        changed = blocks.where("size < former_size")
+    found = [_grant(_unchanged_requests(profiles), ["key"]).where("linked")]
+    while not (profiles := _still_open(profiles, found[-1])).where("is_old").isEmpty():
+        answers = _grant(_requests(profiles, n_years))
+        found.append(answers.where("linked"))
+        # An older profile that found nothing fit will find nothing among fewer either.
+        old, new = _sides(profiles)
+        profiles = old.join(answers, F.expr("_id = old_id"), "semi").unionByName(new)
     links = reduce(DataFrame.unionByName, found)
     return links.selectExpr("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
 

@@ -184,6 +184,41 @@ def test_many_rows_that_differ_only_in_their_start_each_find_their_own(spark, da
     assert_same_rows(links.select("tec", "row_id", "score"), [(float(n), n, 1.0) for n in range(60)])
 
 
+@pytest.mark.parametrize(("successor", "score"), [((100, 201, 900, 900), 0.875), ((900, 900, 900, 900), 0.8)])
+def test_a_successor_is_found_beyond_any_number_of_rows_nearer_in_money(spark, data_dir, successor, score):
+    add_rows(data_dir, "portfolio_legacy", rows_in_one_place([(100, 200, 310, 410)]))
+    add_rows(data_dir, "portfolio", rows_in_one_place([successor, *((0, 300, 400, 500 + n) for n in range(40))]))
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert_same_rows(links.select("row_id", "score"), [(0, score)])
+
+
+def test_an_equal_row_with_another_start_yields_to_a_better_one(spark, data_dir):
+    restarted, respelt = rows_in_one_place([(100, 200, 300, 400)] * 2)
+    add_rows(data_dir, "portfolio_legacy", [{**restarted, "startdate": 2015}])
+    respelt |= {"district": "PIRAA", "startdate": datetime(2015, 3, 1)}
+    add_rows(data_dir, "portfolio", [{**restarted, "startdate": datetime(2017, 3, 1)}, respelt])
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert_same_rows(links.select("row_id", "score"), [(1, 0.98)])
+
+
+def test_links_equal_scoring_every_pair_when_changes_reorder_the_rows(spark, data_dir):
+    pick = random.Random(9)
+    older = [[pick.randrange(1, 10**7) for _ in range(4)] for _ in range(300)]
+    current = [list(amounts) for amounts in older]
+    for amounts in current:
+        for year in pick.sample(range(4), pick.randint(1, 3)):
+            amounts[year] = pick.randrange(1, 10**7)
+
+    def score(old, new):
+        return round(0.7 + 0.25 * sum(1 if abs(x - y) <= 1 else 0.4 for x, y in zip(old, new)) / 4, 6)
+
+    best = [max((score(old, new), row_id) for row_id, new in enumerate(current)) for old in older]
+    add_rows(data_dir, "portfolio_legacy", rows_in_one_place(older))
+    add_rows(data_dir, "portfolio", rows_in_one_place(current))
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert_same_rows(links.select("tec", "score", "row_id"), [(float(n), *link) for n, link in enumerate(best)])
+
+
 def test_a_block_of_ten_thousand_rows_links_without_all_pairs(spark, data_dir, monkeypatch):
     current = [(100.0 * n, 7.0 * n, 3.0 * n, 11.0 * n) for n in range(1, 10_001)]
     add_rows(data_dir, "portfolio", rows_in_one_place(current))
