@@ -2,9 +2,9 @@
 
 Rows are reduced to *profiles*: their comparable fields in a form that forgives spelling and rounding.
 An older profile may be linked to any current one of its mechanism, and to one of a respelt mechanism whose
-place, sector and amounts are its own. The few that share an amount with it are scored first. The best of them
-stands only if it reaches an upper bound on the score of the others; if not, those are scored as well. Each
-older profile thus asks for the best current one that has room, pass after pass, until none is turned down.
+place, sector and amounts are its own. Each older profile gets a shortlist of its best matches and asks for the first
+that has room, pass after pass, until none is turned down. A shortlist that runs out is drawn up anew from the
+profiles still open, so its length never changes a link.
 """
 
 from collections.abc import Sequence
@@ -16,126 +16,69 @@ from pyspark.sql import functions as F
 from fundatlas.functions.amounts import shared_years
 from fundatlas.functions.dates import start_date_parts
 from fundatlas.functions.names import quoted
-from fundatlas.functions.text import plain_form, sorted_letters
+from fundatlas.functions.text import plain_form
+from fundatlas.models.link_scores import NAMES, best_amount_agreement, ceiling, with_score
+from fundatlas.models.link_search import profile_key, shortlists, within_reach
 from fundatlas.operators.cleaning import nan_to_null
+from fundatlas.operators.joins import keyed_join
 from fundatlas.operators.ordering import with_running_total
 from fundatlas.operators.recodes import PLACE
 from fundatlas.operators.skew import lookup, spread_small
-from fundatlas.session import fixed_partitions
 from fundatlas.sources.sinks import run_together
 from fundatlas.workspace import materialize
 
-# How much agreement on each field counts towards a link's score, and the score that a link needs.
-FIELD_WEIGHTS = {"mechanism": 0.3, "amounts": 0.25, "district": 0.2, "province": 0.1, "start": 0.1, "sector": 0.05}
-MIN_SCORE = 0.65
-
-# Names that are more edits apart than this, letter order aside, are different names.
-_MAX_SLIPS = 3
-# How far the amounts of two rows agree if neither has any.
-_BOTH_UNFUNDED = 0.8
-# How far two amounts of one year agree if they have the same sign but differ by more than rounding.
-_CHANGED_AMOUNT = 0.4
-
 # The shortcut for unchanged profiles looks this far to either side. What it misses gets the full search.
 NEIGHBOURS = 6
 
-_NAMES = {"mechanism": "im", "province": "province", "district": "_district", "sector": "sector"}
-
-
-def _key(*fields: str) -> Column:
-    """A hash of some profile fields, distinct from that of any other choice of them."""
-    return F.expr(f"xxhash64(hash('{' '.join(fields)}'), _profile.{', _profile.'.join(fields)})")
+# How many matches the first shortlists hold. Later ones are for fewer profiles, and as much longer.
+SHORTLIST = 16
+_LONGEST_SHORTLIST = 128
 
-
-def _amount_keys(n_years: int, offsets: Sequence[int]) -> Column:
-    """A key per funded year and offset from its amount within the mechanism, and one that ignores the mechanism."""
-    keys = [_key("province", "district", "sector", "amounts")]
-    for year in range(n_years):
-        amount = F.col("_profile.amounts")[year]
-        keys += (F.when(amount != 0, F.xxhash64("_profile.mechanism", F.lit(year), amount + by)) for by in offsets)
-    return F.array_compact(F.array(*keys))
+_SOURCES = dict(zip(NAMES, ("im", "province", "_district", "sector")))
 
 
 def _with_profile(rows: DataFrame, recodes: DataFrame, years: Sequence[str], year: Column, day: Column) -> DataFrame:
     recoded = lookup(nan_to_null(rows), recodes, PLACE).withColumn("_district", F.coalesce("_district", "district"))
     amounts = F.array(*(F.expr(f"rint(coalesce({quoted(name)}, 0))") for name in years))
     profile = F.struct(
-        *(plain_form(source).alias(field) for field, source in _NAMES.items()),
+        *(plain_form(source).alias(field) for field, source in _SOURCES.items()),
         year.alias("start_year"),
         day.alias("start_date"),
         amounts.alias("amounts"),
     )
     profiled = recoded.withColumn("_profile", profile).drop("_district")
-    return profiled.withColumn("_id", F.xxhash64("_profile", *(F.isnull(f"_profile.{field}") for field in _NAMES)))
-
-
-def _name_agreement(field: str) -> Column:
-    """1 for equal names, less with every slip, a half if only one side has a name, else 0."""
-    old, new = F.col(f"old.{field}"), F.col(f"new.{field}")
-    slips = F.least(F.levenshtein(old, new), F.levenshtein(sorted_letters(old), sorted_letters(new)) + 1)
-    return (
-        F.when(old.eqNullSafe(new), 1.0)
-        .when(old.isNull() | new.isNull(), 0.5)
-        .when(F.abs(F.length(old) - F.length(new)) > _MAX_SLIPS, 0.0)
-        .when(slips <= _MAX_SLIPS, 1 - slips / 10)
-        .otherwise(0.0)
-    )
-
-
-def _amount_agreement() -> Column:
-    """The mean over the funded years of 1 for an equal amount, 0.4 for a changed one, 0 for one on one side."""
-    return F.expr(
-        f"""coalesce(try_divide(
-               aggregate(zip_with(old.amounts, new.amounts,
-                                  (x, y) -> int(x * y > 0) * IF(abs(x - y) <= 1, 1D, {_CHANGED_AMOUNT}D)),
-                         0D, (total, agreement) -> total + agreement),
-               size(array_remove(zip_with(old.amounts, new.amounts, (x, y) -> x <> 0 OR y <> 0), false))
-           ), {_BOTH_UNFUNDED}D)"""
-    )
-
+    return profiled.withColumn("_id", F.xxhash64("_profile", *(F.isnull(f"_profile.{field}") for field in NAMES)))
 
-def _with_score(pairs: DataFrame, agreements: dict[str, Column]) -> DataFrame:
-    """Replace profiles ``old`` and ``new`` by their weighted agreement; 0 if what identifies a row contradicts."""
-    same_start = "coalesce(double(old.start_date = new.start_date), double(old.start_year = new.start_year), 0.5)"
-    contradicts = "mechanism = 0 OR least(province, district) = 0 AND least(amounts, sector) < 1"
-    weighted = " + ".join(f"`{field}` * {weight}D" for field, weight in FIELD_WEIGHTS.items())
-    return (
-        pairs.withColumns({**agreements, "start": F.expr(same_start)})
-        .withColumn("score", F.expr(f"if({contradicts}, 0D, round({weighted}, 6))"))
-        .drop("old", "new", *FIELD_WEIGHTS)
-    )
-
-
-def _best_amount_agreement(if_funded: float) -> Column:
-    return F.expr(f"if(array_size(array_remove(_profile.amounts, 0D)) > 0, {if_funded}D, {_BOTH_UNFUNDED}D)")
 
-
-def _ceiling(amounts: float) -> Column:
-    """The highest score that a profile can reach if its amounts, given that it has any, agree this far at most."""
-    start = F.expr("if(_profile.start_year IS NULL AND _profile.start_date IS NULL, 0.5D, 1D)")
-    best = dict.fromkeys(_NAMES, F.lit(1.0)) | {"amounts": _best_amount_agreement(amounts), "start": start}
-    return F.round(sum(best[field] * weight for field, weight in FIELD_WEIGHTS.items()), 6)
+def _counted(rows: DataFrame) -> DataFrame:
+    """Each profile's first row and number of rows, with the few numbers that tell whether it is unchanged."""
+    columns = {
+        "key": profile_key(*NAMES, *(f"{field} IS NULL" for field in NAMES), "amounts"),
+        "start_year": F.col("_profile.start_year"),
+        "start_date": F.col("_profile.start_date"),
+        "amounts": F.when(F.col("is_old"), best_amount_agreement(1.0)),
+        "ceiling": F.when(F.col("is_old"), ceiling(1.0)),
+    }
+    equal_rows = rows.withColumns(columns).groupBy("is_old", "_id", *columns)
+    profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
+    return materialize(profiles.withColumn("room", F.col("n_rows")), "row-profiles")
 
 
 def _unchanged_requests(profiles: DataFrame) -> DataFrame:
     """Older profiles with a current one that is the same and so cannot be beaten, and the ``key`` of their block.
 
-    Such a block has at most one profile per sheet and start, so one shuffle does it all.
+    Such a block has at most one profile per sheet and start, so a window does it all.
     """
-    columns = {
-        "key": _key(*_NAMES, *(f"{field} IS NULL" for field in _NAMES), "amounts"),
-        "began": F.struct("_profile.start_year", "_profile.start_date"),
-        "amounts": _best_amount_agreement(1.0),
-        "ceiling": _ceiling(1.0),
-    }
+    blocks = profiles.join(profiles.where("is_old").select("key"), "key", "semi")
+    blocks = blocks.withColumn("began", F.struct("start_year", "start_date"))
     offer = F.expr("if(is_old, NULL, struct(_id AS new_id, began AS new, row_id, n_rows, room))")
     by_start = Window.partitionBy("key").orderBy("began", "is_old").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    older = profiles.withColumns(columns).withColumn("nearby", F.collect_list(offer).over(by_start)).where("is_old")
+    older = blocks.withColumn("nearby", F.collect_list(offer).over(by_start)).where("is_old")
     pairs = older.selectExpr(
         "key", "_id AS old_id", "began AS old", "n_rows AS n_linked", "amounts", "ceiling", "inline(nearby)"
     )
     return (
-        _with_score(pairs, dict.fromkeys(_NAMES, F.lit(1.0)))
+        with_score(pairs, dict.fromkeys(NAMES, F.lit(1.0)))
         .where("score >= ceiling")
         .withColumn("choice", F.row_number().over(Window.partitionBy("key", "old_id").orderBy("row_id")))
         .where("choice = 1")
@@ -147,67 +90,6 @@ def _sides(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return profiles.where("is_old"), profiles.where("NOT is_old")
 
 
-def _pairs_by_key(old: DataFrame, new: DataFrame) -> DataFrame:
-    # Pairs are heavy work for the size of their inputs, by which Spark would merge tasks.
-    return lookup(new.repartition(fixed_partitions(new.sparkSession)), old, "key", "inner").drop("key")
-
-
-def _scored_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every older profile with every current one of the same ``key``, their score, and their ``gap`` in money."""
-    old = old.withColumn("ceiling", _ceiling(_CHANGED_AMOUNT)).selectExpr(
-        "key", "_id AS old_id", "_profile AS old", "n_rows AS n_linked", "ceiling", "money AS old_money"
-    )
-    new = new.selectExpr("key", "_id AS new_id", "_profile AS new", "row_id", "n_rows", "room", "money")
-    agreements = {field: _name_agreement(field) for field in _NAMES} | {"amounts": _amount_agreement()}
-    gap = F.expr("floor(log2(1 + abs(money - old_money)))")
-    return _with_score(_pairs_by_key(old, new), agreements).withColumn("gap", gap).drop("money", "old_money")
-
-
-def _best_pairs(pairs: DataFrame) -> DataFrame:
-    """The stored best pair of each older profile, if it is fit for a link.
-
-    Equal scores go by the size of the gap and then by a hash, so that not all profiles ask for the same one.
-    """
-    rank = F.struct("score", -F.col("gap"), F.xxhash64("old_id", "new_id"))
-    best = pairs.groupBy("old_id").agg(F.max_by(F.struct(*pairs.columns), rank).alias("pair")).select("pair.*")
-    return materialize(best, "best-pairs").where(F.col("score") >= MIN_SCORE)
-
-
-def _in_agreeing_places(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides under a ``key`` that they share if the mechanism is equal and neither place name contradicts.
-
-    Any other pair of a mechanism scores 0 unless all of its amounts agree.
-    """
-    names = ("mechanism", "province", "district")
-    place = _key(*names, *(f"{field} IS NULL" for field in names))
-
-    def places(profiles: DataFrame, side: str) -> DataFrame:
-        spelt = F.struct("_profile.province", "_profile.district").alias(side)
-        return profiles.select(_key("mechanism").alias("key"), place.alias(f"{side}_place"), spelt).distinct()
-
-    agreeing = (
-        _pairs_by_key(places(old, "old"), places(new, "new"))
-        .where((_name_agreement("province") > 0) & (_name_agreement("district") > 0))
-        .selectExpr("old_place", "new_place AS key")
-    )
-    keyed = lookup(old.withColumn("old_place", place), materialize(agreeing, "places"), "old_place", "inner")
-    return materialize(keyed, "link-keys"), new.withColumn("key", place)
-
-
-def _requests(profiles: DataFrame, n_years: int) -> DataFrame:
-    """Each older profile with the current one that scores highest, if any is fit for a link."""
-    old, new = _sides(profiles)
-    sharing = _scored_pairs(
-        materialize(old.withColumn("key", F.explode(_amount_keys(n_years, (-1, 0, 1)))), "link-keys"),
-        new.withColumn("key", F.explode(_amount_keys(n_years, (0,)))),
-    )
-    close = _best_pairs(sharing)
-    beatable = materialize(old.join(close.where("score >= ceiling"), F.expr("_id = old_id"), "anti"), "row-profiles")
-    if beatable.isEmpty():
-        return close.drop("gap")
-    return _best_pairs(close.unionByName(_scored_pairs(*_in_agreeing_places(beatable, new)))).drop("gap")
-
-
 def _grant(requests: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Each current profile takes the best who ask for it while it has ``room``. These are marked as ``linked``.
 
@@ -223,28 +105,63 @@ def _still_open(profiles: DataFrame, links: DataFrame) -> DataFrame:
     sides = links.selectExpr("stack(2, true, old_id, false, new_id) AS (is_old, _id)", "n_linked")
     used = sides.groupBy("is_old", "_id").agg(F.sum("n_linked").alias("used"))
     remaining = profiles.join(used, ["is_old", "_id"], "left").withColumn("room", F.expr("room - nvl(used, 0)"))
-    return materialize(remaining.where("room > 0").drop("used"), "row-profiles")
+    return remaining.where("room > 0").drop("used")
+
+
+def _still_listed(listed: DataFrame, links: DataFrame) -> DataFrame:
+    """The shortlists of the profiles without a link. A match without room goes, unless it marks the end of a list."""
+    used = links.groupBy("new_id").agg(F.sum("n_linked").alias("used"))
+    waiting = listed.join(links.select("old_id"), "old_id", "anti").join(used, "new_id", "left")
+    return waiting.withColumn("room", F.expr("room - nvl(used, 0)")).where("room > 0 OR is_last").drop("used")
 
 
-def _link_profiles(old_rows: DataFrame, new_rows: DataFrame, n_years: int) -> DataFrame:
+def _with_requests(listed: DataFrame) -> DataFrame:
+    """The stored shortlists, in each of which the first pair ``is_asked`` for."""
+    first = F.min("choice").over(Window.partitionBy("old_id"))
+    return materialize(listed.withColumn("is_asked", F.col("choice") == first), "shortlists")
+
+
+def _link_changed(profiles: DataFrame) -> list[DataFrame]:
+    """The links of each pass in which every open older profile asks for the best current one that has room."""
+    old, new = _sides(profiles)
+    found, budget = [], SHORTLIST * old.count()
+    if not budget:
+        return found
+    listed = shortlists(old, new, SHORTLIST)
+    while True:
+        listed = _with_requests(listed)
+        n_listed, n_full, n_run_out = listed.selectExpr(
+            "count(*)", "count_if(is_last)", "count_if(is_asked AND room <= 0)"
+        ).first()
+        if not n_listed:
+            return found
+        if n_run_out:
+            # All lists that may yet run out are renewed together, which saves a search in most later passes.
+            full = listed.where("is_last").selectExpr("old_id AS _id")
+            asking = materialize(old.join(full, "_id", "semi"), "row-profiles")
+            offered = _still_open(within_reach(new, asking), reduce(DataFrame.unionByName, found))
+            renewed = shortlists(asking, materialize(offered, "row-profiles"), min(budget // n_full, _LONGEST_SHORTLIST))
+            listed = listed.join(full, F.expr("old_id = _id"), "anti").drop("is_asked").unionByName(renewed)
+        else:
+            found.append(_grant(listed.where("is_asked")).where("linked"))
+            listed = _still_listed(listed, found[-1])
+
+
+def _link_profiles(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """For each linked older profile (``_id``): its ``new_id``, that profile's first row and size, and the score."""
-    sides = old_rows.selectExpr("true AS is_old", "_id", "_profile", "bigint(NULL) AS row_id").union(
+    rows = old_rows.selectExpr("true AS is_old", "_id", "_profile", "_number AS row_id").union(
         new_rows.selectExpr("false", "_id", "_profile", "row_id")
     )
-    money = "aggregate(_profile.amounts, 0D, (total, amount) -> total + amount) AS money"
-    equal_rows = sides.groupBy("is_old", "_id", "_profile")
-    profiles = equal_rows.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_rows"))
-    profiles = materialize(profiles.selectExpr("*", "n_rows AS room", money), "row-profiles")
+    profiles = _counted(rows)
+    unchanged = _grant(_unchanged_requests(profiles), ["key"]).where("linked")
 
-    found = [_grant(_unchanged_requests(profiles), ["key"]).where("linked")]
-    while not (profiles := _still_open(profiles, found[-1])).where("is_old").isEmpty():
-        answers = _grant(_requests(profiles, n_years))
-        found.append(answers.where("linked"))
-        # An older profile that found nothing fit will find nothing among fewer either.
-        old, new = _sides(profiles)
-        profiles = old.join(answers, F.expr("_id = old_id"), "semi").unionByName(new)
-    links = reduce(DataFrame.unionByName, found)
-    return links.selectExpr("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
+    first_row = ["is_old", "_id", "row_id"]
+    changed = _still_open(profiles.select(*first_row, "n_rows", "room"), unchanged)
+    money = "aggregate(_profile.amounts, 0D, (total, amount) -> total + amount) AS money"
+    changed = materialize(keyed_join(changed, rows, first_row, "inner").selectExpr("*", money), "row-profiles")
+    found = [unchanged, *_link_changed(changed)]
+    columns = ("old_id AS _id", "new_id", "row_id", "n_rows AS n_successors", "score")
+    return reduce(DataFrame.union, (links.selectExpr(*columns) for links in found))
 
 
 def _pair_off(linked: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -277,5 +194,5 @@ def link_rows(legacy: DataFrame, current: DataFrame, recodes: DataFrame) -> Data
     writes = {label: partial(materialize, rows, label) for label, rows in sheets.items()}
     old_rows, new_rows = run_together(legacy.sparkSession, writes).values()
 
-    linked = lookup(old_rows.drop("_profile"), _link_profiles(old_rows, new_rows, len(years)), "_id")
+    linked = lookup(old_rows.drop("_profile"), _link_profiles(old_rows, new_rows), "_id")
     return _pair_off(materialize(linked, "linked-rows"), new_rows).drop("_id", "_number", "new_id")

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.ml import PipelineModel
 
-from fundatlas.models import linkage
+from fundatlas.models import link_scores, link_search, linkage
 from fundatlas.models.district_matcher import PRIOR_WEIGHTS, DistrictMatcher
 from fundatlas.models.levels import with_predicted_level
 from fundatlas.plans.learning.oddities import amount_anomaly_scores
@@ -231,6 +231,54 @@ def test_a_block_of_ten_thousand_rows_links_without_all_pairs(spark, data_dir, m
         return stored
 
     monkeypatch.setattr(linkage, "materialize", measured)
+    monkeypatch.setattr(link_search, "materialize", measured)
     links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
     assert links.where("row_id = tec").count() == 10_000
     assert max(sizes) < 30 * 10_000
+
+
+def test_common_amounts_and_unnamed_districts_do_not_make_all_pairs(spark, data_dir, monkeypatch):
+    pick = random.Random(10)
+    names = ["".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=16)) for _ in range(300)]
+    unfunded = [{"row_id": n, "tec": n, "im": name, "province": "ALDA"} for n, name in enumerate(names, 300)]
+    grants = rows_in_one_place((500, 10 * n + 10) for n in range(300))
+    older = [{**row, "district": None} for row in grants] + [{**row, "im": row["im"][1:]} for row in unfunded]
+    add_rows(data_dir, "portfolio_legacy", older)
+    add_rows(data_dir, "portfolio", [{**row, "district": name} for row, name in zip(grants, names)] + unfunded)
+    n_scored, with_score = [], link_scores.with_score
+
+    def measured(pairs, agreements):
+        n_scored.append(pairs.count())
+        return with_score(pairs, agreements)
+
+    monkeypatch.setattr(link_scores, "with_score", measured)
+    links = link_legacy_rows(spark, add_rows(data_dir, "district_recodes", []))
+    assert links.where("row_id = tec").count() == 600
+    assert 0 < sum(n_scored) < 10 * 600
+
+
+def test_tiles_and_short_lists_give_the_links_of_scoring_every_pair(spark, data_dir, monkeypatch):
+    pick = random.Random(11)
+    choices = {
+        "province": ["ALDA", "ALDA", None],
+        "district": ["PIRAMO", "PIRAMOO", "SELUVA", None],
+        "sector": ["Health", "Helth", "Governance", None],
+        **dict.fromkeys(YEARS[1:3], [0, 0, -50, 100, 101, 150, 900]),
+    }
+
+    def rows(count, starts):
+        fields = choices | {"im": ["Wells"], "startdate": starts}
+        return [{"row_id": n, "tec": n} | {name: pick.choice(fields[name]) for name in fields} for n in range(count)]
+
+    add_rows(data_dir, "portfolio_legacy", rows(60, [None, 2015, 2016, 42_005, 42_006]))
+    add_rows(data_dir, "portfolio", rows(300, [None, datetime(2015, 1, 1), datetime(2015, 1, 2), datetime(2016, 5, 1)]))
+    add_rows(data_dir, "district_recodes", [])
+
+    def links(shortlist, crowded):
+        monkeypatch.setattr(linkage, "SHORTLIST", shortlist)
+        monkeypatch.setattr(link_search, "CROWDED", crowded)
+        return link_legacy_rows(spark, data_dir).select("tec", "row_id", "score")
+
+    monkeypatch.setattr(link_search, "TILE_OLDER", 8)
+    monkeypatch.setattr(link_search, "TILE_CURRENT", 40)
+    assert_same_rows(links(shortlist=1, crowded=1), rows_of(links(shortlist=301, crowded=300)))
