@@ -15,12 +15,18 @@ from fundatlas.sources.sinks import cached
 from fundatlas.vocabulary import CURRENT_COLUMNS
 from fundatlas.workspace import fresh_folder
 
+# A spreadsheet holds this many rows under a header. Longer extracts are for programs, and are compressed.
+MAX_PLAIN_ROWS = 1_048_575
 
-def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: DataFrame, output_dir: str) -> DataFrame:
+
+def release_portfolio(
+    portfolio: DataFrame, districts: DataFrame, provinces: DataFrame, output_dir: str, compression: str | None = None
+) -> DataFrame:
     """Publish the release for a wide portfolio and the two crosswalks, and return its manifest.
 
     A missing column fails before anything is written. The audits only advise: whatever they find,
-    every funded row is exported.
+    every funded row is exported. Unless a ``compression`` such as ``none`` or ``gzip`` is named, the CSV
+    extracts are plain up to ``MAX_PLAIN_ROWS`` long rows, and all gzipped beyond that.
     """
     require_columns(portfolio, CURRENT_COLUMNS, "The portfolio")
     with cached(place_counts(portfolio)) as places, cached(dashboard_rows(portfolio)) as rows:
@@ -33,18 +39,25 @@ def release_portfolio(portfolio: DataFrame, districts: DataFrame, provinces: Dat
             "discrepancies": discrepancies(portfolio),
         }
         extracts = {f"investments_{name}": extract for name, extract in cut(rows, level_conditions()).items()}
-        return publish(output_dir, csv=extracts, tables=reports, summed=extracts)
+        if compression is None and rows.count() > MAX_PLAIN_ROWS:
+            compression = "gzip"
+        options = {"compression": compression} if compression else {}
+        return publish(output_dir, csv=extracts, tables=reports, summed=extracts, **options)
 
 
 @job
-def portfolio_release_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def portfolio_release_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str | None = None
+) -> DataFrame:
     """The full release: profile, crosswalks, key audits, discrepancies and the four dashboard extracts.
 
-    Returns the record count of each written output and the money in each extract.
+    Returns the record count of each written output and the money in each extract. Extracts too long for a
+    spreadsheet are gzipped, unless ``compression`` is ``none``.
     """
     return release_portfolio(
         tables.portfolio(spark, data_dir),
         tables.district_crosswalk(spark, data_dir),
         tables.province_crosswalk(spark, data_dir),
         output_dir or fresh_folder(spark, "portfolio_release"),
+        compression,
     )

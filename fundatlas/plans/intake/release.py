@@ -18,7 +18,11 @@ from fundatlas.workspace import fresh_folder
 
 @job
 def delivered_release_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str = CURRENT_SHEET
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sheet: str = CURRENT_SHEET,
+    compression: str | None = None,
 ) -> DataFrame:
     """The outputs of ``portfolio_release_run`` from nothing but uploaded workbooks and delivered shapefiles.
 
@@ -37,7 +41,7 @@ def delivered_release_run(
     is_district = F.expr("kabkot IS NOT NULL OR kabkot_id IS NOT NULL")
     districts = distinct_districts(stored["features"].where(is_district))
     provinces = distinct_provinces(stored["features"].where(~is_district))
-    return release_portfolio(stored["portfolio"], districts, provinces, output_dir)
+    return release_portfolio(stored["portfolio"], districts, provinces, output_dir, compression)
 
 
 @job

@@ -18,7 +18,12 @@ def _manifest_row(name: str, written: DataFrame, summed: bool) -> DataFrame:
 
 
 def publish(
-    folder: str, *, csv: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], summed: Collection[str]
+    folder: str,
+    *,
+    csv: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame],
+    summed: Collection[str],
+    **csv_options: str,
 ) -> DataFrame:
     """Write ``csv`` exports and Parquet ``tables`` under ``folder``, and return the release's manifest.
 
@@ -30,6 +35,6 @@ def publish(
     spark = next(iter({**csv, **tables}.values())).sparkSession
     manifest = f"{folder}/manifest"
     write_table(_manifest_row("", spark.range(0), summed=False).limit(0), manifest)
-    written = write_each(folder, csv=csv, tables=tables)
+    written = write_each(folder, csv=csv, tables=tables, **csv_options)
     rows = [_manifest_row(name, output, name in summed) for name, output in written.items()]
     return write_table(reduce(DataFrame.union, rows).coalesce(1), manifest)

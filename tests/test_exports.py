@@ -1,5 +1,7 @@
 """What the jobs leave on disk: CSV files, side tables and whole releases."""
 
+import csv
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from fundatlas import workspace
 from fundatlas.catalog import all_jobs
 from fundatlas.operators.spatial import geometry_columns
+from fundatlas.plans.current import release
 from fundatlas.sources import sinks
 from tests.support.results import assert_matches_sql, assert_same_rows, csv_records, rows_of, stored_rows
-from tests.support.tables import NAN, TIMES, at, frame
+from tests.support.tables import NAN, TIMES, add_rows, at, frame
 
 JOBS = all_jobs()
 
@@ -82,6 +85,32 @@ def test_every_extract_of_a_release_is_written_in_order(spark, sample_dir, outpu
         assert keys == sorted(keys) != []
 
 
+def test_a_long_release_is_compressed_and_keeps_every_record(spark, data_dir, output_dir, monkeypatch):
+    levels = ("District", "Provincial", "Nationwide")
+    rows = [{"row_id": n, "im": "Wells", "granularity": levels[n % 3], "fy15": n + 1, "fy16": 5} for n in range(900)]
+    add_rows(data_dir, "portfolio", [{**row, "notes": 'Two lines,\n"quoted"'} for row in rows])
+    add_rows(data_dir, "district_boundaries", [])
+    add_rows(data_dir, "province_boundaries", [])
+    monkeypatch.setattr(release, "MAX_PLAIN_ROWS", 1000)
+
+    def extract_bytes():
+        return sum(part.stat().st_size for part in Path(output_dir).glob("investments_*/part-*"))
+
+    manifest = rows_of(release.portfolio_release_run(spark, data_dir, output_dir, compression="none"))
+    plain = {folder: csv_records(folder) for folder in Path(output_dir).glob("investments_*")}
+    plain_bytes = extract_bytes()
+    assert_same_rows(release.portfolio_release_run(spark, data_dir, output_dir), manifest)
+    assert len(plain) == 4 and extract_bytes() < plain_bytes / 4
+    for folder, (header, records) in plain.items():
+        unpacked = []
+        for part in sorted(folder.glob("part-*")):
+            with gzip.open(part, "rt", encoding="utf-8", newline="") as lines:
+                own_header, *own_records = csv.reader(lines)
+            assert own_header == header
+            unpacked += own_records
+        assert unpacked == records != []
+
+
 def test_named_cuts_are_written_whole(spark, awkward_dir, output_dir):
     conditions = {"large": F.col("amount") > 1000, "nothing": "false"}
     index = rows_of(JOBS["filter_by_expression"](spark, awkward_dir, output_dir, conditions))
